@@ -1,5 +1,6 @@
 """Community searches whose cost grows in proportion to the links, for graphs of any size."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from patronlens.operators.graph.partitions import community_scores
 from patronlens.operators.graph.paths import edge_betweenness
 from patronlens.operators.joins import join_summary
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize, materialize_counted
+from patronlens.workspace import materialize
 
 _ITERATIONS_PER_PLAN = 3
 
@@ -38,34 +39,30 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     return labels
 
 
-def divide_by_sampling(
-    networks: Networks, steps: int = 5, share: float = 0.02, n_sources: int = 64
-) -> DataFrame:
+def divide_by_sampling(networks: Networks, steps: int = 3, factor: float = 2.0, n_sources: int = 128) -> DataFrame:
     """``vertex`` and ``community`` from removing many central links at a time.
 
-    Each of the ``steps`` estimates betweenness from ``n_sources`` members of every piece and removes the
-    most central ``share`` of the piece's links. Modularity adds up over networks, so each network keeps
-    the step, or the uncut state, at which it gives most to the modularity of the whole graph.
+    Each of the ``steps`` estimates betweenness from ``n_sources`` members of every piece, and removes the links
+    that score ``factor`` times the piece's mean, or else its highest. Modularity adds up over networks, so each
+    network keeps the step, or the uncut state, at which it gives most to the modularity of the whole graph.
     """
     n_links = networks.links.count()
-    # A split loses a link, or 1/m, and gains at most half of (the network's links / m) squared.
-    can_gain = F.col("n_links") > (2 * n_links) ** 0.5
+    # Of m links, a split loses at least 1/m and gains at most half the square of the piece's share.
+    can_gain = F.col("n_links") > math.sqrt(2 * n_links)
     divisible = pieces = networks.where(can_gain)
-    partition = divisible.members.select("vertex", F.col("component").alias("network"), F.col("component").alias("community"))
-    history = [partition.withColumn("step", F.lit(0))]
-    for step in range(1, steps + 1):
-        scores, n_scored = materialize_counted(edge_betweenness(pieces, n_sources, seed=step))
-        if not n_scored:
-            break
-        bars = scores.groupBy("component").agg(F.percentile_approx("betweenness", 1 - share).alias("bar"))
-        cuts = materialize(join_summary(scores, bars, "component").where("betweenness >= bar").select(*LINK))
-        pieces = pieces.without(cuts)
-        # Vertices that an earlier step cut loose are in no piece any more.
+    history = [divisible.members.selectExpr("vertex", "component AS network", "component AS community", "0 AS step")]
+    while len(history) <= steps and pieces.most_links > math.sqrt(2 * n_links):
+        step = len(history)
+        scores = materialize(edge_betweenness(pieces, n_sources, seed=step))
+        bar = F.least(factor * F.avg("betweenness"), F.max("betweenness")).alias("bar")
+        compared = join_summary(scores, scores.groupBy("component").agg(bar), "component")
+        pieces = pieces.without(materialize(compared.where("betweenness >= bar - 1e-6").select(*LINK)))
         history.append(
-            partition.join(pieces.members, "vertex", "left").select(
-                "vertex", "network", F.coalesce("component", "vertex").alias("community"), F.lit(step).alias("step")
-            )
+            history[-1]
+            .join(pieces.members, "vertex", "left")
+            .selectExpr("vertex", "network", "coalesce(component, community) AS community", f"{step} AS step")
         )
+        pieces = pieces.where(can_gain)
     partitions = materialize(reduce(DataFrame.unionByName, history))
     gains = (
         community_scores(divisible.links, partitions, n_links, by=["network", "step"])

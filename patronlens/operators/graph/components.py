@@ -43,7 +43,7 @@ def label_in_tasks(links: DataFrame, group: str | Column) -> DataFrame:
     return grouped.select("group", *LINK, "is_cut").groupBy("group").applyInArrow(label, _MEMBERS)
 
 
-def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _merge_into_leaders(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every vertex into the ``leader`` of lowest hash among itself and its neighbours.
 
     Returns the vertices with their leaders and the links that remain between leaders.
@@ -74,7 +74,7 @@ def connected_components(
     """
     contractions = []
     for seed in itertools.count():
-        leaders, remaining = _contract(links, seed)
+        leaders, remaining = _merge_into_leaders(links, seed)
         contractions.append(leaders)
         links, n_links = materialize_counted(remaining)
         if n_links <= task_links:
@@ -159,9 +159,9 @@ class Networks:
         return pieces
 
     def without(self, cuts: DataFrame) -> Self:
-        """The networks that remain once the links ``cuts`` are gone. Vertices cut loose are in none."""
+        """The networks that remain once the links ``cuts`` are gone."""
         kept = self.links.join(cuts, LINK, "left_anti").drop("component", "n_vertices", "n_links")
-        return self._arranged(kept, self.pieces(cuts).where("n_links > 0"), self.task_links)
+        return self._arranged(kept, self.pieces(cuts), self.task_links)
 
 
 def threshold_sweep(weighted: DataFrame, thresholds: range) -> DataFrame:

@@ -21,10 +21,11 @@ def community_scores(
     scored at once if the columns ``by`` of ``membership`` tell them apart.
     """
     m = float(links.count() if n_links is None else n_links)
+    labels = membership.select(*by, "vertex", "community")
     ends = (
         arcs(links)
-        .join(membership.select(*by, F.col("vertex").alias("src"), "community"), "src")
-        .join(membership.select(*by, F.col("vertex").alias("dst"), F.col("community").alias("other")), [*by, "dst"], "left")
+        .join(labels.toDF(*by, "src", "community"), "src")
+        .join(labels.toDF(*by, "dst", "other"), [*by, "dst"], "left")
     )
     expected_share = F.col("degree_sum") / (2 * m)
     return (

@@ -44,10 +44,11 @@ def _from_sources(
     copies = networks.links.where(networks.fits_task).select(
         "component", F.explode(F.sequence(F.lit(0), n_batches - 1)).alias("batch"), *LINK
     )
-    batches = sources.where(networks.fits_task).select(
+    batches = sources.where(networks.fits_task & (F.col("n_links") > 0)).select(
         "component", F.pmod(F.xxhash64("vertex"), n_batches).alias("batch"), "vertex"
     )
-    found = spread(copies, *task).groupBy(*task).cogroup(spread(batches, *task).groupBy(*task)).applyInArrow(run, schema)
+    copies, batches = (spread(side, *task).groupBy(*task) for side in (copies, batches))
+    found = copies.cogroup(batches).applyInArrow(run, schema)
     if networks.any_too_large:
         too_large = ~networks.fits_task
         found = found.unionByName(by_joins(networks.links.where(too_large), sources.where(too_large)))

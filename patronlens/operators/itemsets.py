@@ -10,7 +10,7 @@ are never formed, and no list of items or candidates is collected or broadcast.
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -19,10 +19,16 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.numeric import uniform_draw
 from patronlens.operators.interactions import Kind, id_columns, member_sets, with_ids
-from patronlens.operators.joins import expanding_join, join_summary, salted_join, suffixed
+from patronlens.operators.joins import join_summary, salted_join, suffixed
 from patronlens.operators.overlap import POPULAR, shared_members
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize, materialize_counted, spread
+from patronlens.workspace import materialize, materialize_measured, spread
+
+# All remaining levels are counted in one step once no tail is longer than this, and the subsets of all
+# tails are few, or few for each pair that a single level would count.
+LONGEST_TAIL = 16
+_FEW_SUBSETS = 500_000
+_SUBSETS_PER_PAIR = 6
 
 
 def basket_items(interactions: DataFrame, by: Kind = "user") -> DataFrame:
@@ -43,10 +49,43 @@ def sample_baskets(baskets: DataFrame, fraction: float, seed: int = 0) -> DataFr
     return baskets.where(uniform_draw(seed, "basket_id") < fraction)
 
 
+def _counted(found: DataFrame, keys: list[str], support: int | Column) -> DataFrame:
+    return found.groupBy(*keys).agg(F.count("*").alias("support")).where(F.col("support") >= support)
+
+
 def frequent_items(baskets: DataFrame, support: int | Column, within: Sequence[str] = ()) -> DataFrame:
     """``item`` and ``support`` of the single items in at least ``support`` baskets."""
-    counts = baskets.groupBy(*within, "item").agg(F.count("*").alias("support"))
-    return counts.where(F.col("support") >= support)
+    return _counted(baskets, [*within, "item"], support)
+
+
+def _frequent_pairs(
+    members: DataFrame, support: Column, least_support: int, within: Sequence[str], large_basket: int
+) -> DataFrame:
+    """Frequent pairs as the rarer item in ``prefix``, and the other as ``item`` with its ``rank``."""
+    shared = shared_members(members, least_support, within, popular=large_basket)
+    return _counted(shared, [*within, "id_1", "id_2", "rank_1", "rank_2"], support).selectExpr(
+        *within,
+        "array(if(rank_1 <= rank_2, id_1, id_2)) AS prefix",
+        "if(rank_1 <= rank_2, id_2, id_1) AS item",
+        "greatest(rank_1, rank_2) AS rank",
+        "support",
+    )
+
+
+def _tails(occurrences: DataFrame, within: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Per basket and prefix, the ``tail`` of items that extend the prefix to a frequent set, rarest first.
+
+    Also says whether the tails are so short that all their subsets cost little more than one further level.
+    """
+    tails = occurrences.groupBy(*within, "member", "prefix").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "item")))["item"].alias("tail")
+    )
+    length = F.size("tail")
+    are_long = (F.max(length) > LONGEST_TAIL) | (
+        F.sum(F.pow(2, length)) > _FEW_SUBSETS + _SUBSETS_PER_PAIR * F.sum(F.pow(length, 2) / 2)
+    )
+    tails, too_long = materialize_measured(tails.where(length > 1), are_long.cast("int"))
+    return spread(tails, "member", "prefix"), not too_long
 
 
 def _larger_itemsets(
@@ -57,49 +96,41 @@ def _larger_itemsets(
     within: Sequence[str],
     max_size: int | None,
     large_basket: int,
-) -> DataFrame:
-    """The frequent sets of two or more of ``items``. ``support`` may vary with ``within``.
+) -> Iterator[DataFrame]:
+    """Yield the frequent sets of two or more of ``items``, by rising size. ``support`` may vary with ``within``.
 
     A set is kept as a ``prefix`` and a last ``item``, rarest items first. So a popular item ends a set
     and is never the prefix around which its many partners would have to be paired.
     """
-    members = baskets.join(items, [*within, "item"]).withColumnsRenamed(
-        {"item": "id", "basket_id": "member", "support": "rank"}
-    )
-    rarer_first = F.col("rank_1") <= F.col("rank_2")
-    found = shared_members(materialize(members), least_support, within, popular=large_basket).select(
-        *within,
-        "member",
-        F.array(F.when(rarer_first, F.col("id_1")).otherwise(F.col("id_2"))).alias("prefix"),
-        F.when(rarer_first, F.col("id_2")).otherwise(F.col("id_1")).alias("item"),
-        F.greatest("rank_1", "rank_2").alias("rank"),
+    members = baskets.join(items, [*within, "item"])
+    members = materialize(members.withColumnsRenamed({"item": "id", "basket_id": "member", "support": "rank"}))
+    frequent = materialize(_frequent_pairs(members, support, least_support, within, large_basket))
+    occurrences = (
+        frequent.withColumn("id", F.col("prefix")[0])
+        .join(members.drop("rank"), [*within, "id"])
+        .join(members.withColumnRenamed("id", "item"), [*within, "item", "member"], "left_semi")
     )
-    itemset, siblings = [*within, "prefix", "item"], [*within, "member", "prefix"]
-    levels = []
     for size in itertools.count(2):
-        frequent = found.groupBy(*itemset).agg(F.count("*").alias("support")).where(F.col("support") >= support)
+        yield frequent.selectExpr(*within, "sort_array(array_append(prefix, item)) AS items", "support")
         if size == max_size:
-            levels.append(frequent)
-            break
-        occurrences, n_occurrences = materialize_counted(join_summary(found, frequent, itemset))
-        levels.append(occurrences.select(*itemset, "support"))
-        # A frequent set of the next size has ``size + 1`` frequent subsets of this size.
-        if n_occurrences < (size + 1) * least_support:
-            break
-        first, second = (suffixed(occurrences.drop("support"), side, siblings) for side in ("_1", "_2"))
-        found = (
-            expanding_join(first, second, siblings)
-            .where("(rank_1, item_1) < (rank_2, item_2)")
-            .select(
-                *within,
-                "member",
-                F.array_append("prefix", F.col("item_1")).alias("prefix"),
-                F.col("item_2").alias("item"),
-                F.col("rank_2").alias("rank"),
+            return
+        tails, are_short = _tails(occurrences, within)
+        if are_short and max_size is None:
+            subsets = (
+                tails.selectExpr("*", "explode(sequence(3, shiftleft(1, size(tail)) - 1)) AS mask")
+                .where("bit_count(mask) > 1")
+                .selectExpr(*within, "concat(prefix, filter(tail, (item, i) -> getbit(mask, i) = 1)) AS items")
             )
+            yield _counted(subsets, [*within, "items"], support).withColumn("items", F.sort_array("items"))
+            return
+        found = tails.selectExpr("*", "posexplode(tail) AS (i, next)").selectExpr(
+            *within,
+            "member",
+            "array_append(prefix, next) AS prefix",
+            "posexplode(slice(tail, i + 2, size(tail))) AS (rank, item)",
         )
-    whole = F.sort_array(F.array_append("prefix", F.col("item"))).alias("items")
-    return reduce(DataFrame.unionByName, levels).distinct().select(*within, whole, "support")
+        frequent = materialize(_counted(found, [*within, "prefix", "item"], support))
+        occurrences = found.join(frequent, [*within, "prefix", "item"], "left_semi")
 
 
 def _singletons(items: DataFrame) -> DataFrame:
@@ -128,7 +159,7 @@ def frequent_itemsets(
     if max_size == 1:
         return _singletons(items)
     larger = _larger_itemsets(baskets, items, F.lit(support), support, within, max_size, large_basket)
-    return _singletons(items).unionByName(larger)
+    return reduce(DataFrame.unionByName, larger, _singletons(items))
 
 
 def extend_itemsets(frequent: DataFrame, size: int) -> DataFrame:
@@ -203,7 +234,7 @@ def son_candidates(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Co
     items = materialize(frequent_items(chunked, single_support, ["chunk"]))
     extensible = items.where(F.col("support") >= larger_support)
     larger = _larger_itemsets(chunked, extensible, larger_support, least_support, ["chunk"], None, POPULAR)
-    return _singletons(items).unionByName(larger).select("items").distinct()
+    return reduce(DataFrame.unionByName, larger, _singletons(items)).select("items").distinct()
 
 
 def son_itemsets(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Column | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from patronlens.operators.ranking import top_per_group
 from patronlens.workspace import materialize_counted, materialize_measured
 
 # A member of more sets than this is popular. Below it, pairing is cheaper than looking up.
-POPULAR = 200
+POPULAR = 500
 
 
 def flag_ids(members: DataFrame, ids: DataFrame, name: str) -> DataFrame:

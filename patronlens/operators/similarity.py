@@ -18,6 +18,8 @@ IDS = ["id_1", "id_2"]
 LARGE_SET = 50_000
 _SLABS_PER_FREQUENCY = 256
 
+_PARITY = [f"parity{i}" for i in range(4)]
+
 # Filters on products of doubles err towards keeping a pair; the last comparison is exact.
 _SLACK = 1e-6
 
@@ -61,13 +63,27 @@ def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return _count_shared(_with_sizes(pairs, materialize(set_sizes(members))), members)
 
 
+def _outlines(members: DataFrame) -> DataFrame:
+    """Each set's ``size`` and parity words, in which every member flips one bit.
+
+    Shared members cancel out, so two sets differ in at least as many members as their words differ in bits
+    (the bitmap filter of Sandes, Teodoro and Melo, 2020).
+    """
+    words = [f"bit_xor(if(bit div 64 = {i}, shiftleft(1L, bit), 0L)) AS {name}" for i, name in enumerate(_PARITY)]
+    return (
+        members.withColumn("bit", F.pmod(F.hash("member"), F.lit(64 * len(_PARITY))))
+        .groupBy("id")
+        .agg(F.count("*").alias("size"), *map(F.expr, words))
+    )
+
+
 def _rarest_first(members: DataFrame, large_set: int) -> DataFrame:
-    """Add the set's ``size`` and ``n_left``: its members from this one on, with rare members first."""
-    sizes, largest = materialize_measured(set_sizes(members), F.max("size"))
+    """Add the set's outline and ``n_left``: its members from this one on, with rare members first."""
+    outlines, largest = materialize_measured(_outlines(members), F.max("size"))
     bucket = F.pmod(F.xxhash64("member"), F.lit(_SLABS_PER_FREQUENCY))
     graded = (
         with_group_size(members, ["member"], "n_sets")
-        .join(sizes, "id")
+        .join(outlines, "id")
         .withColumn("grade", F.col("n_sets") * _SLABS_PER_FREQUENCY + bucket)
         .withColumn("slab", F.when(F.col("size") > large_set, F.col("grade")).otherwise(0))
     )
@@ -77,10 +93,8 @@ def _rarest_first(members: DataFrame, large_set: int) -> DataFrame:
         in_earlier_slabs = F.sum("count").over(Window.partitionBy("id").orderBy("slab")) - F.col("count")
         offsets = slabs.select("id", "slab", in_earlier_slabs.alias("offset"))
         graded = join_summary(graded, offsets, ["id", "slab"], "left")
-        n_before += F.coalesce("offset", F.lit(0))
-    return spread(graded, "id", "slab").select(
-        *members.columns, "size", (F.col("size") - n_before).alias("n_left")
-    )
+        n_before += F.zeroifnull("offset")
+    return graded.select("member", *outlines.columns, (F.col("size") - n_before).alias("n_left"))
 
 
 def similar_pairs(
@@ -103,13 +117,15 @@ def similar_pairs(
         prefixes = flag_ids(prefixes, involving, "wanted")
     prefixes = materialize(prefixes)
     as_smaller = prefixes.where(F.col("n_left") + _SLACK >= 2 * share * F.col("size"))
+    both_sizes = F.col("size_1") + F.col("size_2")
+    differing = F.expr(" + ".join(f"bit_count({name}_1 ^ {name}_2)" for name in _PARITY))
     candidates = (
         salted_join(suffixed(as_smaller, "_1", ["member"]), suffixed(prefixes, "_2", ["member"]), ["member"])
-        .where("(size_1, id_1) < (size_2, id_2)")
-        .where(F.least("n_left_1", "n_left_2") + _SLACK >= share * (F.col("size_1") + F.col("size_2")))
+        .where("size_1 < size_2 OR size_1 = size_2 AND id_1 < id_2")
+        .where(F.least("n_left_1", "n_left_2", (both_sizes - differing) / 2) + _SLACK >= share * both_sizes)
     )
     if involving is not None:
-        candidates = candidates.where("wanted_1 or wanted_2")
+        candidates = candidates.where("wanted_1 OR wanted_2")
     return (
         _count_shared(candidates.select(*IDS, "size_1", "size_2").distinct(), members)
         .where(F.col("similarity") >= threshold)
@@ -124,20 +140,27 @@ def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
     always more similar, so of each member's sets only the ``k + 1`` smallest can make anyone's list.
     """
     sizes = materialize(set_sizes(members))
-    several = (
-        shared_members(members, 2).groupBy(*IDS).agg(F.count("*").alias("n_shared")).where("n_shared >= 2")
-    )
-    smallest = top_per_group(members.join(sizes, "id"), ["member"], ["size", "id"], k + 1)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_per_group(pairs, ["id_1"], [F.desc("similarity"), "id_2"], k)
+
+    overlaps = shared_members(members, 2).groupBy(*IDS).agg(F.count("*").alias("n_shared"))
+    several = _with_sizes(overlaps.where("n_shared >= 2"), sizes).select(*IDS, _similarity())
+    leaders = materialize(best(both_ways(several, ("id_1", "id_2"))))
+
+    sized = members.join(sizes, "id")
+    bars = leaders.where(F.col("place") == k).select(F.col("id_1").alias("id"), F.col("similarity").alias("bar"))
+    open_lists = sized.join(bars, "id", "left").fillna({"bar": 0.0}).where("1 / size >= bar")
+    smallest = top_per_group(sized, ["member"], ["size", "id"], k + 1)
     at_least_one = (
-        join_summary(suffixed(members, "_1", ["member"]), suffixed(smallest, "_2", ["member"]), "member")
-        .where("id_1 != id_2")
-        .select(*IDS, F.lit(1).alias("n_shared"))
-    )
-    pairs = both_ways(several, ("id_1", "id_2")).unionByName(at_least_one)
-    scored = _with_sizes(pairs.groupBy(*IDS).agg(F.max("n_shared").alias("n_shared")), sizes).select(
-        F.col("id_1").alias("id"), F.col("id_2").alias("neighbour_id"), _similarity()
+        join_summary(suffixed(open_lists, "_1", ["member"]), suffixed(smallest, "_2", ["member"]), "member")
+        .withColumn("n_shared", F.lit(1))
+        .select(*IDS, "bar_1", _similarity())
+        .where("id_1 != id_2 AND similarity >= bar_1")
     )
-    return top_per_group(scored, ["id"], [F.desc("similarity"), "neighbour_id"], k)
+    contenders = leaders.drop("place").unionByName(at_least_one.drop("bar_1"))
+    nearest = best(contenders.groupBy(*IDS).agg(F.max("similarity").alias("similarity")))
+    return nearest.withColumnsRenamed({"id_1": "id", "id_2": "neighbour_id"})
 
 
 def refresh_pairs(pairs: DataFrame, members: DataFrame, changed: DataFrame, threshold: float = 0.5) -> DataFrame:

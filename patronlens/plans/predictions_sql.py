@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`patronlens.plans.predictions`. They list every neighbour."""
 
-from patronlens.plans.interactions_sql import HAS_IDS, LAST_RATINGS, USABLE_RATINGS, distinct_pairs_of
+from patronlens.plans.interactions_sql import LAST_RATINGS, USABLE_RATINGS, distinct_pairs_of
 from patronlens.plans.similarity_sql import jaccard_of
 
 _PAIRS = distinct_pairs_of("test_pairs")

@@ -85,6 +85,20 @@ class VersionedFolder:
         folder = self.current()
         return [self.spark.read.parquet(f"{folder}/{name}") for name in names]
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replayed batch needs, for a retention job to clear."""
+        needed = {*self._live(), *self._live(before=self.last_number())}
+        return [version.path for version in self.versions() if version not in needed]
+
+    def _live(self, before: int | None = None) -> list[Version]:
+        live = []
+        for version in self.versions():
+            if before is None or version.number < before:
+                live.append(version)
+                if version.is_full:
+                    break
+        return live
+
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the newest version at ``path`` and read them back."""
@@ -126,20 +140,6 @@ class StoredTable(VersionedFolder):
             rows = self._newest(self._scan(live).unionByName(rows))
         self.publish(rows.write.parquet, number, is_full)
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a replayed batch needs, for a retention job to clear."""
-        needed = {*self._live(), *self._live(before=self.last_number())}
-        return [version.path for version in self.versions() if version not in needed]
-
-    def _live(self, before: int | None = None) -> list[Version]:
-        live = []
-        for version in self.versions():
-            if before is None or version.number < before:
-                live.append(version)
-                if version.is_full:
-                    break
-        return live
-
     def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint")
         return reader.parquet(*[version.path for version in versions])

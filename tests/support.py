@@ -2,11 +2,12 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.sources.tables import SCHEMAS
 
@@ -65,3 +66,16 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
 def report_text(folder: Path) -> str:
     """The parts of a report, joined in the order of their names."""
     return "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
