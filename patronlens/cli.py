@@ -30,6 +30,7 @@ _HELP = {
     "chunks": "the number of chunks that candidates are drawn from",
     "max_cuts": "the number of links to remove",
     "score_on": "the graph that modularity is measured on",
+    "count_repeats": "count a shared business once per combination of the two users' lines",
     "strict": "fail on an unusable line instead of setting it aside",
     "quoted": "the CSV files use quoting (RFC 4180)",
 }

@@ -29,12 +29,13 @@ def report_betweenness(
     input_path: str,
     output_path: str,
     *,
+    count_repeats: bool = False,
     strict: bool = False,
     quoted: bool = False,
 ) -> DataFrame:
     """Link users with enough businesses in common and write each link's betweenness, highest first."""
     interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
-    return _write_scores(Networks.of(cooccurrence_graph(interactions, threshold)), output_path)
+    return _write_scores(Networks.of(cooccurrence_graph(interactions, threshold, count_repeats)), output_path)
 
 
 def report_communities(
@@ -46,13 +47,14 @@ def report_communities(
     *,
     max_cuts: int = MAX_CUTS,
     score_on: ScoreOn = "original",
+    count_repeats: bool = False,
     strict: bool = False,
     quoted: bool = False,
 ) -> DataFrame:
     """Write the uncut graph's link betweenness, and the communities that removing central links leaves."""
     filesystem.require_new(spark, betweenness_path)
     interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
-    networks = Networks.of(cooccurrence_graph(interactions, threshold))
+    networks = Networks.of(cooccurrence_graph(interactions, threshold, count_repeats))
     _, communities = in_parallel(
         spark,
         lambda: _write_scores(networks, betweenness_path),

@@ -85,7 +85,6 @@ def connected_components(
         roots = leaders.join(roots.select(F.col("vertex").alias("leader"), "root"), "leader", "left").select(
             "vertex", "degree", F.coalesce("root", "leader").alias("root")
         )
-    roots = materialize(roots)
     totals = roots.groupBy("root").agg(
         F.min("vertex").alias("component"),
         F.count("*").alias("n_vertices"),
@@ -94,7 +93,7 @@ def connected_components(
     members = join_summary(roots, totals, "root").drop("root", "degree")
     if all_vertices is None:
         return members
-    alone = all_vertices.join(roots, "vertex", "left_anti")
+    alone = all_vertices.join(contractions[0], "vertex", "left_anti")
     return members.union(alone.select("vertex", "vertex", F.lit(1), F.lit(0)))
 
 

@@ -1,10 +1,12 @@
 """Building the graph, and its simplest views."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.interactions import cooccurrence
-from patronlens.operators.joins import both_ways
+from patronlens.operators.interactions import cooccurrence, counted_members
+from patronlens.operators.joins import both_ways, salted_join, suffixed
 from patronlens.workspace import materialize
 
 LINK = ["src", "dst"]
@@ -16,9 +18,28 @@ def weighted_links(interactions: DataFrame, threshold: int, involving: DataFrame
     return pairs.select("id_1", "id_2", "n_shared").toDF(*LINK, "n_shared")
 
 
-def cooccurrence_graph(interactions: DataFrame, threshold: int) -> DataFrame:
-    """The stored, unweighted :func:`weighted_links`."""
-    return materialize(weighted_links(interactions, threshold).select(*LINK))
+def _linked_by_repeats(interactions: DataFrame, threshold: int) -> DataFrame:
+    """Pairs whose row counts for a single business multiply to ``threshold``.
+
+    The user with more rows asks for the count that suffices, so only pairs that reach it are formed.
+    """
+    rows, root = counted_members(interactions, "user"), math.ceil(math.sqrt(threshold))
+    asking = rows.where(F.col("n_rows") >= root).withColumn("enough", F.ceil(threshold / F.col("n_rows")))
+    offering = rows.withColumn("enough", F.explode(F.sequence(F.lit(1), F.least("n_rows", F.lit(root)))))
+    keys = ["member", "enough"]
+    pairs = salted_join(suffixed(asking, "_1", keys), suffixed(offering, "_2", keys), keys).where("id_1 != id_2")
+    return pairs.select(F.least("id_1", "id_2"), F.greatest("id_1", "id_2"))
+
+
+def cooccurrence_graph(interactions: DataFrame, threshold: int, count_repeats: bool = False) -> DataFrame:
+    """The stored links between users with at least ``threshold`` distinct businesses in common.
+
+    With ``count_repeats``, a business counts once for every combination of the two users' rows for it.
+    """
+    if not count_repeats:
+        return materialize(weighted_links(interactions, threshold).select(*LINK))
+    by_several = cooccurrence(interactions, "user", 2).where(F.col("n_row_pairs") >= threshold).select("id_1", "id_2")
+    return materialize(by_several.union(_linked_by_repeats(interactions, threshold)).toDF(*LINK).distinct())
 
 
 def arcs(links: DataFrame) -> DataFrame:

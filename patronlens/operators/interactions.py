@@ -146,6 +146,11 @@ def rating_vectors(ratings: DataFrame, by: Kind) -> DataFrame:
     )
 
 
+def counted_members(interactions: DataFrame, by: Kind) -> DataFrame:
+    """Like :func:`member_sets`, with the ``n_rows`` of each ``id`` and ``member``."""
+    return materialize(with_ids(interactions).groupBy(*id_columns(by)).count().toDF("id", "member", "n_rows"))
+
+
 def cooccurrence(
     interactions: DataFrame, by: Kind = "user", min_shared: int = 2, involving: DataFrame | None = None
 ) -> DataFrame:
@@ -154,9 +159,8 @@ def cooccurrence(
     ``n_shared`` counts what they share once each, and ``n_row_pairs`` counts every combination of
     their repeated rows. ``involving`` limits the result to pairs with one of its distinct ``id`` values.
     """
-    members = with_ids(interactions).groupBy(*id_columns(by)).count().toDF("id", "member", "n_rows")
     return (
-        shared_members(materialize(members), min_shared, involving=involving)
+        shared_members(counted_members(interactions, by), min_shared, involving=involving)
         .groupBy("id_1", "id_2")
         .agg(F.count("*").alias("n_shared"), F.sum(F.col("n_rows_1") * F.col("n_rows_2")).alias("n_row_pairs"))
         .where(F.col("n_shared") >= min_shared)

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.workspace import materialize, spread
+from patronlens.workspace import materialize, materialize_counted, spread
 
 # The left rows of one key that a task of a many-to-many join handles.
 ROWS_PER_SALT = 500
+# A list of up to this many entries is cheap to walk for any pair.
+LONG_LIST = 500
 
 
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,10 +29,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     """Join an aggregate to detail rows on the aggregate's own keys.
 
     Adaptive execution splits a hot key only between two plain shuffles, and an aggregate would reuse
-    the shuffle that built it. Rebalancing it first allows the split, and lets Spark measure the
+    the shuffle that built it. Partitioning it anew first allows the split, and lets Spark measure the
     aggregate before it chooses a broadcast.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on several string keys. A hash of them leads, so that a sort seldom has to compare the strings."""
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, ["_hash", *keys], how).drop("_hash")
 
 
 def with_group_size(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -67,18 +76,33 @@ def salted_join(
 
 
 def line_up(
-    pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: str, right_key: str, via: str
+    pairs: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    via: str,
+    long_list: int = LONG_LIST,
 ) -> DataFrame:
     """For each pair, the values of ``via`` that ``left`` lists for one key and ``right`` for the other.
 
-    Equal to joining the three tables, but each pair walks the shorter of its two lists and looks its
-    entries up in the longer one. A pair with a hot key costs no more than its other key's list.
+    Equal to joining the three tables. A pair walks its left list and looks the entries up on the right, unless
+    the left list is long and the right one shorter. So a hot key's list is not walked once per pair.
     """
-    sized = pairs
-    for side, key, name in ((left, left_key, "_n_left"), (right, right_key, "_n_right")):
-        sized = join_summary(sized, side.groupBy(key).agg(F.count("*").alias(name)), key)
-    walks_left = F.col("_n_left") <= F.col("_n_right")
-    sized = materialize(spread(sized.select(*pairs.columns, walks_left.alias("_walks_left")), left_key, right_key))
-    from_left = sized.where("_walks_left").join(left, left_key).join(right, [right_key, via])
-    from_right = sized.where("not _walks_left").join(right, right_key).join(left, [left_key, via])
-    return from_left.unionByName(from_right).drop("_walks_left")
+
+    def lengths(side: DataFrame, key: str, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.count("*").alias(name))
+
+    def walk(chosen: DataFrame, walked: DataFrame, walked_key: str, other: DataFrame, other_key: str) -> DataFrame:
+        entries = spread(chosen.select(*pairs.columns), left_key, right_key).join(walked, walked_key)
+        return look_up(entries, other, [other_key, via])
+
+    long_lists, n_long = materialize_counted(lengths(left, left_key, "_n_left").where(F.col("_n_left") > long_list))
+    if not n_long:
+        return walk(pairs, left, left_key, right, right_key)
+    sized = join_summary(pairs.join(long_lists, left_key, "left"), lengths(right, right_key, "_n_right"), right_key)
+    sized, turn_around = materialize(sized), F.zeroifnull("_n_left") > F.col("_n_right")
+    long_entries = left.join(long_lists, left_key, "left_semi")
+    return walk(sized.where(~turn_around), left, left_key, right, right_key).unionByName(
+        walk(sized.where(turn_around), right, right_key, long_entries, left_key)
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.joins import salted_join, suffixed
 from patronlens.operators.ranking import number_rows
-from patronlens.operators.similarity import IDS, jaccard
-from patronlens.workspace import materialize, spread
+from patronlens.operators.similarity import IDS, jaccard, similar_pairs, without_copies
+from patronlens.workspace import in_parallel, materialize, spread
 
 # The multipliers a of the 119 hash functions (a * x + 1) mod m, on member numbers x from 0 to m - 1.
 _SKIPPED_ODD_NUMBERS = (5, 7, 15, 21, 23, 25, 35, 45, 49, 55, 75, 89)
@@ -85,21 +85,33 @@ def similar_items(
     return scored_candidates(members, multipliers, rows).where(F.col("similarity") >= threshold).drop("n_bands")
 
 
-def recall_by_tenth(true_pairs: DataFrame, signed: DataFrame, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """Per ``tenth`` of similarity, how many ``true_pairs`` the bands find. No bucket is paired up for this."""
+def recall_by_tenth(
+    members: DataFrame, threshold: float = 0.5, multipliers: Sequence[int] = MULTIPLIERS, rows: int = ROWS_PER_BAND
+) -> DataFrame:
+    """Per ``tenth`` of similarity, how many of the truly similar pairs the bands find.
+
+    No bucket is paired up for this, and the pairs of a large group of identical sets are only counted.
+    """
 
     def agree(band: Column) -> Column:
         return F.slice("signature_1", band * rows + 1, rows) == F.slice("signature_2", band * rows + 1, rows)
 
+    members, copies = without_copies(members)
+    multiples = copies.groupBy(F.col("originals")[0].alias("id")).agg((F.count("*") + 1).alias("n"))
+    true_pairs, signed = in_parallel(
+        members.sparkSession,
+        lambda: materialize(similar_pairs(members, threshold)),
+        lambda: materialize(signatures(members, multipliers).join(multiples, "id", "left").fillna({"n": 1})),
+    )
     # Whole numbers keep a similarity such as 7/10 out of the tenth below it.
     tenth = F.expr("int(10 * n_shared div bigint(round(n_shared / similarity)))")
+    is_found = F.exists(_band_numbers("signature_1", rows), agree)
     return (
         true_pairs.join(suffixed(signed, "_1"), "id_1")
         .join(suffixed(signed, "_2"), "id_2")
-        .groupBy(tenth.alias("tenth"))
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.count_if(F.exists(_band_numbers("signature_1", rows), agree)).alias("n_found"),
-        )
+        .select(tenth.alias("tenth"), is_found.alias("is_found"), F.expr("n_1 * n_2 AS n"))
+        .union(multiples.selectExpr("10", "true", "n * (n - 1) div 2"))
+        .groupBy("tenth")
+        .agg(F.sum("n").alias("n_pairs"), F.expr("sum(if(is_found, n, 0)) AS n_found"))
         .withColumn("recall", F.col("n_found") / F.col("n_pairs"))
     )

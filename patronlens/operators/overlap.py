@@ -62,12 +62,14 @@ def shared_members(
         involving: distinct ``id`` values. If given, only pairs with one of them are formed.
         popular: the number of sets above which a member is held back.
     """
+    if min_shared < 1:
+        raise ValueError("sets must share at least 1 member")
     id_key, member_key = [*within, "id"], [*within, "member"]
     rows = members if involving is None else flag_ids(members, involving, "_wanted")
     popularity, n_popular = materialize_counted(
         members.groupBy(*member_key).agg(F.count("*").alias("_n_sets")).where(F.col("_n_sets") > popular)
     )
-    if not n_popular or min_shared <= 1:
+    if not n_popular or min_shared == 1:
         return _pair_up(rows, member_key, salted=n_popular > 0)
 
     held_back = (

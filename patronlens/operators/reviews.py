@@ -29,6 +29,11 @@ def max_text_length() -> Column:
     return F.max(F.length("text")).cast("bigint")
 
 
+def count_keys(key: str) -> Column:
+    """Aggregate: the exact number of distinct, non-null values of ``key``."""
+    return F.count_distinct(key)
+
+
 def count_by_key(rows: DataFrame, key: str, name: str = "n_rows") -> DataFrame:
     """The number of rows, as ``name``, of each non-null ``key``."""
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))

@@ -7,10 +7,12 @@ No set is ever gathered into one row.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.operators.joins import both_ways, join_summary, salted_join, suffixed, with_group_size
+from patronlens.operators.graph.components import connected_components
+from patronlens.operators.graph.links import LINK
+from patronlens.operators.joins import both_ways, join_summary, look_up, salted_join, suffixed, with_group_size
 from patronlens.operators.overlap import flag_ids, shared_members
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize, materialize_measured, spread
+from patronlens.workspace import materialize, materialize_counted, materialize_measured, spread
 
 IDS = ["id_1", "id_2"]
 
@@ -18,6 +20,9 @@ IDS = ["id_1", "id_2"]
 LARGE_SET = 50_000
 _SLABS_PER_FREQUENCY = 256
 
+# More identical sets than this are not paired with each other where the result does not list pairs.
+MANY_COPIES = 50
+
 _PARITY = [f"parity{i}" for i in range(4)]
 
 # Filters on products of doubles err towards keeping a pair; the last comparison is exact.
@@ -40,17 +45,13 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _count_shared(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_shared`` and ``similarity`` by looking the smaller set's members up in the larger."""
-    first_is_smaller = F.col("size_1") <= F.col("size_2")
-    return (
+    probes = (
         spread(sized_pairs, *IDS)
-        .withColumn("smaller", F.when(first_is_smaller, F.col("id_1")).otherwise(F.col("id_2")))
-        .withColumn("larger", F.when(first_is_smaller, F.col("id_2")).otherwise(F.col("id_1")))
-        .join(members.select(F.col("id").alias("smaller"), "member"), "smaller")
-        .join(
-            members.select(F.col("id").alias("larger"), "member", F.lit(True).alias("in_both")),
-            ["larger", "member"],
-            "left",
-        )
+        .selectExpr("*", "if(size_1 <= size_2, id_1, id_2) AS smaller", "if(size_1 <= size_2, id_2, id_1) AS larger")
+        .join(members.selectExpr("id AS smaller", "member"), "smaller")
+    )
+    return (
+        look_up(probes, members.selectExpr("id AS larger", "member", "true AS in_both"), ["larger", "member"], "left")
         .groupBy(*sized_pairs.columns)
         .agg(F.count("in_both").alias("n_shared"))
         .select("*", _similarity())
@@ -133,12 +134,41 @@ def similar_pairs(
     )
 
 
+def without_copies(members: DataFrame, keep: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Reduce each large group of identical sets to its ``keep`` smallest ids.
+
+    Returns the remaining members, and each ``id`` that was left out with the sorted ``originals`` that stand
+    for it. Sets count as identical if they agree in size and in 128 bits of hashes of their members.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)]
+    prints = members.groupBy("id").agg(F.array(F.count("*"), *hashes).alias("print"))
+    grouped, n_grouped = materialize_counted(with_group_size(prints, ["print"], "n").where(F.col("n") > MANY_COPIES))
+    originals = (
+        top_per_group(grouped, ["print"], ["id"], keep)
+        .groupBy("print")
+        .agg(F.sort_array(F.collect_list("id")).alias("originals"))
+    )
+    copies = join_summary(grouped, originals, "print").where("NOT array_contains(originals, id)").drop("print", "n")
+    if not n_grouped:
+        return members, copies.limit(0)
+    return materialize(members.join(copies, "id", "left_anti")), copies
+
+
+def similar_groups(members: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``id``, ``group_id`` (the smallest id) and ``group_size`` of the sets joined by chains of similar pairs."""
+    members, copies = without_copies(members)
+    links = similar_pairs(members, threshold).select(*IDS).union(copies.select(F.col("originals")[0], "id"))
+    groups = connected_components(materialize(links.toDF(*LINK)))
+    return groups.select("vertex", "component", "n_vertices").toDF("id", "group_id", "group_size")
+
+
 def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
     """Per ``id``, the ``k`` most similar overlapping sets: ``place``, ``neighbour_id`` and ``similarity``.
 
     Pairs that share two or more members are all scored. Among sets that share just one, a smaller set is
     always more similar, so of each member's sets only the ``k + 1`` smallest can make anyone's list.
     """
+    members, copies = without_copies(members, keep=k + 1)
     sizes = materialize(set_sizes(members))
 
     def best(pairs: DataFrame) -> DataFrame:
@@ -160,7 +190,8 @@ def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
     )
     contenders = leaders.drop("place").unionByName(at_least_one.drop("bar_1"))
     nearest = best(contenders.groupBy(*IDS).agg(F.max("similarity").alias("similarity")))
-    return nearest.withColumnsRenamed({"id_1": "id", "id_2": "neighbour_id"})
+    of_copies = copies.select("id", F.posexplode(F.slice("originals", 1, k))).selectExpr("id", "col", "1.0D", "pos + 1")
+    return nearest.union(of_copies).toDF("id", "neighbour_id", "similarity", "place")
 
 
 def refresh_pairs(pairs: DataFrame, members: DataFrame, changed: DataFrame, threshold: float = 0.5) -> DataFrame:

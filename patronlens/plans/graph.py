@@ -42,6 +42,11 @@ def graph_adjacency(
     return _per_user(links.adjacency(graph).withColumn("neighbours", comma_list("neighbours")), "neighbours", "degree")
 
 
+def links_counting_repeats(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """List the links when repeated reviews count too, so that regulars of a single business can be linked."""
+    return links.cooccurrence_graph(read_table(spark, data_dir, "coreviews"), threshold, count_repeats=True)
+
+
 def connected_components(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Label every linked user with the network they belong to."""
     members = components.connected_components(_graph(spark, data_dir, threshold))
@@ -92,6 +97,12 @@ def edge_cut_trace(
     return record_cuts(_networks(spark, data_dir, threshold), path, max_cuts)
 
 
+def first_cut_communities(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Search the whole graph for communities, with modularity measured on the graph less its first cut."""
+    membership = girvan_newman.girvan_newman(_networks(spark, data_dir, threshold), score_on="first_cut")
+    return _per_user(membership, "community")
+
+
 def home_state_modularity(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Score the partition of the users by home state: each state's contribution to the modularity."""
     graph = _graph(spark, data_dir, threshold)

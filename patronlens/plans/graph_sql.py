@@ -22,6 +22,10 @@ _GRAPH = f"""
 GRAPH_ADJACENCY = f"""{_GRAPH}
     SELECT src AS user_id, string_agg(dst, ',' ORDER BY dst) AS neighbours, count(*) AS degree FROM arcs GROUP BY src"""
 
+LINKS_COUNTING_REPEATS = """
+    SELECT a.user_id AS src, b.user_id AS dst FROM coreviews a JOIN coreviews b USING (business_id)
+    WHERE src < dst GROUP BY src, dst HAVING count(*) >= 4"""
+
 CONNECTED_COMPONENTS = f"{_GRAPH} SELECT * FROM members"
 
 SHORTEST_PATH_COUNTS = f"""{_GRAPH}

@@ -50,8 +50,8 @@ def export_state_interactions(spark: SparkSession, data_dir: str, output_path: s
         .groupBy("state")
         .agg(
             F.count("*").alias("n_lines"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.count_distinct("business_id").alias("n_businesses"),
+            reviews.count_keys("user_id").alias("n_users"),
+            reviews.count_keys("business_id").alias("n_businesses"),
         )
     )
 

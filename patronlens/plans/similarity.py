@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from patronlens.functions.text import comma_list
 from patronlens.jobs.similarity import SimilarBusinesses
 from patronlens.operators import minhash, similarity
-from patronlens.operators.graph.components import connected_components
-from patronlens.operators.graph.links import LINK
 from patronlens.operators.interactions import member_sets, named_pairs
-from patronlens.operators.similarity import IDS
 from patronlens.sources.stored import publish_table
 from patronlens.sources.tables import read_table, read_tables
-from patronlens.workspace import in_parallel, materialize, scratch_path
+from patronlens.workspace import scratch_path
 
 
 def _raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +55,7 @@ def lsh_similar_businesses(spark: SparkSession, data_dir: str, threshold: float
 
 def lsh_recall_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Measure how many truly similar pairs the banded signatures find, by tenth of similarity."""
-    raters = _raters(spark, data_dir)
-    true_pairs, signed = in_parallel(
-        spark,
-        lambda: materialize(similarity.similar_pairs(raters, threshold)),
-        lambda: materialize(minhash.signatures(raters)),
-    )
-    return minhash.recall_by_tenth(true_pairs, signed)
+    return minhash.recall_by_tenth(_raters(spark, data_dir), threshold)
 
 
 def exact_similar_businesses(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -86,9 +77,7 @@ def nearest_businesses(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def similar_business_groups(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Gather businesses joined by chains of similar pairs, such as several listings of one place."""
-    pairs = similarity.similar_pairs(_raters(spark, data_dir), threshold)
-    groups = connected_components(materialize(pairs.select(*IDS).toDF(*LINK)))
-    return groups.select("vertex", "component", "n_vertices").toDF("business_id", "group_id", "group_size")
+    return similarity.similar_groups(_raters(spark, data_dir), threshold).withColumnRenamed("id", "business_id")
 
 
 def refresh_similar_businesses(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

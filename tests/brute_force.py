@@ -73,10 +73,11 @@ def ends(links: Iterable[Link]) -> list[str]:
     return [vertex for link in links for vertex in link]
 
 
-def modularity(links: list[Link], labels: dict[str, str]) -> Fraction:
+def modularity(links: list[Link], labels: dict[str, str], m: int | None = None) -> Fraction:
+    m = m or len(links)
     inner = sum(labels[a] == labels[b] for a, b in links)
     degrees = Counter(labels[vertex] for vertex in ends(links))
-    return Fraction(inner, len(links)) - sum(Fraction(degree, 2 * len(links)) ** 2 for degree in degrees.values())
+    return Fraction(inner, m) - sum(Fraction(degree, 2 * m) ** 2 for degree in degrees.values())
 
 
 def cuts(links: list[Link], max_cuts: int) -> Iterator[tuple[Link, Fraction, dict[str, str]]]:

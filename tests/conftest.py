@@ -1,7 +1,6 @@
 """The Spark session of the tests, and a small set of tables full of odd rows."""
 
 import datetime
-import math
 import random
 from collections.abc import Callable, Iterable
 
@@ -14,9 +13,7 @@ from pyspark.sql.types import StructType
 
 from patronlens.session import build_session
 from patronlens.sources.tables import SCHEMAS
-
-ODD_IDS = ["", " ", "a", "A", "a ", "135", "52", "-x", "é", "Ｑ", "𝔃", 'say "hi"', "it's", "back\\slash", "null"]
-ODD_STARS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 2.25, 3.3]
+from tests.examples import ODD_IDS, ODD_STARS
 
 
 @pytest.fixture(scope="session")

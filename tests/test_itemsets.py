@@ -8,10 +8,10 @@ from patronlens.operators import itemsets
 from patronlens.plans import itemsets as analyses
 from patronlens.sources.tables import INTERACTIONS, read_table
 from tests import brute_force
+from tests.examples import VISITS
 from tests.support import assert_rows, data_dir, rows_of
 
 BASKETS = "basket_id string, item string"
-VISITS = [(f"u{i}", item) for i, items in enumerate(["abc", "abc", "ab", "add", "d"], 1) for item in items]
 
 
 def random_baskets(seed: int) -> set[tuple[str, str]]:

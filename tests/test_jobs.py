@@ -10,10 +10,8 @@ from patronlens.jobs.tables import DictionaryTable, RatingTable, export_by_state
 from patronlens.sources.lines import InvalidLineError
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import INTERACTIONS, RATINGS, REVIEWS
+from tests.examples import BY_HAND, TRAIN, TWO_CIRCLES, TWO_CIRCLES_BETWEENNESS, VISITS
 from tests.support import assert_rows, report_text
-from tests.test_graph import TWO_CIRCLES
-from tests.test_itemsets import VISITS
-from tests.test_predictions import BY_HAND, TRAIN
 
 REVIEW_LINES = [
     json.dumps(dict(zip(["user_id", "business_id", "stars", "useful", "text"], review, strict=True)))
@@ -146,8 +144,7 @@ def test_graph_reports(run, file_of, out, tmp_path):
     path = file_of("coreviews.csv", ["user_id,business_id", *rows, ("A", "FG0"), ("A", "FG0")])
     run("communities", 2, path, tmp_path / "scores", out)
     run("betweenness", 2, path, tmp_path / "scores-alone")
-    by_hand = {"BD": 12, "AB": 5, "BC": 5, "DE": 4.5, "DG": 4.5, "DF": 4, "EF": 1.5, "FG": 1.5, "AC": 1}
-    scores = "".join(f"{tuple(link)}, {float(score)}\n" for link, score in by_hand.items())
+    scores = "".join(f"{tuple(link)}, {float(score)}\n" for link, score in TWO_CIRCLES_BETWEENNESS.items())
     assert report_text(tmp_path / "scores") == report_text(tmp_path / "scores-alone") == scores
     assert report_text(out) == "'A', 'B', 'C'\n'D', 'E', 'F', 'G'\n"
 

@@ -63,6 +63,7 @@ SQL = {
     predictions.similar_business_predictions: predictions_sql.SIMILAR_BUSINESS_PREDICTIONS,
     predictions.prediction_error_report: predictions_sql.PREDICTION_ERROR_REPORT,
     graph.graph_adjacency: graph_sql.GRAPH_ADJACENCY,
+    graph.links_counting_repeats: graph_sql.LINKS_COUNTING_REPEATS,
     graph.connected_components: graph_sql.CONNECTED_COMPONENTS,
     graph.graph_threshold_sweep: graph_sql.GRAPH_THRESHOLD_SWEEP,
     graph.network_favourite_businesses: graph_sql.NETWORK_FAVOURITE_BUSINESSES,

@@ -18,26 +18,9 @@ from patronlens.sources.csv_files import RECORD
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import INTERACTIONS, read_table
 from patronlens.workspace import materialize
+from tests.examples import BY_HAND, TRAIN
 from tests.support import assert_rows, data_dir, rows_of
 
-STARS = {"u1": "534 ", "u2": "4235", "u3": "15 2", "u4": "  34"}
-TRAIN = [
-    (user, business, float(stars))
-    for user, row in STARS.items()
-    for business, stars in zip("abcd", row, strict=True)
-    if stars != " "
-]
-# Per pair: the user's mean, the user-based prediction and the item-based prediction.
-BY_HAND = {
-    ("u1", "d"): (4.0, 5.0, 2.666667),
-    ("u3", "c"): (2.666667, 2.970744, 2.444444),
-    ("u4", "a"): (3.5, 3.5, 3.5),
-    ("u4", "b"): (3.5, 1.5, 0.5),
-    ("u1", "z"): (4.0, 4.0, 4.0),
-    ("u9", "a"): (2.7, 2.7, 3.333333),
-    ("u9", "z"): (2.7, 2.7, 2.5),
-}
-
 
 def rmse(scored, prediction="prediction"):
     return scored.agg(F.expr(f"sqrt(avg(pow({prediction} - stars, 2)))")).first()[0]

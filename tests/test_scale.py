@@ -53,6 +53,12 @@ def test_similar_and_nearest_sets_around_hot_keys(skewed):
     assert_rows(similarity.nearest_sets(raters, 2).groupBy("place").count(), [(1, 2 * N + 1), (2, 2 * N + 1)])
 
 
+def test_a_hot_group_of_identical_sets_is_not_paired_up(spark):
+    members = materialize(spark.range(N).selectExpr("string(id) AS id", "explode(array('a', 'b', 'c')) AS member"))
+    assert_rows(similarity.similar_groups(members).groupBy("group_id", "group_size").count(), [("0", N, N)])
+    assert_rows(similarity.nearest_sets(members, 1).groupBy("neighbour_id").count(), [("0", N - 1), ("1", 1)])
+
+
 @pytest.mark.parametrize(("predict", "stars"), [(predict_user_cf, [5.0, 5.0]), (predict_item_cf, [2.0, 5.0])])
 def test_predictions_for_every_pair_with_a_hot_key(skewed, predict, stars):
     predicted = predict(skewed, skewed.where("'hot' IN (user_id, business_id)").drop("stars"))

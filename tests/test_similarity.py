@@ -7,11 +7,15 @@ import pytest
 
 from patronlens.jobs.similarity import SimilarBusinesses
 from patronlens.operators import minhash, similarity
+from patronlens.operators.joins import line_up
 from patronlens.operators.overlap import shared_members
-from patronlens.sources.tables import INTERACTIONS
+from patronlens.plans import predictions_sql, similarity_sql
+from patronlens.plans import similarity as analyses
+from patronlens.plans.predictions import similar_business_predictions
+from patronlens.sources.tables import INTERACTIONS, read_table
 from patronlens.workspace import materialize
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 MEMBERS = "id string, member string"
 RATERS = [(business, f"u{user}") for business, users in zip("abcd", ["123", "123", "124", "234"]) for user in users]
@@ -68,6 +72,42 @@ def test_nearest_sets_when_one_member_is_in_all(frame):
     assert_rows(similarity.nearest_sets(materialize(frame(rows, MEMBERS)), 3), expected)
 
 
+@pytest.fixture(scope="module")
+def copies_dir(spark, odd_dir, tmp_path_factory):
+    """The odd ratings and test pairs, with two businesses listed 60 more times under other ids."""
+    folder = str(tmp_path_factory.mktemp("copies"))
+    for name in ("ratings", "test_pairs"):
+        rows = read_table(spark, odd_dir, name)
+        copied = rows.where("business_id IN ('b0', 'b3')").selectExpr("*", "explode(sequence(1, 60)) AS i")
+        copies = copied.selectExpr("row_id + 1000 * i", "user_id", "concat(i, business_id)", "stars + i % 3")
+        rows.union(copies).toPandas().to_parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("analysis", "sql"),
+    [
+        (analyses.nearest_businesses, similarity_sql.NEAREST_BUSINESSES),
+        (analyses.similar_business_groups, similarity_sql.SIMILAR_BUSINESS_GROUPS),
+        (analyses.lsh_recall_report, similarity_sql.LSH_RECALL_REPORT),
+        (similar_business_predictions, predictions_sql.SIMILAR_BUSINESS_PREDICTIONS),
+    ],
+    ids=["nearest", "groups", "recall", "predictions"],
+)
+def test_large_groups_of_identical_sets_change_no_result(spark, copies_dir, analysis, sql):
+    assert_matches_sql(analysis(spark, copies_dir), copies_dir, sql)
+
+
+@pytest.mark.parametrize("long_list", [0, 5, 999])
+def test_lining_up_gives_the_same_rows_from_either_side(frame, long_list):
+    rows = random_sets(7)
+    sets, members = brute_force.sets_of(rows), materialize(frame(rows, MEMBERS))
+    pairs = [(f"s{i}", f"t{j}") for i in range(20) for j in range(20)] + [("s1", "unknown")] * 2
+    sides = [members.withColumnRenamed("id", name) for name in "ab"]
+    found = line_up(frame(pairs, "a string, b string"), *sides, "a", "b", "member", long_list)
+    assert_rows(found.select("a", "b", "member"), [(a, b, member) for a, b in pairs for member in sets[a] & sets[b]])
+
+
 def test_jaccard_of_given_pairs_includes_disjoint_ones(frame):
     members = frame([*RATERS, ("e", "u9")], MEMBERS)
     pairs = frame([("a", "d"), ("a", "e")], "id_1 string, id_2 string")

@@ -9,7 +9,7 @@ from patronlens.sources.csv_files import RECORD, classify_csv_lines, read_intera
 from patronlens.sources.json_lines import REVIEW, classify_json_lines
 from patronlens.sources.lines import InvalidLineError, first_line, read_lines
 from patronlens.sources.stored import StoredTable
-from tests.conftest import ODD_IDS
+from tests.examples import ODD_IDS
 from tests.support import assert_rows, rows_of, settings
 
 LINES = "line_id bigint, raw_line string"
