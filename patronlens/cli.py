@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from patronlens.jobs import graph, itemsets, predictions, reviews, similarity, tables
 from patronlens.session import build_session
+from patronlens.sources.lines import InvalidLineError
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "profile": reviews.report_profile,
@@ -25,6 +26,17 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _HELP = {
+    "input_path": "the input file, folder or pattern",
+    "review_path": "the JSON-lines reviews",
+    "business_path": "the JSON-lines businesses",
+    "train_path": "the CSV ratings to learn from",
+    "test_path": "the CSV pairs to score",
+    "output_path": "where to write the result",
+    "betweenness_path": "where to write the link scores",
+    "method": "the algorithm",
+    "min_shared": "link users with at least this many businesses in common",
+    "min_similarity": "the least Jaccard similarity of a pair",
+    "row_threshold": "keep users with more lines than this",
     "by": "whose baskets to mine: a user's businesses, or a business's users",
     "support": "the least number of baskets that must hold a set",
     "chunks": "the number of chunks that candidates are drawn from",
@@ -34,6 +46,14 @@ _HELP = {
     "strict": "fail on an unusable line instead of setting it aside",
     "quoted": "the CSV files use quoting (RFC 4180)",
 }
+_COUNTS = ("support", "chunks", "max_cuts", "min_shared")
+
+
+def positive_integer(text: str) -> int:
+    """Parse a count, so that a bad one is refused before Spark starts."""
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -42,8 +62,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif get_origin(parameter.annotation) is Literal:
         options = {"choices": get_args(parameter.annotation)}
     else:
-        options = {"type": parameter.annotation}
-    options["help"] = _HELP.get(parameter.name)
+        options = {"type": positive_integer if parameter.name in _COUNTS else parameter.annotation}
+    options["help"] = _HELP[parameter.name]
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, **options)
     else:
@@ -69,4 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("patronlens").setLevel(logging.INFO)
-    COMMANDS[command](build_session(f"patronlens {command}"), **arguments)
+    try:
+        COMMANDS[command](build_session(f"patronlens {command}"), **arguments)
+    except (FileExistsError, InvalidLineError) as error:
+        raise SystemExit(f"patronlens {command}: {error}") from error

@@ -25,7 +25,7 @@ def _write_scores(networks: Networks, path: str) -> DataFrame:
 
 def report_betweenness(
     spark: SparkSession,
-    threshold: int,
+    min_shared: int,
     input_path: str,
     output_path: str,
     *,
@@ -35,12 +35,12 @@ def report_betweenness(
 ) -> DataFrame:
     """Link users with enough businesses in common and write each link's betweenness, highest first."""
     interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
-    return _write_scores(Networks.of(cooccurrence_graph(interactions, threshold, count_repeats)), output_path)
+    return _write_scores(Networks.of(cooccurrence_graph(interactions, min_shared, count_repeats)), output_path)
 
 
 def report_communities(
     spark: SparkSession,
-    threshold: int,
+    min_shared: int,
     input_path: str,
     betweenness_path: str,
     output_path: str,
@@ -54,7 +54,7 @@ def report_communities(
     """Write the uncut graph's link betweenness, and the communities that removing central links leaves."""
     filesystem.require_new(spark, betweenness_path)
     interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
-    networks = Networks.of(cooccurrence_graph(interactions, threshold, count_repeats))
+    networks = Networks.of(cooccurrence_graph(interactions, min_shared, count_repeats))
     _, communities = in_parallel(
         spark,
         lambda: _write_scores(networks, betweenness_path),

@@ -38,7 +38,7 @@ def report_frequent_sets(
 
 def report_active_user_sets(
     spark: SparkSession,
-    threshold: int,
+    row_threshold: int,
     support: int,
     input_path: str,
     output_path: str,
@@ -49,4 +49,4 @@ def report_active_user_sets(
 ) -> DataFrame:
     """Write the sets of businesses that are frequent among users with more lines than a threshold."""
     interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
-    return _mine_and_write(basket_items(filter_baskets(interactions, threshold)), support, chunks, output_path)
+    return _mine_and_write(filter_baskets(interactions, row_threshold), support, chunks, output_path)

@@ -20,7 +20,7 @@ def report_similar_businesses(
     input_path: str,
     output_path: str,
     *,
-    threshold: float = 0.5,
+    min_similarity: float = 0.5,
     method: Literal["exact", "minhash"] = "exact",
     strict: bool = False,
     quoted: bool = False,
@@ -32,7 +32,7 @@ def report_similar_businesses(
     """
     search = METHODS[method]
     ratings = JobInputs(spark, output_path, strict, quoted).csv("ratings", input_path)
-    found = search(member_sets(ratings, "business"), threshold).select(*IDS, "similarity")
+    found = search(member_sets(ratings, "business"), min_similarity).select(*IDS, "similarity")
     pairs = materialize(named_pairs(found, "business"))
     write_delimited(pairs, output_path, SIMILARITY_HEADER, ", ", order=["business_id_1", "business_id_2"])
     return pairs

@@ -1,6 +1,7 @@
 """Community searches whose cost grows in proportion to the links, for graphs of any size."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,20 +40,23 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     return labels
 
 
-def divide_by_sampling(networks: Networks, steps: int = 3, factor: float = 2.0, n_sources: int = 128) -> DataFrame:
+def divide_by_sampling(networks: Networks, factors: Sequence[float] = (8, 4, 3, 2), n_sources: int = 128) -> DataFrame:
     """``vertex`` and ``community`` from removing many central links at a time.
 
-    Each of the ``steps`` estimates betweenness from ``n_sources`` members of every piece, and removes the links
-    that score ``factor`` times the piece's mean, or else its highest. Modularity adds up over networks, so each
-    network keeps the step, or the uncut state, at which it gives most to the modularity of the whole graph.
+    There is one step for each of the ``factors``. It estimates betweenness from ``n_sources`` members of every
+    piece, and removes the links that score that factor times the piece's mean, or else its highest. Modularity
+    adds up over networks, so each network keeps the step, or the uncut state, at which it gives most to the
+    modularity of the whole graph.
     """
     n_links = networks.links.count()
     # Of m links, a split loses at least 1/m and gains at most half the square of the piece's share.
-    can_gain = F.col("n_links") > math.sqrt(2 * n_links)
+    too_small = math.sqrt(2 * n_links)
+    can_gain = F.col("n_links") > too_small
     divisible = pieces = networks.where(can_gain)
     history = [divisible.members.selectExpr("vertex", "component AS network", "component AS community", "0 AS step")]
-    while len(history) <= steps and pieces.most_links > math.sqrt(2 * n_links):
-        step = len(history)
+    for step, factor in enumerate(factors, 1):
+        if pieces.most_links <= too_small:
+            break
         scores = materialize(edge_betweenness(pieces, n_sources, seed=step))
         bar = F.least(factor * F.avg("betweenness"), F.max("betweenness")).alias("bar")
         compared = join_summary(scores, scores.groupBy("component").agg(bar), "component")

@@ -16,6 +16,7 @@ from patronlens.operators.graph import traversal
 from patronlens.operators.graph.components import Networks
 from patronlens.operators.graph.kernels import link_credits, numbered, numbers_of, searches
 from patronlens.operators.graph.links import LINK, degrees
+from patronlens.operators.joins import join_summary
 from patronlens.operators.ranking import top_per_group
 from patronlens.workspace import spread
 
@@ -41,12 +42,11 @@ def _from_sources(
         return in_task(ids, src, dst, np.sort(numbers_of(starts["vertex"], ids)))
 
     task = ["component", "batch"]
-    copies = networks.links.where(networks.fits_task).select(
-        "component", F.explode(F.sequence(F.lit(0), n_batches - 1)).alias("batch"), *LINK
-    )
     batches = sources.where(networks.fits_task & (F.col("n_links") > 0)).select(
         "component", F.pmod(F.xxhash64("vertex"), n_batches).alias("batch"), "vertex"
     )
+    tasks = batches.selectExpr("component AS component", "batch AS batch").distinct()
+    copies = join_summary(networks.links.where(networks.fits_task).select("component", *LINK), tasks, "component")
     copies, batches = (spread(side, *task).groupBy(*task) for side in (copies, batches))
     found = copies.cogroup(batches).applyInArrow(run, schema)
     if networks.any_too_large:

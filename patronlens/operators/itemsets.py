@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.numeric import uniform_draw
-from patronlens.operators.interactions import Kind, id_columns, member_sets, with_ids
+from patronlens.operators.interactions import Kind, counted_members, member_sets
 from patronlens.operators.joins import join_summary, salted_join, suffixed
 from patronlens.operators.overlap import POPULAR, shared_members
 from patronlens.operators.ranking import top_per_group
@@ -37,11 +37,10 @@ def basket_items(interactions: DataFrame, by: Kind = "user") -> DataFrame:
 
 
 def filter_baskets(interactions: DataFrame, threshold: int, by: Kind = "user") -> DataFrame:
-    """The interactions of baskets with more than ``threshold`` rows, repeated rows counted."""
-    basket, _ = id_columns(by)
-    rows = with_ids(interactions)
-    large = rows.groupBy(basket).count().where(F.col("count") > threshold)
-    return join_summary(rows, large, basket, "left_semi")
+    """The :func:`basket_items` of the baskets with more than ``threshold`` rows, repeated rows counted."""
+    members = counted_members(interactions, by)
+    large = members.groupBy("id").agg(F.sum("n_rows").alias("n_rows")).where(F.col("n_rows") > threshold)
+    return materialize(join_summary(members, large, "id", "left_semi").drop("n_rows").toDF("basket_id", "item"))
 
 
 def sample_baskets(baskets: DataFrame, fraction: float, seed: int = 0) -> DataFrame:

@@ -15,6 +15,8 @@ _SKIPPED_ODD_NUMBERS = (5, 7, 15, 21, 23, 25, 35, 45, 49, 55, 75, 89)
 MULTIPLIERS = (*(a for a in range(1, 254, 2) if a not in _SKIPPED_ODD_NUMBERS), 269, 279, 289, 299)
 ROWS_PER_BAND = 2
 
+LARGE_BUCKET = 200
+
 
 def characteristic_matrix(members: DataFrame) -> tuple[DataFrame, int]:
     """The ones of the set-by-member matrix as ``id`` and ``idx``, and the number of distinct members.
@@ -78,11 +80,39 @@ def scored_candidates(
     return jaccard(lsh_candidates(bands), members)
 
 
+def _with_agreement(pairs: DataFrame, signed: DataFrame, rows: int) -> DataFrame:
+    """Add both sets' columns of ``signed``, and ``is_found``: whether their signatures agree on a band."""
+
+    def agree(band: Column) -> Column:
+        return F.slice("signature_1", band * rows + 1, rows) == F.slice("signature_2", band * rows + 1, rows)
+
+    both = pairs.join(suffixed(signed, "_1"), "id_1").join(suffixed(signed, "_2"), "id_2")
+    return both.withColumn("is_found", F.exists(_band_numbers("signature_1", rows), agree))
+
+
 def similar_items(
-    members: DataFrame, threshold: float = 0.5, multipliers: Sequence[int] = MULTIPLIERS, rows: int = ROWS_PER_BAND
+    members: DataFrame,
+    threshold: float = 0.5,
+    multipliers: Sequence[int] = MULTIPLIERS,
+    rows: int = ROWS_PER_BAND,
+    large_bucket: int = LARGE_BUCKET,
 ) -> DataFrame:
-    """The candidates whose similarity reaches ``threshold``. None is wrong, but some can be missing."""
-    return scored_candidates(members, multipliers, rows).where(F.col("similarity") >= threshold).drop("n_bands")
+    """The pairs that agree on a band and reach ``threshold``. None is wrong, but similar ones can be missing.
+
+    A bucket of more than ``large_bucket`` sets is not paired up. Its sets go through the exact search instead,
+    whose pairs are then checked for a common band. The result is the same.
+    """
+    signed = materialize(signatures(members, multipliers))
+    bands = lsh_bands(signed, rows)
+    bucket = bands.drop("id").columns
+    crowded, n_crowded = materialize_counted(bands.groupBy(*bucket).count().where(F.col("count") > large_bucket))
+    candidates = lsh_candidates(bands.join(crowded, bucket, "left_anti")).select(*IDS)
+    found = jaccard(candidates, members).where(F.col("similarity") >= threshold)
+    if not n_crowded:
+        return found
+    in_crowds = bands.join(crowded, bucket, "left_semi").select("id").distinct()
+    exact = similar_pairs(materialize(join_summary(members, in_crowds, "id", "left_semi")), threshold)
+    return found.union(_with_agreement(exact, signed, rows).where("is_found").select(*found.columns)).distinct()
 
 
 def recall_by_tenth(
@@ -92,10 +122,6 @@ def recall_by_tenth(
 
     No bucket is paired up for this, and the pairs of a large group of identical sets are only counted.
     """
-
-    def agree(band: Column) -> Column:
-        return F.slice("signature_1", band * rows + 1, rows) == F.slice("signature_2", band * rows + 1, rows)
-
     members, copies = without_copies(members)
     multiples = copies.groupBy(F.col("originals")[0].alias("id")).agg((F.count("*") + 1).alias("n"))
     true_pairs, signed = in_parallel(
@@ -105,11 +131,9 @@ def recall_by_tenth(
     )
     # Whole numbers keep a similarity such as 7/10 out of the tenth below it.
     tenth = F.expr("int(10 * n_shared div bigint(round(n_shared / similarity)))")
-    is_found = F.exists(_band_numbers("signature_1", rows), agree)
     return (
-        true_pairs.join(suffixed(signed, "_1"), "id_1")
-        .join(suffixed(signed, "_2"), "id_2")
-        .select(tenth.alias("tenth"), is_found.alias("is_found"), F.expr("n_1 * n_2 AS n"))
+        _with_agreement(true_pairs, signed, rows)
+        .select(tenth.alias("tenth"), "is_found", F.expr("n_1 * n_2 AS n"))
         .union(multiples.selectExpr("10", "true", "n * (n - 1) div 2"))
         .groupBy("tenth")
         .agg(F.sum("n").alias("n_pairs"), F.expr("sum(if(is_found, n, 0)) AS n_found"))

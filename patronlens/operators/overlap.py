@@ -22,7 +22,7 @@ POPULAR = 500
 
 def flag_ids(members: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """Add the flag ``name``: whether the row's ``id`` is among the distinct ``ids``."""
-    flagged = members.join(ids.select("id", F.lit(True).alias(name)), "id", "left")
+    flagged = join_summary(members, ids.select("id", F.lit(True).alias(name)), "id", "left")
     return flagged.fillna({name: False})
 
 
@@ -80,7 +80,7 @@ def shared_members(
     is_open = F.col("_held").isNull() | ~F.array_contains("_held", F.col("member"))
     is_popular = F.col("_n_sets").isNotNull()
     marked, n_open_popular = materialize_measured(
-        join_summary(rows, held_back, id_key, "left").join(popularity, member_key, "left"),
+        join_summary(rows.join(popularity, member_key, "left"), held_back, id_key, "left"),
         F.count_if(is_open & is_popular),
     )
     open_rows, salted = marked.where(is_open).drop("_n_sets"), n_open_popular > ROWS_PER_SALT

@@ -82,9 +82,10 @@ def _rarest_first(members: DataFrame, large_set: int) -> DataFrame:
     """Add the set's outline and ``n_left``: its members from this one on, with rare members first."""
     outlines, largest = materialize_measured(_outlines(members), F.max("size"))
     bucket = F.pmod(F.xxhash64("member"), F.lit(_SLABS_PER_FREQUENCY))
+    popularity = members.groupBy("member").agg(F.count("*").alias("n_sets"))
+    # The join on ``id`` comes first. Otherwise the window would reuse its shuffle, with all slabs in one task.
     graded = (
-        with_group_size(members, ["member"], "n_sets")
-        .join(outlines, "id")
+        join_summary(members.join(outlines, "id"), popularity, "member")
         .withColumn("grade", F.col("n_sets") * _SLABS_PER_FREQUENCY + bucket)
         .withColumn("slab", F.when(F.col("size") > large_set, F.col("grade")).otherwise(0))
     )
@@ -178,10 +179,11 @@ def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
     several = _with_sizes(overlaps.where("n_shared >= 2"), sizes).select(*IDS, _similarity())
     leaders = materialize(best(both_ways(several, ("id_1", "id_2"))))
 
-    sized = members.join(sizes, "id")
     bars = leaders.where(F.col("place") == k).select(F.col("id_1").alias("id"), F.col("similarity").alias("bar"))
-    open_lists = sized.join(bars, "id", "left").fillna({"bar": 0.0}).where("1 / size >= bar")
-    smallest = top_per_group(sized, ["member"], ["size", "id"], k + 1)
+    # One shared member gives a similarity of at most 1 / size.
+    still_open = sizes.join(bars, "id", "left").fillna({"bar": 0.0}).where("1 / size >= bar")
+    open_lists = join_summary(members, still_open, "id")
+    smallest = top_per_group(members.join(sizes, "id"), ["member"], ["size", "id"], k + 1)
     at_least_one = (
         join_summary(suffixed(open_lists, "_1", ["member"]), suffixed(smallest, "_2", ["member"]), "member")
         .withColumn("n_shared", F.lit(1))

@@ -28,4 +28,8 @@ SETTINGS = {
 
 def build_session(app_name: str = "patronlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` add to the defaults or override them."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronlens import filesystem
 from patronlens.functions.text import plain_number, quoted_list
-from patronlens.workspace import materialize
+from patronlens.operators.itemsets import sort_itemsets
 
 # The header lines of the delimited reports and the section titles of the itemset report.
 STATE_HEADER = "state,stars"
@@ -62,9 +62,9 @@ def write_itemsets(candidates: DataFrame, frequent: DataFrame, path: str) -> Non
     """Write two sections of sorted itemsets, with one line per set size.
 
     A line can be longer than a task could hold, so it is written set by set and may run on from
-    one part into the next.
+    one part into the next. The sets are read more than once, so pass stored ones.
     """
-    itemsets = materialize(
+    itemsets = (
         candidates.select(F.lit(0).alias("section"), "items")
         .unionByName(frequent.select(F.lit(1).alias("section"), "items"))
         .withColumn("size", F.size("items"))
@@ -77,9 +77,8 @@ def write_itemsets(candidates: DataFrame, frequent: DataFrame, path: str) -> Non
         lead = F.when(opens_line, "".join(SECTION_TITLES[titled : section + 1]) or "\n\n").otherwise(lead)
         titled = section + 1
     # The writer ends each row with a separator; the bracket that closes every set serves as that.
-    itemsets.orderBy("section", "size", "items").select(
-        F.concat(lead, F.lit("("), quoted_list("items"))
-    ).write.text(path, lineSep=")")
+    pieces = sort_itemsets(itemsets, "section").select(F.concat(lead, F.lit("("), quoted_list("items")))
+    pieces.write.text(path, lineSep=")")
     if empty_sections := "".join(SECTION_TITLES[titled:]):
         filesystem.write_text(frequent.sparkSession, f"{path}/{_LAST_PART}", empty_sections)
 

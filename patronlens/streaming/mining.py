@@ -49,7 +49,8 @@ class WatchedSupportStream(StreamJob):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         # A basket that has grown counts +1 as it is now and -1 as it was.
-        before = self.baskets.read(before=batch_id).join(changes, "basket_id", "left_semi")
+        grown = changes.select("basket_id").distinct()
+        before = join_summary(self.baskets.read(before=batch_id), grown, "basket_id", "left_semi")
         signed = before.union(changes).withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
         signed = materialize(signed.withColumn("basket_id", F.concat_ws(":", "sign", "basket_id")))
         gains = itemset_support(signed, self.watched, F.col("sign")).where("support > 0")
@@ -84,7 +85,7 @@ class GraphLinkStream(StreamJob):
         history = self.history.read(before=batch_id).union(changes)
         users = materialize(changes.select("user_id").distinct())
         businesses = history.join(users, "user_id", "left_semi").select("business_id").distinct()
-        nearby = join_summary(history, businesses, "business_id", "left_semi")
+        nearby = join_summary(history, businesses, "business_id", "left_semi").repartition(*PAIR)
         self.links.add(weighted_links(nearby, self.threshold, involving=users.toDF("id")), batch_id)
         self.history.add(changes, batch_id)
 

@@ -25,7 +25,7 @@ def random_baskets(seed: int) -> set[tuple[str, str]]:
 def test_only_baskets_with_more_rows_than_the_threshold_count(frame):
     active = itemsets.filter_baskets(frame([*VISITS, ("u3", None)], INTERACTIONS), 2)
     expected = [(["a"], 3), *[(list(items), 2) for items in ("b", "c", "ab", "ac", "bc", "abc")]]
-    assert_rows(itemsets.frequent_itemsets(itemsets.basket_items(active), 2), expected)
+    assert_rows(itemsets.frequent_itemsets(active, 2), expected)
 
 
 @pytest.mark.parametrize(("support", "large_basket"), [(4, 3), (5, 15), (4, 1000)])

@@ -7,7 +7,6 @@ import pytest
 
 from patronlens.cli import main
 from patronlens.jobs.tables import DictionaryTable, RatingTable, export_by_state, read_export
-from patronlens.sources.lines import InvalidLineError
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import INTERACTIONS, RATINGS, REVIEWS
 from tests.examples import BY_HAND, TRAIN, TWO_CIRCLES, TWO_CIRCLES_BETWEENNESS, VISITS
@@ -66,14 +65,14 @@ def test_profile_without_reviews(run, file_of, out):
 
 
 def test_strict_job_fails_on_a_broken_line_and_writes_nothing(run, file_of, out):
-    with pytest.raises(InvalidLineError, match="incomplete line in reviews.json"):
+    with pytest.raises(SystemExit, match="incomplete line in reviews.json"):
         run("profile", file_of("reviews.json", [*REVIEW_LINES, "{}"]), out, "--strict")
     assert not out.exists()
 
 
 def test_a_report_never_replaces_what_is_at_its_path(run, file_of, out):
     out.write_text("keep")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="already exists"):
         run("profile", file_of("reviews.json", REVIEW_LINES), out)
     assert out.read_text() == "keep"
 

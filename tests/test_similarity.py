@@ -123,6 +123,12 @@ def test_signatures_and_bands_by_hand(frame):
     assert_rows(minhash.similar_items(members, 0.5, multipliers), brute_force.jaccard_pairs(RATERS))
 
 
+def test_large_buckets_give_the_same_pairs_without_being_paired_up(frame):
+    members, multipliers = materialize(frame(random_sets(8), MEMBERS)), minhash.MULTIPLIERS[:6]
+    paired_up = minhash.scored_candidates(members, multipliers).where("similarity >= 0.5").drop("n_bands")
+    assert_rows(minhash.similar_items(members, 0.5, multipliers, large_bucket=4), rows_of(paired_up))
+
+
 def test_there_are_119_ascending_multipliers():
     assert len(minhash.MULTIPLIERS) == 119
     assert list(minhash.MULTIPLIERS) == sorted(set(minhash.MULTIPLIERS))
