@@ -114,29 +114,38 @@ def _next_cuts(pieces: Networks, contenders: DataFrame, max_cuts: int, lookahead
     )
 
 
+def _starting_point(searches: Networks, done: DataFrame | None) -> tuple[DataFrame, int, Networks]:
+    """The cuts already made, their number, and the pieces that they left."""
+    if done is None:
+        no_cuts = searches.links.limit(0).withColumns({"cut_no": F.lit(0), "betweenness": F.lit(0.0)})
+        return no_cuts.select(*_CUT), 0, searches
+    cuts, n_cuts = materialize_counted(searches.links.join(done, LINK).select(*_CUT))
+    if n_cuts != done.count():
+        raise ValueError("the earlier cuts were made in another graph")
+    return cuts, n_cuts, searches.without(cuts)
+
+
 def _cut_passes(
     searches: Networks, max_cuts: int, lookahead_links: int, done: DataFrame | None = None
 ) -> Iterator[DataFrame]:
     """Make cuts until every search is out of budget or links, yielding all cuts so far after each pass."""
     per_search = searches.links.groupBy("search").count()
     n_wanted = per_search.agg(F.sum(F.least("count", F.lit(max_cuts)))).first()[0] or 0
-    cuts, n_cuts = searches.links.withColumns({"cut_no": F.lit(0), "betweenness": F.lit(0.0)}).select(*_CUT).limit(0), 0
-    pieces = searches
-    if done is not None and (n_done := done.count()):
-        cuts, n_cuts = materialize_counted(searches.links.join(done, LINK).select(*_CUT))
-        if n_cuts != n_done:
-            raise ValueError("the earlier cuts were made in another graph")
-        pieces = searches.without(cuts)
-    first_cuts = _first_cuts(pieces) if n_cuts < n_wanted else None
+    cuts, n_cuts, pieces = _starting_point(searches, done)
+    contenders = None
     while n_cuts < n_wanted:
+        if contenders is None:
+            first_cuts = _first_cuts(pieces)
+        else:
+            # A piece that lost no link keeps its first cut; one that was no contender never becomes one.
+            pieces = pieces.matching(contenders).without(cuts)
+            sizes = pieces.members.where("vertex = component")
+            untouched = contenders.join(sizes, ["component", "n_links"], "left_semi")
+            rescored = _first_cuts(pieces.matching(untouched, "left_anti"))
+            first_cuts = rescored.union(untouched.select(*rescored.columns))
         contenders = materialize(_contenders(first_cuts, cuts, max_cuts))
         cuts, n_cuts = materialize_counted(cuts.union(_next_cuts(pieces, contenders, max_cuts, lookahead_links)))
         yield cuts
-        if n_cuts < n_wanted:
-            pieces = pieces.matching(contenders).without(cuts)
-            untouched = contenders.join(pieces.members, ["component", "n_links"], "left_semi")
-            untouched = untouched.select(*first_cuts.columns)
-            first_cuts = _first_cuts(pieces.matching(untouched, "left_anti")).unionByName(untouched)
 
 
 def _split_effects(cuts: DataFrame, atoms: DataFrame) -> DataFrame:

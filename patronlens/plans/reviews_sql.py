@@ -4,7 +4,7 @@
 def profile_of(reviews: str) -> str:
     """The one-row profile of the relation ``reviews``."""
 
-    def top(key: str) -> str:
+    def top_list(key: str) -> str:
         return f"""(
             SELECT coalesce(string_agg(id || ':' || n, ',' ORDER BY n DESC, id), '')
             FROM (SELECT {key} AS id, count(*) AS n FROM {reviews} WHERE {key} IS NOT NULL
@@ -13,8 +13,8 @@ def profile_of(reviews: str) -> str:
     return f"""
         SELECT count(*) FILTER (useful > 0) AS n_review_useful, count(*) FILTER (stars = 5) AS n_review_5_star,
                max(length(text)) AS n_characters,
-               count(DISTINCT user_id) AS n_user, {top("user_id")} AS top20_user,
-               count(DISTINCT business_id) AS n_business, {top("business_id")} AS top20_business
+               count(DISTINCT user_id) AS n_user, {top_list("user_id")} AS top20_user,
+               count(DISTINCT business_id) AS n_business, {top_list("business_id")} AS top20_business
         FROM {reviews}"""
 
 

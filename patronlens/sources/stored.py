@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronlens import filesystem
 from patronlens.workspace import in_parallel
@@ -134,18 +135,22 @@ class StoredTable(VersionedFolder):
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Append ``rows``, or upsert them if the table has a key, in which they must be unique."""
         number = self.last_number() + 1 if number is None else number
-        rows = self._stamped(rows, number)
-        is_full = self.max_deltas is not None and len(live := self._live()) > self.max_deltas
+        rows, live = self._stamped(rows, number), self._live()
+        is_full = self.max_deltas is not None and len(live) > self.max_deltas
         if is_full:
             rows = self._newest(self._scan(live).unionByName(rows))
         self.publish(rows.write.parquet, number, is_full)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        return reader.parquet(*[version.path for version in versions])
+        if not versions:
+            return self.spark.createDataFrame([], self._file_schema()).limit(0)
+        return self.spark.read.schema(self._file_schema()).parquet(*[version.path for version in versions])
+
+    def _file_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, _version bigint")
 
     def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("_version", F.lit(number)).to(self._scan([]).schema)
+        return rows.withColumn("_version", F.lit(number)).to(self._file_schema())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:

@@ -27,7 +27,7 @@ class ItemPredictionStream(StreamJob):
         return feed.select("row_id", *PAIR)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.predictions.add(self.model.predict(changes), batch_id)
+        self.predictions.add(self.model.narrowed_to(changes).predict(changes), batch_id)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

@@ -7,6 +7,7 @@ import pytest
 
 from patronlens.cli import main
 from patronlens.jobs.tables import DictionaryTable, RatingTable, export_by_state, read_export
+from patronlens.operators.dictionaries import extend_ids
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import INTERACTIONS, RATINGS, REVIEWS
 from tests.examples import BY_HAND, TRAIN, TWO_CIRCLES, TWO_CIRCLES_BETWEENNESS, VISITS
@@ -188,4 +189,6 @@ def test_dictionaries_only_grow(spark, frame, out):
     stored = DictionaryTable(spark, str(out))
     for users in (["52", "135"], ["0", "52"], ["0", "52"]):
         stored.extend(frame([(user, "0") for user in users], INTERACTIONS))
-    assert_rows(stored.table.read(), [("user", "135", 0), ("user", "52", 1), ("user", "0", 2), ("business", "0", 0)])
+    entries = [("user", "135", 0), ("user", "52", 1), ("user", "0", 2), ("business", "0", 0)]
+    assert_rows(stored.table.read(), entries)
+    assert_rows(extend_ids(stored.table.read(), frame([("0", "")], INTERACTIONS)), [*entries, ("business", "", 1)])

@@ -1,7 +1,16 @@
 """Every analysis that SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
+
 import pytest
 
+from patronlens.operators.graph.components import Networks
+from patronlens.operators.graph.links import cooccurrence_graph
+from patronlens.operators.graph.paths import edge_betweenness
+from patronlens.operators.interactions import distinct_pairs
+from patronlens.operators.prediction.averages import predict_user_mean
+from patronlens.operators.prediction.neighbourhood import predict_item_cf, predict_user_cf
 from patronlens.plans import (
     graph,
     graph_sql,
@@ -16,6 +25,7 @@ from patronlens.plans import (
     similarity,
     similarity_sql,
 )
+from patronlens.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, data_dir
 
 SQL = {
@@ -74,12 +84,44 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("analysis", SQL)
-def test_matches_sql_on_the_test_tables(spark, analysis):
-    folder = data_dir("sf0.01")
-    assert assert_matches_sql(analysis(spark, folder), folder, SQL[analysis]) > 0
+def predicting_with(predictor):
+    @wraps(predictor)
+    def analysis(spark, folder):
+        train, pairs = read_tables(spark, folder, "ratings", "test_pairs")
+        return predictor(train, distinct_pairs(pairs))
+
+    return analysis
+
+
+def link_betweenness(spark, folder):
+    networks = Networks.of(cooccurrence_graph(read_table(spark, folder, "coreviews"), 4))
+    return edge_betweenness(networks).select("src", "dst", "betweenness")
+
+
+SQL |= {
+    predicting_with(predict_user_mean): predictions_sql.USER_MEAN_PREDICTIONS,
+    predicting_with(predict_user_cf): predictions_sql.USER_CF_PREDICTIONS,
+    predicting_with(predict_item_cf): predictions_sql.ITEM_CF_PREDICTIONS,
+    link_betweenness: graph_sql.EDGE_BETWEENNESS,
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_dir, request):
+    """The selected comparisons, running a few at a time: on small tables one alone leaves most cores idle."""
+
+    def compare(analysis, tables):
+        folder = odd_dir if tables == "odd_rows" else data_dir(tables)
+        return assert_matches_sql(analysis(spark, folder), folder, SQL[analysis])
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_matches_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["analysis"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd_rows"])
 @pytest.mark.parametrize("analysis", SQL)
-def test_matches_sql_on_odd_rows(spark, odd_dir, analysis):
-    assert assert_matches_sql(analysis(spark, odd_dir), odd_dir, SQL[analysis]) > 0
+def test_matches_sql(comparisons, analysis, tables):
+    n_rows = comparisons[analysis, tables].result()
+    assert n_rows > 0
