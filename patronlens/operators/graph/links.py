@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.interactions import cooccurrence, counted_members
+from patronlens.operators.interactions import cooccurrence, counted_members, member_sets
 from patronlens.operators.joins import both_ways, salted_join, suffixed
+from patronlens.operators.overlap import shared_members, without_copies
 from patronlens.workspace import materialize
 
 LINK = ["src", "dst"]
@@ -42,6 +43,17 @@ def cooccurrence_graph(interactions: DataFrame, threshold: int, count_repeats: b
     return materialize(by_several.union(_linked_by_repeats(interactions, threshold)).toDF(*LINK).distinct())
 
 
+def spanning_links(interactions: DataFrame, threshold: int) -> DataFrame:
+    """Stored links that connect the same users as :func:`cooccurrence_graph`, for when nothing else matters.
+
+    Many users with the same businesses are all linked to each other there, but here only to the first of them.
+    """
+    members, copies = without_copies(member_sets(interactions, "user"), min_size=threshold)
+    overlaps = shared_members(members, threshold).groupBy("id_1", "id_2").count()
+    links = overlaps.where(F.col("count") >= threshold).drop("count").union(copies.selectExpr("originals[0]", "id"))
+    return materialize(links.toDF(*LINK))
+
+
 def arcs(links: DataFrame) -> DataFrame:
     """Each link in both directions."""
     return both_ways(links.select(*LINK), ("src", "dst"))

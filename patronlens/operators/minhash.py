@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.joins import join_summary, salted_join, suffixed
+from patronlens.operators.overlap import without_copies
 from patronlens.operators.ranking import number_rows
-from patronlens.operators.similarity import IDS, jaccard, similar_pairs, without_copies
+from patronlens.operators.similarity import IDS, jaccard, similar_pairs
 from patronlens.workspace import in_parallel, materialize, materialize_counted, spread
 
 # The multipliers a of the 119 hash functions (a * x + 1) mod m, on member numbers x from 0 to m - 1.

@@ -12,12 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.joins import ROWS_PER_SALT, expanding_join, join_summary, salted_join, suffixed
+from patronlens.operators.joins import (
+    ROWS_PER_SALT,
+    expanding_join,
+    join_summary,
+    salted_join,
+    suffixed,
+    with_group_size,
+)
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize_counted, materialize_measured
+from patronlens.workspace import materialize, materialize_counted, materialize_measured
 
 # A member of more sets than this is popular. Below it, pairing is cheaper than looking up.
 POPULAR = 500
+# More identical sets than this are not paired with each other where the result does not list pairs.
+MANY_COPIES = 50
 
 
 def flag_ids(members: DataFrame, ids: DataFrame, name: str) -> DataFrame:
@@ -26,6 +35,27 @@ def flag_ids(members: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     return flagged.fillna({name: False})
 
 
+def without_copies(members: DataFrame, keep: int = 1, min_size: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Reduce each large group of identical sets, of ``min_size`` members or more, to its ``keep`` smallest ids.
+
+    Returns the remaining members, and each ``id`` that was left out with the sorted ``originals`` that stand
+    for it. Sets count as identical if they agree in size and in 128 bits of hashes of their members.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)]
+    prints = members.groupBy("id").agg(F.array(F.count("*"), *hashes).alias("print"))
+    prints = prints.where(F.col("print")[0] >= min_size)
+    grouped, n_grouped = materialize_counted(with_group_size(prints, ["print"], "n").where(F.col("n") > MANY_COPIES))
+    originals = (
+        top_per_group(grouped, ["print"], ["id"], keep)
+        .groupBy("print")
+        .agg(F.sort_array(F.collect_list("id")).alias("originals"))
+    )
+    copies = join_summary(grouped, originals, "print").where("NOT array_contains(originals, id)").drop("print", "n")
+    if not n_grouped:
+        return members, copies.limit(0)
+    return materialize(members.join(copies, "id", "left_anti")), copies
+
+
 def _pair_up(rows: DataFrame, keys: list[str], salted: bool) -> DataFrame:
     """Pairs of rows with equal keys, smaller id first; under a ``_wanted`` flag, those with a wanted id."""
     join = salted_join if salted else expanding_join

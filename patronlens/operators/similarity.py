@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.graph.components import connected_components
 from patronlens.operators.graph.links import LINK
-from patronlens.operators.joins import both_ways, join_summary, look_up, salted_join, suffixed, with_group_size
-from patronlens.operators.overlap import flag_ids, shared_members
+from patronlens.operators.joins import both_ways, join_summary, look_up, salted_join, suffixed
+from patronlens.operators.overlap import flag_ids, shared_members, without_copies
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize, materialize_counted, materialize_measured, spread
+from patronlens.workspace import materialize, materialize_measured, spread
 
 IDS = ["id_1", "id_2"]
 
@@ -20,9 +20,6 @@ IDS = ["id_1", "id_2"]
 LARGE_SET = 50_000
 _SLABS_PER_FREQUENCY = 256
 
-# More identical sets than this are not paired with each other where the result does not list pairs.
-MANY_COPIES = 50
-
 _PARITY = [f"parity{i}" for i in range(4)]
 
 # Filters on products of doubles err towards keeping a pair; the last comparison is exact.
@@ -135,26 +132,6 @@ def similar_pairs(
     )
 
 
-def without_copies(members: DataFrame, keep: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Reduce each large group of identical sets to its ``keep`` smallest ids.
-
-    Returns the remaining members, and each ``id`` that was left out with the sorted ``originals`` that stand
-    for it. Sets count as identical if they agree in size and in 128 bits of hashes of their members.
-    """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)]
-    prints = members.groupBy("id").agg(F.array(F.count("*"), *hashes).alias("print"))
-    grouped, n_grouped = materialize_counted(with_group_size(prints, ["print"], "n").where(F.col("n") > MANY_COPIES))
-    originals = (
-        top_per_group(grouped, ["print"], ["id"], keep)
-        .groupBy("print")
-        .agg(F.sort_array(F.collect_list("id")).alias("originals"))
-    )
-    copies = join_summary(grouped, originals, "print").where("NOT array_contains(originals, id)").drop("print", "n")
-    if not n_grouped:
-        return members, copies.limit(0)
-    return materialize(members.join(copies, "id", "left_anti")), copies
-
-
 def similar_groups(members: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``id``, ``group_id`` (the smallest id) and ``group_size`` of the sets joined by chains of similar pairs."""
     members, copies = without_copies(members)

@@ -24,6 +24,11 @@ def _networks(spark: SparkSession, data_dir: str, threshold: int) -> Networks:
     return Networks.of(_graph(spark, data_dir, threshold))
 
 
+def _members(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
+    spanning = links.spanning_links(read_table(spark, data_dir, "coreviews"), threshold)
+    return components.connected_components(spanning).drop("n_links")
+
+
 def _per_user(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(F.col("vertex").alias("user_id"), *columns)
 
@@ -49,7 +54,7 @@ def links_counting_repeats(spark: SparkSession, data_dir: str, threshold: int =
 
 def connected_components(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Label every linked user with the network they belong to."""
-    members = components.connected_components(_graph(spark, data_dir, threshold))
+    members = _members(spark, data_dir, threshold)
     return _per_user(members.withColumnRenamed("n_vertices", "component_size"), "component", "component_size")
 
 
@@ -63,7 +68,7 @@ def network_favourite_businesses(
     spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, k: int = 3
 ) -> DataFrame:
     """Describe each network by the ``k`` businesses that most of its members reviewed."""
-    members = components.connected_components(_graph(spark, data_dir, threshold))
+    members = _members(spark, data_dir, threshold)
     return partitions.favourite_businesses(members, read_table(spark, data_dir, "coreviews"), k)
 
 

@@ -1,6 +1,7 @@
 """The Spark session of the tests, and a small set of tables full of odd rows."""
 
 import datetime
+import os
 import random
 from collections.abc import Callable, Iterable
 
@@ -18,6 +19,8 @@ from tests.examples import ODD_IDS, ODD_STARS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    # On tiny tables the JVM's optimising compiler costs more time than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",

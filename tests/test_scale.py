@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.operators import itemsets, similarity
+from patronlens.operators.graph.components import connected_components
+from patronlens.operators.graph.links import spanning_links
 from patronlens.operators.interactions import cooccurrence, member_sets
 from patronlens.operators.joins import salted_join, with_group_size
 from patronlens.operators.prediction.neighbourhood import predict_item_cf, predict_user_cf
@@ -59,6 +61,14 @@ def test_a_hot_group_of_identical_sets_is_not_paired_up(spark):
     assert_rows(similarity.nearest_sets(members, 1).groupBy("neighbour_id").count(), [("0", N - 1), ("1", 1)])
 
 
+def test_users_with_the_same_businesses_are_connected_without_all_their_links(spark):
+    visits = spark.range(N).selectExpr(
+        "string(id) AS user_id", "explode(if(id % 2 = 0, array('a', 'b', 'c'), array('a', 'd'))) AS business_id"
+    )
+    networks = connected_components(spanning_links(visits, 3)).groupBy("component", "n_vertices").count()
+    assert_rows(networks, [("0", N // 2, N // 2)])
+
+
 @pytest.mark.parametrize(("predict", "stars"), [(predict_user_cf, [5.0, 5.0]), (predict_item_cf, [2.0, 5.0])])
 def test_predictions_for_every_pair_with_a_hot_key(skewed, predict, stars):
     predicted = predict(skewed, skewed.where("'hot' IN (user_id, business_id)").drop("stars"))
