@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from patronlens import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -58,6 +59,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query in a block as it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a written table, at a new ``path`` or a scratch path.
 
@@ -69,8 +81,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also taking one whole-number aggregate in the same pass (0 if null)."""
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, also taking one small aggregate in the same pass (0 if null or empty)."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"] or 0
@@ -81,12 +93,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions, ahead of a step that does much work per row.
 
     Adaptive execution sizes tasks by their input, so it would leave such a step to a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 4) -> list[Any]:

@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean"}
 
 
@@ -22,9 +20,8 @@ def data_dir(scale: str) -> str:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table in ``folder``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if Path(folder, f"{name}.parquet").exists():
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
