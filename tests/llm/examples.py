@@ -10,8 +10,8 @@ DOCUMENTS = "doc_id bigint, text string"
 
 def prose(seed: int, n_words: int, n_distinct: int = 500) -> str:
     """Random words, a few of them with punctuation or letters beyond ASCII."""
-    draw = random.Random(seed)
-    return " ".join(f"wé{word}," if word % 7 == 3 else f"w{word}" for word in draw.choices(range(n_distinct), k=n_words))
+    words = random.Random(seed).choices(range(n_distinct), k=n_words)
+    return " ".join(f"wé{word}," if word % 7 == 3 else f"w{word}" for word in words)
 
 
 ODD_DOCUMENTS = [

@@ -17,6 +17,7 @@ ONE = "The river rose in the night, as it does each spring, and by morning the l
 TWO = "Nobody was hurt, the mayor said, although the bridge, the mill and two barns will need repairs before autumn."
 OTHER = "This is not the article, but it is long, wordy, and full of commas, so that it could easily be taken for one."
 MENU = '<ul><li><a href="/a">The front page</a><li><a href="/b">All about us</a></ul>'
+MARKUP = "<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<a href>|</a>|<svg>|<nav>|<h1>|<article>|<|<!|&|x|,|\n".split("|")
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 
 
@@ -61,7 +62,7 @@ def test_an_article_keeps_all_its_blocks():
     assert main_text(page).split("\n") == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a href> </a> <svg> <nav> < <! & x , \n".split(" "))))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text(" ".join(pieces))
     assert all(block and block == " ".join(block.split()) for block in text.splitlines())

@@ -151,7 +151,8 @@ def test_odd_rows_are_stored_in_order_and_read_singly(spark, odd_documents, tmp_
 def test_the_dictionary_helps_short_documents_and_is_verified(spark, tmp_path):
     documents = queries.read_corpus_table(spark, data_dir("sf0.1"), "documents").where("length(text) < 1000")
     write_token_files(documents, encoder(EXPORT_TOKENIZER), f"{tmp_path}/out")
-    arrays = [np.frombuffer(ids, "<u4").astype("<u2") for *_, ids in rows_of(read_token_files(spark, f"{tmp_path}/out"))]
+    read_back = rows_of(read_token_files(spark, f"{tmp_path}/out"))
+    arrays = [np.frombuffer(ids, "<u4").astype("<u2") for *_, ids in read_back]
     shards = json.loads((tmp_path / "out/manifest.json").read_text())["tokens_by_shard"]
     stored = sum((tmp_path / "out/shards" / shard).stat().st_size for shard in shards)
     assert stored < 0.8 * sum(len(zstandard.compress(array.tobytes())) for array in arrays)
