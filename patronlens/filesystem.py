@@ -1,8 +1,6 @@
 """Small-file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,7 +36,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # Joined in the JVM, the names take one call however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -63,16 +64,17 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, location, options)
 
 
-@contextmanager
-def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a uniquely named folder in ``parent`` for the length of a ``with`` block."""
-    path = f"{parent}/scope-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
-    try:
-        yield path
-    finally:
-        filesystem.delete(location, True)
+class PassingFolder:
+    """A uniquely named folder that is made in ``parent``, to be removed once it has served."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scope-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._filesystem.delete(self._location, True)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patronlens.operators.graph.kernels import lowest_connected, numbered
 from patronlens.operators.graph.links import LINK, arcs
 from patronlens.operators.joins import join_summary
-from patronlens.workspace import materialize, materialize_counted, materialize_measured
+from patronlens.workspace import materialize, materialize_counted, materialize_measured, rolling_scratch, scratch_path
 
 # The most links that one task is ever given.
 TASK_LINKS = 500_000
@@ -43,10 +43,10 @@ def label_in_tasks(links: DataFrame, group: str | Column) -> DataFrame:
     return grouped.select("group", *LINK, "is_cut").groupBy("group").applyInArrow(label, _MEMBERS)
 
 
-def _merge_into_leaders(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _merge_into_leaders(links: DataFrame, seed: int, path: str) -> tuple[DataFrame, DataFrame]:
     """Merge every vertex into the ``leader`` of lowest hash among itself and its neighbours.
 
-    Returns the vertices with their leaders and the links that remain between leaders.
+    Returns the vertices with their leaders, stored at ``path``, and the links that remain between leaders.
     """
 
     def priority(name: str) -> Column:
@@ -54,7 +54,7 @@ def _merge_into_leaders(links: DataFrame, seed: int) -> tuple[DataFrame, DataFra
 
     leader = F.least(priority("src"), F.min(priority("dst")))["id"]
     leaders = arcs(links).groupBy("src").agg(leader.alias("leader"), F.count("*").alias("degree"))
-    leaders = materialize(leaders.withColumnRenamed("src", "vertex"))
+    leaders = materialize(leaders.withColumnRenamed("src", "vertex"), path)
     merged = links.select(*LINK)
     for end in LINK:
         merged = merged.join(leaders.select("vertex", "leader").toDF(end, f"{end}_leader"), end)
@@ -72,13 +72,15 @@ def connected_components(
     ``task_links`` links remain for a task to finish (Łącki, Mirrokni and Włodarczyk, 2018). Those of
     ``all_vertices`` that have no link become components of their own.
     """
-    contractions = []
-    for seed in itertools.count():
-        leaders, remaining = _merge_into_leaders(links, seed)
-        contractions.append(leaders)
-        links, n_links = materialize_counted(remaining)
-        if n_links <= task_links:
-            break
+    contractions, kept_in = [], scratch_path(links.sparkSession, "leaders")
+    with rolling_scratch(links.sparkSession) as start_pass:
+        for seed in itertools.count():
+            start_pass()
+            leaders, remaining = _merge_into_leaders(links, seed, f"{kept_in}/{seed}")
+            contractions.append(leaders)
+            links, n_links = materialize_counted(remaining)
+            if n_links <= task_links:
+                break
     roots = label_in_tasks(links.withColumn("is_cut", F.lit(False)), F.lit("rest"))
     roots = roots.select("vertex", F.col("component").alias("root"))
     for leaders in reversed(contractions):

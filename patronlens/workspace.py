@@ -51,12 +51,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results of a block at its end; for loops and streams that run for long."""
-    with filesystem.passing_folder(spark, _own_folder(spark)) as folder:
-        token = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(token)
+    folder = filesystem.PassingFolder(spark, _own_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+@contextmanager
+def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """For a loop whose passes read only what the pass before stored. Call the yielded function to start each.
+
+    That frees the intermediate results of all but the previous pass. Those of the last two outlast the block.
+    """
+    parent, folders = _scope_folder.get() or _own_folder(spark), []
+
+    def start_pass() -> None:
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        folders.append(filesystem.PassingFolder(spark, parent))
+        _scope_folder.set(folders[-1].path)
+
+    token = _scope_folder.set(parent)
+    try:
+        yield start_pass
+    finally:
+        _scope_folder.reset(token)
 
 
 @contextmanager
@@ -81,6 +103,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for the rows that ``build`` returns, freeing whatever it stored on the way."""
+    path = scratch_path(spark, "stage")
+    with scratch_scope(spark):
+        return materialize(build(), path)
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, also taking one small aggregate in the same pass (0 if null or empty)."""
     observation = Observation()
