@@ -9,13 +9,14 @@ the pairs that rarer members started, so the counts stay exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.joins import (
     ROWS_PER_SALT,
     expanding_join,
     join_summary,
+    line_up,
     salted_join,
     suffixed,
     with_group_size,
@@ -94,11 +95,24 @@ def shared_members(
     """
     if min_shared < 1:
         raise ValueError("sets must share at least 1 member")
+    return _shared(members, min_shared, within, involving, *_popular_members(members, within, popular))
+
+
+def _popular_members(members: DataFrame, within: Sequence[str], popular: int) -> tuple[DataFrame, int]:
+    counts = members.groupBy(*within, "member").agg(F.count("*").alias("_n_sets"))
+    return materialize_counted(counts.where(F.col("_n_sets") > popular))
+
+
+def _shared(
+    members: DataFrame,
+    min_shared: int,
+    within: Sequence[str],
+    involving: DataFrame | None,
+    popularity: DataFrame,
+    n_popular: int,
+) -> DataFrame:
     id_key, member_key = [*within, "id"], [*within, "member"]
     rows = members if involving is None else flag_ids(members, involving, "_wanted")
-    popularity, n_popular = materialize_counted(
-        members.groupBy(*member_key).agg(F.count("*").alias("_n_sets")).where(F.col("_n_sets") > popular)
-    )
     if not n_popular or min_shared == 1:
         return _pair_up(rows, member_key, salted=n_popular > 0)
 
@@ -124,3 +138,34 @@ def shared_members(
         .join(suffixed(popular_rows, "_2", member_key), [*member_key, "id_2"])
     )
     return _pair_up(open_rows.drop("_held"), member_key, salted).unionByName(looked_up)
+
+
+def shared_with_holders(members: DataFrame, asked: DataFrame, popular: int = POPULAR) -> DataFrame:
+    """The :func:`shared_members`, two or more, of each ``asked`` id and the sets that hold a ``member`` it asks for.
+
+    A set holds back one popular member. With a second one it would still meet all sets that have that one, so it is
+    paired directly with the holders that it needs, wherever that is the shorter list. Other pairs may come too.
+    """
+    popularity, n_popular = _popular_members(members, (), popular)
+    askers = asked.select("id").distinct()
+    if n_popular < 2:
+        return _shared(members, 2, (), askers, popularity, n_popular)
+
+    def sets_met(rows: DataFrame, how: str, measure: Column) -> DataFrame:
+        return rows.join(popularity, "member", how).fillna({"_n_sets": popular}).groupBy("id").agg(measure)
+
+    by_overlap = sets_met(members, "inner", (F.sum("_n_sets") - F.max("_n_sets")).alias("by_overlap"))
+    by_asking = sets_met(asked, "left", F.sum("_n_sets").alias("by_asking"))
+    costs = by_overlap.join(by_asking, "id")
+    direct, n_direct = materialize_counted(costs.where("by_asking < by_overlap").select("id"))
+    if not n_direct:
+        return _shared(members, 2, (), askers, popularity, n_popular)
+
+    others = materialize(askers.join(direct, "id", "left_anti"))
+    wanted = suffixed(materialize(asked.join(direct, "id", "left_semi")), "_1", ["member"])
+    holders = members.select("id", "member").join(others, "id", "left_anti")
+    pairs = salted_join(wanted, suffixed(holders, "_2", ["member"]), ["member"]).where("id_1 != id_2")
+    pairs = pairs.select(F.least("id_1", "id_2"), F.greatest("id_1", "id_2")).toDF("id_1", "id_2").distinct()
+    sides = (suffixed(members, suffix, ["member"]) for suffix in ("_1", "_2"))
+    lined_up = line_up(pairs, *sides, "id_1", "id_2", "member")
+    return _shared(members, 2, (), others, popularity, n_popular).unionByName(lined_up)

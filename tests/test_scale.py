@@ -4,6 +4,7 @@ The skewed inputs have 60,000 users around one business and 60,000 businesses ar
 everyone around either would take 1.8 billion rows, so these tests finish only if that never happens.
 """
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -14,12 +15,19 @@ from pyspark.sql import functions as F
 from patronlens.operators import itemsets, similarity
 from patronlens.operators.graph.components import connected_components
 from patronlens.operators.graph.links import spanning_links
-from patronlens.operators.interactions import cooccurrence, member_sets
+from patronlens.operators.interactions import PAIR, cooccurrence, member_sets
 from patronlens.operators.joins import salted_join, with_group_size
 from patronlens.operators.prediction.neighbourhood import predict_item_cf, predict_user_cf
 from patronlens.operators.ranking import number_rows, top_per_group
 from patronlens.plans.reviews import top_states
-from patronlens.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from patronlens.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_alone,
+    rolling_scratch,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import assert_rows, data_dir, settings
 
 N = 60_000
@@ -76,6 +84,22 @@ def test_predictions_for_every_pair_with_a_hot_key(skewed, predict, stars):
     assert_rows(counts, [(False, stars[0], N), (True, stars[1], N)])
 
 
+@pytest.mark.parametrize(
+    ("predict", "ids", "stars"),
+    [(predict_user_cf, PAIR, 3.25 + (4 - 3)), (partial(predict_item_cf, missing_weight=0), PAIR[::-1], 4.0)],
+    ids=["users", "businesses"],
+)
+def test_predictions_when_everyone_shares_two_hot_keys(spark, predict, ids, stars):
+    # Couples agree on the two hot keys and on one of their own. Each is asked about what only the partner has.
+    rated = spark.range(N).selectExpr(
+        "string(id)",
+        "inline(array(('hot', 5.0D), ('also hot', 1.0D), (concat('x', id div 2), 3.0D), (concat('y', id), 4.0D)))",
+    )
+    asked = spark.range(N).selectExpr("string(id)", "concat('y', id ^ 1)")
+    predicted = predict(materialize(rated.toDF(*ids, "stars")), asked.toDF(*ids))
+    assert_rows(predicted.groupBy(F.round("prediction", 9)).count(), [(stars, N)])
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, skewed):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -115,10 +139,26 @@ def test_the_state_ranking_reads_only_the_columns_it_needs(spark):
     assert "ReadSchema: struct<business_id:string,state:string>" in plan
 
 
-def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    def file_of(rows):
-        return Path(urlsplit(materialize(rows).inputFiles()[0]).path)
+def file_of(rows) -> Path:
+    return Path(urlsplit(materialize(rows).inputFiles()[0]).path)
+
 
+def test_a_loop_keeps_two_passes_and_a_job_only_its_result(spark):
+    files = []
+
+    def loop():
+        with rolling_scratch(spark) as start_pass:
+            for _ in range(4):
+                start_pass()
+                files.append(file_of(spark.range(3)))
+        assert [file.exists() for file in files] == [False, False, True, True]
+        return spark.read.parquet(str(files[-1].parent))
+
+    assert materialize_alone(spark, loop).count() == 3
+    assert not any(file.exists() for file in files)
+
+
+def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     kept = file_of(spark.range(3))
     with scratch_scope(spark):
         passing = file_of(spark.range(3))
