@@ -1,21 +1,22 @@
 """Community searches whose cost grows in proportion to the links, for graphs of any size."""
 
-import math
-from collections.abc import Sequence
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.graph.components import Networks
-from patronlens.operators.graph.links import LINK, arcs, vertices
-from patronlens.operators.graph.partitions import community_scores
+from patronlens.operators.graph.links import LINK, arcs, degrees, vertices
 from patronlens.operators.graph.paths import edge_betweenness
 from patronlens.operators.joins import join_summary
-from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize
+from patronlens.workspace import materialize, materialize_measured, rolling_scratch, scratch_path
 
 _ITERATIONS_PER_PLAN = 3
+# A link is central from this many times its piece's mean betweenness on, at the latest.
+_CENTRAL = 4
+# Cuts that leave this share of a community's degrees in one piece have not tried a real split yet.
+_NEARLY_WHOLE = 0.9
 
 
 def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -40,39 +41,59 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     return labels
 
 
-def divide_by_sampling(networks: Networks, factors: Sequence[float] = (8, 4, 3, 2), n_sources: int = 128) -> DataFrame:
-    """``vertex`` and ``community`` from removing many central links at a time.
+def _central_links(pieces: Networks, n_sources: int, seed: int) -> DataFrame:
+    """The stored links of each piece that stand out by sampled betweenness; at least its highest."""
+    scores = materialize(edge_betweenness(pieces, n_sources, seed))
+    mean = F.avg("betweenness")
+    bars = scores.groupBy("component").agg(F.least(_CENTRAL * mean, F.sqrt(mean * F.max("betweenness"))).alias("bar"))
+    return materialize(join_summary(scores, bars, "component").where("betweenness >= bar * (1 - 1e-9)").select(*LINK))
 
-    There is one step for each of the ``factors``. It estimates betweenness from ``n_sources`` members of every
-    piece, and removes the links that score that factor times the piece's mean, or else its highest. Modularity
-    adds up over networks, so each network keeps the step, or the uncut state, at which it gives most to the
-    modularity of the whole graph.
+
+def _split_where_it_gains(users: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each ``community`` of ``users`` by its pieces, named in ``component``, if that raises the modularity.
+
+    Adds ``is_open``: whether further cuts can still gain. ``m`` counts the links of a user's whole network.
     """
-    n_links = networks.links.count()
-    # Of m links, a split loses at least 1/m and gains at most half the square of the piece's share.
-    too_small = math.sqrt(2 * n_links)
-    can_gain = F.col("n_links") > too_small
-    divisible = pieces = networks.where(can_gain)
-    history = [divisible.members.selectExpr("vertex", "component AS network", "component AS community", "0 AS step")]
-    for step, factor in enumerate(factors, 1):
-        if pieces.most_links <= too_small:
-            break
-        scores = materialize(edge_betweenness(pieces, n_sources, seed=step))
-        bar = F.least(factor * F.avg("betweenness"), F.max("betweenness")).alias("bar")
-        compared = join_summary(scores, scores.groupBy("component").agg(bar), "component")
-        pieces = pieces.without(materialize(compared.where("betweenness >= bar - 1e-6").select(*LINK)))
-        history.append(
-            history[-1]
-            .join(pieces.members, "vertex", "left")
-            .selectExpr("vertex", "network", "coalesce(component, community) AS community", f"{step} AS step")
-        )
-        pieces = pieces.where(can_gain)
-    partitions = materialize(reduce(DataFrame.unionByName, history))
-    gains = (
-        community_scores(divisible.links, partitions, n_links, by=["network", "step"])
-        .groupBy("network", "step")
-        .agg(F.round(F.sum("contribution") * n_links, 6).alias("gain"))
+    for end in LINK:
+        links = links.join(users.select("vertex", "community", "component").toDF(end, f"{end}_in", f"{end}_piece"), end)
+    lost = links.where("src_in = dst_in AND src_piece != dst_piece").groupBy(F.col("src_in").alias("community")).count()
+    pieces = users.groupBy("community", "component", "m").agg(F.sum("degree").cast("decimal(18,0)").alias("part"))
+    part, whole = F.col("part"), F.col("whole")
+    totals = pieces.groupBy("community").agg(
+        F.sum(part).cast("decimal(18,0)").alias("whole"),
+        F.sum(part * part).alias("squares"),
+        F.max(part).alias("largest"),
+    )
+    m = F.col("m").cast("decimal(18,0)")
+    gains = whole * whole - F.col("squares") > 4 * m * F.zeroifnull("count")
+    # A split loses at least one link, which a community with a squared degree sum of up to 4m cannot make up for.
+    is_open = F.when(gains, part * part > 4 * m).otherwise(F.col("largest") >= _NEARLY_WHOLE * whole)
+    outcomes = join_summary(pieces, totals.join(lost, "community", "left"), "community").select(
+        "component", F.when(gains, F.col("component")).otherwise(F.col("community")), is_open
     )
-    best = top_per_group(gains, ["network"], [F.desc("gain"), "step"], 1)
-    divided = partitions.join(best, ["network", "step"], "left_semi").select("vertex", "community")
-    return divided.union(networks.members.where(~can_gain).select("vertex", "component"))
+    return join_summary(users.drop("community"), outcomes.toDF("component", "community", "is_open"), "component")
+
+
+def divide_by_sampling(networks: Networks, n_sources: int = 128) -> DataFrame:
+    """``vertex`` and ``community`` from removing many central links at a time, until modularity stops rising.
+
+    Each step estimates betweenness from ``n_sources`` members of every piece and removes the links that stand out.
+    A community gives way to its pieces if that raises the modularity of its network. It is final once a real split
+    fails to. Each network is scored on its own links, so other networks have no bearing on it.
+    """
+    spark, pieces, settled = networks.links.sparkSession, networks, []
+    kept_in = scratch_path(spark, "settled")
+    users = networks.members.join(degrees(networks.links), "vertex")
+    users = users.selectExpr("vertex", "degree", "n_links AS m", "component AS community")
+    with rolling_scratch(spark) as start_pass:
+        for step in itertools.count(1):
+            start_pass()
+            pieces = pieces.without(_central_links(pieces, n_sources, seed=step))
+            users = users.join(pieces.members.select("vertex", "component"), "vertex", "left")
+            users = materialize(users.withColumn("component", F.coalesce("component", "vertex")))
+            users, n_open = materialize_measured(_split_where_it_gains(users, networks.links), F.count_if("is_open"))
+            settled.append(materialize(users.where("NOT is_open").select("vertex", "community"), f"{kept_in}/{step}"))
+            if not n_open:
+                return reduce(DataFrame.union, settled)
+            users = users.where("is_open")
+            pieces, users = pieces.matching(users.where("vertex = component")), users.drop("component", "is_open")
