@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.numeric import zero_below
+from patronlens.operators.graph.components import Networks
 from patronlens.operators.graph.links import arcs, vertices
 from patronlens.operators.interactions import distinct_pairs
 from patronlens.operators.ranking import top_per_group
 from patronlens.operators.reviews import state_listings
+from patronlens.workspace import materialize
 
 
 def community_scores(
@@ -46,6 +48,41 @@ def modularity(links: DataFrame, membership: DataFrame, n_links: int | None = No
     return community_scores(links, membership, n_links).agg(F.sum("contribution")).first()[0] or 0.0
 
 
+def compare_partitions(networks: Networks, **partitions: DataFrame) -> DataFrame:
+    """Per ``component``, its ``n_users``, two named partitions' sizes and modularities, and their ``adjusted_rand``.
+
+    That index (Hubert and Arabie, 1985) is 1 where both group the users alike, and 0 where they agree by chance.
+    Each network is scored on its own links.
+    """
+
+    def n_pairs(size: str) -> Column:
+        n = F.col(size).cast("decimal(18,0)")
+        return (n * (n - 1)).cast("double") / 2
+
+    labelled = networks.members
+    report = labelled.where("vertex = component").selectExpr("component", "n_vertices AS n_users", "n_links AS m")
+    for name, membership in partitions.items():
+        labelled = labelled.join(membership.select("vertex", F.col("community").alias(name)), "vertex")
+    labelled = materialize(labelled)
+    for name in partitions:
+        scores = community_scores(networks.links, labelled.withColumnRenamed(name, "community"), 1, by=["component"])
+        totals = scores.groupBy("component").agg(
+            F.count("*").alias(f"n_{name}"),
+            F.sum(n_pairs("n_users")).alias(f"{name}_pairs"),
+            F.sum("inner_links").alias("inner"),
+            F.sum(F.pow("degree_sum", 2)).alias("squares"),
+        )
+        score = zero_below(F.col("inner") / F.col("m") - F.col("squares") / F.pow(2 * F.col("m"), 2), 1e-12)
+        report = report.join(totals, "component").withColumn(f"{name}_modularity", score).drop("inner", "squares")
+    cells = labelled.groupBy("component", *partitions).count().groupBy("component")
+    report = report.join(cells.agg(F.count("*").alias("n_cells"), F.sum(n_pairs("count")).alias("both")), "component")
+    one, other = (F.col(f"{name}_pairs") for name in partitions)
+    by_chance, sizes = one * other / n_pairs("n_users"), [f"n_{name}" for name in partitions]
+    index = zero_below((F.col("both") - by_chance) / ((one + other) / 2 - by_chance), 1e-12)
+    index = F.when(F.col("n_cells") == F.least(*sizes), 1.0).otherwise(index).alias("adjusted_rand")
+    return report.select("component", "n_users", *sizes, *[f"{name}_modularity" for name in partitions], index)
+
+
 def list_communities(membership: DataFrame) -> DataFrame:
     """Each ``community`` with its sorted ``members`` in one row; a form for export."""
     return membership.groupBy("community").agg(F.sort_array(F.collect_list("vertex")).alias("members"))

@@ -11,7 +11,7 @@ from patronlens.operators.graph.links import LINK
 from patronlens.operators.joins import with_group_size
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import read_table, read_tables
-from patronlens.workspace import materialize, scratch_path
+from patronlens.workspace import in_parallel, materialize, materialize_alone, scratch_path
 
 THRESHOLD = 4
 
@@ -124,7 +124,8 @@ def communities_per_component(spark: SparkSession, data_dir: str, threshold: int
 
 def approx_divisive_communities(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Split large networks by removing many links at a time on sampled betweenness; one row per linked user."""
-    return _with_sizes(materialize(communities.divide_by_sampling(_networks(spark, data_dir, threshold))))
+    networks = _networks(spark, data_dir, threshold)
+    return _with_sizes(materialize_alone(spark, lambda: communities.divide_by_sampling(networks)))
 
 
 def label_propagation_communities(
@@ -132,3 +133,14 @@ def label_propagation_communities(
 ) -> DataFrame:
     """Find communities in a fixed number of cheap passes, for graphs too large for repeated betweenness."""
     return _with_sizes(communities.propagate_labels(_graph(spark, data_dir, threshold), iterations))
+
+
+def community_agreement_report(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Compare each network's divisive and propagated communities, to show where the cheap search will do."""
+    networks = _networks(spark, data_dir, threshold)
+    divisive, propagated = in_parallel(
+        spark,
+        lambda: materialize_alone(spark, lambda: girvan_newman.communities_per_network(networks)),
+        lambda: materialize_alone(spark, lambda: communities.propagate_labels(networks.links)),
+    )
+    return partitions.compare_partitions(networks, divisive=divisive, propagated=propagated)
