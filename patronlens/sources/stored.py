@@ -130,16 +130,19 @@ class StoredTable(VersionedFolder):
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         number = self.last_number() + 1 if number is None else number
-        self.publish(self._stamped(rows, number).write.parquet, number)
+        self.publish(partial(self._write, self._stamped(rows, number)), number)
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Append ``rows``, or upsert them if the table has a key, in which they must be unique."""
         number = self.last_number() + 1 if number is None else number
-        rows, live = self._stamped(rows, number), self._live()
-        is_full = self.max_deltas is not None and len(live) > self.max_deltas
+        rows = self._stamped(rows, number)
+        is_full = self.max_deltas is not None and len(live := self._live()) > self.max_deltas
         if is_full:
             rows = self._newest(self._scan(live).unionByName(rows))
-        self.publish(rows.write.parquet, number, is_full)
+        self.publish(partial(self._write, rows), number, is_full)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -76,3 +76,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells how many rows the tasks of the ``with`` block have read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def count() -> int:
+        context.listenerBus().waitUntilEmpty()
+        known = [stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage)]
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+    first = int(context.dagScheduler().nextStageId())
+    yield count
+    stages = range(first, int(context.dagScheduler().nextStageId()))
