@@ -9,6 +9,8 @@ NEGLIGIBLE = 1e-9
 # A variance this small next to the mean square is what rounding leaves of equal values.
 _FLAT = 1e-13
 
+_DECIMAL_NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+
 
 def is_finite(name: str) -> Column:
     """Whether a column holds a number other than NaN and the infinities; never null."""
@@ -21,6 +23,11 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def decimal_number(text: Column) -> Column:
+    """The number in ``text``, if that is a decimal with optional sign, exponent and spaces around it; else null."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def zero_below(value: Column, magnitude: float = NEGLIGIBLE) -> Column:
     """``value``, or exactly 0 if it is closer to 0 than ``magnitude``."""
     return F.when(F.abs(value) < magnitude, 0.0).otherwise(value)

@@ -10,6 +10,7 @@ from patronlens.operators.graph.girvan_newman import LOOKAHEAD_LINKS, MAX_CUTS,
 from patronlens.operators.graph.links import LINK, cooccurrence_graph
 from patronlens.operators.graph.partitions import list_communities
 from patronlens.operators.graph.paths import edge_betweenness
+from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import write_betweenness, write_communities
 from patronlens.sources.stored import StoredTable
 from patronlens.workspace import in_parallel, materialize
@@ -31,10 +32,10 @@ def report_betweenness(
     *,
     count_repeats: bool = False,
     strict: bool = False,
-    quoted: bool = False,
+    dialect: Dialect = "plain",
 ) -> DataFrame:
     """Link users with enough businesses in common and write each link's betweenness, highest first."""
-    interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
+    interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
     return _write_scores(Networks.of(cooccurrence_graph(interactions, min_shared, count_repeats)), output_path)
 
 
@@ -49,11 +50,11 @@ def report_communities(
     score_on: ScoreOn = "original",
     count_repeats: bool = False,
     strict: bool = False,
-    quoted: bool = False,
+    dialect: Dialect = "plain",
 ) -> DataFrame:
     """Write the uncut graph's link betweenness, and the communities that removing central links leaves."""
     filesystem.require_new(spark, betweenness_path)
-    interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
+    interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
     networks = Networks.of(cooccurrence_graph(interactions, min_shared, count_repeats))
     _, communities = in_parallel(
         spark,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from patronlens import filesystem
-from patronlens.sources.csv_files import read_interactions
+from patronlens.sources.csv_files import Dialect, read_interactions
 from patronlens.sources.json_lines import read_json_lines
 
 
@@ -17,7 +17,7 @@ class JobInputs:
     spark: SparkSession
     output_path: str
     strict: bool = False
-    quoted: bool = False
+    dialect: Dialect = "plain"
 
     def __post_init__(self) -> None:
         filesystem.require_new(self.spark, self.output_path)
@@ -37,7 +37,7 @@ class JobInputs:
             path,
             rated=rated,
             numbered=numbered,
-            quoted=self.quoted,
+            dialect=self.dialect,
             rejects_path=self.rejects_path(name),
             strict=self.strict,
         )

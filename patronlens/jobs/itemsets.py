@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.jobs.inputs import JobInputs
 from patronlens.operators.interactions import Kind
 from patronlens.operators.itemsets import basket_items, filter_baskets, son_itemsets
+from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import write_itemsets
 from patronlens.workspace import materialize
 
@@ -25,14 +26,14 @@ def report_frequent_sets(
     *,
     chunks: int = 1,
     strict: bool = False,
-    quoted: bool = False,
+    dialect: Dialect = "plain",
 ) -> DataFrame:
     """Write the frequent sets of businesses (baskets by user) or of users (baskets by business).
 
     The report's candidates are the sets that reach their share of the support in one of ``chunks`` chunks.
     Mining is distributed even with one chunk, and the candidates are then just the frequent sets.
     """
-    interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
+    interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
     return _mine_and_write(basket_items(interactions, by), support, chunks, output_path)
 
 
@@ -45,8 +46,8 @@ def report_active_user_sets(
     *,
     chunks: int = 1,
     strict: bool = False,
-    quoted: bool = False,
+    dialect: Dialect = "plain",
 ) -> DataFrame:
     """Write the sets of businesses that are frequent among users with more lines than a threshold."""
-    interactions = JobInputs(spark, output_path, strict, quoted).csv("interactions", input_path)
+    interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
     return _mine_and_write(filter_baskets(interactions, row_threshold), support, chunks, output_path)

@@ -9,6 +9,7 @@ from patronlens.operators.interactions import distinct_pairs
 from patronlens.operators.prediction.averages import predict_user_mean
 from patronlens.operators.prediction.factors import predict_als
 from patronlens.operators.prediction.neighbourhood import predict_item_cf, predict_user_cf
+from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import PREDICTION_HEADER, write_delimited
 from patronlens.workspace import in_parallel, materialize
 
@@ -28,7 +29,7 @@ def report_predictions(
     output_path: str,
     *,
     strict: bool = False,
-    quoted: bool = False,
+    dialect: Dialect = "plain",
 ) -> DataFrame:
     """Write predicted stars for the test pairs.
 
@@ -36,7 +37,7 @@ def report_predictions(
     every line, and ``item_cf`` every distinct pair. Stars in the test files are not used.
     """
     predict = METHODS[method]
-    inputs = JobInputs(spark, output_path, strict, quoted)
+    inputs = JobInputs(spark, output_path, strict, dialect)
     train, pairs = in_parallel(
         spark,
         lambda: inputs.csv("train", train_path, rated=True, numbered=True),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens import filesystem
 from patronlens.jobs.inputs import JobInputs
 from patronlens.operators.reviews import review_profile, state_ranking
-from patronlens.sources.json_lines import BUSINESS, REVIEW, REVIEW_STARS
+from patronlens.sources.json_lines import BUSINESS, PROFILED_REVIEW, REVIEW_STARS
 from patronlens.sources.reports import STATE_HEADER, write_delimited, write_json_report
 from patronlens.workspace import materialize
 
@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 def report_profile(spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False) -> DataFrame:
     """Write the profile of the reviews as one JSON file."""
-    reviews = JobInputs(spark, output_path, strict).json("reviews", input_path, REVIEW)
+    reviews = JobInputs(spark, output_path, strict).json("reviews", input_path, PROFILED_REVIEW)
     profile = materialize(review_profile(reviews))
     write_json_report(profile, output_path)
     return profile

@@ -8,6 +8,7 @@ from patronlens.jobs.inputs import JobInputs
 from patronlens.operators.interactions import distinct_pairs, member_sets, named_pairs
 from patronlens.operators.minhash import similar_items
 from patronlens.operators.similarity import IDS, refresh_pairs, similar_pairs
+from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import SIMILARITY_HEADER, write_delimited
 from patronlens.sources.stored import StoredTable
 from patronlens.workspace import materialize, materialize_counted
@@ -23,7 +24,7 @@ def report_similar_businesses(
     min_similarity: float = 0.5,
     method: Literal["exact", "minhash"] = "exact",
     strict: bool = False,
-    quoted: bool = False,
+    dialect: Dialect = "plain",
 ) -> DataFrame:
     """Write the pairs of businesses whose raters reach a Jaccard similarity.
 
@@ -31,7 +32,7 @@ def report_similar_businesses(
     depend on how many businesses the typical user has rated.
     """
     search = METHODS[method]
-    ratings = JobInputs(spark, output_path, strict, quoted).csv("ratings", input_path)
+    ratings = JobInputs(spark, output_path, strict, dialect).csv("ratings", input_path)
     found = search(member_sets(ratings, "business"), min_similarity).select(*IDS, "similarity")
     pairs = materialize(named_pairs(found, "business"))
     write_delimited(pairs, output_path, SIMILARITY_HEADER, ", ", order=["business_id_1", "business_id_2"])

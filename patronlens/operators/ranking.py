@@ -1,9 +1,7 @@
 """Ranks and row numbers that never send a table, or a hot group, to one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,19 +23,14 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str, by: Sequence[str
     """Turn ``name``, which is consecutive within each run, into a gapless count from 0 over all runs.
 
     Runs follow each other in the order of the columns ``run``, and the count starts anew for each value
-    of ``by``. A run stands for a partition or file split: one row per run is collected and broadcast.
+    of ``by``. A run stands for a partition or file split, so runs are few next to the rows. ``rows`` must be
+    stored, because a second scan of their source could be split into other runs.
     """
     keys = [*by, *run]
-    runs = rows.groupBy(*keys).agg(F.min(name).alias("first"), F.count("*").alias("length")).toArrow()
-    runs = runs.sort_by([(key, "ascending") for key in keys])
-    counted, shifts = Counter(), []
-    for row in runs.to_pylist():
-        group = tuple(row[key] for key in by)
-        shifts.append(counted[group] - row["first"])
-        counted[group] += row["length"]
-    offsets = runs.select(keys).append_column("_shift", pa.array(shifts, pa.int64()))
-    shifted = rows.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), keys)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).select(*rows.columns)
+    runs = rows.groupBy(*keys).agg(F.min(name).alias("_first"), F.count("*").alias("_length"))
+    n_before = F.sum("_length").over(Window.partitionBy(*by).orderBy(*run)) - F.col("_length")
+    shifts = materialize(runs.select(*keys, (n_before - F.col("_first")).alias("_shift")))
+    return rows.join(shifts, keys).withColumn(name, F.col(name) + F.col("_shift")).select(*rows.columns)
 
 
 def number_rows(

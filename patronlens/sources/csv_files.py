@@ -1,15 +1,21 @@
 """Headed CSV files of users, businesses and stars.
 
-There are two dialects. *Plain* files are raw exports: every comma separates, quotes are ordinary
-characters, and broken lines are expected. *Quoted* files follow RFC 4180 and can hold any id.
+There are three dialects. *Plain* files are raw exports: every comma separates, quotes are ordinary
+characters, and broken lines are expected. *Quoted* files follow RFC 4180 with one record per line.
+*Multiline* files may also have line breaks inside quotes, so that each must be read by a single task.
 """
 
+import uuid
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.functions.numeric import is_finite
+from patronlens.functions.numeric import decimal_number, is_finite
 from patronlens.sources.lines import first_line, read_lines, set_aside, with_origin
 
+Dialect = Literal["plain", "quoted", "multiline"]
+
 RECORD = "user_id string, business_id string, stars double"
 
 # Options under which any string survives writing and reading unchanged.
@@ -18,13 +24,10 @@ QUOTED = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "nullValue": r"\N",
 }
 
 USABLE = ("rated", "unrated")
 
-_DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
 
 def classify_csv_lines(lines: DataFrame, header: str | None) -> DataFrame:
     """Add ``line_status``, ``user_id``, ``business_id`` and ``stars`` to plain lines.
@@ -33,12 +36,11 @@ def classify_csv_lines(lines: DataFrame, header: str | None) -> DataFrame:
     (the third field is no finite number) or ``rated``. Ids are not trimmed; later fields are ignored.
     """
     fields = F.split("raw_line", ",", 4)
-    number = F.trim(F.get(fields, 2))
     split = lines.select(
         "*",
         F.nullif(F.get(fields, 0), F.lit("")).alias("user_id"),
         F.nullif(F.get(fields, 1), F.lit("")).alias("business_id"),
-        F.when(number.rlike(_DECIMAL_NUMBER), number.try_cast("double")).alias("stars"),
+        decimal_number(F.get(fields, 2)).alias("stars"),
     )
     status = (
         F.when(F.col("raw_line") == F.lit(header), "header")
@@ -56,20 +58,20 @@ def classify_csv_lines(lines: DataFrame, header: str | None) -> DataFrame:
     )
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_quoted_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
     """Quoted files, each under its own header, with fields taken by their position in ``schema``.
 
-    A field that is missing or does not fit its type is null. A field may hold line breaks, so one
-    task reads one file: write large inputs as many files.
+    A field that is missing, empty without quotes, or of another type is null.
     """
-    return spark.read.schema(schema).options(**QUOTED, multiLine=True).csv(path)
+    # The reader needs some text to stand for null. By default that is the empty one, which is a valid id.
+    return spark.read.schema(schema).options(**QUOTED, multiLine=multiline, nullValue=uuid.uuid4().hex).csv(path)
 
 
-def _classify_quoted(spark: SparkSession, path: str, header: str | None, numbered: bool) -> DataFrame:
+def _classify_quoted(spark: SparkSession, path: str, header: str | None, numbered: bool, multiline: bool) -> DataFrame:
     """The records of quoted files in the form that :func:`classify_csv_lines` gives."""
     names = (header or "").split(",")
     has_row_ids = numbered and [name.strip() for name in names[3:4]] == ["row_id"]
-    scan = read_quoted_csv(spark, path, f"{RECORD}, line_id bigint" if has_row_ids else RECORD)
+    scan = read_quoted_csv(spark, path, f"{RECORD}, line_id bigint" if has_row_ids else RECORD, multiline)
     status = (
         F.when(F.col("user_id").isNull() | F.col("business_id").isNull(), "rejected")
         .when(is_finite("stars"), "rated")
@@ -86,7 +88,7 @@ def read_interactions(
     *,
     rated: bool = False,
     numbered: bool = False,
-    quoted: bool = False,
+    dialect: Dialect = "plain",
     rejects_path: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -98,15 +100,15 @@ def read_interactions(
         rated: also return ``stars``, without which a line is then unusable.
         numbered: also return ``row_id``, the line's place in the files. Quoted files can carry their own,
             as a fourth field that the header calls ``row_id``.
-        quoted: the dialect.
+        dialect: how fields are quoted.
         rejects_path: where to store the unusable lines.
         strict: fail on an unusable line.
     """
     header = first_line(spark, path)
-    if quoted:
-        classified = _classify_quoted(spark, path, header, numbered)
-    else:
+    if dialect == "plain":
         classified = classify_csv_lines(read_lines(spark, path, numbered), header)
+    else:
+        classified = _classify_quoted(spark, path, header, numbered, dialect == "multiline")
     rows = set_aside(classified, ["header", *(["rated"] if rated else USABLE)], rejects_path, strict)
     return rows.where(F.col("line_status") != "header").select(
         *([F.col("line_id").alias("row_id")] if numbered else []),

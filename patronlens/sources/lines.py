@@ -10,48 +10,55 @@ from patronlens.operators.ranking import number_runs
 from patronlens.sources.stored import VersionedFolder
 from patronlens.workspace import materialize
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 class InvalidLineError(ValueError):
     """A strict reader met a line that it cannot use."""
 
 
 def with_origin(scan: DataFrame, numbered: bool) -> DataFrame:
-    """Add ``file_name`` to a file scan and, if ``numbered``, ``line_id``.
-
-    That counts from 0 through the files in the order of their paths. It costs a second scan, but no shuffle.
-    """
+    """Add ``file_name`` to a file scan and, if ``numbered``, what :func:`store_lines` needs to number it."""
     columns = [F.col("_metadata.file_name").alias("file_name"), *scan.columns]
     if not numbered:
         return scan.select(*columns)
-    splits = scan.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        *columns,
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-    return number_runs(splits, ["file_path", "split_start"], "line_id").drop("file_path", "split_start")
+    split = [F.col(f"_metadata.{name}").alias(name) for name in _SPLIT]
+    return scan.select(F.monotonically_increasing_id().alias("line_id"), *columns, *split)
+
+
+def store_lines(lines: DataFrame) -> DataFrame:
+    """Scan the files once and store ``lines``. A ``line_id`` then counts from 0 through the files, by their paths."""
+    stored = materialize(lines)
+    return number_runs(stored, _SPLIT, "line_id").drop(*_SPLIT) if _SPLIT[0] in stored.columns else stored
+
+
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    # By default a lone carriage return would end a line too.
+    return spark.read.schema("raw_line string").text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Every ``raw_line`` of a file, folder or pattern, :func:`with_origin`."""
-    return with_origin(spark.read.schema("raw_line string").text(path), numbered)
+    """Every ``raw_line`` of a file, folder or pattern, :func:`with_origin`. Lines end in LF or CR LF."""
+    line = F.col("raw_line")
+    without_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return with_origin(_text(spark, path), numbered).withColumn("raw_line", without_end)
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of the first file that has one, found without scanning the other files."""
-    files = spark.read.text(path)
+    files = _text(spark, path)
     for uri in sorted(files.inputFiles()):
         in_file = F.col("_metadata.file_path").endswith(urlsplit(uri).path)
         line = files.where(in_file & (F.col("_metadata.file_block_start") == 0)).first()
         if line is not None:
-            return line.value
+            return line.raw_line.removesuffix("\r")
     return None
 
 
 def parse_once(classified: DataFrame, accepted: Sequence[str]) -> DataFrame:
     """Store classified lines for several readers, keeping the raw text of rejected lines only."""
     is_rejected = ~F.col("line_status").isin(*accepted)
-    return materialize(classified.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
+    return store_lines(classified.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
 
 
 def rejected_lines(classified: DataFrame, accepted: Sequence[str]) -> DataFrame:

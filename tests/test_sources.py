@@ -5,12 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from patronlens.functions.text import one_decimal, plain_number, quoted_list
+from patronlens.sources import bucketed, csv_files
 from patronlens.sources.csv_files import RECORD, classify_csv_lines, read_interactions, write_quoted_csv
-from patronlens.sources.json_lines import REVIEW, classify_json_lines
-from patronlens.sources.lines import InvalidLineError, first_line, read_lines
+from patronlens.sources.json_lines import PROFILED_REVIEW, REVIEW, classify_json_lines
+from patronlens.sources.lines import InvalidLineError, first_line, read_lines, store_lines
 from patronlens.sources.stored import StoredTable
 from tests.examples import ODD_IDS
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of, rows_read, settings
 
 LINES = "line_id bigint, raw_line string"
 GOOD = '{"user_id":"u","business_id":"b","stars":4.5,"useful":2,"text":"t"}'
@@ -67,27 +68,58 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     (tmp_path / "b 100%.txt").write_text("\r\n".join(lines[:20]))
     (tmp_path / "c.txt").write_text("\n".join(lines[20:]) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert_rows(read_lines(spark, str(tmp_path), numbered=True).drop("file_name"), enumerate(lines))
+        assert_rows(store_lines(read_lines(spark, str(tmp_path), numbered=True)).drop("file_name"), enumerate(lines))
         assert first_line(spark, str(tmp_path)) == "line 0"
 
 
-@pytest.mark.parametrize("quoted", [False, True])
-def test_reader_drops_headers_and_sets_broken_lines_aside(spark, tmp_path, quoted):
+def test_line_numbers_survive_a_change_of_the_split_size(spark, tmp_path):
+    lines = [f"line {i}" for i in range(3000)]
+    (tmp_path / "in.txt").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+        numbered = store_lines(read_lines(spark, str(tmp_path), numbered=True))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert_rows(numbered.drop("file_name"), enumerate(lines))
+
+
+def test_a_lone_carriage_return_does_not_end_a_line(spark, tmp_path):
+    (tmp_path / "in.json").write_text(GOOD.replace(",", ",\r") + f"\r\n{GOOD}\n", newline="")
+    lines = store_lines(classify_json_lines(read_lines(spark, str(tmp_path), numbered=True), REVIEW))
+    assert_rows(lines.select("line_id", "line_status"), [(0, "ok"), (1, "ok")])
+
+
+def test_a_profile_reads_votes_of_any_size(frame):
+    votes = {"2": 2, 2**63: 2**63 - 1, 10**60: 2**63 - 1, -(10**20): -(2**63)}
+    votes |= dict.fromkeys(["2.0", "1e30", f"{2**63}.0", f'"{2**63}"'])
+    lines = frame([(i, GOOD.replace(":2", f":{written}")) for i, written in enumerate(votes)], LINES)
+    assert_rows(classify_json_lines(lines, PROFILED_REVIEW).select("line_id", "useful"), enumerate(votes.values()))
+
+
+@pytest.mark.parametrize("dialect", ["plain", "quoted", "multiline"])
+def test_reader_drops_headers_and_sets_broken_lines_aside(spark, tmp_path, dialect):
     path, rejects = tmp_path / "in.csv", tmp_path / "rejects"
     path.write_text("user_id, business_id, stars\nu,a,1\n,b,2\nuser_id, business_id, stars\nu,c,x\nu,d,4,extra\n")
-    assert_rows(read_interactions(spark, str(path), quoted=quoted), [("u", "a"), ("u", "c"), ("u", "d")])
-    ratings = read_interactions(spark, str(path), rated=True, numbered=True, quoted=quoted, rejects_path=str(rejects))
+    assert_rows(read_interactions(spark, str(path), dialect=dialect), [("u", "a"), ("u", "c"), ("u", "d")])
+    ratings = read_interactions(spark, str(path), rated=True, numbered=True, dialect=dialect, rejects_path=str(rejects))
     assert rows_of(ratings.orderBy("row_id").drop("row_id")) == [("u", "a", 1.0), ("u", "d", 4.0)]
     set_aside = spark.read.parquet(f"{rejects}/*").select("file_name", "line_status")
     assert_rows(set_aside, [("in.csv", "rejected"), ("in.csv", "unrated")])
     with pytest.raises(InvalidLineError, match="in.csv"):
-        read_interactions(spark, str(path), quoted=quoted, strict=True)
+        read_interactions(spark, str(path), dialect=dialect, strict=True)
 
 
-def test_any_id_survives_quoted_files(spark, frame, tmp_path):
-    rows = [(id_, id_, 1.5) for id_ in [*ODD_IDS, "a,b", "two\nlines", "a\rb", '"', '""', "#note", "ends\\", "\t"]]
+@pytest.mark.parametrize(("dialect", "broken"), [("quoted", []), ("multiline", ["two\nlines", "a\rb"])])
+def test_any_id_survives_quoted_files(spark, frame, tmp_path, dialect, broken):
+    rows = [(id_, id_, 1.5) for id_ in [*ODD_IDS, *broken, "a,b", '"', '""', "#note", "ends\\", "\t", r"\N"]]
     write_quoted_csv(frame([*rows, (None, "b", 1.0)], RECORD), str(tmp_path / "out"))
-    assert_rows(read_interactions(spark, str(tmp_path / "out"), rated=True, quoted=True), rows)
+    assert_rows(read_interactions(spark, str(tmp_path / "out"), rated=True, dialect=dialect), rows)
+
+
+def test_one_quoted_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("user_id,business_id,stars\n" + "".join(f'"u,{i}",b,1\n' for i in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        rows = csv_files.read_quoted_csv(spark, str(tmp_path), RECORD)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        assert_rows(rows, [(f"u,{i}", "b", 1.0) for i in range(2000)])
 
 
 def test_numbers_and_ids_as_text(frame):
@@ -118,3 +150,20 @@ def test_a_failed_write_leaves_the_stored_table_as_it_was(spark, frame, tmp_path
     assert_rows(table.read(), [(0,), (1,)])
     table.replace(table.read().selectExpr("id + 5 AS id"))
     assert_rows(table.read(), [(5,), (6,)])
+
+
+def test_a_bucketed_table_reads_only_the_buckets_of_the_given_keys(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 300)
+    table = bucketed.BucketedTable(spark, str(tmp_path), "k bigint, v bigint", key=["k"], max_deltas=2, by="k")
+    keys = frame([(7,), (7,), (8,), (None,), (-1,)], "k bigint")
+    assert_rows(table.matching(keys), [])
+    table.add(spark.range(4000).selectExpr("id AS k", "id AS v"))
+    table.add(frame([], table.schema))
+    for value in (1, 2):
+        table.add(frame([(7, value), (None, 0)], table.schema))
+        with rows_read(spark) as count:
+            assert_rows(table.matching(keys), [(7, value), (8, 8), (None, 0)])
+        assert 250 < count() < 1300
+    assert next(table.versions()).is_full and table.read().count() == 4001
+    assert_rows(table.last_added(), [(7, 2), (None, 0)])
+    assert_rows(table.matching(keys, before=1), [(7, 7), (8, 8)])
