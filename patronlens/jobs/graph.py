@@ -1,27 +1,21 @@
 """Reports on the graph of users with businesses in common, and the resumable record of its cuts."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens import filesystem
 from patronlens.jobs.inputs import JobInputs
 from patronlens.operators.graph.components import Networks
-from patronlens.operators.graph.girvan_newman import LOOKAHEAD_LINKS, MAX_CUTS, ScoreOn, cut_trace, girvan_newman
+from patronlens.operators.graph.cut_trace import CUT, cut_trace
+from patronlens.operators.graph.girvan_newman import MAX_CUTS, ScoreOn, girvan_newman
 from patronlens.operators.graph.links import LINK, cooccurrence_graph
 from patronlens.operators.graph.partitions import list_communities
 from patronlens.operators.graph.paths import edge_betweenness
 from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import write_betweenness, write_communities
 from patronlens.sources.stored import StoredTable
-from patronlens.workspace import in_parallel, materialize
-
-TRACE = "cut_no int, src string, dst string, betweenness double, n_components bigint, modularity double"
-
-
-def _write_scores(networks: Networks, path: str) -> DataFrame:
-    scores = materialize(edge_betweenness(networks).select(*LINK, "betweenness"))
-    write_betweenness(scores, path)
-    return scores
+from patronlens.workspace import in_parallel, materialize, materialize_alone
 
 
 def report_betweenness(
@@ -35,8 +29,15 @@ def report_betweenness(
     dialect: Dialect = "plain",
 ) -> DataFrame:
     """Link users with enough businesses in common and write each link's betweenness, highest first."""
-    interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
-    return _write_scores(Networks.of(cooccurrence_graph(interactions, min_shared, count_repeats)), output_path)
+    inputs = JobInputs(spark, output_path, strict, dialect)
+
+    def score() -> DataFrame:
+        links = cooccurrence_graph(inputs.csv("interactions", input_path), min_shared, count_repeats)
+        return edge_betweenness(Networks.of(links)).select(*LINK, "betweenness")
+
+    scores = materialize_alone(spark, score)
+    write_betweenness(scores, output_path)
+    return scores
 
 
 def report_communities(
@@ -54,27 +55,31 @@ def report_communities(
 ) -> DataFrame:
     """Write the uncut graph's link betweenness, and the communities that removing central links leaves."""
     filesystem.require_new(spark, betweenness_path)
-    interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
-    networks = Networks.of(cooccurrence_graph(interactions, min_shared, count_repeats))
-    _, communities = in_parallel(
-        spark,
-        lambda: _write_scores(networks, betweenness_path),
-        lambda: materialize(list_communities(girvan_newman(networks, max_cuts, score_on))),
-    )
+    inputs = JobInputs(spark, output_path, strict, dialect)
+
+    def search() -> DataFrame:
+        networks = Networks.of(cooccurrence_graph(inputs.csv("interactions", input_path), min_shared, count_repeats))
+        scores = materialize(edge_betweenness(networks))
+        _, membership = in_parallel(
+            spark,
+            lambda: write_betweenness(scores, betweenness_path),
+            lambda: girvan_newman(networks, max_cuts, score_on, scores=scores),
+        )
+        return list_communities(membership)
+
+    communities = materialize_alone(spark, search)
     write_communities(communities, output_path)
     return communities
 
 
-def record_cuts(
-    networks: Networks, path: str, max_cuts: int = MAX_CUTS, lookahead_links: int = LOOKAHEAD_LINKS
-) -> DataFrame:
+def record_cuts(networks: Networks, path: str, max_cuts: int = MAX_CUTS) -> DataFrame:
     """Cut central links until the table at ``path`` holds ``max_cuts`` cuts, and return that trace.
 
-    Cuts are stored as soon as they are certain. A stopped search resumes after the last stored cut, and
+    Each cut is stored before the next is sought. A stopped search resumes after the last stored cut, and
     a finished one can be taken further by asking for more.
     """
-    trace = StoredTable(networks.links.sparkSession, path, TRACE, key=["cut_no"])
-    done = trace.read() if trace.last_number() >= 0 else None
-    for cuts in cut_trace(networks, max_cuts, done, lookahead_links=lookahead_links):
-        trace.add(cuts.join(trace.read(), "cut_no", "left_anti"))
+    spark = networks.links.sparkSession
+    trace = StoredTable(spark, path, CUT)
+    for cut in cut_trace(networks, max_cuts, done=sorted(trace.read().collect())):
+        trace.add(spark.createDataFrame(pa.Table.from_pylist([cut._asdict()])), cut.cut_no)
     return trace.read().where(F.col("cut_no") <= max_cuts)

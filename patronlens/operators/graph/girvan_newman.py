@@ -8,7 +8,6 @@ the whole cluster, and the merge pauses there. Without large networks a single p
 A *search* is a part of the graph with its own budget of cuts: the whole graph, or each network separately.
 """
 
-from collections.abc import Iterator
 from dataclasses import replace
 from itertools import islice
 from typing import Literal
@@ -18,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.functions.numeric import zero_below
 from patronlens.operators.graph.components import Networks, label_in_tasks
 from patronlens.operators.graph.kernels import central_links, lowest_connected, numbered
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.graph.paths import edge_betweenness
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize, materialize_counted, spread
+from patronlens.workspace import materialize, materialize_counted, rolling_scratch, spread
 
 MAX_CUTS = 50
 # Up to this size one task cuts a network faster than the cluster could share out each cut.
@@ -37,26 +35,20 @@ ScoreOn = Literal["original", "first_cut"]
 _CUT = ["search", "network", "cut_no", *LINK, "betweenness"]
 
 
-def _priority() -> Column:
+def cut_priority() -> Column:
     """Sorts the link to cut first: by betweenness at six decimals, descending, then by its ids."""
     return F.struct((-F.floor(F.col("betweenness") * 1e6 + 0.5)).alias("score"), *LINK)
 
 
-def cut_top_edge(networks: Networks) -> DataFrame:
-    """The links without the one of highest betweenness."""
-    top = edge_betweenness(networks).orderBy(_priority()).limit(1).select(*LINK)
-    return networks.links.select(*LINK).join(top, LINK, "left_anti")
-
-
-def _as_searches(networks: Networks, separately: bool) -> Networks:
+def _in_searches(links: DataFrame, separately: bool) -> DataFrame:
     """Mark each link with its ``search`` and with the ``network`` that it starts in."""
     search = F.col("component") if separately else F.lit("")
-    return replace(networks, links=networks.links.withColumns({"search": search, "network": F.col("component")}))
+    return links.withColumns({"search": search, "network": F.col("component")})
 
 
-def _first_cuts(pieces: Networks) -> DataFrame:
-    """The link that each piece would lose first."""
-    return top_per_group(edge_betweenness(pieces), ["component"], [_priority()], 1).drop("place")
+def top_links(scores: DataFrame) -> DataFrame:
+    """Of links with their betweenness, the one that each component would lose first."""
+    return top_per_group(scores, ["component"], [cut_priority()], 1).drop("place")
 
 
 def _contenders(first_cuts: DataFrame, cuts: DataFrame, max_cuts: int) -> DataFrame:
@@ -67,7 +59,7 @@ def _contenders(first_cuts: DataFrame, cuts: DataFrame, max_cuts: int) -> DataFr
     progress = cuts.groupBy("search").agg(F.count("*").alias("n_done"))
     last_in = F.when(F.col("budget") == 1, F.col("betweenness") - 1e-6).otherwise(0.0)
     return (
-        top_per_group(first_cuts, ["search"], [_priority()], max_cuts)
+        top_per_group(first_cuts, ["search"], [cut_priority()], max_cuts)
         .join(progress, "search", "left")
         .fillna({"n_done": 0})
         .withColumn("budget", max_cuts - F.col("n_done") - F.col("place") + 1)
@@ -103,7 +95,7 @@ def _next_cuts(pieces: Networks, contenders: DataFrame, max_cuts: int, lookahead
         .join(contenders.select("component", "search", "network", "n_done", "n_links"), "component")
     )
     # A cut must wait for the earlier cuts of its piece, so it is due when the least central of those is.
-    due = F.max(_priority()).over(Window.partitionBy("search", "component").orderBy("step"))
+    due = F.max(cut_priority()).over(Window.partitionBy("search", "component").orderBy("step"))
     in_turn = Window.partitionBy("search").orderBy("due", "step")
     return (
         planned.withColumn("due", due)
@@ -114,42 +106,28 @@ def _next_cuts(pieces: Networks, contenders: DataFrame, max_cuts: int, lookahead
     )
 
 
-def _starting_point(searches: Networks, done: DataFrame | None) -> tuple[DataFrame, int, Networks]:
-    """The cuts already made, their number, and the pieces that they left."""
-    if done is None:
-        no_cuts = searches.links.limit(0).withColumns({"cut_no": F.lit(0), "betweenness": F.lit(0.0)})
-        return no_cuts.select(*_CUT), 0, searches
-    cuts, n_cuts = materialize_counted(searches.links.join(done, LINK).select(*_CUT))
-    if n_cuts != done.count():
-        raise ValueError("the earlier cuts were made in another graph")
-    return cuts, n_cuts, searches.without(cuts)
-
-
-def _cut_passes(
-    searches: Networks, max_cuts: int, lookahead_links: int, done: DataFrame | None = None
-) -> Iterator[DataFrame]:
-    """Make cuts until every search is out of budget or links, yielding all cuts so far after each pass."""
+def _all_cuts(searches: Networks, first_cuts: DataFrame, max_cuts: int, lookahead_links: int) -> DataFrame:
+    """Make cuts until every search is out of budget or links, starting from each network's ``first_cuts``."""
     per_search = searches.links.groupBy("search").count()
     n_wanted = per_search.agg(F.sum(F.least("count", F.lit(max_cuts)))).first()[0] or 0
-    cuts, n_cuts, pieces = _starting_point(searches, done)
-    contenders = None
-    while n_cuts < n_wanted:
-        if contenders is None:
-            first_cuts = _first_cuts(pieces)
-        else:
+    cuts, pieces = first_cuts.limit(0).withColumn("cut_no", F.lit(0)).select(*_CUT), searches
+    with rolling_scratch(cuts.sparkSession) as start_pass:
+        while True:
+            start_pass()
+            contenders = materialize(_contenders(first_cuts, cuts, max_cuts))
+            cuts, n_cuts = materialize_counted(cuts.union(_next_cuts(pieces, contenders, max_cuts, lookahead_links)))
+            if n_cuts >= n_wanted:
+                return cuts
             # A piece that lost no link keeps its first cut; one that was no contender never becomes one.
             pieces = pieces.matching(contenders).without(cuts)
             sizes = pieces.members.where("vertex = component")
             untouched = contenders.join(sizes, ["component", "n_links"], "left_semi")
-            rescored = _first_cuts(pieces.matching(untouched, "left_anti"))
+            rescored = top_links(edge_betweenness(pieces.matching(untouched, "left_anti")))
             first_cuts = rescored.union(untouched.select(*rescored.columns))
-        contenders = materialize(_contenders(first_cuts, cuts, max_cuts))
-        cuts, n_cuts = materialize_counted(cuts.union(_next_cuts(pieces, contenders, max_cuts, lookahead_links)))
-        yield cuts
 
 
 def _split_effects(cuts: DataFrame, atoms: DataFrame) -> DataFrame:
-    """Add to each cut whether it ``splits`` a piece, the ``lost_links`` and degree sums of the two halves.
+    """Add to each cut that splits a piece the ``lost_links`` and the degree sums of the two halves.
 
     ``atoms`` are the pieces left by all the cuts. Only cut links join one atom to another, so every earlier
     partition of a network can be rebuilt from its few cuts, without the rest of its links.
@@ -161,24 +139,24 @@ def _split_effects(cuts: DataFrame, atoms: DataFrame) -> DataFrame:
         counted, degree = table["counted"].to_numpy(), np.zeros(len(ids), np.int64)
         degree[src], degree[dst] = 2 * table["src_links"].to_numpy(), 2 * table["dst_links"].to_numpy()
         np.add.at(degree, np.concatenate([src, dst]), np.tile(counted, 2))
-        effects = np.zeros((4, len(table)), np.int64)
+        effects = np.zeros((3, len(table)), np.int64)
         for i in range(len(table)):
             piece = lowest_connected(len(ids), src[i + 1 :], dst[i + 1 :])
             if piece[src[i]] != piece[dst[i]]:
                 one, other = piece == piece[src[i]], piece == piece[dst[i]]
                 between = (one[src] & other[dst]) | (other[src] & one[dst])
-                effects[:, i] = 1, counted[between].sum(), degree[one].sum(), degree[other].sum()
-        names = [*table.column_names, "splits", "lost_links", "degree_1", "degree_2"]
+                effects[:, i] = counted[between].sum(), degree[one].sum(), degree[other].sum()
+        names = [*table.column_names, "lost_links", "degree_1", "degree_2"]
         return pa.table([*table.columns, *effects], names=names)
 
     for end in LINK:
         cuts = cuts.join(atoms.select("vertex", "component", "n_links").toDF(end, f"{end}_atom", f"{end}_links"), end)
-    added = "splits bigint, lost_links bigint, degree_1 bigint, degree_2 bigint"
+    added = "lost_links bigint, degree_1 bigint, degree_2 bigint"
     return cuts.groupBy("network").applyInArrow(replay, f"{cuts.schema.toNullable().toDDL()}, {added}")
 
 
 def _score_cuts(searches: Networks, cuts: DataFrame, score_on: ScoreOn) -> tuple[DataFrame, DataFrame]:
-    """The cuts with ``n_components`` and ``modularity`` after each, and the atoms that they leave.
+    """The cuts with the ``merit`` after each, and the atoms that they leave.
 
     ``merit`` is the modularity times (2m)^2. It is a whole number, so ties between partitions are exact.
     """
@@ -200,7 +178,6 @@ def _score_cuts(searches: Networks, cuts: DataFrame, score_on: ScoreOn) -> tuple
         .agg(F.count("*").alias("m"), F.count_if(F.isnull("counted")).alias("inner"))
         .groupBy("search")
         .agg(
-            F.count("*").alias("n_networks"),
             F.sum("m").alias("m"),
             F.sum("inner").alias("inner"),
             F.sum(4 * exact("inner") * exact("inner")).alias("squares"),
@@ -208,24 +185,16 @@ def _score_cuts(searches: Networks, cuts: DataFrame, score_on: ScoreOn) -> tuple
     )
     inner = F.col("inner") - so_far("lost_links")
     squares = F.col("squares") - 2 * so_far(exact("degree_1") * exact("degree_2"))
-    scored = (
-        _split_effects(cuts, atoms)
-        .join(uncut, "search")
-        .withColumn("n_components", F.col("n_networks") + so_far("splits"))
-        .withColumn("merit", 4 * exact("m") * inner - squares)
-        .withColumn("modularity", zero_below(F.col("merit").cast("double") / F.pow(2 * F.col("m"), 2), 1e-12))
-    )
+    scored = _split_effects(cuts, atoms).join(uncut, "search").withColumn("merit", 4 * exact("m") * inner - squares)
     return materialize(scored), atoms
 
 
 def _best_partition(
-    networks: Networks, separately: bool, max_cuts: int, score_on: ScoreOn, lookahead_links: int
+    networks: Networks, scores: DataFrame, separately: bool, max_cuts: int, score_on: ScoreOn, lookahead_links: int
 ) -> DataFrame:
-    searches = _as_searches(networks, separately)
-    passes = list(_cut_passes(searches, max_cuts, lookahead_links))
-    if not passes:
-        return networks.members.select("vertex", F.col("component").alias("community"))
-    scored, atoms = _score_cuts(searches, passes[-1], score_on)
+    searches = replace(networks, links=_in_searches(networks.links, separately))
+    cuts = _all_cuts(searches, top_links(_in_searches(scores, separately)), max_cuts, lookahead_links)
+    scored, atoms = _score_cuts(searches, cuts, score_on)
     best = F.max(F.struct("merit", "cut_no")).over(Window.partitionBy("search"))
     # On its own, an uncut network has a modularity of 0.
     last_kept = F.when(best["merit"] >= 0, best["cut_no"]).otherwise(0) if separately else best["cut_no"]
@@ -239,36 +208,21 @@ def _best_partition(
     )
 
 
-def cut_trace(
-    networks: Networks,
-    max_cuts: int = MAX_CUTS,
-    done: DataFrame | None = None,
-    score_on: ScoreOn = "original",
-    lookahead_links: int = LOOKAHEAD_LINKS,
-) -> Iterator[DataFrame]:
-    """Yield the trace of the search over the whole graph each time more cuts are certain.
-
-    A trace has ``cut_no``, ``src``, ``dst``, the link's ``betweenness``, and ``n_components`` and
-    ``modularity`` afterwards. Given an earlier trace as ``done``, the search goes on from its end.
-    """
-    searches = _as_searches(networks, separately=False)
-    for cuts in _cut_passes(searches, max_cuts, lookahead_links, done):
-        scored, _ = _score_cuts(searches, cuts, score_on)
-        yield scored.select("cut_no", *LINK, "betweenness", "n_components", "modularity")
-
-
 def girvan_newman(
     networks: Networks,
     max_cuts: int = MAX_CUTS,
     score_on: ScoreOn = "original",
     lookahead_links: int = LOOKAHEAD_LINKS,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
     """``vertex`` and ``community`` in the best partition that up to ``max_cuts`` cuts in all lead to.
 
     The latest of equally good partitions wins, and the uncut graph does not compete. A community is named
-    by its smallest member; a vertex that is cut loose is a community of one.
+    by its smallest member; a vertex that is cut loose is a community of one. A caller that has stored the
+    networks' :func:`~patronlens.operators.graph.paths.edge_betweenness` can pass it as ``scores``.
     """
-    return _best_partition(networks, False, max_cuts, score_on, lookahead_links)
+    scores = edge_betweenness(networks) if scores is None else scores
+    return _best_partition(networks, scores, False, max_cuts, score_on, lookahead_links)
 
 
 def communities_per_network(
@@ -290,6 +244,7 @@ def communities_per_network(
     small = spread(networks.links.where(~is_large).select("component", *LINK), "component")
     membership = small.groupBy("component").applyInArrow(divide, "vertex string, community string")
     if networks.most_links > lookahead_links:
-        large = _best_partition(networks.where(is_large), True, max_cuts, "original", lookahead_links)
-        membership = membership.unionByName(large)
+        large = networks.where(is_large)
+        divided = _best_partition(large, edge_betweenness(large), True, max_cuts, "original", lookahead_links)
+        membership = membership.unionByName(divided)
     return membership

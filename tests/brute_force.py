@@ -34,7 +34,7 @@ def jaccard_pairs(rows: Iterable[tuple[str, str]]) -> list[tuple[str, str, int,
     ]
 
 
-def _all_shortest_paths(links: Iterable[Link]) -> Iterator[list[list[str]]]:
+def all_shortest_paths(links: Iterable[Link]) -> Iterator[list[list[str]]]:
     """For each ordered connected pair, a vertex with itself included, its shortest paths written out."""
     neighbours = sets_of([end for link in links for end in (link, link[::-1])])
     for source in neighbours:
@@ -51,7 +51,7 @@ def _all_shortest_paths(links: Iterable[Link]) -> Iterator[list[list[str]]]:
 
 def betweenness(links: Iterable[Link]) -> dict[Link, Fraction]:
     uses = Counter()
-    for paths in _all_shortest_paths(links):
+    for paths in all_shortest_paths(links):
         uses.update((step, len(paths)) for path in paths for step in zip(path, path[1:], strict=False))
     scores = defaultdict(Fraction)
     for (step, n_paths), n_uses in uses.items():
@@ -93,3 +93,12 @@ def best_partition(links: list[Link], max_cuts: int, uncut_competes: bool) -> di
     partitions = [components(ends(links), links)] if uncut_competes else []
     partitions += [labels for _, _, labels in cuts(links, max_cuts)]
     return max(reversed(partitions), key=lambda labels: modularity(links, labels))
+
+
+def propagated_labels(links: list[Link], iterations: int) -> dict[str, str]:
+    voters = sets_of(pair for a, b in links for pair in ((a, a), (a, b), (b, a), (b, b)))
+    labels = {vertex: vertex for vertex in voters}
+    for _ in range(iterations):
+        votes = {vertex: Counter(labels[voter] for voter in own) for vertex, own in voters.items()}
+        labels = {vertex: min((-n, label) for label, n in own.items())[1] for vertex, own in votes.items()}
+    return labels
