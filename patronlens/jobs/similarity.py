@@ -3,15 +3,17 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.jobs.inputs import JobInputs
-from patronlens.operators.interactions import distinct_pairs, member_sets, named_pairs
+from patronlens.jobs.tables import InteractionIndex
+from patronlens.operators.interactions import PAIR, distinct_pairs, member_sets, named_pairs
 from patronlens.operators.minhash import similar_items
 from patronlens.operators.similarity import IDS, refresh_pairs, similar_pairs
+from patronlens.sources.bucketed import BucketedTable
 from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import SIMILARITY_HEADER, write_delimited
-from patronlens.sources.stored import StoredTable
-from patronlens.workspace import materialize, materialize_counted
+from patronlens.workspace import materialize, materialize_alone, materialize_counted, scratch_scope
 
 METHODS = {"exact": similar_pairs, "minhash": similar_items}
 
@@ -33,34 +35,57 @@ def report_similar_businesses(
     """
     search = METHODS[method]
     ratings = JobInputs(spark, output_path, strict, dialect).csv("ratings", input_path)
-    found = search(member_sets(ratings, "business"), min_similarity).select(*IDS, "similarity")
-    pairs = materialize(named_pairs(found, "business"))
+    found = materialize_alone(spark, lambda: search(member_sets(ratings, "business"), min_similarity))
+    pairs = named_pairs(found.select(*IDS, "similarity"), "business")
     write_delimited(pairs, output_path, SIMILARITY_HEADER, ", ", order=["business_id_1", "business_id_2"])
     return pairs
 
 
 class SimilarBusinesses:
-    """A stored table of similar businesses, with the raters behind it, that grows batch by batch."""
+    """A stored table of similar businesses, with the raters behind it, that grows batch by batch.
+
+    A batch reads only the businesses around those with new raters, and writes only the pairs that change.
+    """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = 0.5) -> None:
         self.threshold = threshold
-        self.raters = StoredTable(spark, f"{path}/raters", "id string, member string")
-        self.pairs = StoredTable(spark, f"{path}/pairs", "id_1 string, id_2 string, n_shared bigint, similarity double")
+        self.raters = InteractionIndex(spark, f"{path}/raters")
+        schema = "id_1 string, id_2 string, n_shared bigint, similarity double"
+        self.pairs = BucketedTable(spark, f"{path}/pairs", schema, key=IDS, by="id_1")
+
+    def read(self) -> DataFrame:
+        """The pairs that are similar now."""
+        return self.pairs.read().where(F.isnotnull("similarity"))
 
     def add_ratings(self, batch: DataFrame) -> None:
-        """Make the pairs equal to a rebuild from all ratings so far, rescoring only businesses with new raters.
-
-        The raters are stored last. If the job stops before that, the same batch does the same work again.
-        """
-        known = self.raters.read()
-        arrived = distinct_pairs(batch).select("business_id", "user_id").toDF("id", "member")
-        new, n_new = materialize_counted(arrived.join(known, ["id", "member"], "left_anti"))
-        if not n_new:
+        """Make the pairs equal to a rebuild from all ratings so far. A batch that was stopped is finished first."""
+        by_user = self.raters.by_user
+        with scratch_scope(batch.sparkSession):
+            if self.pairs.last_number() < by_user.last_number():
+                self._apply(by_user.last_added())
+            new, n_new = materialize_counted(distinct_pairs(batch).join(by_user.matching(batch), PAIR, "left_anti"))
+            if n_new:
+                self._apply(new)
+
+    def _apply(self, new: DataFrame) -> None:
+        number = self.pairs.last_number() + 1
+        self.raters.add(new, number)
+        if not number:
+            self.pairs.add(similar_pairs(_as_members(new), self.threshold), number)
             return
-        if self.raters.last_number() < 0:
-            pairs = similar_pairs(new, self.threshold)
-        else:
-            changed = materialize(new.select("id").distinct())
-            pairs = refresh_pairs(self.pairs.read(), known.unionByName(new), changed, self.threshold)
-        self.pairs.replace(pairs)
-        self.raters.add(new)
+        changed = materialize(new.select("business_id").distinct())
+        nearby = materialize(self._within_reach(changed))
+        members = materialize(_as_members(self.raters.by_business.matching(nearby)))
+        earlier = self.pairs.matching(nearby.toDF("id_1"))
+        self.pairs.add(refresh_pairs(earlier, members, changed.toDF("id"), self.threshold), number)
+
+    def _within_reach(self, changed: DataFrame) -> DataFrame:
+        """The businesses with so many raters among those of ``changed`` that they may be similar to one."""
+        rated = self.raters.by_user.matching(self.raters.by_business.matching(changed))
+        met = materialize(rated.groupBy("business_id").count())
+        sized = met.join(self.raters.sizes.matching(met), "business_id")
+        return sized.where(F.col("count") / F.col("n_users") >= self.threshold).select("business_id")
+
+
+def _as_members(interactions: DataFrame) -> DataFrame:
+    return interactions.select("business_id", "user_id").toDF("id", "member")

@@ -67,27 +67,42 @@ def top_keys(stats: DataFrame, k: int = 20, count: str = "n_reviews") -> DataFra
     return top_per_group(stats.where(F.col("id").isNotNull()), ["id_kind"], [F.desc(count), "id"], k)
 
 
-def profile_from_stats(stats: DataFrame, k: int = 20) -> DataFrame:
-    """The :func:`review_profile` of the reviews behind :func:`stats_by_key`."""
+def kind_totals(stats: DataFrame, sign: int = 1) -> DataFrame:
+    """Per ``id_kind``, the sums over :func:`stats_by_key` that a profile needs, times ``sign``."""
+    return sum_totals(stats.withColumn("n_ids", F.isnotnull("id").cast("int")), sign)
+
+
+def sum_totals(totals: DataFrame, sign: int = 1) -> DataFrame:
+    """Merge several :func:`kind_totals`."""
+    sums = [(sign * F.sum(name)).alias(name) for name in ("n_ids", "n_useful", "n_5_star")]
+    return totals.groupBy("id_kind").agg(*sums, F.max("n_characters").alias("n_characters"))
+
+
+def profile_of(totals: DataFrame, stats: DataFrame, k: int = 20) -> DataFrame:
+    """The :func:`review_profile` from the :func:`kind_totals`, and ``stats`` that include the top ``k`` ids."""
     leaders = top_keys(stats, k).select("id_kind", F.struct("place", "id", "n_reviews").alias("leader"))
 
     def over(kind: str, name: str) -> Column:
         return F.when(F.col("id_kind") == kind, F.col(name))
 
+    def total(kind: str, name: str) -> Column:
+        return F.coalesce(F.sum(over(kind, name)), F.lit(0))
+
     measures = [
-        F.coalesce(F.sum(over("user", "n_useful")), F.lit(0)).alias("n_review_useful"),
-        F.coalesce(F.sum(over("user", "n_5_star")), F.lit(0)).alias("n_review_5_star"),
+        total("user", "n_useful").alias("n_review_useful"),
+        total("user", "n_5_star").alias("n_review_5_star"),
         F.max("n_characters").alias("n_characters"),
     ]
     for kind in KINDS:
         top = F.transform(F.sort_array(F.collect_list(over(kind, "leader"))), lambda x: x.dropFields("place"))
-        measures += [F.count(over(kind, "id")).alias(f"n_{kind}"), top.alias(f"top{k}_{kind}")]
-    return stats.unionByName(leaders, allowMissingColumns=True).agg(*measures)
+        measures += [total(kind, "n_ids").alias(f"n_{kind}"), top.alias(f"top{k}_{kind}")]
+    return totals.unionByName(leaders, allowMissingColumns=True).agg(*measures)
 
 
 def review_profile(reviews: DataFrame, k: int = 20) -> DataFrame:
     """One row: useful and five-star counts, longest text, and per kind the distinct and top ``k`` ids."""
-    return profile_from_stats(materialize(stats_by_key(reviews)), k)
+    stats = materialize(stats_by_key(reviews))
+    return profile_of(kind_totals(stats), stats, k)
 
 
 def flatten_profile(profile: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Sets are ``members`` in long form, as :func:`~patronlens.operators.interactions.
 No set is ever gathered into one row.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,13 +120,15 @@ def similar_pairs(
     as_smaller = prefixes.where(F.col("n_left") + _SLACK >= 2 * share * F.col("size"))
     both_sizes = F.col("size_1") + F.col("size_2")
     differing = F.expr(" + ".join(f"bit_count({name}_1 ^ {name}_2)" for name in _PARITY))
+    sides = [(as_smaller, prefixes)]
+    if involving is not None:
+        sides = [(as_smaller.where("wanted"), prefixes), (as_smaller.where("NOT wanted"), prefixes.where("wanted"))]
+    met = [salted_join(suffixed(a, "_1", ["member"]), suffixed(b, "_2", ["member"]), ["member"]) for a, b in sides]
     candidates = (
-        salted_join(suffixed(as_smaller, "_1", ["member"]), suffixed(prefixes, "_2", ["member"]), ["member"])
+        reduce(DataFrame.union, met)
         .where("size_1 < size_2 OR size_1 = size_2 AND id_1 < id_2")
         .where(F.least("n_left_1", "n_left_2", (both_sizes - differing) / 2) + _SLACK >= share * both_sizes)
     )
-    if involving is not None:
-        candidates = candidates.where("wanted_1 OR wanted_2")
     return (
         _count_shared(candidates.select(*IDS, "size_1", "size_2").distinct(), members)
         .where(F.col("similarity") >= threshold)
@@ -174,10 +178,15 @@ def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
 
 
 def refresh_pairs(pairs: DataFrame, members: DataFrame, changed: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Bring earlier :func:`similar_pairs` up to date with ``members``, where only ``changed`` ids differ."""
-    for name in IDS:
-        pairs = pairs.join(changed.toDF(name), name, "left_anti")
-    return similar_pairs(members, threshold, involving=changed).unionByName(pairs)
+    """The rows in which earlier :func:`similar_pairs` differ from those of ``members``, given the ``changed`` ids.
+
+    A pair that is no longer similar has nulls. Both tables may lack whatever does not touch a changed id.
+    """
+    with_changed = [pairs.join(changed.toDF(name), name, "left_semi") for name in IDS]
+    old = suffixed(reduce(DataFrame.unionByName, with_changed).distinct(), "_before", IDS)
+    new = similar_pairs(members, threshold, involving=changed)
+    is_same = "n_shared <=> n_shared_before AND similarity <=> similarity_before"
+    return new.join(old, IDS, "full").where(f"NOT ({is_same})").select(*new.columns)
 
 
 def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:

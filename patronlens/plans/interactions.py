@@ -42,7 +42,7 @@ def extend_id_dictionaries(spark: SparkSession, data_dir: str, output_path: str
     ratings, test_pairs = read_tables(spark, data_dir, "ratings", "test_pairs")
     stored = DictionaryTable(spark, output_path or scratch_path(spark, "dictionaries"))
     stored.extend(ratings)
-    known = stored.table.read()
+    known = stored.read()
     return known.withColumn("is_new", F.lit(False)).union(stored.extend(test_pairs).withColumn("is_new", F.lit(True)))
 
 

@@ -85,6 +85,6 @@ def refresh_similar_businesses(spark: SparkSession, data_dir: str, output_path:
     ratings, batch = read_tables(spark, data_dir, "ratings", "test_pairs")
     stored = SimilarBusinesses(spark, output_path or scratch_path(spark, "similar-businesses"))
     stored.add_ratings(ratings)
-    before = stored.pairs.read()
+    before = stored.read()
     stored.add_ratings(batch)
-    return named_pairs(similarity.pair_changes(before, stored.pairs.read()), "business")
+    return named_pairs(similarity.pair_changes(before, stored.read()), "business")

@@ -17,6 +17,7 @@ from patronlens.operators.itemsets import sort_itemsets
 # The header lines of the delimited reports and the section titles of the itemset report.
 STATE_HEADER = "state,stars"
 SIMILARITY_HEADER = "business_id_1, business_id_2, similarity"
+RATING_HEADER = "user_id, business_id, stars"
 PREDICTION_HEADER = "user_id, business_id, prediction"
 SECTION_TITLES = ("Candidates: \n", "\n\nFrequent Itemsets: \n")
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.jobs.tables import InteractionIndex
 from patronlens.operators.graph.links import LINK, weighted_links
 from patronlens.operators.interactions import PAIR, distinct_pairs
 from patronlens.operators.itemsets import as_itemsets, itemset_support
 from patronlens.operators.joins import join_summary
 from patronlens.operators.prediction.neighbourhood import ItemModel
+from patronlens.operators.ranking import top_per_group
+from patronlens.sources.bucketed import BucketedTable
 from patronlens.sources.stored import StoredTable
 from patronlens.sources.tables import INTERACTIONS
 from patronlens.streaming.base import StreamJob
@@ -40,26 +43,23 @@ class WatchedSupportStream(StreamJob):
         super().__init__(spark, path)
         self.watched = as_itemsets(watched_sets, "business_ids")
         self.support = support
-        self.baskets = StoredTable(spark, f"{path}/baskets", "basket_id string, item string")
+        self.baskets = BucketedTable(spark, f"{path}/baskets", "basket_id string, item string", by="basket_id")
         schema = "set_id bigint, support bigint, is_frequent boolean"
-        self.supports = StoredTable(spark, f"{path}/supports", schema, key=["set_id"])
+        self.supports = BucketedTable(spark, f"{path}/supports", schema, key=["set_id"], by="set_id")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return distinct_pairs(feed).toDF("basket_id", "item")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         # A basket that has grown counts +1 as it is now and -1 as it was.
-        grown = changes.select("basket_id").distinct()
-        before = join_summary(self.baskets.read(before=batch_id), grown, "basket_id", "left_semi")
+        before = self.baskets.matching(changes, before=batch_id)
         signed = before.union(changes).withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
         signed = materialize(signed.withColumn("basket_id", F.concat_ws(":", "sign", "basket_id")))
         gains = itemset_support(signed, self.watched, F.col("sign")).where("support > 0")
+        gains = materialize(self.watched.join(gains.withColumnRenamed("support", "gain"), "items").drop("items"))
         support = F.col("gain") + F.zeroifnull("support")
-        updated = (
-            self.watched.join(gains.withColumnRenamed("support", "gain"), "items")
-            .join(self.supports.read(before=batch_id), "set_id", "left")
-            .select("set_id", support.alias("support"), (support >= self.support).alias("is_frequent"))
-        )
+        updated = gains.join(self.supports.matching(gains, before=batch_id), "set_id", "left")
+        updated = updated.select("set_id", support.alias("support"), (support >= self.support).alias("is_frequent"))
         self.supports.add(updated, batch_id)
         self.baskets.add(changes, batch_id)
 
@@ -74,7 +74,7 @@ class GraphLinkStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, threshold: int) -> None:
         super().__init__(spark, path)
         self.threshold = threshold
-        self.history = StoredTable(spark, f"{path}/interactions", INTERACTIONS)
+        self.history = InteractionIndex(spark, f"{path}/interactions")
         self.links = StoredTable(spark, f"{path}/links", "src string, dst string, n_shared bigint", key=LINK)
 
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -82,12 +82,16 @@ class GraphLinkStream(StreamJob):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         # Only links of users with a new business can change, and only those users' businesses bear on them.
-        history = self.history.read(before=batch_id).union(changes)
-        users = materialize(changes.select("user_id").distinct())
-        businesses = history.join(users, "user_id", "left_semi").select("business_id").distinct()
-        nearby = join_summary(history, businesses, "business_id", "left_semi").repartition(*PAIR)
-        self.links.add(weighted_links(nearby, self.threshold, involving=users.toDF("id")), batch_id)
         self.history.add(changes, batch_id)
+        own = materialize(self.history.by_user.matching(changes))
+        businesses = materialize(self.history.sizes.matching(own))
+        # A partner shares one of them even if the most popular are left out, so their users need not be read.
+        order = [F.desc("n_users"), "business_id"]
+        popular = top_per_group(own.join(businesses, "business_id"), ["user_id"], order, self.threshold - 1)
+        partners = self.history.by_business.matching(join_summary(own, popular, PAIR, "left_anti"))
+        nearby = self.history.by_user.matching(partners).join(businesses, "business_id", "left_semi")
+        users = changes.select(F.col("user_id").alias("id")).distinct()
+        self.links.add(weighted_links(nearby.repartition(*PAIR), self.threshold, involving=users), batch_id)
 
     def result(self) -> DataFrame:
         return self.links.read()

@@ -9,11 +9,15 @@ from patronlens.operators.interactions import PAIR, latest_ratings
 from patronlens.operators.reviews import (
     combine_averages,
     count_useful,
-    profile_from_stats,
+    kind_totals,
+    profile_of,
     rank_states,
     state_averages,
     stats_by_key,
+    sum_totals,
+    top_keys,
 )
+from patronlens.sources.bucketed import BucketedTable
 from patronlens.sources.reports import write_json_report
 from patronlens.sources.stored import StoredTable
 from patronlens.streaming.base import StreamJob
@@ -26,22 +30,37 @@ def _first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
 
 
 class ReviewProfileStream(StreamJob):
-    """Keeps counts per user and business, and replaces ``profile.json`` after each batch."""
+    """Keeps counts per user and business, and replaces ``profile.json`` after each batch.
+
+    The totals and the top ids are carried from batch to batch. Counts only rise, so an id can enter the top only
+    in a batch that changes it.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = "id_kind string, id string, n_reviews bigint, n_useful bigint, n_5_star bigint, n_characters bigint"
-        self.stats = StoredTable(spark, f"{path}/stats", schema, key=["id_kind", "id"])
+        counted = "id_kind string, id string, n_reviews bigint"
+        measures = "n_useful bigint, n_5_star bigint, n_characters bigint"
+        self.stats = BucketedTable(spark, f"{path}/stats", f"{counted}, {measures}", key=["id_kind", "id"], by="id")
+        self.totals = StoredTable(spark, f"{path}/totals", f"id_kind string, n_ids bigint, {measures}")
+        self.leaders = StoredTable(spark, f"{path}/leaders", counted)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return stats_by_key(feed).drop("mean_stars")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
+        earlier = self.stats.matching(changes, before=batch_id)
+        replaced = earlier.join(changes, [earlier[name].eqNullSafe(changes[name]) for name in self.stats.key], "semi")
+        totals = self.totals.read(before=batch_id).union(kind_totals(changes)).union(kind_totals(replaced, sign=-1))
+        contenders = self.leaders.read(before=batch_id).union(changes.select("id_kind", "id", "n_reviews"))
+        contenders = contenders.groupBy("id_kind", "id").agg(F.max("n_reviews").alias("n_reviews"))
+        self.totals.replace(sum_totals(totals), batch_id)
+        self.leaders.replace(top_keys(contenders), batch_id)
         self.stats.add(changes, batch_id)
         write_json_report(self.result(), f"{self.path}/profile.json")
 
     def result(self) -> DataFrame:
-        return profile_from_stats(self.stats.read())
+        before = self.leaders.last_number() + 1
+        return profile_of(self.totals.read(before), self.leaders.read(before))
 
 
 class StateRankingStream(StreamJob):
@@ -120,4 +139,4 @@ class IdDictionaryStream(StreamJob):
         self.dictionaries.extend(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.dictionaries.table.read()
+        return self.dictionaries.read()

@@ -8,7 +8,7 @@ import pytest
 from patronlens.jobs.similarity import SimilarBusinesses
 from patronlens.operators import minhash, similarity
 from patronlens.operators.joins import line_up
-from patronlens.operators.overlap import shared_members
+from patronlens.operators.overlap import shared_members, shared_with_holders
 from patronlens.plans import predictions_sql, similarity_sql
 from patronlens.plans import similarity as analyses
 from patronlens.plans.predictions import similar_business_predictions
@@ -51,6 +51,18 @@ def test_holding_back_popular_members_keeps_overlaps_whole(frame, min_shared, po
     }
 
 
+@pytest.mark.parametrize("popular", [2, 8, 999])
+def test_asking_sets_meet_all_holders_by_either_route(frame, popular):
+    rows, draw = random_sets(9), random.Random(popular)
+    sets = brute_force.sets_of(rows)
+    asked = {(draw.choice(sorted(sets)), f"m{draw.randrange(12)}") for _ in range(90)} | {("unknown", "m1")}
+    found = rows_of(shared_with_holders(frame(rows, MEMBERS), frame(asked, MEMBERS), popular).select("id_1", "id_2"))
+    overlaps = {(a, b): n for a, b, n, _ in brute_force.jaccard_pairs(rows) if n >= 2}
+    counts = {pair: n for pair, n in Counter(found).items() if n >= 2}
+    needed = {tuple(sorted((own, other))) for own, member in asked for other in sets if member in sets[other]}
+    assert counts.items() <= overlaps.items() and needed & overlaps.keys() <= counts.keys()
+
+
 @pytest.mark.parametrize(("threshold", "large_set"), [(0.1, 999), (1 / 3, 4), (0.5, 4), (0.7, 999), (1.0, 999)])
 def test_similar_pairs_misses_none(frame, threshold, large_set):
     rows = random_sets(large_set)
@@ -134,11 +146,17 @@ def test_there_are_119_ascending_multipliers():
     assert list(minhash.MULTIPLIERS) == sorted(set(minhash.MULTIPLIERS))
 
 
-def test_stored_pairs_equal_a_rebuild_and_ignore_a_repeated_batch(spark, frame, tmp_path):
+def test_stored_pairs_equal_a_rebuild_after_a_stopped_and_a_repeated_batch(spark, frame, tmp_path):
     rows = random_sets(6)
-    late = [row for i, row in enumerate(rows) if row[0].endswith(("1", "2")) and i % 2]
+    stopped, late = ([row for i, row in enumerate(rows) if row[0].endswith(digit) and i % 2] for digit in "12")
+    first, stopped, late = (
+        frame([(user, business) for business, user in batch], INTERACTIONS)
+        for batch in (set(rows) - {*stopped, *late}, stopped, late)
+    )
     stored = SimilarBusinesses(spark, str(tmp_path))
-    for batch in (set(rows) - set(late), late, late):
-        stored.add_ratings(frame([(user, business) for business, user in batch], INTERACTIONS))
-    assert_rows(stored.pairs.read(), [pair for pair in brute_force.jaccard_pairs(rows) if pair[3] >= 0.5])
-    assert stored.pairs.last_number() == 1
+    stored.add_ratings(first)
+    stored.raters.by_user.add(stopped)
+    stored.add_ratings(late)
+    stored.add_ratings(late)
+    assert_rows(stored.read(), [pair for pair in brute_force.jaccard_pairs(rows) if pair[3] >= 0.5])
+    assert stored.pairs.last_number() == 2
