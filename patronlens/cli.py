@@ -17,12 +17,14 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "rank-states": reviews.report_state_ranking,
     "frequent-sets": itemsets.report_frequent_sets,
     "active-user-sets": itemsets.report_active_user_sets,
+    "two-pass-sets": itemsets.report_two_pass_sets,
     "similar-businesses": similarity.report_similar_businesses,
     "predict": predictions.report_predictions,
     "betweenness": graph.report_betweenness,
     "communities": graph.report_communities,
     "load-reviews": tables.load_reviews,
     "load-ratings": tables.load_ratings,
+    "extract-ratings": tables.extract_ratings,
 }
 
 _HELP = {
@@ -36,7 +38,7 @@ _HELP = {
     "method": "the algorithm",
     "min_shared": "link users with at least this many businesses in common",
     "min_similarity": "the least Jaccard similarity of a pair",
-    "row_threshold": "keep users with more lines than this",
+    "row_threshold": "keep the baskets with more lines than this",
     "by": "whose baskets to mine: a user's businesses, or a business's users",
     "support": "the least number of baskets that must hold a set",
     "chunks": "the number of chunks that candidates are drawn from",
@@ -44,7 +46,10 @@ _HELP = {
     "score_on": "the graph that modularity is measured on",
     "count_repeats": "count a shared business once per combination of the two users' lines",
     "strict": "fail on an unusable line instead of setting it aside",
-    "quoted": "the CSV files use quoting (RFC 4180)",
+    "dialect": "whether the CSV files use quotes (RFC 4180), and whether those may hold line breaks",
+    "user_field": "the JSON field that names the user",
+    "business_field": "the JSON field that names the business",
+    "rating_field": "the JSON field that holds the rating",
 }
 _COUNTS = ("support", "chunks", "max_cuts", "min_shared")
 

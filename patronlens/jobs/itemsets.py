@@ -1,20 +1,26 @@
 """Frequent-itemset reports on CSV files of users and businesses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.jobs.inputs import JobInputs
 from patronlens.operators.interactions import Kind
 from patronlens.operators.itemsets import basket_items, filter_baskets, son_itemsets
 from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import write_itemsets
-from patronlens.workspace import materialize
+from patronlens.workspace import materialize_alone
 
 
-def _mine_and_write(baskets: DataFrame, support: int, chunks: int, output_path: str) -> DataFrame:
-    candidates = materialize(son_itemsets(baskets, support, chunks))
-    frequent = candidates.where("is_frequent").drop("is_frequent")
-    write_itemsets(candidates, frequent, output_path)
-    return frequent
+def _frequent(candidates: DataFrame) -> DataFrame:
+    return candidates.where("is_frequent").drop("is_frequent")
+
+
+def _mine_and_write(
+    baskets: DataFrame, support: int, chunks: int, output_path: str, chunk_by: Column | None = None
+) -> DataFrame:
+    candidates = materialize_alone(baskets.sparkSession, lambda: son_itemsets(baskets, support, chunks, chunk_by))
+    write_itemsets(candidates, _frequent(candidates), output_path)
+    return candidates
 
 
 def report_frequent_sets(
@@ -34,7 +40,7 @@ def report_frequent_sets(
     Mining is distributed even with one chunk, and the candidates are then just the frequent sets.
     """
     interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
-    return _mine_and_write(basket_items(interactions, by), support, chunks, output_path)
+    return _frequent(_mine_and_write(basket_items(interactions, by), support, chunks, output_path))
 
 
 def report_active_user_sets(
@@ -50,4 +56,26 @@ def report_active_user_sets(
 ) -> DataFrame:
     """Write the sets of businesses that are frequent among users with more lines than a threshold."""
     interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
-    return _mine_and_write(filter_baskets(interactions, row_threshold), support, chunks, output_path)
+    return _frequent(_mine_and_write(filter_baskets(interactions, row_threshold), support, chunks, output_path))
+
+
+def report_two_pass_sets(
+    spark: SparkSession,
+    by: Kind,
+    row_threshold: int,
+    support: int,
+    input_path: str,
+    output_path: str,
+    *,
+    chunks: int = 2,
+    strict: bool = False,
+    dialect: Dialect = "plain",
+) -> DataFrame:
+    """Write the sets that are frequent in a chunk of the baskets above a size, and those that all baskets confirm.
+
+    A basket's chunk follows from the first character of its owner's id, so anyone can retrace the candidates.
+    Returns them with their ``support`` in all baskets and ``is_frequent``.
+    """
+    interactions = JobInputs(spark, output_path, strict, dialect).csv("interactions", input_path)
+    baskets = filter_baskets(interactions, row_threshold, by) if row_threshold else basket_items(interactions, by)
+    return _mine_and_write(baskets, support, chunks, output_path, F.ascii("basket_id"))

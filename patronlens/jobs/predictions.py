@@ -1,17 +1,17 @@
-"""Predicted stars for CSV files of test pairs."""
+"""Predicted stars for CSV files of test pairs, and the upkeep of a saved factor model."""
 
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.jobs.inputs import JobInputs
-from patronlens.operators.interactions import distinct_pairs
+from patronlens.operators.interactions import PAIR, distinct_pairs
 from patronlens.operators.prediction.averages import predict_user_mean
-from patronlens.operators.prediction.factors import predict_als
+from patronlens.operators.prediction.factors import FactorModel, predict_als
 from patronlens.operators.prediction.neighbourhood import predict_item_cf, predict_user_cf
 from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import PREDICTION_HEADER, write_delimited
-from patronlens.workspace import in_parallel, materialize
+from patronlens.workspace import in_parallel, materialize_alone, scratch_scope
 
 METHODS = {
     "als": predict_als,
@@ -43,6 +43,20 @@ def report_predictions(
         lambda: inputs.csv("train", train_path, rated=True, numbered=True),
         lambda: inputs.csv("test", test_path, numbered=True),
     )
-    predictions = materialize(predict(train, pairs))
+    predictions = materialize_alone(spark, lambda: predict(train, pairs))
     write_delimited(predictions, output_path, PREDICTION_HEADER)
     return predictions
+
+
+def fold_in_reviews(reviews: DataFrame, model_path: str) -> FactorModel:
+    """Add the reviews' unseen users and businesses to a saved model, and return it as loaded again.
+
+    A review that was delivered several times counts once. Reviews that bring no new id write nothing.
+    """
+    spark = reviews.sparkSession
+    with scratch_scope(spark):
+        saved = FactorModel.load(spark, model_path)
+        extended = saved.fold_in(reviews.select("review_id", *PAIR, "stars").distinct())
+        if extended is not saved:
+            extended.save(model_path)
+    return FactorModel.load(spark, model_path)

@@ -34,19 +34,24 @@ EXTEND_FREQUENT_PAIRS = f"""{_FREQUENT}
     FROM frequent a JOIN frequent b ON a.items[1] = b.items[1] AND a.items[2] < b.items[2]
     WHERE len(a.items) = 2 AND len(b.items) = 2"""
 
-_CHUNKED = f"""(
-    SELECT *, 8 * count(DISTINCT user_id) OVER (PARTITION BY chunk) / count(DISTINCT user_id) OVER () AS quota
-    FROM (SELECT greatest(unicode(user_id), 0) % 2 AS chunk, * FROM {_VISITS}))"""
-
-CHUNK_CANDIDATE_SETS = f"""{with_frequent(f"SELECT chunk, user_id, business_id, ceil(quota) FROM {_CHUNKED}")},
-    candidates AS (
-        SELECT items FROM frequent
-        UNION
-        SELECT [business_id] FROM {_CHUNKED} GROUP BY chunk, business_id HAVING count(*) >= floor(min(quota)))
-    SELECT {ITEMSET}, count(*) AS support, count(*) >= 8 AS is_frequent
-    FROM (SELECT items FROM (SELECT items, unnest(items) AS item FROM candidates) JOIN baskets USING (item)
-          GROUP BY items, basket HAVING count(*) = len(items))
-    GROUP BY items"""
+
+def two_pass_sets_of(pairs: str) -> str:
+    """The candidates of two chunks at a support of 8, from rows of a basket's owner and an item."""
+    chunked = f"""(
+        SELECT *, 8 * count(DISTINCT owner) OVER (PARTITION BY chunk) / count(DISTINCT owner) OVER () AS quota
+        FROM (SELECT DISTINCT greatest(unicode(owner), 0) % 2 AS chunk, * FROM ({pairs}) held(owner, item)))"""
+    return f"""{with_frequent(f"SELECT chunk, owner, item, ceil(quota) FROM {chunked}")},
+        candidates AS (
+            SELECT items FROM frequent
+            UNION
+            SELECT [item] FROM {chunked} GROUP BY chunk, item HAVING count(*) >= floor(min(quota)))
+        SELECT {ITEMSET}, count(*) AS support, count(*) >= 8 AS is_frequent
+        FROM (SELECT items FROM (SELECT items, unnest(items) AS item FROM candidates) JOIN baskets USING (item)
+              GROUP BY items, basket HAVING count(*) = len(items))
+        GROUP BY items"""
+
+
+CHUNK_CANDIDATE_SETS = two_pass_sets_of(f"SELECT user_id, business_id FROM {_VISITS}")
 
 CLOSED_BUSINESS_SETS = f"""{_FREQUENT}
     SELECT {ITEMSET}, support, best_superset IS NULL AS is_maximal

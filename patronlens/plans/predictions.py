@@ -6,6 +6,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens import filesystem
+from patronlens.jobs.predictions import fold_in_reviews
 from patronlens.operators.interactions import PAIR, distinct_pairs, named_pairs, usable_ratings
 from patronlens.operators.prediction import averages, neighbourhood
 from patronlens.operators.prediction.blend import predict_blended
@@ -83,6 +84,15 @@ def als_factors(spark: SparkSession, data_dir: str, output_path: str | None = No
     return model.table.select("id_kind", "id", "n_ratings", *model.factor_columns())
 
 
+def als_fold_in_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Save the default model, add the review feed's new users and businesses to it, and show it as loaded again."""
+    train, reviews = read_tables(spark, data_dir, "ratings", "reviews")
+    path = output_path or scratch_path(spark, "factor-model")
+    als_fit(train).save(path)
+    model = fold_in_reviews(reviews, path)
+    return model.table.select("id_kind", "id", "origin", "n_ratings", *model.factor_columns())
+
+
 def als_cold_start_predictions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Save a factor model and score every test row from it, with averages for unseen users and businesses."""
     train, requests = _train_and_requests(spark, data_dir)

@@ -8,6 +8,7 @@ import pytest
 from patronlens.cli import main
 from patronlens.jobs.tables import DictionaryTable, RatingTable, export_by_state, read_export
 from patronlens.operators.dictionaries import extend_ids
+from patronlens.sources.csv_files import read_interactions
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import INTERACTIONS, RATINGS, REVIEWS
 from tests.examples import BY_HAND, TRAIN, TWO_CIRCLES, TWO_CIRCLES_BETWEENNESS, VISITS
@@ -109,6 +110,22 @@ def test_itemset_report_with_candidates_that_all_fail(run, file_of, out):
     assert report_text(out) == "Candidates: \n('a'), ('b'), ('c'), ('d'), ('e'), ('f')\n\nFrequent Itemsets: \n"
 
 
+@pytest.mark.parametrize(("by", "row_threshold"), [("business", 0), ("user", 1)])
+def test_two_pass_report_has_candidates_that_all_baskets_reject(run, file_of, out, by, row_threshold):
+    # Each chunk has four baskets, and so half of the support of 6.
+    baskets = {"a": "xy", "c": "xy", "e": "xy", "g": "xz", "b": "xz", "d": "xz", "f": "xz", "h": "yz"}
+    visits = [(owner, item) for owner, items in baskets.items() for item in items]
+    visits = [visit[::-1] for visit in visits] if by == "business" else [*visits, ("too small", "z")]
+    run("two-pass-sets", by, row_threshold, 6, file_of("visits.csv", ["user_id,business_id", *visits]), out)
+    candidates = "('x'), ('y'), ('z')\n\n('x', 'y'), ('x', 'z')"
+    assert report_text(out) == f"Candidates: \n{candidates}\n\nFrequent Itemsets: \n('x')"
+
+
+def test_two_pass_report_without_baskets(run, file_of, out):
+    run("two-pass-sets", "user", 9, 6, file_of("visits.csv", ["user_id,business_id", *VISITS]), out)
+    assert report_text(out) == "Candidates: \n\n\nFrequent Itemsets: \n"
+
+
 @pytest.mark.parametrize("method", ["exact", "minhash"])
 def test_similarity_report(run, file_of, out, method):
     run("similar-businesses", file_of("ratings.csv", ["user_id, business_id, stars", *TRAIN]), out, "--method", method)
@@ -168,11 +185,24 @@ def test_loading_ratings_twice_adds_no_rows(spark, run, file_of, out):
     assert_rows(quarantine, [(3, "ratings.csv", "u;c;1", "rejected")])
 
 
+def test_ratings_are_extracted_by_field_names_and_read_back(spark, run, file_of, out):
+    usable = [("u", "b", 4), ("u", "b", 4), (' "é', "b ", " -.5e1 "), ("u", "c", 0), ("u", "d", 1e300)]
+    others = [("", "b", 1), ("u,v", "b", 1), ("u", "b\r", 1), (7, "b", 1), ("u", "b", "1e999"), ("u", "b", True)]
+    lines = [json.dumps(dict(zip(["by.who", "raw_line", "Score"], row, strict=True))) for row in usable + others]
+    for given in (lines[:1], [*lines, "", "{"]):
+        run("extract-ratings", "by.who", "raw_line", "Score", file_of("reviews.json", given), out)
+    folder = VersionedFolder(spark, str(out)).current()
+    ratings = read_interactions(spark, f"{folder}/ratings", rated=True, strict=True)
+    assert_rows(ratings, [(user, business, float(stars)) for user, business, stars in usable])
+    quarantined = spark.read.parquet(f"{folder}/quarantine").select("file_name", "raw_line")
+    assert_rows(quarantined, [("reviews.json", line) for line in given[len(usable) :]])
+
+
 def test_an_export_replaces_the_earlier_one(spark, frame, out):
     businesses = frame([("a", "AZ"), ("b", "NV")], "business_id string, state string")
     export_by_state(frame([("u", "a"), ("u", "b")], INTERACTIONS), businesses, str(out))
-    export_by_state(frame([("v", "b")], INTERACTIONS), businesses, str(out))
-    assert_rows(read_export(spark, str(out)), [("v", "b", "NV")])
+    export_by_state(frame([("v", "b"), (r"\N", "b")], INTERACTIONS), businesses, str(out))
+    assert_rows(read_export(spark, str(out)), [("v", "b", "NV"), (r"\N", "b", "NV")])
 
 
 def test_merging_the_same_reviews_again_changes_nothing(spark, frame, out):
@@ -190,5 +220,5 @@ def test_dictionaries_only_grow(spark, frame, out):
     for users in (["52", "135"], ["0", "52"], ["0", "52"]):
         stored.extend(frame([(user, "0") for user in users], INTERACTIONS))
     entries = [("user", "135", 0), ("user", "52", 1), ("user", "0", 2), ("business", "0", 0)]
-    assert_rows(stored.table.read(), entries)
-    assert_rows(extend_ids(stored.table.read(), frame([("0", "")], INTERACTIONS)), [*entries, ("business", "", 1)])
+    assert_rows(stored.read(), entries)
+    assert_rows(extend_ids(stored.read(), frame([("0", "")], INTERACTIONS)), [*entries, ("business", "", 1)])

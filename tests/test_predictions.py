@@ -1,5 +1,6 @@
 """Predictors against hand-worked ratings, and factor models by their properties and held-out error."""
 
+import itertools
 import json
 import math
 import random
@@ -8,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronlens.jobs.predictions import fold_in_reviews
 from patronlens.operators.interactions import PAIR, as_ratings, merge_ratings, usable_ratings
 from patronlens.operators.prediction.averages import predict_user_mean
+from patronlens.operators.prediction.blend import COMPONENTS, Blend, predict_blended
 from patronlens.operators.prediction.factors import FactorModel, RatingMatrix, als_fit, predict_als
 from patronlens.operators.prediction.neighbourhood import predict_item_cf, predict_user_cf, user_similarity
 from patronlens.operators.prediction.recommend import top_recommendations
@@ -71,18 +74,47 @@ def test_factor_model_without_ratings_falls_back(frame):
     assert_rows(model.score_or_fall_back(frame([("u", "b")], INTERACTIONS)), [("u", "b", "default", 2.5)])
 
 
-def test_a_popular_business_is_fitted_in_shards(frame):
+def least_squares(rated):
+    """The best vector for pairs of the other side's vector and the stars."""
+    q, stars = (np.array(column) for column in zip(*rated, strict=True))
+    return np.linalg.solve(q.T @ q + 0.01 * len(stars) * np.eye(2), q.T @ stars)
+
+
+def test_a_hot_user_and_a_hot_business_get_their_exact_solutions(frame):
     draw = np.random.default_rng(0)
-    planted = draw.uniform(0.5, 1.5, (400, 2)) @ draw.uniform(0.5, 1.5, (2, 40))
-    cells = [(u, b) for u in range(400) for b in range(40) if b == 0 or draw.random() < 0.2]
-    train = frame([(f"u{u}", f"b{b}", planted[u, b]) for u, b in cells], RECORD)
-    matrix = RatingMatrix.of(train, ratings_per_index=120)
-    assert matrix.entries.groupBy("business").count().agg(F.max("count")).first()[0] < 130
-    model = matrix.fit(2, 10, 0.01)
-    assert model.table.count() == 440
+    planted = draw.uniform(0.5, 1.5, (400, 2)) @ draw.uniform(0.5, 1.5, (2, 300))
+    cells = [(u, b) for u in range(400) for b in range(300) if 0 in (u, b) or draw.random() < 0.03]
+    train = frame([(f"u{u}", f"b{b}", planted[u, b]) for u, b in cells], RECORD).repartition(7)
+    matrix = RatingMatrix.of(train)
+    before, model = matrix.fit(2, 9, 0.01), matrix.fit(2, 10, 0.01)
+    earlier, final = (dict(rows_of(fitted.table.select("id", "factors"))) for fitted in (before, model))
+    assert len(final) == 700
+    assert final["b0"] == pytest.approx(least_squares((earlier[f"u{u}"], planted[u, 0]) for u in range(400)), abs=1e-5)
+    assert final["u0"] == pytest.approx(least_squares((final[f"b{b}"], planted[0, b]) for b in range(300)), abs=1e-5)
     assert rmse(model.score(train.where("business_id = 'b0'"))) < 0.3 * planted[:, 0].std()
 
 
+def test_new_ids_are_folded_in_once_and_known_ones_stay(spark, tmp_path):
+    folder, path = data_dir("sf0.001"), str(tmp_path)
+    found = {row[:2]: row[2:] for row in rows_of(predictions.als_fold_in_job(spark, folder, path))}
+    fitted = {key: vector for key, (origin, _, *vector) in found.items() if origin == "fitted"}
+    reviews, rated = read_table(spark, folder, "reviews"), {}
+    for _, user, business, stars in set(rows_of(usable_ratings(reviews).select("review_id", *PAIR, "stars"))):
+        for own, other in itertools.permutations([("user", user), ("business", business)]):
+            if own not in fitted and other in fitted:
+                rated.setdefault(own, []).append((fitted[other], stars))
+    assert rated and rated.keys() == found.keys() - fitted.keys()
+    for key, own in rated.items():
+        assert found[key][1:] == pytest.approx((len(own), *least_squares(own)), abs=1e-5)
+
+    model = fold_in_reviews(reviews, path)
+    extended, first = (version.path for version in VersionedFolder(spark, path).versions())
+    for name in ("dictionaries", "factors"):
+        saved = spark.read.parquet(f"{first}/{name}")
+        assert set(rows_of(saved)) < set(rows_of(spark.read.parquet(f"{extended}/{name}").select(saved.columns)))
+    assert all(row[1] == row[2] + 1 for row in rows_of(model.table.groupBy("id_kind").agg(F.count("*"), F.max("idx"))))
+
+
 def test_saved_factors_fit_the_ratings_and_users_are_optimal(spark):
     folder = data_dir("sf0.01")
     vectors = {(kind, id_): np.array(p) for kind, id_, _, *p in rows_of(predictions.als_factors(spark, folder))}
@@ -149,3 +181,18 @@ def test_blend_beats_the_averages_on_held_out_stars(spark, tmp_path):
     averages = predictions.fallback_predictions(spark, folder).join(truth, PAIR)
     assert rmse(blended.join(truth, "row_id")) < 0.9 * rmse(averages)
     assert json.loads((tmp_path / "blend.json").read_text())["weights"]["factors"] > 0
+
+
+def test_a_blend_is_learned_from_ten_rows_and_is_even_without_any(frame):
+    schema, draw = ", ".join(f"{name} double" for name in ("stars", *COMPONENTS)), random.Random(0)
+    rows = [(stars, stars, *[draw.uniform(1, 5) for _ in range(4)]) for stars in [1.0, 2.0, 3.0, 4.0, 5.0] * 2]
+    right, *random_ones = Blend.fit(frame(rows, schema)).weights.values()
+    assert right > 0.7 and max(map(abs, random_ones)) < 0.2
+    assert Blend.fit(frame([], schema)) == Blend(0.0, dict.fromkeys(COMPONENTS, 0.2))
+
+
+def test_held_back_ratings_still_inform_the_blended_predictions(frame):
+    train = frame([("glad", "a", 5.0), ("sad", "b", 1.0)], RECORD)
+    predicted, _ = predict_blended(train, train.drop("stars"), held_back=1.0)
+    stars = {user: prediction for user, _, prediction in rows_of(predicted)}
+    assert stars["glad"] > 4.5 and stars["sad"] < 1.5
