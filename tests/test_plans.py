@@ -1,4 +1,4 @@
-"""Every analysis that SQL can state, against that SQL in DuckDB."""
+"""Every analysis that SQL can state, against that SQL in DuckDB and, on the odd rows, against plain loops too."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import wraps
@@ -26,7 +26,8 @@ from patronlens.plans import (
     similarity_sql,
 )
 from patronlens.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, data_dir
+from tests.plain_results import PlainResults
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 SQL = {
     reviews.audit_review_inputs: reviews_sql.AUDIT_REVIEW_INPUTS,
@@ -112,7 +113,10 @@ def comparisons(spark, odd_dir, request):
 
     def compare(analysis, tables):
         folder = odd_dir if tables == "odd_rows" else data_dir(tables)
-        return assert_matches_sql(analysis(spark, folder), folder, SQL[analysis])
+        result = analysis(spark, folder)
+        if tables == "odd_rows":
+            assert_rows(result, getattr(PlainResults(folder), analysis.__name__)())
+        return assert_matches_sql(result, folder, SQL[analysis])
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_matches_sql]
     pool = ThreadPoolExecutor(4)

@@ -1,17 +1,24 @@
-"""Each stream gets a table in three batches, fails after storing the second, and must end as SQL says."""
+"""Each stream gets a table in three batches, fails after storing the second, and must end as SQL and loops say."""
 
 import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from patronlens.operators.interactions import PAIR
 from patronlens.operators.prediction.neighbourhood import ItemModel
 from patronlens.operators.reviews import flatten_profile
 from patronlens.plans import graph_sql, interactions_sql, itemsets_sql, predictions_sql, reviews_sql
 from patronlens.sources.tables import SCHEMAS, read_table
 from patronlens.streaming import mining, reviews
 from patronlens.streaming.base import read_feed
-from tests.support import assert_matches_sql, rows_of
+from tests.plain_results import PlainResults
+from tests.support import assert_matches_sql, assert_rows, rows_of
+
+
+@pytest.fixture(scope="module")
+def plain(odd_dir):
+    return PlainResults(odd_dir)
 
 
 @pytest.fixture
@@ -43,36 +50,41 @@ def deliver(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
-def test_review_profile(spark, odd_dir, deliver, state, tmp_path):
+def test_review_profile(spark, odd_dir, plain, deliver, state, tmp_path):
     profile = deliver(reviews.ReviewProfileStream(spark, state), "reviews")
     assert_matches_sql(flatten_profile(profile), odd_dir, reviews_sql.REVIEW_PROFILE)
     assert (tmp_path / "state" / "profile.json").read_text() == json.dumps(profile.first().asDict(), indent=2)
+    assert_rows(flatten_profile(profile), plain.review_profile())
 
 
-def test_state_ranking(spark, odd_dir, deliver, state):
+def test_state_ranking(spark, odd_dir, plain, deliver, state):
     ranking = deliver(reviews.StateRankingStream(spark, state, read_table(spark, odd_dir, "businesses")), "reviews")
     assert_matches_sql(ranking, odd_dir, reviews_sql.ranking_of("(SELECT DISTINCT * FROM reviews)", "businesses"))
+    assert_rows(ranking, plain.state_ranking(plain.first_deliveries()))
 
 
-def test_latest_ratings(spark, odd_dir, deliver, state):
+def test_latest_ratings(spark, odd_dir, plain, deliver, state):
     ratings = deliver(reviews.LatestRatingsStream(spark, state), "reviews")
     assert_matches_sql(ratings, odd_dir, interactions_sql.LATEST_RATINGS)
+    assert_rows(ratings, plain.latest_ratings())
 
 
-def test_monthly_stars(spark, odd_dir, deliver, state):
+def test_monthly_stars(spark, odd_dir, plain, deliver, state):
     sql = """
         SELECT business_id, strftime(posted_at, '%Y-%m') AS posted_month, count(*) AS n_reviews,
                count(*) FILTER (useful > 0) AS n_useful, avg(stars) AS mean_stars
         FROM (SELECT DISTINCT * FROM reviews)
         WHERE business_id IS NOT NULL AND posted_at IS NOT NULL AND isfinite(stars) GROUP BY ALL"""
-    assert_matches_sql(deliver(reviews.MonthlyStarsStream(spark, state), "reviews"), odd_dir, sql)
+    months = deliver(reviews.MonthlyStarsStream(spark, state), "reviews")
+    assert_matches_sql(months, odd_dir, sql)
+    assert_rows(months, plain.monthly_stars())
 
 
 def test_id_dictionaries(spark, odd_dir, deliver, state):
     job = reviews.IdDictionaryStream(spark, state)
     final = deliver(job, "reviews")
     assert_matches_sql(final.drop("idx"), odd_dir, f"FROM {interactions_sql.ids_of('reviews')}")
-    first_batch = rows_of(job.dictionaries.table.read(before=1))
+    first_batch = rows_of(job.dictionaries.read(before=1))
     assert set(first_batch) < set(rows_of(final))
     for entries in (first_batch, rows_of(final)):
         for kind in ("user", "business"):
@@ -80,23 +92,27 @@ def test_id_dictionaries(spark, odd_dir, deliver, state):
             assert indexes == list(range(len(indexes)))
 
 
-def test_item_predictions(spark, odd_dir, deliver, state):
+def test_item_predictions(spark, odd_dir, plain, deliver, state):
     model = ItemModel.fit(read_table(spark, odd_dir, "ratings"))
     sql = f"""
         SELECT row_id, user_id, business_id, prediction
         FROM test_pairs JOIN ({predictions_sql.ITEM_CF_PREDICTIONS}) USING (user_id, business_id)"""
-    n_rows = assert_matches_sql(deliver(mining.ItemPredictionStream(spark, state, model), "test_pairs"), odd_dir, sql)
+    predicted = deliver(mining.ItemPredictionStream(spark, state, model), "test_pairs")
+    n_rows = assert_matches_sql(predicted, odd_dir, sql)
     assert spark.read.parquet(f"{state}/predictions/*").count() == n_rows
+    assert_rows(predicted.drop("row_id").dropDuplicates(PAIR), plain.predict_item_cf())
 
 
-def test_watched_supports(spark, odd_dir, deliver, state):
+def test_watched_supports(spark, odd_dir, plain, deliver, state):
     job = mining.WatchedSupportStream(spark, state, read_table(spark, odd_dir, "watched_sets"), support=8)
     sql = f"""
         SELECT DISTINCT set_id, coalesce(found.support, 0) AS support, coalesce(found.support, 0) >= 8 AS is_frequent
         FROM {interactions_sql.WATCHED_ITEMS} LEFT JOIN ({itemsets_sql.WATCHED_SET_SUPPORT}) found USING (set_id)"""
     assert_matches_sql(deliver(job, "visits"), odd_dir, sql)
+    assert_rows(job.result(), [(set_id, n, n >= 8) for set_id, _, n in plain.all_watched_supports()])
 
 
-def test_graph_links(spark, odd_dir, deliver, state):
+def test_graph_links(spark, odd_dir, plain, deliver, state):
     links = deliver(mining.GraphLinkStream(spark, state, threshold=4), "coreviews")
     assert_matches_sql(links, odd_dir, graph_sql.WEIGHTED_LINKS)
+    assert_rows(links, plain.weighted_links(4))
