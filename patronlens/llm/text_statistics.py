@@ -27,12 +27,14 @@ _CLASS_OF_BYTE = bytes(
 )
 _BYTE_SHARES = [f"{name}_share" for name in (*_CLASSES, "symbol")]
 _WORD_SHARES = ["short_words", "non_words", "distinct_words", "top_word", "stuttered_words", "repeated_triples"]
+# Distinct words are counted in stretches of this many, since their share of a whole text falls with its length.
+_STRETCH_WORDS = 100
 
 STATISTICS = ["n_words", "mean_word_length", *_BYTE_SHARES, *_WORD_SHARES]
 
 
 def _distinct(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the count of each distinct hash of a text."""
+    """The owner and the count of each distinct hash of an owner."""
     keys = np.sort(owners << 40 | (hashes >> 24).view(np.int64))
     runs = run_offsets(keys)
     return keys[runs[:-1]] >> 40, np.diff(runs)
@@ -48,13 +50,15 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     pairs, triples = words.windows(2), words.windows(3)
     word_owners, word_counts = _distinct(owners, hashes)
     triple_owners, triple_counts = _distinct(owners[triples], sequence_hashes(hashes, triples, 3))
+    opens_stretch = (np.arange(len(words)) - words.offsets[owners]) % _STRETCH_WORDS == 0
+    stretches, _ = _distinct(np.cumsum(opens_stretch) - 1, hashes)
     top_word = np.zeros(n, np.int64)
     np.maximum.at(top_word, word_owners, word_counts)
     per_word = {
         "mean_word_length": np.bincount(owners, sizes, n),
         "short_words": np.bincount(owners, sizes <= 3, n),
         "non_words": np.bincount(owners, classes[words.starts] > list(_CLASSES).index("digit"), n),
-        "distinct_words": np.bincount(word_owners, minlength=n),
+        "distinct_words": np.bincount(owners[opens_stretch][stretches], minlength=n),
         "top_word": top_word,
         "stuttered_words": np.bincount(owners[pairs], hashes[pairs] == hashes[pairs + 1], n),
         "repeated_triples": np.bincount(triple_owners, triple_counts - 1, n),

@@ -11,20 +11,21 @@ from patronlens.llm.quality import drop_low_quality, fit_quality_model, score_qu
 from patronlens.llm.rule_ensemble import Condition, RuleEnsemble
 from patronlens.llm.text_statistics import text_statistics
 from tests.llm.brute_force import spaced_words
-from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, with_clashes
+from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose, with_clashes
 from tests.support import assert_rows, data_dir, rows_of
 
 LABELS = "doc_id bigint, quality int"
 
 
-def test_held_out_labels_are_predicted(spark):
-    folder = data_dir("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_labels_are_predicted(spark, scale):
+    folder = data_dir(scale)
     scored = queries.quality_scores(spark, folder).toPandas()
     assert len(scored) == queries.read_corpus_table(spark, folder, "documents").count()
     assert scored.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
     held_out = scored[scored.held_out].merge(queries.read_corpus_table(spark, folder, "labels").toPandas())
-    assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() > 0.95
+    assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() > 0.97
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
@@ -47,6 +48,12 @@ def test_statistics_of_a_small_text(frame):
     assert not any(of_null.values())
 
 
+def test_prose_does_not_look_repetitive_for_being_long(frame):
+    texts = frame([(1, prose(1, 500)), (2, prose(2, 50_000))], DOCUMENTS)
+    short, long = (found["distinct_words"] for (found,) in rows_of(texts.select(text_statistics("text"))))
+    assert short == pytest.approx(long, abs=0.05)
+
+
 def test_a_planted_conjunction_is_the_strongest_rule():
     draw = np.random.default_rng(0)
     sample = {name: draw.random(4000) for name in "abcd"}
