@@ -7,6 +7,7 @@ read like more of the same.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple, Self
@@ -45,7 +46,11 @@ _FURNITURE_HINTS = set(
     widget""".split()
 )
 _HINT = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" say nothing of the element itself.
+_QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What the parser mishandles: a tag cut off by the end of the page, and a character number too long to convert.
+_UNREADABLE = re.compile(r"</?[A-Za-z][^<>]*\Z|&#[0-9]{100,};?")
 
 # The share of a paragraph's points that each ancestor gets, from the nearest on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -60,6 +65,7 @@ class _Node:
 
     tag: str
     parent: Self | None
+    hints: frozenset[str] = frozenset()
     is_content: bool = False
     is_furniture: bool = False
     has_children: bool = False
@@ -96,7 +102,7 @@ class _Page(HTMLParser):
         self._stack, self._n_open = [_Open("", self.nodes[0], False, False)], Counter()
         self._pieces, self._n_linked, self._after_break = [], 0, False
         # Marked sections are comments in HTML, but some versions of the parser reject the unknown ones.
-        self.feed(html.replace("<![", "<! ["))
+        self.feed(_UNREADABLE.sub("", html).replace("<![", "<! ["))
         self.close()
         self._end_block()
 
@@ -111,13 +117,17 @@ class _Page(HTMLParser):
         self._end_block()
         parent = self._stack[-1].block
         parent.has_children = True
+        hints = frozenset() if tag == "body" else frozenset((tag, *hints))
+        is_content = bool(hints & _CONTENT_HINTS)
         # An article's own header holds its title.
-        hints = (hints | {tag}) - ({"header"} if self._n_open["article"] else set())
-        is_furniture = tag != "body" and (tag in _FURNITURE or tag == "form" or bool(hints & _FURNITURE_HINTS))
-        self.nodes.append(_Node(tag, parent, tag != "body" and bool(hints & _CONTENT_HINTS), is_furniture))
+        excused = {"header"} if self._n_open["article"] or parent.is_content else set()
+        is_furniture = tag in _FURNITURE or tag == "form" or bool((hints & _FURNITURE_HINTS) - excused)
+        self.nodes.append(_Node(tag, parent, hints, is_content, is_furniture))
         return self.nodes[-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "a":
+            self.handle_endtag("a")
         outer = self._stack[-1]
         if tag in _EMPTY:
             if tag in ("br", "hr") and not outer.is_hidden:
@@ -127,13 +137,14 @@ class _Page(HTMLParser):
                 self._after_break = True
             return
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        hints, attrs = {hint.lower() for hint in _HINT.findall(names)}, dict(attrs)
+        hints, attrs = {hint.lower() for hint in _HINT.findall(_QUALIFIED.sub("", names))}, dict(attrs)
         is_hidden = outer.is_hidden or tag in _NOT_PROSE or "hidden" in attrs or attrs.get("aria-hidden") == "true"
         is_hidden = is_hidden or bool(_INVISIBLE.search(attrs.get("style") or ""))
         if tag in _BLOCKS and not is_hidden:
             block = self._start_block(tag, hints)
         else:
-            block, is_hidden = outer.block, is_hidden or (tag != "html" and bool(hints & _FURNITURE_HINTS))
+            heeds_hints = tag != "html" and not self._n_open["pre"] + self._n_open["code"]
+            block, is_hidden = outer.block, is_hidden or (heeds_hints and bool(hints & _FURNITURE_HINTS))
         self._stack.append(_Open(tag, block, self._stack[-1].is_link or (tag == "a" and "href" in attrs), is_hidden))
         self._n_open[tag] += 1
 
@@ -157,16 +168,21 @@ class _Page(HTMLParser):
 
 
 def _mark_furniture(nodes: list[_Node]) -> None:
-    """Extend the mark to all below it, but lift it from a form or a class such as "has-sidebar" around the page."""
-    around = {"main": set(), "h1": set(), "article": set()}
-    for node in nodes:
-        holders, holder = around.get(node.tag), node
-        while holders is not None and holder and holder not in holders:
-            holders.add(holder)
-            holder = holder.parent
-    wrappers = around["main"] | (around["h1"] & around["article"])
+    """Extend the mark to all below it, but lift it from a form or a badly named element around the main part."""
+
+    def around(inner: Iterable[_Node]) -> set[_Node]:
+        holders = set()
+        for node in inner:
+            while node and node not in holders:
+                holders.add(node)
+                node = node.parent
+        return holders
+
+    titled = around(node for node in nodes if node.tag == "h1")
+    wrappers = around(node for node in titled if node.is_content or node.tag == "form")
+    wrappers |= around(node for node in nodes if node.tag == "main")
     for node in nodes[1:]:
-        is_wrapper = (node in wrappers and node.tag not in _FURNITURE) or (node.tag == "form" and node in around["h1"])
+        is_wrapper = node in wrappers and node.tag not in _FURNITURE and "header" not in node.hints
         node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_wrapper)
 
 
@@ -194,6 +210,16 @@ def _best_container(nodes: list[_Node], blocks: list[tuple[_Node, str, int]]) ->
     return best
 
 
+def _continues(best: _Node, sibling: _Node) -> bool:
+    """Whether ``sibling`` reads like more of the same. Only a strong one can add to a whole article."""
+    is_alike = (sibling.is_content, sibling.has_children) == (best.is_content, best.has_children)
+    if is_alike and sibling.all_points * (1 - sibling.link_density) >= _SIBLING_SHARE * best.score:
+        return True
+    is_named_alike = sibling.hints == best.hints and not best.hints <= {"div", "td", "tr"}
+    is_next_part = is_named_alike or (is_alike and sibling.is_content)
+    return best.tag != "article" and (is_next_part or sibling.tag in _PARAGRAPHS | _LISTS_AND_QUOTES)
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space inside them as single spaces."""
     page = _Page(html)
@@ -207,10 +233,7 @@ def main_text(html: str) -> str:
         if node is best:
             node.is_kept = node.link_density < 1
         elif node.parent is best.parent:
-            is_prose = best.tag != "article" and (node.tag in _PARAGRAPHS or node.tag in _LISTS_AND_QUOTES)
-            is_strong = node.all_points * (1 - node.link_density) >= _SIBLING_SHARE * best.score
-            is_alike = node.is_content == best.is_content and node.has_children == best.has_children
-            node.is_kept = not is_menu and (is_prose or (is_alike and (is_strong or node.is_content)))
+            node.is_kept = not is_menu and _continues(best, node)
         elif node.parent and node.parent.is_kept:
             node.is_kept = not is_menu or node.tag in _PARAGRAPHS or node.tag in _ENDS
     return "\n".join(text for node, text, _ in blocks if node.is_kept)

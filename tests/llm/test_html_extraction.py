@@ -46,6 +46,11 @@ def test_query_finds_every_article(spark):
         f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint</table>",
         f"<div>{ONE}<br>\n<br>{TWO}</div>",
         f'<title>T</title><script>a="</p><p>{OTHER}"</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}<![x[y]]>',
+        f'<div class="page sidebar-left"><div class="content"><h1></h1>{BODY}</div><div id="sidebar">{OTHER}</div>',
+        f'<article class="tag-social">{BODY}</article><article><h2>Teaser</h2><p>Read on</article>',
+        f'<div class="post"><div class="post-header"><h1>{ONE}</h1></div><div class="post-body"><p>{TWO}</div></div>',
+        f'<nav><a href="/a">Open<a href="/b">links</a></nav><p>{ONE}<pre><span class="comment">{TWO}</span></pre>',
+        f'{BODY}&#{"9" * 5000};<a href="cut off',
         f"</p></div><div><p><b>{ONE}<br><p></i>{TWO}",
     ],
     ids=lambda page: re.sub(r"[^<>]{30,}|\W", "", page)[:50],
@@ -54,6 +59,10 @@ def test_layouts(page):
     assert main_text(page) == f"{ONE}\n{TWO}"
 
 
+def test_a_short_section_stays_beside_a_long_one():
+    assert main_text(f"<div><section>{BODY * 20}</section><section><p>End.</section></div>").endswith(f"{TWO}\nEnd.")
+
+
 def test_an_article_keeps_all_its_blocks():
     page = """<article><header><h1>Caf&eacute;  &amp;\n bar</h1></header><p>A <a href=x>li<b>nk</b></a>,<br>&#x1F600;
         &lt;b&gt;<ul><li>one<li>two<ol><li>three</ol></ul>loose<blockquote><p>Said.</blockquote><pre> a\n b</pre>
