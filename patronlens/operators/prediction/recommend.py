@@ -26,6 +26,8 @@ from patronlens.workspace import materialize, materialize_counted, spread
 # Cells are collected and sent to every task; the grid is coarsened until there are no more than this.
 MAX_CELLS = 1_024
 _FINEST_GRID = 128
+# The longest list that is ranked per user. Spark cuts lists to this length before it shuffles them.
+RANKED_DEPTH = 1_000
 _ROUNDING_MARGIN = 1e-9
 # The cell of users whose vector is zero. They score every business alike.
 _NO_DIRECTION = -1
@@ -95,14 +97,19 @@ def top_recommendations(model: FactorModel, rated: DataFrame, k: int = 10) -> Da
     order = [F.desc("score"), "business_id"]
     waiting, depth, results = model.vectors("user"), 3 * k, []
     while True:
-        placed, cells = _into_cells(waiting, model.rank)
+        trying = waiting
+        if RANKED_DEPTH < depth < n_businesses:
+            # Whoever has rated fewer has their best unrated among the first ``depth`` for sure, without a ranking.
+            too_many = rated.groupBy("user_id").count().where(F.col("count") + k > depth)
+            trying = waiting.join(too_many, "user_id", "left_anti")
+        placed, cells = _into_cells(trying, model.rank)
         scored = (
             spread(placed, "user_id")
             .join(_shortlists(businesses, cells, model.rank, depth), "cell")
             .select(*PAIR, dot("user_factors", "business_factors", model.rank).alias("score"))
         )
-        unrated = top_per_group(scored, ["user_id"], order, depth).join(rated, PAIR, "left_anti")
-        best = materialize(top_per_group(unrated, ["user_id"], order, k))
+        certain = top_per_group(scored, ["user_id"], order, depth) if depth <= RANKED_DEPTH else scored
+        best = materialize(top_per_group(certain.join(rated, PAIR, "left_anti"), ["user_id"], order, k))
         if depth >= n_businesses:
             results.append(best)
             break

@@ -140,8 +140,9 @@ def test_cold_start_covers_every_row_and_beats_the_overall_mean(spark):
     assert_rows(by_average, rows_of(predictions.fallback_predictions(spark, folder).join(unseen, PAIR, "left_semi")))
 
 
-@pytest.mark.parametrize("rank", [2, 4])
-def test_recommendations_equal_scoring_everything(frame, rank):
+@pytest.mark.parametrize(("rank", "ranked_depth"), [(2, 1000), (4, 20)])
+def test_recommendations_equal_scoring_everything(frame, monkeypatch, rank, ranked_depth):
+    monkeypatch.setattr("patronlens.operators.prediction.recommend.RANKED_DEPTH", ranked_depth)
     draw = random.Random(rank)
     users = {f"u{i}": [draw.gauss(0.5, 1) for _ in range(rank)] for i in range(1500)} | {"zero": [0.0] * rank}
     businesses = {f"b{i}": [draw.gauss(0.5, 1) for _ in range(rank)] for i in range(120)}
