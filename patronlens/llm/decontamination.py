@@ -109,7 +109,7 @@ class Benchmark:
         """For each row its id, ``n_words``, ``n_hit``, the ``item_ids``, the leaking ``spans`` and the ``text`` left.
 
         The ids are sorted as strings. Whole texts count, however long, and one without a leak comes back as it is,
-        null or empty too. Rows with null or repeated ids are judged like any other. No rows give no rows.
+        null or empty too. Rows with null or repeated ids are treated like any other. No rows give no rows.
         """
         rows, leaks = self._scan(documents, F.col(id_column), text_column), F.size("spans") > 0
         rows = rows.withColumn("cut", without_spans(F.when(leaks, F.col("text")), F.col("spans"), ALPHANUMERIC))

@@ -19,7 +19,7 @@ from patronlens.llm.simhash import find_near_copies
 from patronlens.llm.substring_dedup import remove_repeated_passages
 from patronlens.llm.token_files import read_token_files, write_token_files
 from patronlens.llm.tokenization import Encoder
-from patronlens.llm.url_filter import judge_urls
+from patronlens.llm.url_filter import filter_urls
 from patronlens.workspace import scratch_path
 
 URL_RULES = [
@@ -61,7 +61,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict under :data:`URL_RULES`. A page that no rule fits is allowed."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

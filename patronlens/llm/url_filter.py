@@ -98,7 +98,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield matched.append_column("ruling", pa.array(rulings, batch["ruling"].type))
 
 
-def judge_urls(
+def filter_urls(
     pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url", default: str = "allow"
 ) -> DataFrame:
     """For each row its id, ``host``, ``path``, the ``rule`` that decides it (or null) and the ``verdict``.
@@ -108,7 +108,7 @@ def judge_urls(
     Without a fitting rule the verdict is ``default``, as it is for a URL that is null or lacks ``://``.
 
     A rule with a null path fits all paths, and one without a host or a verdict is ignored. Rows with null or
-    repeated ids are judged like any other, URLs may be of any length, and no rows give no rows.
+    repeated ids are treated like any other, URLs may be of any length, and no rows give no rows.
     """
     addresses = pages.select(F.col(id_column).alias("id"), *host_and_path(F.col(url_column)))
     intervals, depths = materialize_measured(_intervals(rules), F.collect_set("depth"))

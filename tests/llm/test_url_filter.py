@@ -3,7 +3,7 @@
 import random
 
 from patronlens.llm import queries, queries_sql
-from patronlens.llm.url_filter import judge_urls
+from patronlens.llm.url_filter import filter_urls
 from tests.llm.examples import with_clashes
 from tests.support import assert_matches_sql, assert_rows, data_dir
 
@@ -33,7 +33,7 @@ def test_odd_urls(frame):
         (11, None, "", "", None, "allow"),
     ]
     pages = with_clashes(frame([case[:2] for case in cases], PAGES))
-    assert_rows(judge_urls(pages, frame(queries.URL_RULES, RULES)), [(case[0], *case[2:]) for case in cases])
+    assert_rows(filter_urls(pages, frame(queries.URL_RULES, RULES)), [(case[0], *case[2:]) for case in cases])
 
 
 def test_nested_rules_match_brute_force_across_ranges(frame):
@@ -53,12 +53,12 @@ def test_nested_rules_match_brute_force_across_ranges(frame):
         ]
         expected.append((page_id, host, path, *max(fitting, default=(None, "block"))[-2:]))
     pages = frame([(page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(addresses)], PAGES)
-    assert_rows(judge_urls(pages, frame(rules, RULES), default="block"), expected)
+    assert_rows(filter_urls(pages, frame(rules, RULES), default="block"), expected)
 
 
 def test_odd_rules_and_empty_tables(frame):
     pages = frame([(1, "http://a.org"), (2, "http://b.org/"), (3, "")], PAGES)
     rules = frame([("A.org", None, "block"), (None, "/", "block"), ("", "", "block"), ("b.org", "/", None)], RULES)
-    assert_rows(judge_urls(pages, rules).select("page_id", "rule"), [(1, "a.org"), (2, None), (3, None)])
-    assert_rows(judge_urls(pages, frame([], RULES)).select("verdict"), [("allow",)] * 3)
-    assert judge_urls(frame([], PAGES), rules).isEmpty()
+    assert_rows(filter_urls(pages, rules).select("page_id", "rule"), [(1, "a.org"), (2, None), (3, None)])
+    assert_rows(filter_urls(pages, frame([], RULES)).select("verdict"), [("allow",)] * 3)
+    assert filter_urls(frame([], PAGES), rules).isEmpty()
