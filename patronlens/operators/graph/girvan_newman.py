@@ -6,6 +6,7 @@ which one search over the whole graph would meet them. A large network offers on
 the whole cluster, and the merge pauses there. Without large networks a single pass makes all cuts.
 
 A *search* is a part of the graph with its own budget of cuts: the whole graph, or each network separately.
+For a record of the cuts that can be resumed, see :mod:`~patronlens.operators.graph.cut_trace`.
 """
 
 from dataclasses import replace
