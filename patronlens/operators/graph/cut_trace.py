@@ -7,6 +7,7 @@ number of cuts bounds it.
 
 import json
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -118,7 +119,7 @@ def cut_trace(
     def divide(piece: Row, new_cuts: Sequence[Cut | Row]) -> None:
         """Replace ``piece`` by what ``new_cuts`` leave of it."""
         nonlocal n_components, inner, squares
-        network = networks.where(F.col("component") == piece.network)
+        network = in_play.where(F.col("component") == piece.network)
         uncounted = cuts[:1] if score_on == "first_cut" else []
         flags = {"is_cut": _is_among(cuts), "is_new": _is_among(new_cuts), "counted": ~_is_among(uncounted)}
         links, is_small = network.links.withColumns(flags), piece.network_links <= task_links
@@ -134,6 +135,8 @@ def cut_trace(
     others = networks.where(~F.col("component").isin([network.component for network in begun]))
     contenders = top_links(edge_betweenness(others)).orderBy(cut_priority()).limit(max_cuts - len(done))
     pieces.update({network.component: network for network in whole(contenders)})
+    in_play = networks.where(F.col("component").isin([*pieces, *(network.component for network in begun)]))
+    in_play = replace(in_play, links=materialize(in_play.links))
     for network in begun:
         divide(network, done)
     while len(cuts) < max_cuts and (linked := [piece for piece in pieces.values() if piece.betweenness]):
