@@ -2,15 +2,16 @@
 
 1. The tree is sparse. Every window of words picks, by its content alone, one suffix that starts inside it, so
    equal windows pick equal suffixes and no repeat is lost. Neighbouring windows mostly pick the same one.
-2. One pass counts the prefixes of those suffixes. A prefix with too many of them is extended word by word, and
+2. One pass tallies the prefixes of those suffixes. A prefix with too many of them is extended word by word, and
    the final prefixes are dealt into groups that fit a task's memory.
 3. Each suffix travels to its group with the words of its windows. The task builds the group's subtree, whose
    deep internal nodes give the maximal repeats.
 
-Hashes only decide where a suffix goes. Repeats are found on the words themselves, so the result is exact.
+Hashes and tallies only decide where a suffix goes. Repeats are found on the words themselves, so the result is exact.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,13 +26,16 @@ from patronlens.llm.spans import merged, without_spans
 from patronlens.llm.suffix_tree import repeated_windows
 from patronlens.llm.tasks import broadcast, in_slices
 from patronlens.llm.words import NON_SPACE, Words, sequence_hashes
-from patronlens.workspace import freeing_shuffles, materialize, shuffle_partitions
+from patronlens.workspace import freeing_shuffles, materialize, materialize_measured, shuffle_partitions
 
 # The windows whose suffixes make one subtree.
 GROUP_WINDOWS = 400_000
 # A prefix may fill this share of a group before it is extended.
 _PREFIX_SHARE = 1 / 8
-# Prefixes are counted in hashed cells, of which one bit each is broadcast: 128 MB at most.
+# The tallies that make a prefix crowded. Its true size is then known to within about an eighth.
+_CROWDED_TALLIES = 64
+# Crowded prefixes are broadcast as one hashed bit each, among this many for each and 128 MB at most.
+_CELLS_PER_PREFIX = 256
 _MAX_CELLS = 1 << 30
 # The text whose suffixes are pre-aggregated and compressed together before the shuffle.
 _PACKED_BYTES = 1 << 23
@@ -72,6 +76,10 @@ def _picked_suffixes(words: Words, hashes: np.ndarray, min_words: int) -> tuple[
     return picked[runs[:-1]], windows[runs[:-1]], np.diff(runs)
 
 
+def _cell_hashes(prefixes: np.ndarray) -> np.ndarray:
+    return (scrambled(prefixes) >> 1).view(np.int64)
+
+
 @dataclass(frozen=True)
 class _Partition:
     """The split of the suffixes into ``n_groups``, with a bit for each cell whose prefixes are ``crowded``."""
@@ -81,7 +89,7 @@ class _Partition:
     crowded: np.ndarray
 
     def _is_crowded(self, prefixes: np.ndarray) -> np.ndarray:
-        cells = scrambled(prefixes) % (64 * len(self.crowded))
+        cells = _cell_hashes(prefixes) % (64 * len(self.crowded))
         return self.crowded[cells // 64] >> (cells % 64) & 1 == 1
 
     def suffixes(self, texts: pa.RecordBatch) -> pa.Table:
@@ -111,37 +119,32 @@ class _Partition:
 
 
 def _partition(texts: DataFrame, min_words: int, group_windows: int) -> _Partition:
-    """Count the windows under the prefixes of all lengths in one pass, and mark the crowded cells.
+    """Find the crowded prefixes of all lengths in one pass over all windows, which are tallied at even steps.
 
-    Prefixes that share a cell add up, which at worst makes some of them longer than they need to be.
+    A prefix that shares its cell with a crowded one is merely made longer than it needs to be.
     """
-    anchor_words, limit = _anchor_words(min_words), _PREFIX_SHARE * group_windows
-    most_windows = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / 2
-    n_cells = 64 * int(min(2 * anchor_words * most_windows / limit, _MAX_CELLS - 1) // 64 + 1)
+    anchor_words, step = _anchor_words(min_words), math.ceil(_PREFIX_SHARE * group_windows / _CROWDED_TALLIES)
 
-    def cells_and_windows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in in_slices([batch]):
-            words = Words.of(part["text"])
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due = step // 2
+        for batch in in_slices(batches):
+            words = Words.of(batch["text"])
             hashes = words.hashes()
             starts, _, n_windows = _picked_suffixes(words, hashes, min_words)
-            for length in range(1, anchor_words + 1):
-                cells = scrambled(sequence_hashes(hashes, starts, length)) % n_cells
-                yield np.stack([cells.view(np.int64), n_windows])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _PACKED_BYTES):
-            cells, n_windows = np.hstack(list(cells_and_windows(batch)))
-            cells = pa.array(cells).dictionary_encode()
-            totals = np.bincount(cells.indices.to_numpy(), n_windows).astype(np.int64)
-            yield pa.record_batch({"cell": cells.dictionary, "n": totals})
-
-    counts = texts.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    bit = F.when(F.col("n") > limit, F.expr("shiftleft(1L, int(cell % 64))")).otherwise(0)
-    places, bits, totals = counts.groupBy(F.expr("int(cell div 64)")).agg(F.bit_or(bit), F.sum("n")).toArrow().columns
+            starts, due = np.repeat(starts, n_windows)[due::step], (due - n_windows.sum()) % step
+            prefixes = [sequence_hashes(hashes, starts, length) for length in range(1, anchor_words + 1)]
+            yield pa.record_batch({"prefix": _cell_hashes(np.concatenate(prefixes))})
+
+    counts = texts.select("text").mapInArrow(tally, "prefix bigint").groupBy("prefix").count()
+    is_crowded = step * F.col("count") > _PREFIX_SHARE * group_windows
+    counts, (n_tallies, n_crowded) = materialize_measured(counts, F.array(F.sum("count"), F.count_if(is_crowded)))
+    n_cells = min(_CELLS_PER_PREFIX * (n_crowded + 1), _MAX_CELLS)
+    cells = counts.where(is_crowded).groupBy(F.expr(f"prefix % {n_cells} div 64"))
+    places, bits = cells.agg(F.expr("bit_or(shiftleft(1L, int(prefix % 64)))")).toArrow().columns
     crowded = np.zeros(n_cells // 64, np.int64)
     crowded[places.to_numpy()] = bits.to_numpy()
-    n_groups = int(totals.to_numpy().sum()) // (anchor_words * group_windows) + shuffle_partitions(texts.sparkSession)
-    return _Partition(min_words, n_groups, crowded.view(np.uint64))
+    n_groups = step * (n_tallies or 0) // (anchor_words * group_windows) + shuffle_partitions(texts.sparkSession)
+    return _Partition(min_words, n_groups, crowded)
 
 
 def _in_corpus_order(suffixes: pa.Table) -> pa.Table:
