@@ -65,7 +65,8 @@ def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> tu
             crowd = materialize(crowd.select("fingerprint", F.col("chain").alias("parent")))
     # Grouping by a struct takes a shuffle of its own, which leaves the joins above free to split a crowded key.
     buckets = functools.reduce(DataFrame.unionByName, levels).groupBy(F.struct("chain", "key").alias("bucket"))
-    buckets = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    # Sorted members give the same links when a task is run again.
+    buckets = buckets.agg(F.sort_array(F.collect_list("fingerprint")).alias("members")).where(F.size("members") > 1)
     return buckets.select((F.col("bucket.chain") - 1).alias("chain"), "members"), chains[1:]
 
 

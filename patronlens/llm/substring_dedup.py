@@ -210,7 +210,8 @@ def _repeated_spans(texts: DataFrame, min_words: int, group_windows: int) -> Dat
                 yield spans
         yield _resolve(held, min_words)[0]
 
-    blocks = texts.mapInArrow(deal, "group bigint, block binary")
+    # In a fixed order, a task that is run again makes the same batches, and so sends each suffix the same way.
+    blocks = texts.sortWithinPartitions("id", "variant").mapInArrow(deal, "group bigint, block binary")
     return blocks.groupBy("group").applyInArrow(search, "id bigint, variant int, start bigint, end bigint")
 
 
