@@ -171,7 +171,7 @@ def _packed(suffixes: pa.Table, n_groups: int) -> pa.RecordBatch:
     ordered = pa.record_batch([*places, contexts], schema=_SUFFIXES)
     runs, compressor = run_offsets(groups[order]), zstandard.ZstdCompressor(level=1)
     blocks = [compressor.compress(ordered[a:b].serialize()) for a, b in itertools.pairwise(runs.tolist())]
-    return pa.record_batch({"group": groups[order[runs[:-1]]], "block": pa.array(blocks, pa.binary())})
+    return pa.record_batch({"group": groups[order[runs[:-1]]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
 def _resolve(blocks: list[pa.RecordBatch], min_words: int) -> tuple[pa.RecordBatch, pa.Table]:
@@ -211,7 +211,8 @@ def _repeated_spans(texts: DataFrame, min_words: int, group_windows: int) -> Dat
         yield _resolve(held, min_words)[0]
 
     # In a fixed order, a task that is run again makes the same batches, and so sends each suffix the same way.
-    blocks = texts.sortWithinPartitions("id", "variant").mapInArrow(deal, "group bigint, block binary")
+    blocks = texts.sortWithinPartitions("id", "variant").mapInArrow(deal, "group int, block binary")
+    blocks = blocks.repartitionById(shuffle_partitions(texts.sparkSession), "group")
     return blocks.groupBy("group").applyInArrow(search, "id bigint, variant int, start bigint, end bigint")
 
 
