@@ -12,6 +12,10 @@ from typing import NamedTuple
 import numpy as np
 
 _MOST_PARTS = 3
+# A length with this many times the mean count is used first, or its pieces would be left with only each other.
+_ABUNDANT = 8
+# The shares of the exact patterns that are tried, the rest being left to best fit.
+_KEPT_SHARES = (1, 0.75, 0.5, 0.25, 0)
 
 
 class Pattern(NamedTuple):
@@ -53,6 +57,12 @@ class _SumIndex:
         self.add(available[-1], -1)
         return int(available[-1])
 
+    def take_abundant(self, gap: int) -> int | None:
+        """Take a piece of an abundant length, if the rest of ``gap`` then seems to have an exact complement."""
+        counts, mean = self.counts[: gap + 1], self.counts.sum() / max(np.count_nonzero(self.counts), 1)
+        lengths = np.flatnonzero((counts > _ABUNDANT * mean) & self._ways[:, gap::-1].any(axis=0))
+        return self.take_longest(lengths[np.argmax(lengths * counts[lengths])]) if len(lengths) else None
+
     def take_complement(self, gap: int) -> list[int] | None:
         """Take the fewest pieces that fill ``gap`` exactly. They are of like lengths, which saves the short ones."""
         if not gap:
@@ -69,11 +79,14 @@ class _SumIndex:
         return [length, *self.take_complement(gap - length)]
 
 
-def _exact_patterns(histogram: Mapping[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
-    """Patterns that leave no gap, each opened by the longest piece, and the pieces that open none."""
-    index, patterns, residuals = _SumIndex(histogram, capacity), [], Counter()
+def _exact_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Patterns that leave no gap, each opened by the longest piece. Pieces that can open none are passed over."""
+    index, patterns = _SumIndex(histogram, capacity), []
     while opener := index.take_longest(capacity):
         lengths, gap = [opener], capacity - opener
+        while filler := index.take_abundant(gap):
+            lengths.append(filler)
+            gap -= filler
         # A gap too wide for three pieces is narrowed first.
         while (complement := index.take_complement(gap)) is None and (filler := index.take_longest(gap // 2)):
             lengths.append(filler)
@@ -81,15 +94,14 @@ def _exact_patterns(histogram: Mapping[int, int], capacity: int) -> tuple[list[P
         if complement is None:
             for length in lengths:
                 index.add(length, 1)
-            residuals[opener] = int(index.counts[opener])
-            index.add(opener, -residuals[opener])
+            index.add(opener, -index.counts[opener])
             continue
         needed = Counter(lengths + complement)
         repeats = min(int(index.counts[length]) // count for length, count in needed.items())
         for length, count in needed.items():
             index.add(length, -repeats * count)
         patterns.append(Pattern((*lengths, *complement), 1 + repeats))
-    return patterns, residuals
+    return patterns
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -108,6 +120,19 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly the pieces counted by length in ``histogram``, none above ``capacity``."""
-    patterns, residuals = _exact_patterns(histogram, capacity)
-    return patterns + best_fit(residuals, capacity)
+    """Patterns that hold exactly the pieces counted by length in ``histogram``, none above ``capacity``.
+
+    Exact patterns can use up the short pieces that the residuals would need. So the later ones are given back
+    where that saves sequences, and a plan never needs more of them than best fit alone.
+    """
+    exact = _exact_patterns(histogram, capacity)
+
+    def completed(patterns: list[Pattern]) -> list[Pattern]:
+        residuals = Counter(histogram)
+        for lengths, n_sequences in patterns:
+            for length in lengths:
+                residuals[length] -= n_sequences
+        return patterns + best_fit(residuals, capacity)
+
+    plans = (completed(exact[: round(share * len(exact))]) for share in _KEPT_SHARES)
+    return min(plans, key=lambda plan: sum(pattern.n_sequences for pattern in plan))

@@ -76,6 +76,7 @@ def test_a_plan_holds_exactly_the_pieces(histogram):
     plan = plan_sequences(histogram, 40)
     assert all(0 < sum(lengths) <= 40 and n > 0 for lengths, n in plan)
     assert Counter(length for lengths, n in plan for length in lengths * n) == histogram
+    assert sum(n for _, n in plan) <= best_fit_count(Counter(histogram).elements(), 40)
 
 
 @settings(deadline=None)
@@ -84,8 +85,11 @@ def test_best_fit_by_counts_equals_best_fit_by_pieces(histogram):
     assert sum(n for _, n in best_fit(histogram, 40)) == best_fit_count(Counter(histogram).elements(), 40)
 
 
-def test_a_plan_for_billions_of_pieces_is_small_and_tight():
+@pytest.mark.parametrize("hot_length", [None, 1, 420, 530])
+def test_a_plan_for_billions_of_pieces_is_small_and_tight(hot_length):
     histogram = {length: int(1e9 * np.exp(-length / 300)) for length in range(1, 2049)}
+    if hot_length:
+        histogram[hot_length] += sum(histogram.values()) // 2
     plan = plan_sequences(histogram, 2048)
     assert len(plan) < 3 * 2048
     assert sum(n for _, n in plan) < 1.001 * sum(length * count for length, count in histogram.items()) / 2048
