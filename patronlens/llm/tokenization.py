@@ -2,7 +2,7 @@
 
 import itertools
 import json
-import os
+import re
 import string
 
 import numpy as np
@@ -15,7 +15,7 @@ from patronlens.llm.tasks import text_slices
 # The text that is encoded in one go. The remembered words are looked through once for each such batch.
 BATCH_BYTES = 1 << 24
 _REMEMBERED_BYTES = 1 << 24
-_WORDS_PER_CALL = 2_000
+_WORDS_AT_ONCE = 2_000
 
 # The split pattern of word-end BPE vocabularies, and the normalisers that treat each word by itself.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -23,6 +23,9 @@ _WORDWISE = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "patter
 # Bit flags for pairs of bytes that no token spans: a visible character and white space, or a letter and a mark.
 _BEFORE_CUT = bytes((32 < byte < 127) + 2 * (chr(byte) in string.ascii_letters) for byte in range(256))
 _AFTER_CUT = bytes((chr(byte) in " \n") + 2 * (chr(byte) in ".,;:!?#$%&*") for byte in range(256))
+# The letters of Latin-1. A run of them is always one unit for the model, and is normalised letter by letter.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 def _cuts(data: bytes) -> np.ndarray:
@@ -42,6 +45,10 @@ def _respects_cuts(definition: dict) -> bool:
     def steps(name: str, inner: str) -> list[dict]:
         return definition[name].get(inner, [definition[name]]) if definition[name] else []
 
+    def stands_apart(token: dict) -> bool:
+        content, needs_context = token["content"], token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (needs_context or _cuts(content.encode()).any() or content.isspace() or content.strip().isalpha())
+
     by_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     splits = steps("pre_tokenizer", "pretokenizers")
     return (
@@ -49,10 +56,7 @@ def _respects_cuts(definition: dict) -> bool:
         and any(step == by_words or step.get("use_regex") for step in splits[:1])
         and all(step == by_words or (step["type"] == "ByteLevel" and not step["add_prefix_space"]) for step in splits)
         and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or _cuts(token["content"].encode()).any()
-            for token in definition["added_tokens"]
-        )
+        and all(map(stands_apart, definition["added_tokens"]))
     )
 
 
@@ -69,8 +73,28 @@ class Encoder:
         self.tokenizer.no_padding()
         self.n_ids = max(end_id, *self.tokenizer.get_vocab().values()) + 1
         self._cuts_words = _respects_cuts(json.loads(self.tokenizer.to_str()))
+        self._spelling = self._model_spelling() if self._cuts_words else None
         self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
+    def _model_spelling(self) -> dict[int, str]:
+        """What the tokenizer's first steps make of each letter, and of a space before a word."""
+
+        def prepared(text: str) -> str:
+            text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+            return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
+        return str.maketrans({letter: prepared(letter) for letter in _LETTERS} | {" ": prepared(" a")[:-1]})
+
+    def _ids_of(self, words: list[str]) -> list[list[int]]:
+        """Plain words go straight to the tokenizer's model, which takes a third of the time of all its steps."""
+        tokenize, encode, spelling = self.tokenizer.model.tokenize, self.tokenizer.encode, self._spelling
+        return [
+            [token.id for token in tokenize(word.translate(spelling))]
+            if spelling and _PLAIN_WORD.fullmatch(word)
+            else encode(word, add_special_tokens=False).ids
+            for word in words
+        ]
+
     def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of ``texts``, and the offsets of the texts among them."""
         data, text_offsets = bytes_of(texts)
@@ -87,10 +111,9 @@ class Encoder:
             self._words, self._offsets = self._words[:n_kept], self._offsets[: n_kept + 1]
         numbered = pa.concat_arrays([self._words, *words]).dictionary_encode()
         ids, lengths = [self._ids[: self._offsets[-1]]], [np.diff(self._offsets)]
-        for start in range(len(self._words), len(numbered.dictionary), _WORDS_PER_CALL):
-            new = numbered.dictionary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            new = [word.decode(errors="replace") for word in new]
-            encoded = [word.ids for word in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        for start in range(len(self._words), len(numbered.dictionary), _WORDS_AT_ONCE):
+            new = numbered.dictionary[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            encoded = self._ids_of([word.decode(errors="replace") for word in new])
             ids.append(np.fromiter(itertools.chain.from_iterable(encoded), "<u4"))
             lengths.append(np.fromiter(map(len, encoded), np.int64))
         numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(self._words), *map(len, words)]))[1:-1]
@@ -100,8 +123,6 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, as little-endian 32-bit numbers, and how many each text has. A null is empty."""
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parts = [self._split(texts[part]) for part in text_slices(texts)]
         remembered = self._remember([words.dictionary for words, _ in parts])
         ids, counts, n_ids = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)], np.diff(self._offsets)

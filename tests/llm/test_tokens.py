@@ -28,7 +28,7 @@ from tests.support import assert_rows, data_dir, rows_of
 
 encoder = functools.cache(queries.load_encoder)
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 12))
-AWKWARD = [*"aZs1.,!?'#é×ΣİЖ中👍 \n\t\r\x1c\x85\xa0\u2003\u3000\u0301", "  ", "'s", "'ll", "<|endoftext|>", "word"]
+AWKWARD = [*"aZs1.,!?'#éÉß×÷ΣİЖ中👍 \n\t\r\x1c\x85\xa0\u2003\u3000\u0301", "  ", "'s", "'ll", "<|endoftext|>", "word"]
 
 
 def ids_of(file_name: str, text: str | None) -> bytes:
