@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import binaries, offsets_of, ranges
 from patronlens.llm.packing_plan import Pattern, plan_sequences
-from patronlens.llm.tasks import broadcast, in_slices
-from patronlens.llm.tokenization import BATCH_BYTES, Encoder
+from patronlens.llm.tasks import broadcast
+from patronlens.llm.tokenization import Encoder
 from patronlens.workspace import materialize
 
 
@@ -25,8 +25,7 @@ def _pieces(texts: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in in_slices(batches, BATCH_BYTES):
-            ids, n_ids = shared.value.encode(batch["text"])
+        for batch, ids, n_ids in shared.value.encode(batches):
             n_pieces = -(-n_ids // capacity)
             owners, pieces = np.repeat(np.arange(len(batch)), n_pieces), ranges(np.zeros_like(n_ids), n_pieces)
             lengths = np.minimum(n_ids[owners] - pieces * capacity, capacity)

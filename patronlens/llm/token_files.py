@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from patronlens import filesystem
 from patronlens.llm.arrays import binaries, offsets_of, run_offsets, slices
-from patronlens.llm.tasks import broadcast, in_slices
-from patronlens.llm.tokenization import BATCH_BYTES, Encoder
+from patronlens.llm.tasks import broadcast
+from patronlens.llm.tokenization import Encoder
 
 DICTIONARY_BYTES = 110 * 1024
 # The dictionary is trained on the openings of at most this many documents. It affects sizes, never the ids.
@@ -53,8 +53,7 @@ def _open(uri: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
-def _serialized(encoder: Encoder, texts: pa.Array, id_type: str) -> list[bytes]:
-    ids, counts = encoder.encode(texts)
+def _serialized(ids: np.ndarray, counts: np.ndarray, id_type: str) -> list[bytes]:
     ids = ids.astype(id_type)
     return binaries(ids, ids.itemsize * offsets_of(counts)).to_pylist()
 
@@ -63,8 +62,8 @@ def _train_dictionary(texts: DataFrame, encoder: Encoder, id_type: str, level: i
     """The shared dictionary. Samples too few to train on serve as the dictionary themselves."""
     fraction = min(1.0, TRAINING_DOCUMENTS / max(texts.count(), 1))
     sample = texts.sample(fraction=fraction, seed=0).select(F.substring("text", 1, _TRAINING_CHARACTERS).alias("text"))
-    sample = sample.orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS).toArrow()
-    arrays = _serialized(encoder, sample["text"].combine_chunks(), id_type)
+    sample = sample.orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS).toArrow().to_batches()
+    arrays = [array for _, ids, counts in encoder.encode(sample) for array in _serialized(ids, counts, id_type)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=256, d=6, level=level).as_bytes()
     except zstandard.ZstdError:
@@ -97,12 +96,10 @@ def write_token_files(
         shard, n_bytes, n_ids = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin", 0, 0
         compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         with _create(f"{folder}/shards/{shard}") as file:
-            for batch in in_slices(itertools.chain([first], batches), BATCH_BYTES):
-                arrays = _serialized(shared.value, batch["text"], id_type)
-                frames = [compressor.compress(array) for array in arrays]
+            for batch, ids, counts in shared.value.encode(itertools.chain([first], batches)):
+                frames = [compressor.compress(array) for array in _serialized(ids, counts, id_type)]
                 file.write(b"".join(frames))
-                offsets = n_bytes + offsets_of(list(map(len, frames)))
-                starts = n_ids + offsets_of(list(map(len, arrays))) // np.dtype(id_type).itemsize
+                offsets, starts = n_bytes + offsets_of(list(map(len, frames))), n_ids + offsets_of(counts)
                 n_bytes, n_ids = offsets[-1], starts[-1]
                 place = {"shard": pa.repeat(shard, len(batch)), "offset": offsets[:-1], "size": np.diff(offsets)}
                 yield pa.record_batch({"id": batch["id"], **place, "start": starts[:-1], "n_tokens": np.diff(starts)})

@@ -4,16 +4,18 @@ import itertools
 import json
 import re
 import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from patronlens.llm.arrays import binaries, bytes_of, offsets_of, ranges
-from patronlens.llm.tasks import text_slices
+from patronlens.llm.tasks import in_slices
 
 # The text that is encoded in one go. The remembered words are looked through once for each such batch.
-BATCH_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 24
 _REMEMBERED_BYTES = 1 << 24
 _WORDS_AT_ONCE = 2_000
 
@@ -109,27 +111,31 @@ class Encoder:
             # Frequent words are met first, so the later half is the one to forget.
             n_kept = len(self._words) // 2
             self._words, self._offsets = self._words[:n_kept], self._offsets[: n_kept + 1]
-        numbered = pa.concat_arrays([self._words, *words]).dictionary_encode()
+        distinct = pa.concat_arrays(words).dictionary_encode()
+        # The batch's words make the hash table, which is then much smaller than one of all remembered words.
+        places = pc.index_in(self._words, distinct.dictionary)
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = distinct.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
         ids, lengths = [self._ids[: self._offsets[-1]]], [np.diff(self._offsets)]
-        for start in range(len(self._words), len(numbered.dictionary), _WORDS_AT_ONCE):
-            new = numbered.dictionary[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
-            encoded = self._ids_of([word.decode(errors="replace") for word in new])
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            encoded = self._ids_of([word.decode(errors="replace") for word in some])
             ids.append(np.fromiter(itertools.chain.from_iterable(encoded), "<u4"))
             lengths.append(np.fromiter(map(len, encoded), np.int64))
-        numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(self._words), *map(len, words)]))[1:-1]
-        self._words, self._ids = numbered.dictionary, np.concatenate(ids)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.concatenate(ids)
         self._offsets = offsets_of(np.concatenate(lengths))
-        return numbers
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, as little-endian 32-bit numbers, and how many each text has. A null is empty."""
-        parts = [self._split(texts[part]) for part in text_slices(texts)]
-        remembered = self._remember([words.dictionary for words, _ in parts])
-        ids, counts, n_ids = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)], np.diff(self._offsets)
-        for (words, text_offsets), numbers in zip(parts, remembered, strict=True):
-            places = words.indices.to_numpy()
-            starts, lengths = self._offsets[numbers].take(places), n_ids[numbers].take(places)
-            offsets = offsets_of(lengths)[text_offsets]
-            ids.append(np.insert(self._ids.take(ranges(starts, lengths)), offsets[1:], self.end_id))
-            counts.append(np.diff(offsets) + 1)
-        return np.concatenate(ids), np.concatenate(counts)
+        return np.split(numbers.take(distinct.indices), np.cumsum(list(map(len, words))))[:-1]
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A few rows at a time, the ids of their ``text`` as little-endian 32-bit numbers, and how many each has."""
+        for batch in in_slices(batches, _BATCH_BYTES):
+            parts = [(rows, *self._split(rows["text"])) for rows in in_slices([batch])]
+            remembered = self._remember([words.dictionary for _, words, _ in parts])
+            for (rows, words, text_offsets), numbers in zip(parts, remembered, strict=True):
+                starts, ends = (self._offsets[numbers + step].take(words.indices) for step in (0, 1))
+                offsets = offsets_of(ends - starts)[text_offsets]
+                ids = np.insert(self._ids.take(ranges(starts, ends - starts)), offsets[1:], self.end_id)
+                yield rows, ids, np.diff(offsets) + 1
+            pa.default_memory_pool().release_unused()

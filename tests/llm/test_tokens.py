@@ -37,6 +37,11 @@ def ids_of(file_name: str, text: str | None) -> bytes:
     return struct.pack(f"<{len(ids) + 1}I", *ids, 0)
 
 
+def encoded(file_name: str, texts: list[str | None]) -> list[bytes]:
+    parts = encoder(file_name).encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
+    return [own.tobytes() for _, ids, counts in parts for own in np.split(ids, np.cumsum(counts)[:-1])]
+
+
 def texts_of(spark, folder):
     return rows_of(queries.read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
 
@@ -45,16 +50,13 @@ def texts_of(spark, folder):
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join) | st.text()))
 def test_encoding_by_words_equals_encoding_whole_texts(file_name, texts):
-    ids, counts = encoder(file_name).encode(pa.array(texts, pa.string()))
-    expected = [ids_of(file_name, text) for text in texts]
-    assert ids.tobytes() == b"".join(expected) and (4 * counts).tolist() == list(map(len, expected))
+    assert encoded(file_name, texts) == [ids_of(file_name, text) for text in texts]
 
 
 def test_forgetting_words_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 200)
     for _, text in ODD_DOCUMENTS:
-        ids, _ = encoder(EXPORT_TOKENIZER).encode(pa.array([text], pa.string()))
-        assert ids.tobytes() == ids_of(EXPORT_TOKENIZER, text)
+        assert encoded(EXPORT_TOKENIZER, [text]) == [ids_of(EXPORT_TOKENIZER, text)]
 
 
 def test_wide_ids_and_tokens_that_span_words(spark, frame, tmp_path):
