@@ -41,14 +41,17 @@ def find_exact_copies(
     A null id comes after all others. Repeated rows all count and are all returned, and one of them at most is
     kept. No rows give no rows. Texts that merely collide under ``content_hash`` stay apart.
     """
-    content = F.col("content")
-    contents = documents.select(F.col(id_column).alias("id"), single_spaced(text_column).alias("content"))
-    hashed = contents.withColumns({"hash": content_hash(content), "text_sha256": F.sha2(content, 256)})
-    digests = materialize(hashed.drop("content"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        contents = rows.select("id", single_spaced("text").alias("content"))
+        return contents.withColumns({"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)})
+
+    digests = materialize(hashed(texts).drop("content"))
     suspects = materialize(_sharing_a_hash(digests).select(F.col("id").alias("suspect")).distinct())
     is_suspect = F.col("id").eqNullSafe(F.col("suspect"))
 
-    members = hashed.join(suspects, is_suspect, "left_semi")
+    members = hashed(texts.join(suspects, is_suspect, "left_semi"))
     members = materialize(members.withColumn("place", id_order(F.monotonically_increasing_id())))
     groups = members.groupBy("hash", "content").agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
     compared = join_summary(members, groups, ["hash", "content"]).select(
