@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.groups import id_order, keep_first
+from patronlens.llm.groups import hashed_in_partitions, id_order, keep_first
 from patronlens.operators.joins import join_summary
 from patronlens.workspace import materialize
 
@@ -28,8 +28,8 @@ def md5(content: Column) -> Column:
 
 
 def _sharing_a_hash(digests: DataFrame) -> DataFrame:
-    shared = digests.groupBy("hash").count().where("count > 1").select("hash")
-    return join_summary(digests, shared, "hash", "left_semi")
+    shared = materialize(digests.groupBy("hash").count().where("count > 1").select("hash"))
+    return digests.join(shared, "hash", "left_semi")
 
 
 def find_exact_copies(
@@ -51,7 +51,7 @@ def find_exact_copies(
     suspects = materialize(_sharing_a_hash(digests).select(F.col("id").alias("suspect")).distinct())
     is_suspect = F.col("id").eqNullSafe(F.col("suspect"))
 
-    members = hashed(texts.join(suspects, is_suspect, "left_semi"))
+    members = hashed(texts.join(hashed_in_partitions(suspects), is_suspect, "left_semi"))
     members = materialize(members.withColumn("place", id_order(F.monotonically_increasing_id())))
     groups = members.groupBy("hash", "content").agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
     compared = join_summary(members, groups, ["hash", "content"]).select(

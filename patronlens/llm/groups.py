@@ -1,9 +1,14 @@
-"""Keeping one document of each group, whatever other columns the documents have."""
+"""Bringing findings back to the documents, and keeping one document of each group."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hashed_in_partitions(findings: DataFrame) -> DataFrame:
+    """The narrow side of a join with texts, which then need no sort. It grows with them, so it is never broadcast."""
+    return findings.hint("shuffle_hash")
+
+
 def id_order(*ties: str | Column) -> Column:
     """A value that sorts rows by ``id`` with nulls last, and then by ``ties``."""
     return F.struct(F.isnull("id"), "id", *ties)
@@ -18,7 +23,8 @@ def keep_first(documents: DataFrame, members: DataFrame, id_column: str, text_co
     """
     rows = documents.select(F.struct("*").alias("row"))
     own_id, text = rows["row"][id_column], rows["row"][text_column]
-    rows = rows.join(members, own_id.eqNullSafe(F.col("member_id")) & (F.xxhash64(text) == F.col("text_hash")), "left")
+    is_member = own_id.eqNullSafe(F.col("member_id")) & (F.xxhash64(text) == F.col("text_hash"))
+    rows = rows.join(hashed_in_partitions(members), is_member, "left")
     grouped = rows.where(F.isnotnull("group")).withColumns({"id": own_id, "text": text})
     firsts = grouped.groupBy("group", *by).agg(F.min_by("row", id_order("text_hash")).alias("row"))
     return rows.where(F.isnull("group")).select("row").union(firsts.select("row")).select("row.*")

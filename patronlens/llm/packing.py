@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import binaries, offsets_of, ranges
+from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.packing_plan import Pattern, plan_sequences
 from patronlens.llm.tasks import broadcast
 from patronlens.llm.tokenization import Encoder
@@ -75,7 +76,8 @@ def pack_documents(
     histogram = dict(counts.groupBy("length").sum("count").collect())
     slots = documents.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity)))
 
-    ranked = pieces.join(counts, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("earlier"))
+    ranked = pieces.join(hashed_in_partitions(counts), ["length", "part"])
+    ranked = ranked.withColumn("rank", F.col("rank") + F.col("earlier"))
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     return placed.select(
         F.col("id").alias(id_column),

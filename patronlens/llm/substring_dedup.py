@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import ranges, run_offsets, scrambled
+from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.spans import merged, without_spans
 from patronlens.llm.suffix_tree import repeated_windows
 from patronlens.llm.tasks import broadcast, in_slices
@@ -242,5 +243,5 @@ def remove_repeated_passages(
     with freeing_shuffles(documents.sparkSession):
         spans = materialize(spans.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     cut = without_spans(F.col("text"), F.col("spans"), NON_SPACE)
-    cleaned = rows.join(spans, ["id", "variant"], "left").select("id", cut.alias("cut"))
+    cleaned = rows.join(hashed_in_partitions(spans), ["id", "variant"], "left").select("id", cut.alias("cut"))
     return cleaned.select(F.col("id").alias(id_column), "cut.*")
