@@ -4,11 +4,16 @@ Dictionaries are one table of ``id_kind`` ('user' or 'business'), ``id`` and ``i
 numbered from 0 without gaps.
 """
 
+from collections.abc import Callable
+from functools import wraps
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.interactions import KINDS, Kind, of_kind, per_id, with_ids
+from patronlens.operators.interactions import KINDS, PAIR, Kind, of_kind, per_id, with_ids
 from patronlens.operators.ranking import number_rows
+from patronlens.workspace import in_parallel, materialize
 
 SCHEMA = "id_kind string, id string, idx bigint"
 
@@ -55,3 +60,27 @@ def decode_ids(rows: DataFrame, dictionaries: DataFrame, kinds: tuple[Kind, ...]
     for kind in kinds:
         rows = rows.join(_entries(dictionaries, kind), f"{kind}_idx")
     return rows
+
+
+def on_indexes(predict: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a predictor that shuffles many rows per rating work on integers that sort like the ids."""
+
+    @wraps(predict)
+    def run(train: DataFrame, pairs: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        ids = _distinct_ids(train.select(*PAIR).union(pairs.select(*PAIR))).orderBy("id")
+        indexes = materialize(ids.withColumn("idx", F.monotonically_increasing_id()))
+
+        def encoded(rows: DataFrame) -> DataFrame:
+            others = rows.drop(*PAIR).columns
+            rows = encode_ids(rows, indexes).select("user_idx", "business_idx", *others)
+            return materialize(rows.toDF(*PAIR, *others))
+
+        inputs = in_parallel(
+            train.sparkSession,
+            lambda: encoded(train.select(*PAIR, "stars", *{"row_id"}.intersection(train.columns))),
+            lambda: encoded(pairs.select(*PAIR, F.struct("*").alias("asked"))),
+        )
+        predicted = predict(*inputs, *args, **options)
+        return predicted.select("asked.*", *predicted.drop("asked", *PAIR).columns)
+
+    return run
