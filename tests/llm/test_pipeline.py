@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patronlens.llm import queries
@@ -12,8 +13,19 @@ from tests.llm.test_tokens import assert_packed, texts_of
 from tests.support import data_dir, rows_of
 
 
-def test_each_stage_decides_on_what_the_one_before_kept(spark):
-    folder = data_dir("sf0.01")
+@pytest.fixture
+def folder(spark, tmp_path) -> str:
+    """The test tables with near copies made up for the test: the long documents once more, with a word added."""
+    for name in ("documents", "labels", "benchmark"):
+        rows = queries.read_corpus_table(spark, data_dir("sf0.01"), name)
+        if name == "documents":
+            changed = {"doc_id": -1 - F.col("doc_id"), "text": F.concat("text", F.lit(" more"))}
+            rows = rows.union(rows.where("n_chars > 6000").withColumns(changed))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_each_stage_decides_on_what_the_one_before_kept(spark, folder):
     accepted = {row[0] for row in rows_of(queries.quality_scores(spark, folder).where("predicted = 1"))}
     leaking = {row[0] for row in rows_of(queries.decontamination(spark, folder).where("contaminated"))}
     raw = sorted(texts_of(spark, folder))
