@@ -25,7 +25,7 @@ _COMPARED_TOGETHER = 10_000
 
 
 class Chain(NamedTuple):
-    """One way round a ring: the bits that must be ``equal``, and the ``bits`` and ``budgets`` of longer chains."""
+    """One walk along a ring: the bits that must be ``equal``, and the ``bits`` and ``budgets`` of longer chains."""
 
     equal: int
     bits: list[int]

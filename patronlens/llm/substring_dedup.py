@@ -228,7 +228,7 @@ def remove_repeated_passages(
 
     A word is removed if it lies in ``min_words`` consecutive words that also start earlier: under a smaller id,
     which must be an integer, or earlier in the same text. Words lie between ASCII white space, and all windows
-    are judged on the input. Whole texts count, however long; null and empty ones come back empty.
+    are those of the input. Whole texts count, however long; null and empty ones come back empty.
 
     Rows equal in id and text are one document, and each gets its result. Other texts under that id follow each
     other in the order of their hashes. A row with a null id has no place in the order, so it takes no part and
