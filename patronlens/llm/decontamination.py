@@ -20,7 +20,7 @@ from patronlens.llm.spans import SPANS, merged, without_spans
 from patronlens.llm.suffix_automaton import SuffixAutomaton
 from patronlens.llm.tasks import broadcast, text_function
 from patronlens.llm.words import ALPHANUMERIC, Words
-from patronlens.workspace import materialize
+from patronlens.workspace import materialize, rolling_scratch
 
 # The item text that goes into one automaton, which is about twelve times as large.
 SHARD_BYTES = 1 << 23
@@ -94,15 +94,18 @@ class Benchmark:
             F.array().cast(SPANS).alias("spans"),
             F.array().cast("array<string>").alias("item_ids"),
         )
-        for number, shard in enumerate(_shards(self._items, self._shard_bytes)):
-            rows = materialize(rows) if number else rows
-            rows = rows.withColumn("found", _matches(rows.sparkSession, *shard, *self._limits)).select(
-                "carried",
-                "text",
-                "found.n_words",
-                F.concat("spans", "found.spans").alias("spans"),
-                F.array_union("item_ids", "found.item_ids").alias("item_ids"),
-            )
+        with rolling_scratch(rows.sparkSession) as start_pass:
+            for number, shard in enumerate(_shards(self._items, self._shard_bytes)):
+                if number:
+                    start_pass()
+                    rows = materialize(rows)
+                rows = rows.withColumn("found", _matches(rows.sparkSession, *shard, *self._limits)).select(
+                    "carried",
+                    "text",
+                    "found.n_words",
+                    F.concat("spans", "found.spans").alias("spans"),
+                    F.array_union("item_ids", "found.item_ids").alias("item_ids"),
+                )
         return rows
 
     def remove_leaks(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
