@@ -10,18 +10,18 @@
 Hashes and tallies only decide where a suffix goes. Repeats are found on the words themselves, so the result is exact.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.arrays import ranges, run_offsets, scrambled
+from patronlens.llm.arrays import binaries, bytes_of, offsets_of, ranges, run_offsets, scrambled
 from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.spans import merged, without_spans
 from patronlens.llm.suffix_tree import repeated_windows
@@ -42,16 +42,9 @@ _MAX_CELLS = 1 << 30
 _PACKED_BYTES = 1 << 23
 
 # ``variant`` tells different texts under one id apart. A suffix stands for ``n_windows`` windows from ``start``.
-_SUFFIXES = pa.schema(
-    {
-        "id": pa.int64(),
-        "variant": pa.int32(),
-        "start": pa.int32(),
-        "n_windows": pa.int16(),
-        "n_before": pa.int16(),
-        "context": pa.binary(),
-    }
-)
+_PLACE = {"id": "<i8", "variant": "<i4", "start": "<i4", "n_windows": "<i2", "n_before": "<i2"}
+_SUFFIXES = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in _PLACE.items()} | {"context": pa.binary()})
+_HEADER = np.dtype([*_PLACE.items(), ("n_bytes", "<i4")])
 
 
 def _anchor_words(min_words: int) -> int:
@@ -167,21 +160,34 @@ def _packed(suffixes: pa.Table, n_groups: int) -> pa.RecordBatch:
     by_document = (scrambled(suffixes["id"].to_numpy().view(np.uint64)) % n_groups).view(np.int64)
     groups = np.where(is_copy, by_document, suffixes["group"].to_numpy())
     order = np.argsort(groups, kind="stable")
-    places = [suffixes[name].combine_chunks().take(order) for name in _SUFFIXES.names[:-1]]
-    contexts = contexts.dictionary.take(pa.array(codes[order], mask=is_copy[order]))
-    ordered = pa.record_batch([*places, contexts], schema=_SUFFIXES)
+    data, offsets = bytes_of(contexts.dictionary.take(pa.array(codes[order], mask=is_copy[order])))
+    places = [suffixes[name].to_numpy()[order] for name in _PLACE]
+    headers = np.rec.fromarrays([*places, np.diff(offsets)], _HEADER).tobytes()
     runs, compressor = run_offsets(groups[order]), zstandard.ZstdCompressor(level=1)
-    blocks = [compressor.compress(ordered[a:b].serialize()) for a, b in itertools.pairwise(runs.tolist())]
-    return pa.record_batch({"group": groups[order[runs[:-1]]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
+    parts = zip(binaries(headers, _HEADER.itemsize * runs), binaries(data, offsets[runs]), strict=True)
+    blocks = pa.array((compressor.compress(header.as_py() + text.as_py()) for header, text in parts), pa.binary())
+    return pa.record_batch({"group": groups[order[runs[:-1]]].astype(np.int32), "n": np.diff(runs), "block": blocks})
 
 
-def _resolve(blocks: list[pa.RecordBatch], min_words: int) -> tuple[pa.RecordBatch, pa.Table]:
+def _unpacked(blocks: pa.RecordBatch) -> pa.Table:
+    """The suffixes of :func:`_packed` blocks, each of which is ``n`` headers and then their contexts."""
+    decompressor, headers, contexts = zstandard.ZstdDecompressor(), [], []
+    for n, block in zip(blocks["n"].to_pylist(), blocks["block"].to_pylist(), strict=True):
+        block = decompressor.decompress(block)
+        headers.append(block[: n * _HEADER.itemsize])
+        contexts.append(block[n * _HEADER.itemsize :])
+    headers = np.frombuffer(b"".join(headers), _HEADER)
+    contexts = binaries(b"".join(contexts), offsets_of(headers["n_bytes"]))
+    return pa.table([*(headers[name] for name in _PLACE), contexts], schema=_SUFFIXES)
+
+
+def _resolve(parts: list[pa.Table], min_words: int) -> tuple[pa.RecordBatch, pa.Table]:
     """The repeated spans among some suffixes of a group, and the suffixes that still hold a first copy."""
-    suffixes = _in_corpus_order(pa.Table.from_batches(blocks, _SUFFIXES))
+    suffixes = _in_corpus_order(pa.concat_tables(parts))
     ids, variants, starts, n_windows, n_before = (column.to_numpy() for column in suffixes.columns[:-1])
     contexts = suffixes["context"].combine_chunks()
     rows, windows = repeated_windows(contexts, n_before, min_words, _anchor_words(min_words))
-    copies = np.flatnonzero(contexts.is_null())
+    copies = np.flatnonzero(pc.binary_length(contexts).to_numpy() == 0)
     rows = np.append(rows, np.repeat(copies, n_windows[copies]))
     first = starts[rows] + np.append(windows, ranges(np.zeros_like(copies), n_windows[copies]))
     documents = run_offsets(ids, variants)
@@ -201,18 +207,18 @@ def _repeated_spans(texts: DataFrame, min_words: int, group_windows: int) -> Dat
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A passage found all over the corpus sends a suffix from every batch, so copies are let go along the way.
-        held, n_held, room, decompressor = [], 0, group_windows // 4, zstandard.ZstdDecompressor()
-        for block in itertools.chain.from_iterable(batch["block"] for batch in batches):
-            held.append(pa.ipc.read_record_batch(decompressor.decompress(block.as_buffer()), _SUFFIXES))
+        held, n_held, room = [], 0, group_windows // 4
+        for batch in batches:
+            held.append(_unpacked(batch))
             n_held += len(held[-1])
             if n_held > room:
                 spans, firsts = _resolve(held, min_words)
-                held, n_held, room = firsts.to_batches(), len(firsts), max(room, 2 * len(firsts))
+                held, n_held, room = [firsts], len(firsts), max(room, 2 * len(firsts))
                 yield spans
         yield _resolve(held, min_words)[0]
 
     # In a fixed order, a task that is run again makes the same batches, and so sends each suffix the same way.
-    blocks = texts.sortWithinPartitions("id", "variant").mapInArrow(deal, "group int, block binary")
+    blocks = texts.sortWithinPartitions("id", "variant").mapInArrow(deal, "group int, n bigint, block binary")
     blocks = blocks.repartitionById(shuffle_partitions(texts.sparkSession), "group")
     return blocks.groupBy("group").applyInArrow(search, "id bigint, variant int, start bigint, end bigint")
 

@@ -10,7 +10,7 @@ from patronlens.llm.substring_dedup import remove_repeated_passages
 from patronlens.llm.suffix_tree import Subtree
 from tests.llm.brute_force import spaced_words, without_repeats
 from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose
-from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of, settings
 
 
 def assert_matches_brute_force(cleaned, rows, width):
@@ -57,12 +57,13 @@ def test_tables_without_windows(no_documents, frame):
 
 
 @pytest.mark.parametrize(("width", "group_windows"), [(1, 400), (9, 100_000), (9, 40), (20, 800), (20, 24)])
-def test_small_groups_and_a_hot_passage_change_nothing(frame, width, group_windows):
+def test_small_groups_and_a_hot_passage_change_nothing(spark, frame, width, group_windows):
     draw, hot = random.Random(width), prose(0, 45).split()
     rows = [
         (doc_id, " ".join([prose(doc_id, draw.randint(0, 80), 2), *hot[draw.randint(0, 30) :], prose(-doc_id, 9, 3)]))
         for doc_id in draw.sample(range(1000), 150)
     ]
     documents = frame(rows, DOCUMENTS).repartition(12)
-    cleaned = remove_repeated_passages(documents, min_words=width, group_windows=group_windows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        cleaned = remove_repeated_passages(documents, min_words=width, group_windows=group_windows)
     assert_matches_brute_force(cleaned, rows, width)
