@@ -1,11 +1,12 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a model trained on the corpus.
 
 Tokens are words and runs of punctuation, with A to Z in lower case. The most frequent ones have ids of their own.
-Each other one is predicted as "a rare token of this length", whose probability all such tokens share evenly.
+Each other one is predicted as "a rare token of this length", and has the share of that probability that its exact
+count in the corpus gives it. So the model knows every token of the corpus, and grows with it.
 
 Training goes in passes over disjoint shares of the documents. In a pass, every task trains the current network
-on its own documents, and Spark averages the tasks' changes. Only the vocabulary and the weights are collected,
-and the shape of the network bounds both.
+on its own documents, and Spark averages the tasks' changes. The shape of the network bounds what that collects:
+the frequent tokens and the weights.
 """
 
 from collections.abc import Iterator
@@ -18,30 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import ranges, records
+from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.tasks import broadcast, in_slices, text_function
+from patronlens.llm.token_counts import (
+    BROADCAST_COUNTS,
+    LOG_UNIT,
+    SHORT_TOKEN_BYTES,
+    count_tokens,
+    split_counts,
+    tokens_of,
+)
 from patronlens.llm.window_network import Shape, WindowNetwork
-from patronlens.llm.words import ALPHANUMERIC_OR_MARKS, Words
+from patronlens.llm.words import Words
 from patronlens.workspace import materialize
 
 # Rare tokens have the first ids, one for each length in bytes up to this.
 _RARE_LENGTHS = 16
-_LONGEST_KNOWN_BYTES = 64
-_COUNTED_BYTES = 1 << 24
 _SHUFFLED_BYTES = 1 << 22
 _STEP_TOKENS = 2048
 
 
-def tokens_of(texts: pa.Array) -> Words:
-    """The tokens that the model reads in ``texts``."""
-    return Words.of(texts, ALPHANUMERIC_OR_MARKS, lower=True)
-
-
 @dataclass(frozen=True)
-class MaskedModel:
-    """The frequent tokens, the number of distinct rare ones by length, and the network's shape and weights."""
+class Predictor:
+    """The frequent tokens, how often rare ones of each length occur, and the network's shape and weights."""
 
     vocabulary: pa.Array
-    n_rare: np.ndarray
+    rare_uses: np.ndarray
     shape: Shape
     weights: np.ndarray
 
@@ -60,44 +63,44 @@ class MaskedModel:
         steps = [step for step in range(-self.shape.reach, self.shape.reach + 1) if step]
         return np.column_stack([ids.take(places + step) for step in steps]), ids.take(places)
 
-    def log_probabilities(self, tokens: Words) -> np.ndarray:
-        """The log-probability of each token, given its neighbours."""
+    def predict(self, tokens: Words) -> tuple[np.ndarray, Words]:
+        """Each token's log-probability given its neighbours, and the rare tokens, which here count as seen once."""
         network, (ids, places) = WindowNetwork(self.shape, self.weights), self.lay_out(tokens)
         sharing = np.ones(self.shape.n_tokens)
-        sharing[:_RARE_LENGTHS] = np.maximum(self.n_rare, 1)
+        sharing[:_RARE_LENGTHS] = np.maximum(self.rare_uses, 1)
         found, order = -np.log(sharing).take(ids[places]), np.argsort(ids[places], kind="stable")
         for start in range(0, len(order), _STEP_TOKENS):
             step = order[start : start + _STEP_TOKENS]
             found[step] += network.log_probabilities(*self.windows(ids, places[step]))
-        return found
+        return found, tokens.only(np.flatnonzero(ids[places] < _RARE_LENGTHS))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, _COUNTED_BYTES):
-        tokens = pa.chunked_array([tokens_of(part["text"]).values() for part in in_slices([batch])])
-        yield pa.record_batch(tokens.value_counts().flatten(), ["token", "n"])
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained ``predictor``, and the stored ``counts`` of all tokens of its corpus."""
 
+    predictor: Predictor
+    counts: DataFrame
 
-def _unigram_model(texts: DataFrame, shape: Shape, seed: int) -> MaskedModel:
-    """The untrained model, from exact counts of all tokens."""
-    counts = texts.mapInArrow(_count_tokens, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    counts = materialize(counts).withColumn("rare_id", F.least(F.length("token"), F.lit(_RARE_LENGTHS)) - 1)
-    known = counts.where(F.length("token") <= _LONGEST_KNOWN_BYTES).orderBy(F.desc("n"), "token")
+
+def _unigram_predictor(counts: DataFrame, shape: Shape, seed: int) -> Predictor:
+    """The untrained predictor, from the ``counts`` of all tokens."""
+    counts = counts.withColumn("rare_id", F.least(F.length("token"), F.lit(_RARE_LENGTHS)) - 1)
+    known = counts.where(F.length("token") <= SHORT_TOKEN_BYTES).orderBy(F.desc("n"), "token")
     known = known.limit(shape.n_tokens - _RARE_LENGTHS).toArrow()
-    n_rare, uses = np.zeros(_RARE_LENGTHS), np.zeros(shape.n_tokens)
-    for rare_id, n_distinct, n_uses in counts.groupBy("rare_id").agg(F.count("*"), F.sum("n")).collect():
-        n_rare[rare_id], uses[rare_id] = n_distinct, n_uses
-    np.subtract.at(n_rare, known["rare_id"].to_numpy(), 1)
+    uses = np.zeros(shape.n_tokens)
+    for rare_id, n_uses in counts.groupBy("rare_id").sum("n").collect():
+        uses[rare_id] = n_uses
     np.subtract.at(uses, known["rare_id"].to_numpy(), known["n"].to_numpy())
     uses[_RARE_LENGTHS : _RARE_LENGTHS + len(known)] = known["n"].to_numpy()
     network = WindowNetwork(shape)
     network.start_from(uses, seed)
-    return MaskedModel(known["token"].combine_chunks(), n_rare, shape, network.weights)
+    return Predictor(known["token"].combine_chunks(), uses[:_RARE_LENGTHS], shape, network.weights)
 
 
-def _train_pass(texts: DataFrame, model: MaskedModel, learning_rate: float, seed: int) -> MaskedModel:
-    """The model after each task has trained it on its ``texts`` with RMSProp, weighted by the tasks' tokens."""
-    shared, width = broadcast(texts.sparkSession, model), 2 * model.shape.reach + 1
+def _train_pass(texts: DataFrame, predictor: Predictor, learning_rate: float, seed: int) -> Predictor:
+    """The predictor after each task has trained it on its ``texts`` with RMSProp, weighted by the tasks' tokens."""
+    shared, width = broadcast(texts.sparkSession, predictor), 2 * predictor.shape.reach + 1
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, draw = shared.value, np.random.default_rng(seed)
@@ -120,9 +123,9 @@ def _train_pass(texts: DataFrame, model: MaskedModel, learning_rate: float, seed
 
     changes = texts.mapInArrow(train, "place int, change float, n bigint").groupBy("place")
     places, means = changes.agg(F.sum(F.col("change") * F.col("n")) / F.sum("n")).toArrow().columns
-    weights = model.weights.copy()
+    weights = predictor.weights.copy()
     weights[places.to_numpy()] += means.to_numpy()
-    return replace(model, weights=weights)
+    return replace(predictor, weights=weights)
 
 
 def train_masked_model(
@@ -140,30 +143,52 @@ def train_masked_model(
     depend a little on how the documents are partitioned.
     """
     texts = documents.select(F.col(text_column).alias("text"))
-    model = _unigram_model(texts, shape or Shape(), seed)
+    counts = count_tokens(texts)
+    predictor = _unigram_predictor(counts, shape or Shape(), seed)
     for number in range(epochs * shares):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
-        model = _train_pass(share, model, learning_rate, seed + number)
-    return model
+        predictor = _train_pass(share, predictor, learning_rate, seed + number)
+    return MaskedModel(predictor, counts)
 
 
 def score_documents(
-    documents: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    model: MaskedModel,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    broadcast_counts: int = BROADCAST_COUNTS,
 ) -> DataFrame:
     """For each row its id, ``n_tokens``, the ``log_likelihood`` summed over all of them, and the ``perplexity``.
 
-    Every token of a text is predicted, however long it is, and equal texts get equal scores. A null or empty text
-    has a log-likelihood of 0 and a null perplexity. Rows with null or repeated ids are scored like any other. No
-    rows give no rows.
+    Every token of a text is predicted, however long it is, and equal texts get equal scores. A token that the model
+    has not seen counts as seen once. A null or empty text has a log-likelihood of 0 and a null perplexity. Rows with
+    null or repeated ids are scored like any other. No rows give no rows.
+
+    Up to ``broadcast_counts`` counts are sent to the tasks and the others are joined, which gives the same scores.
     """
-    shared = broadcast(documents.sparkSession, model)
+    common, tail = split_counts(model.counts, broadcast_counts)
+    shared = broadcast(documents.sparkSession, (model.predictor, common))
 
     def score(texts: pa.Array) -> pa.StructArray:
-        tokens = tokens_of(texts)
-        totals = np.bincount(tokens.owners(), shared.value.log_probabilities(tokens), len(texts))
-        return records(n_tokens=tokens.counts, log_likelihood=totals.astype(float))
-
-    scores = text_function(score, "n_tokens bigint, log_likelihood double")(text_column)
-    scored = documents.select(F.col(id_column).alias("id"), scores.alias("of"))
-    scored = scored.select(F.col("id").alias(id_column), "of.*")
-    return scored.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_likelihood"), "n_tokens")))
+        (predictor, counts), tokens = shared.value, tokens_of(texts)
+        log_probabilities, rare = predictor.predict(tokens)
+        log_count, unlisted = counts.look_up(rare)
+        return records(
+            n_tokens=tokens.counts,
+            predicted=np.bincount(tokens.owners(), log_probabilities, len(texts)).astype(float),
+            common=log_count,
+            unlisted=pa.ListArray.from_arrays(unlisted.offsets, unlisted.values()),
+        )
+
+    scores = text_function(score, "n_tokens bigint, predicted double, common bigint, unlisted array<binary>")
+    rows = documents.select(F.col(id_column).alias("id"), scores(text_column).alias("of"))
+    rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "id", "of.*"))
+    in_tail = rows.select("row", F.explode("unlisted").alias("token")).join(hashed_in_partitions(tail), "token")
+    in_tail = in_tail.groupBy("row").agg(F.sum("log_count").alias("tail"))
+    log_likelihood = F.col("predicted") + LOG_UNIT * (F.col("common") + F.zeroifnull("tail"))
+    return rows.join(hashed_in_partitions(in_tail), "row", "left").select(
+        F.col("id").alias(id_column),
+        "n_tokens",
+        log_likelihood.alias("log_likelihood"),
+        F.exp(F.try_divide(-log_likelihood, "n_tokens")).alias("perplexity"),
+    )

@@ -4,7 +4,7 @@ Separators are ASCII characters, so the texts are cut as UTF-8 bytes and never d
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -62,6 +62,11 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def only(self, numbers: np.ndarray) -> Self:
+        """The same texts with just the words of these ascending ``numbers``."""
+        offsets = np.searchsorted(numbers, self.offsets)
+        return replace(self, starts=self.starts[numbers], ends=self.ends[numbers], offsets=offsets)
+
     def windows(self, length: int) -> np.ndarray:
         """The first word of every ``length`` consecutive words of one text."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - length + 1, 0))

@@ -2,15 +2,17 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from patronlens.llm import queries
-from patronlens.llm.masked_lm import score_documents, tokens_of, train_masked_model
+from patronlens.llm.masked_lm import score_documents, train_masked_model
+from patronlens.llm.token_counts import BROADCAST_COUNTS, count_tokens, split_counts, tokens_of
 from patronlens.llm.window_network import Shape, WindowNetwork
-from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS
+from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose
 from tests.support import data_dir, rows_of
 
 SMALL = Shape(n_classes=6)
@@ -42,7 +44,7 @@ def test_tokens_are_predicted_from_both_sides(frame):
     draw = random.Random(0)
     texts = [" ".join(f"a{n} b{n}" for n in draw.choices(range(10), k=500)) for _ in range(1501)]
     model = train_masked_model(frame(enumerate(texts[1:]), DOCUMENTS).repartition(2), shape=SMALL)
-    found = model.log_probabilities(tokens_of(pa.array(texts[:1])))
+    found, _ = model.predictor.predict(tokens_of(pa.array(texts[:1])))
     assert min(found[0::2].mean(), found[1::2].mean()) > math.log(0.8)
 
 
@@ -64,13 +66,39 @@ def test_query_scores_every_document(spark):
     assert scored.select("doc_id").distinct().count() == queries.read_corpus_table(spark, folder, "documents").count()
 
 
-def test_odd_rows_are_scored_as_if_each_were_alone(odd_documents):
-    model, expected = train_masked_model(odd_documents), []
+def test_the_probabilities_of_all_tokens_of_the_corpus_add_up_to_one(frame):
+    # Made-up words of all lengths, far more than the network has ids for, each with a count of its own.
+    words = [letter * length for letter in "abcdefgh" for length in (*range(1, 20), 100)]
+    corpus = frame([(n, f"{word} " * n) for n, word in enumerate(words, 1)], DOCUMENTS)
+    model = train_masked_model(corpus, shape=SMALL)
+    scored = score_documents(frame(enumerate([*words, "zzz"]), DOCUMENTS), model, broadcast_counts=50)
+    *seen, unseen = (math.exp(row.log_likelihood) for row in scored.orderBy("doc_id").collect())
+    assert sum(seen) == pytest.approx(1, rel=1e-4)
+    assert seen[words.index("bbb")] == pytest.approx((words.index("bbb") + 1) * unseen, rel=1e-4)
+
+
+@pytest.mark.parametrize("max_common", [0, 100, 10_000])
+def test_counts_beyond_the_broadcast_limit_stay_in_the_table(frame, max_common):
+    text = prose(0, 3000)
+    common, tail = split_counts(count_tokens(frame([(1, text)], DOCUMENTS)), max_common)
+    n_repeated = sum(n > 1 for n in Counter(tokens_of(pa.array([text])).values().to_pylist()).values())
+    assert len(common.hashes) <= max_common
+    assert len(common.hashes) + tail.count() == n_repeated
+
+
+@pytest.mark.parametrize(("shape", "broadcast_counts"), [(None, BROADCAST_COUNTS), (SMALL, 200), (SMALL, 0)])
+def test_odd_rows_are_scored_as_if_each_were_alone(odd_documents, shape, broadcast_counts):
+    model, expected = train_masked_model(odd_documents, shape=shape), []
+    counts = Counter(tokens_of(pa.array([text for _, text in ODD_DOCUMENTS])).values().to_pylist())
     for doc_id, text in ODD_DOCUMENTS:
-        each = model.log_probabilities(tokens_of(pa.array([text], pa.string())))
+        tokens = tokens_of(pa.array([text], pa.string()))
+        known = set(model.predictor.vocabulary.to_pylist())
+        shares = [1 if token in known else counts[token] for token in tokens.values().to_pylist()]
+        each = model.predictor.predict(tokens)[0] + np.log(shares)
         perplexity = pytest.approx(math.exp(-each.mean()), rel=1e-4) if len(each) else None
         expected.append((doc_id, len(each), pytest.approx(each.sum(), rel=1e-4), perplexity))
-    found = sorted(rows_of(score_documents(odd_documents, model)), key=lambda row: (str(row[0]), row[2]))
+    scored = score_documents(odd_documents, model, broadcast_counts=broadcast_counts)
+    found = sorted(rows_of(scored), key=lambda row: (str(row[0]), row[2]))
     assert found == sorted(expected, key=lambda row: (str(row[0]), row[2].expected))
 
 
