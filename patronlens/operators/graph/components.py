@@ -163,28 +163,3 @@ class Networks:
         """The networks that remain once the links ``cuts`` are gone."""
         kept = self.links.join(cuts, LINK, "left_anti").drop("component", "n_vertices", "n_links")
         return self._arranged(kept, self.pieces(cuts), self.task_links)
-
-
-def threshold_sweep(weighted: DataFrame, thresholds: range) -> DataFrame:
-    """Per ``threshold`` on ``n_shared``: links, users, components and the largest component's users.
-
-    The graphs of all thresholds are labelled in one go, as disjoint parts of a single graph.
-    """
-    threshold = F.explode(F.lit(list(thresholds))).alias("threshold")
-    layered = weighted.select("*", threshold).where("n_shared >= threshold")
-    members = connected_components(layered.select(*[F.concat_ws(":", "threshold", end).alias(end) for end in LINK]))
-    networks = members.where("vertex = component").select(
-        F.substring_index("component", ":", 1).cast("int").alias("threshold"), "n_vertices", "n_links"
-    )
-    every_threshold = weighted.sparkSession.range(0, 1, numPartitions=1).select(threshold)
-    return (
-        networks.unionByName(every_threshold, allowMissingColumns=True)
-        .groupBy("threshold")
-        .agg(
-            F.sum("n_links").alias("n_links"),
-            F.sum("n_vertices").alias("n_users"),
-            F.count("n_vertices").alias("n_components"),
-            F.max("n_vertices").alias("largest_component"),
-        )
-        .fillna(0)
-    )

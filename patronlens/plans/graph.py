@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.text import comma_list
 from patronlens.jobs.graph import record_cuts
-from patronlens.operators.graph import communities, components, girvan_newman, links, partitions, paths
+from patronlens.operators.graph import communities, components, girvan_newman, links, partitions, paths, sweep
 from patronlens.operators.graph.components import Networks
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.joins import with_group_size
@@ -60,8 +60,7 @@ def connected_components(spark: SparkSession, data_dir: str, threshold: int = TH
 
 def graph_threshold_sweep(spark: SparkSession, data_dir: str, lowest: int = 2, highest: int = 8) -> DataFrame:
     """Show the graph's size and connectedness at each threshold, to choose one before a community search."""
-    weighted = materialize(links.weighted_links(read_table(spark, data_dir, "coreviews"), lowest))
-    return components.threshold_sweep(weighted, range(lowest, highest + 1))
+    return sweep.threshold_sweep(read_table(spark, data_dir, "coreviews"), range(lowest, highest + 1))
 
 
 def network_favourite_businesses(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from patronlens.operators import itemsets, similarity
 from patronlens.operators.graph.components import connected_components
 from patronlens.operators.graph.links import spanning_links
+from patronlens.operators.graph.sweep import threshold_sweep
 from patronlens.operators.interactions import PAIR, cooccurrence, member_sets
 from patronlens.operators.joins import salted_join, with_group_size
 from patronlens.operators.prediction.neighbourhood import predict_item_cf, predict_user_cf
@@ -77,6 +78,14 @@ def test_users_with_the_same_businesses_are_connected_without_all_their_links(sp
     assert_rows(networks, [("0", N // 2, N // 2)])
 
 
+def test_links_through_two_hot_businesses_are_counted_without_listing_them(spark):
+    visits = spark.range(N).selectExpr(
+        "string(id) AS user_id", "explode(array('hot', 'also hot', concat('x', id div 2))) AS business_id"
+    )
+    expected = [(2, N * (N - 1) // 2, N, 1, N), (3, N // 2, N, N // 2, 2), (4, 0, 0, 0, 0)]
+    assert_rows(threshold_sweep(visits, range(2, 5)), expected)
+
+
 @pytest.mark.parametrize(("predict", "stars"), [(predict_user_cf, [5.0, 5.0]), (predict_item_cf, [2.0, 5.0])])
 def test_predictions_for_every_pair_with_a_hot_key(skewed, predict, stars):
     predicted = predict(skewed, skewed.where("'hot' IN (user_id, business_id)").drop("stars"))
