@@ -21,20 +21,14 @@ from pyspark.sql import functions as F
 from patronlens.llm.arrays import ranges, records
 from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.tasks import broadcast, in_slices, text_function
-from patronlens.llm.token_counts import (
-    BROADCAST_COUNTS,
-    LOG_UNIT,
-    SHORT_TOKEN_BYTES,
-    count_tokens,
-    split_counts,
-    tokens_of,
-)
+from patronlens.llm.token_counts import BROADCAST_COUNTS, LOG_UNIT, count_tokens, split_counts, tokens_of
 from patronlens.llm.window_network import Shape, WindowNetwork
 from patronlens.llm.words import Words
 from patronlens.workspace import materialize
 
 # Rare tokens have the first ids, one for each length in bytes up to this.
 _RARE_LENGTHS = 16
+_LONGEST_KNOWN_BYTES = 64
 _SHUFFLED_BYTES = 1 << 22
 _STEP_TOKENS = 2048
 
@@ -86,7 +80,7 @@ class MaskedModel:
 def _unigram_predictor(counts: DataFrame, shape: Shape, seed: int) -> Predictor:
     """The untrained predictor, from the ``counts`` of all tokens."""
     counts = counts.withColumn("rare_id", F.least(F.length("token"), F.lit(_RARE_LENGTHS)) - 1)
-    known = counts.where(F.length("token") <= SHORT_TOKEN_BYTES).orderBy(F.desc("n"), "token")
+    known = counts.where(F.length("token") <= _LONGEST_KNOWN_BYTES).orderBy(F.desc("n"), "token")
     known = known.limit(shape.n_tokens - _RARE_LENGTHS).toArrow()
     uses = np.zeros(shape.n_tokens)
     for rare_id, n_uses in counts.groupBy("rare_id").sum("n").collect():

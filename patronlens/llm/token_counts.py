@@ -12,16 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.tasks import in_slices
+from patronlens.llm.tasks import in_slices, text_function
 from patronlens.llm.words import ALPHANUMERIC_OR_MARKS, Words
 from patronlens.workspace import materialize
 
-# The most counts that are broadcast, at 12 bytes each.
+# The most counts that are collected and broadcast, at 12 bytes each.
 BROADCAST_COUNTS = 1 << 20
-# Longer tokens are never collected.
-SHORT_TOKEN_BYTES = 64
 # Logarithms of counts are whole multiples of this, so their sums do not depend on the order of the terms.
 LOG_UNIT = 2.0**-24
+# Counts whose logarithms lie in one band of this width are broadcast together or not at all.
+_BAND_WIDTH = 1 / 8
 _COUNTED_BYTES = 1 << 24
 
 
@@ -49,7 +49,7 @@ class CommonCounts(NamedTuple):
 
     def look_up(self, tokens: Words) -> tuple[np.ndarray, Words]:
         """Each text's sum of log counts over the ``tokens`` that are listed here, and the tokens that are not."""
-        hashes = tokens.hashes()
+        hashes = tokens.hashes().view(np.int64)
         places = np.searchsorted(self.hashes, hashes)
         is_listed = places < len(self.hashes)
         is_listed[is_listed] = self.hashes[places[is_listed]] == hashes[is_listed]
@@ -65,14 +65,14 @@ def split_counts(counts: DataFrame, max_common: int = BROADCAST_COUNTS) -> tuple
     """
     log_count = F.round(F.log("n") / LOG_UNIT).cast("int")
     counts = counts.where("n > 1").select("token", log_count.alias("log_count"))
-    is_short, band = F.length("token") <= SHORT_TOKEN_BYTES, F.floor(F.col("log_count") * 8 * LOG_UNIT)
+    band = F.floor(F.col("log_count") * (LOG_UNIT / _BAND_WIDTH))
     lowest_band, n_common = 0, 0
-    for number, size in sorted(counts.where(is_short).groupBy(band).count().collect(), reverse=True):
+    for number, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
         if (n_common := n_common + size) > max_common:
             lowest_band = number + 1
             break
-    is_common = is_short & (band >= lowest_band)
-    tokens, log_counts = (column.combine_chunks() for column in counts.where(is_common).toArrow().columns)
-    hashes = tokens_of(tokens).hashes()
+    hashed = text_function(lambda tokens: pa.array(tokens_of(tokens).hashes().view(np.int64)), "bigint")
+    common = counts.where(band >= lowest_band).select(hashed("token"), "log_count")
+    hashes, log_counts = (column.to_numpy() for column in common.toArrow().columns)
     order = np.argsort(hashes)
-    return CommonCounts(hashes[order], log_counts.to_numpy()[order]), counts.where(~is_common)
+    return CommonCounts(hashes[order], log_counts[order]), counts.where(band < lowest_band)

@@ -10,7 +10,7 @@ import pytest
 
 from patronlens.llm import queries
 from patronlens.llm.masked_lm import score_documents, train_masked_model
-from patronlens.llm.token_counts import BROADCAST_COUNTS, count_tokens, split_counts, tokens_of
+from patronlens.llm.token_counts import BROADCAST_COUNTS, LOG_UNIT, count_tokens, split_counts, tokens_of
 from patronlens.llm.window_network import Shape, WindowNetwork
 from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose
 from tests.support import data_dir, rows_of
@@ -86,6 +86,15 @@ def test_counts_beyond_the_broadcast_limit_stay_in_the_table(frame, max_common):
     assert len(common.hashes) + tail.count() == n_repeated
 
 
+def test_counts_may_be_of_any_size(frame):
+    counts = frame([(b"a", 2**63 - 1), (b"b", 10**7), (b"c", 2), (b"d", 1)], "token binary, n bigint")
+    common, tail = split_counts(counts, max_common=2)
+    totals, unlisted = common.look_up(tokens_of(pa.array(["a", "b c d"])))
+    assert LOG_UNIT * totals == pytest.approx([math.log(2**63), math.log(10**7)])
+    assert unlisted.values().to_pylist() == [b"c", b"d"]
+    assert rows_of(tail.select("token")) == [(b"c",)]
+
+
 @pytest.mark.parametrize(("shape", "broadcast_counts"), [(None, BROADCAST_COUNTS), (SMALL, 200), (SMALL, 0)])
 def test_odd_rows_are_scored_as_if_each_were_alone(odd_documents, shape, broadcast_counts):
     model, expected = train_masked_model(odd_documents, shape=shape), []
