@@ -3,9 +3,13 @@
 Paragraphs pass points for their length and their commas to their ancestors. A container's points are
 discounted by the share of its text that lies in links. The best container is kept, with those siblings that
 read like more of the same.
+
+Page furniture takes no part in the scoring. It is known by its tag, its class, the heading that opens it or, for
+a thread of comments, its shape.
 """
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -48,6 +52,13 @@ _FURNITURE_HINTS = set(
 _HINT = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" say nothing of the element itself.
 _QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Whole headings that say what the element they open holds.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:no |readers?'? |user )?comments?|\d+ (?:replies|reply|responses?)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|most (?:popular|read)|you m(?:ay|ight) also like|share this"
+    r"|advertisement|sponsored)[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What the parser mishandles: a tag cut off by the end of the page, and a character number too long to convert.
 _UNREADABLE = re.compile(r"</?[A-Za-z][^<>]*\Z|&#[0-9]{100,};?")
@@ -57,19 +68,24 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
 _MENU_LINK_DENSITY = 0.5
+# The most characters of a label or a byline.
+_LABEL_LENGTH = 60
 
 
 @dataclass(eq=False)
 class _Node:
-    """A block element, with totals over all the text below it."""
+    """A block element with the page's blocks of text from ``start`` to before ``end``, and totals over them."""
 
     tag: str
     parent: Self | None
+    start: int = 0
+    classes: frozenset[str] = frozenset()
     hints: frozenset[str] = frozenset()
     is_content: bool = False
     is_furniture: bool = False
     has_children: bool = False
     is_kept: bool = False
+    end: int = sys.maxsize
     n_chars: int = 0
     n_linked: int = 0
     points: float = 0.0
@@ -84,6 +100,18 @@ class _Node:
         return (self.points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density)
 
 
+class _Block(NamedTuple):
+    """A run of text, the innermost block element around it, and how many of its characters lie in links."""
+
+    node: _Node
+    text: str
+    n_linked: int
+
+    @property
+    def is_label(self) -> bool:
+        return len(self.text) <= _LABEL_LENGTH and self.text[-1] not in ".!?。"
+
+
 class _Open(NamedTuple):
     """An element that has not ended yet, the block that it is or lies in, and what its text counts as."""
 
@@ -94,7 +122,7 @@ class _Open(NamedTuple):
 
 
 class _Page(HTMLParser):
-    """A page as its ``nodes``, parents first, and its ``blocks`` of text, each with its node and linked length."""
+    """A page as its ``nodes``, parents first, and its ``blocks`` of text."""
 
     def __init__(self, html: str):
         super().__init__()
@@ -108,10 +136,10 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((self._stack[-1].block, text, min(self._n_linked, len(text))))
+            self.blocks.append(_Block(self._stack[-1].block, text, min(self._n_linked, len(text))))
         self._pieces, self._n_linked = [], 0
 
-    def _start_block(self, tag: str, hints: set[str]) -> _Node:
+    def _start_block(self, tag: str, classes: frozenset[str], hints: set[str]) -> _Node:
         while (open_tag := self._stack[-1].block.tag) == "p" or open_tag in _HEADINGS or open_tag in _ENDS.get(tag, ()):
             self.handle_endtag(open_tag)
         self._end_block()
@@ -122,7 +150,7 @@ class _Page(HTMLParser):
         # An article's own header holds its title.
         excused = {"header"} if self._n_open["article"] or parent.is_content else set()
         is_furniture = tag in _FURNITURE or tag == "form" or bool((hints & _FURNITURE_HINTS) - excused)
-        self.nodes.append(_Node(tag, parent, hints, is_content, is_furniture))
+        self.nodes.append(_Node(tag, parent, len(self.blocks), classes, hints, is_content, is_furniture))
         return self.nodes[-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -141,7 +169,7 @@ class _Page(HTMLParser):
         is_hidden = outer.is_hidden or tag in _NOT_PROSE or "hidden" in attrs or attrs.get("aria-hidden") == "true"
         is_hidden = is_hidden or bool(_INVISIBLE.search(attrs.get("style") or ""))
         if tag in _BLOCKS and not is_hidden:
-            block = self._start_block(tag, hints)
+            block = self._start_block(tag, frozenset((attrs.get("class") or "").split()), hints)
         else:
             heeds_hints = tag != "html" and not self._n_open["pre"] + self._n_open["code"]
             block, is_hidden = outer.block, is_hidden or (heeds_hints and bool(hints & _FURNITURE_HINTS))
@@ -156,6 +184,7 @@ class _Page(HTMLParser):
                 if tag not in _BLOCKS:
                     return
                 self._end_block()
+                innermost.block.end = len(self.blocks)
             self._n_open[self._stack.pop().tag] -= 1
             ended = innermost.tag == tag
 
@@ -167,7 +196,43 @@ class _Page(HTMLParser):
             self._after_break &= data.isspace()
 
 
-def _mark_furniture(nodes: list[_Node]) -> None:
+def _labelled_as_furniture(blocks: list[_Block]) -> list[_Node]:
+    """The elements that open with a heading such as "3 comments", unless the whole page does."""
+    return [
+        block.node.parent
+        for number, block in enumerate(blocks)
+        if block.node.tag in _HEADINGS
+        and 0 < number == block.node.parent.start
+        and block.is_label
+        and _FURNITURE_HEADING.fullmatch(block.text)
+    ]
+
+
+def _threads(nodes: list[_Node], blocks: list[_Block]) -> list[_Node]:
+    """The elements after the story with several like children, each of which is a byline and then more text.
+
+    The story is the smallest element around the page's title and the first prose after it. With a single block of
+    prose it may be just a site's name and motto, and then nothing counts as a thread.
+    """
+    story = next((node for node in reversed(nodes) if node.tag == "h1"), None)
+    if not story:
+        return []
+    lead = next((number for number in range(story.end, len(blocks)) if not blocks[number].is_label), len(blocks))
+    while story.end <= lead:
+        story = story.parent
+    if story.is_furniture or all(block.is_label for block in blocks[lead + 1 : story.end]):
+        return []
+    articles = (node for node in nodes if node.tag == "article" and node.start <= lead < node.end)
+    story_end, posts = max(node.end for node in (story, *articles)), Counter()
+    for node in nodes:
+        if node.tag in ("article", "div", "li") and story_end <= node.parent.start:
+            match blocks[node.start : min(node.end, node.start + 3)]:
+                case [byline, *said] if byline.is_label and byline.node.tag not in _HEADINGS:
+                    posts[node.parent, node.tag, node.classes] += not all(block.is_label for block in said)
+    return [thread for (thread, *_), n_posts in posts.items() if n_posts > 1]
+
+
+def _mark_furniture(nodes: list[_Node], blocks: list[_Block]) -> None:
     """Extend the mark to all below it, but lift it from a form or a badly named element around the main part."""
 
     def around(inner: Iterable[_Node]) -> set[_Node]:
@@ -181,12 +246,14 @@ def _mark_furniture(nodes: list[_Node]) -> None:
     titled = around(node for node in nodes if node.tag == "h1")
     wrappers = around(node for node in titled if node.is_content or node.tag == "form")
     wrappers |= around(node for node in nodes if node.tag == "main")
+    for node in {*_labelled_as_furniture(blocks), *_threads(nodes, blocks)} - titled:
+        node.is_furniture |= not node.is_content
     for node in nodes[1:]:
         is_wrapper = node in wrappers and node.tag not in _FURNITURE and "header" not in node.hints
         node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_wrapper)
 
 
-def _best_container(nodes: list[_Node], blocks: list[tuple[_Node, str, int]]) -> _Node:
+def _best_container(nodes: list[_Node], blocks: list[_Block]) -> _Node:
     """Score the tree. If the winner is only a part of an article, list or table, the whole of that is best."""
     for node, text, n_linked in blocks:
         points = min(len(text) / 25, 1) + min(len(text) // 100, 3) + sum(map(text.count, ",，、،"))
@@ -215,16 +282,16 @@ def _continues(best: _Node, sibling: _Node) -> bool:
     is_alike = (sibling.is_content, sibling.has_children) == (best.is_content, best.has_children)
     if is_alike and sibling.all_points * (1 - sibling.link_density) >= _SIBLING_SHARE * best.score:
         return True
-    is_named_alike = sibling.hints == best.hints and not best.hints <= {"div", "td", "tr"}
-    is_next_part = is_named_alike or (is_alike and sibling.is_content)
+    is_named_alike = (sibling.classes, sibling.hints) == (best.classes, best.hints)
+    is_next_part = (is_named_alike and not best.hints <= {"div", "td", "tr"}) or (is_alike and sibling.is_content)
     return best.tag != "article" and (is_next_part or sibling.tag in _PARAGRAPHS | _LISTS_AND_QUOTES)
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space inside them as single spaces."""
     page = _Page(html)
-    _mark_furniture(page.nodes)
-    blocks = [block for block in page.blocks if not block[0].is_furniture]
+    _mark_furniture(page.nodes, page.blocks)
+    blocks = [block for block in page.blocks if not block.node.is_furniture]
     if not blocks:
         return ""
     best = _best_container(page.nodes, blocks)

@@ -19,6 +19,7 @@ OTHER = "This is not the article, but it is long, wordy, and full of commas, so
 MENU = '<ul><li><a href="/a">The front page</a><li><a href="/b">All about us</a></ul>'
 MARKUP = "<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<a href>|</a>|<svg>|<nav>|<h1>|<article>|<|<!|&|x|,|\n".split("|")
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+POST = f"<div><b>Sam</b> 3 May</div><p>{OTHER}</p>"
 
 
 def test_query_finds_every_article(spark):
@@ -59,6 +60,39 @@ def test_layouts(page):
     assert main_text(page) == f"{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "beside",
+    [
+        f'<div class="col-4"><h3>About</h3><p>{OTHER}</div>',
+        f'<div><h3>90 Comments</h3>{f"<p>{OTHER}" * 90}</div>',
+        f'<section><h2>Related articles:</h2>{f"<p>{OTHER}" * 9}</section>',
+        f'<div>{f"<div>{POST}</div>" * 90}</div>',
+        f'<div><h3>Stimmen</h3><ol>{f"<li>{POST}" * 90}</ol></div>',
+    ],
+    ids=["grid column", "counted comments", "related articles", "thread", "listed thread"],
+)
+def test_furniture_is_known_without_a_telling_class(beside):
+    assert main_text(f'<div class="col-8"><h1>Flood</h1>{BODY * 5}</div>{beside}') == "Flood" + f"\n{ONE}\n{TWO}" * 5
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{MENU}<div><h1>Comments</h1>{BODY}<p>{OTHER}</div>",
+        f"<div><h1>Flood</h1>{BODY}<section><h2>Comments by the mayor</h2><p>{OTHER}</section></div>",
+        f'<div><h1>Flood</h1>{BODY}<div>{f"<div>{POST}</div>" * 2}</div></div>',
+        f'<article><div><h1>Flood</h1>{BODY}</div><ol>{f"<li>{POST}" * 3}</ol></article>',
+        f'<div><h1>Forum</h1></div><div><div>{POST}{BODY}</div>{f"<div>{POST}</div>" * 3}</div>',
+        f'<div><h1>Site</h1><p>News for all.</div><div>{BODY}{f"<div>{POST}</div>" * 2}</div>',
+        f'<header><h1>Site</h1><p>{TWO}</header><div><div>{POST}{BODY}</div>{f"<div>{POST}</div>" * 3}</div>',
+        f'<div><h1>Site</h1><p>{TWO}</div><article>{BODY}<ol>{f"<li>{POST}" * 3}</ol></article>',
+    ],
+    ids=["title", "section", "interview", "steps", "forum", "motto", "long motto", "article after a motto"],
+)
+def test_an_article_may_look_like_furniture(page):
+    assert {ONE, TWO, OTHER} <= set(main_text(page).split("\n"))
+
+
 def test_a_short_section_stays_beside_a_long_one():
     assert main_text(f"<div><section>{BODY * 20}</section><section><p>End.</section></div>").endswith(f"{TWO}\nEnd.")
 
