@@ -11,7 +11,7 @@ Hashes and tallies only decide where a suffix goes. Repeats are found on the wor
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import binaries, bytes_of, offsets_of, ranges, run_offsets, scrambled
+from patronlens.llm.compression import train_dictionary
 from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.spans import merged, without_spans
 from patronlens.llm.suffix_tree import repeated_windows
@@ -40,6 +41,11 @@ _CELLS_PER_PREFIX = 256
 _MAX_CELLS = 1 << 30
 # The text whose suffixes are pre-aggregated and compressed together before the shuffle.
 _PACKED_BYTES = 1 << 23
+# The larger the corpus, the fewer suffixes of a batch share a group. A dictionary lets such small blocks compress.
+_DICTIONARY_BYTES = 1 << 16
+_TRAINING_TEXTS = 1_000
+_TRAINING_CHARACTERS = 1_000
+_COMPRESSION_LEVEL = 3
 
 # ``variant`` tells different texts under one id apart. A suffix stands for ``n_windows`` windows from ``start``.
 _PLACE = {"id": "<i8", "variant": "<i4", "start": "<i4", "n_windows": "<i2", "n_before": "<i2"}
@@ -148,7 +154,7 @@ def _in_corpus_order(suffixes: pa.Table) -> pa.Table:
     return suffixes.take(order[run_offsets(*(place[order] for place in places))[:-1]])
 
 
-def _packed(suffixes: pa.Table, n_groups: int) -> pa.RecordBatch:
+def _packed(suffixes: pa.Table, n_groups: int, compress: Callable[[bytes], bytes]) -> pa.RecordBatch:
     """One compressed ``block`` per ``group`` of ``suffixes`` that are in corpus order.
 
     Of equal contexts only the first needs a tree. The others are repeats for sure, so they lose their words and
@@ -163,15 +169,32 @@ def _packed(suffixes: pa.Table, n_groups: int) -> pa.RecordBatch:
     data, offsets = bytes_of(contexts.dictionary.take(pa.array(codes[order], mask=is_copy[order])))
     places = [suffixes[name].to_numpy()[order] for name in _PLACE]
     headers = np.rec.fromarrays([*places, np.diff(offsets)], _HEADER).tobytes()
-    runs, compressor = run_offsets(groups[order]), zstandard.ZstdCompressor(level=1)
+    runs = run_offsets(groups[order])
     parts = zip(binaries(headers, _HEADER.itemsize * runs), binaries(data, offsets[runs]), strict=True)
-    blocks = pa.array((compressor.compress(header.as_py() + text.as_py()) for header, text in parts), pa.binary())
+    blocks = pa.array((compress(header.as_py() + text.as_py()) for header, text in parts), pa.binary())
     return pa.record_batch({"group": groups[order[runs[:-1]]].astype(np.int32), "n": np.diff(runs), "block": blocks})
 
 
-def _unpacked(blocks: pa.RecordBatch) -> pa.Table:
+def _blocks(
+    texts: Iterable[pa.RecordBatch], partition: _Partition, compress: Callable[[bytes], bytes]
+) -> Iterator[pa.RecordBatch]:
+    """The picked suffixes of ``texts`` as :func:`_packed` blocks."""
+    for batch in in_slices(texts, _PACKED_BYTES):
+        suffixes = _in_corpus_order(pa.concat_tables(map(partition.suffixes, in_slices([batch]))))
+        yield _packed(suffixes, partition.n_groups, compress)
+
+
+def _block_dictionary(texts: DataFrame, partition: _Partition) -> bytes:
+    """A dictionary for compressing blocks. It is trained on the texts that come first, which takes no full scan."""
+    sample = texts.withColumn("text", F.substring("text", 1, _TRAINING_CHARACTERS)).limit(_TRAINING_TEXTS)
+    blocks = _blocks(sample.toArrow().to_batches(), partition, bytes)
+    examples = [block for batch in blocks for block in batch["block"].to_pylist()]
+    return train_dictionary(examples, _DICTIONARY_BYTES, _COMPRESSION_LEVEL)
+
+
+def _unpacked(blocks: pa.RecordBatch, decompressor: zstandard.ZstdDecompressor) -> pa.Table:
     """The suffixes of :func:`_packed` blocks, each of which is ``n`` headers and then their contexts."""
-    decompressor, headers, contexts = zstandard.ZstdDecompressor(), [], []
+    headers, contexts = [], []
     for n, block in zip(blocks["n"].to_pylist(), blocks["block"].to_pylist(), strict=True):
         block = decompressor.decompress(block)
         headers.append(block[: n * _HEADER.itemsize])
@@ -198,18 +221,21 @@ def _resolve(parts: list[pa.Table], min_words: int) -> tuple[pa.RecordBatch, pa.
 
 def _repeated_spans(texts: DataFrame, min_words: int, group_windows: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the windows with an earlier copy."""
-    partition = broadcast(texts.sparkSession, _partition(texts, min_words, group_windows))
+    partition = _partition(texts, min_words, group_windows)
+    shared, dictionary = broadcast(texts.sparkSession, partition), _block_dictionary(texts, partition)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _PACKED_BYTES):
-            suffixes = _in_corpus_order(pa.concat_tables(map(partition.value.suffixes, in_slices([batch]))))
-            yield _packed(suffixes, partition.value.n_groups)
+        compressor = zstandard.ZstdCompressor(
+            _COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
+        )
+        yield from _blocks(batches, shared.value, compressor.compress)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         # A passage found all over the corpus sends a suffix from every batch, so copies are let go along the way.
         held, n_held, room = [], 0, group_windows // 4
         for batch in batches:
-            held.append(_unpacked(batch))
+            held.append(_unpacked(batch, decompressor))
             n_held += len(held[-1])
             if n_held > room:
                 spans, firsts = _resolve(held, min_words)

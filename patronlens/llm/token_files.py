@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from patronlens import filesystem
 from patronlens.llm.arrays import binaries, offsets_of, run_offsets, slices
+from patronlens.llm.compression import train_dictionary
 from patronlens.llm.tasks import broadcast
 from patronlens.llm.tokenization import Encoder
 
@@ -59,15 +60,11 @@ def _serialized(ids: np.ndarray, counts: np.ndarray, id_type: str) -> list[bytes
 
 
 def _train_dictionary(texts: DataFrame, encoder: Encoder, id_type: str, level: int) -> bytes:
-    """The shared dictionary. Samples too few to train on serve as the dictionary themselves."""
     fraction = min(1.0, TRAINING_DOCUMENTS / max(texts.count(), 1))
     sample = texts.sample(fraction=fraction, seed=0).select(F.substring("text", 1, _TRAINING_CHARACTERS).alias("text"))
     sample = sample.orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS).toArrow().to_batches()
     arrays = [array for _, ids, counts in encoder.encode(sample) for array in _serialized(ids, counts, id_type)]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=256, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(arrays)[:DICTIONARY_BYTES]
+    return train_dictionary(arrays, DICTIONARY_BYTES, level)
 
 
 def write_token_files(
