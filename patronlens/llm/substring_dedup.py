@@ -7,7 +7,8 @@
 3. Each suffix travels to its group with the words of its windows. The task builds the group's subtree, whose
    deep internal nodes give the maximal repeats.
 
-Hashes and tallies only decide where a suffix goes. Repeats are found on the words themselves, so the result is exact.
+Hashes and tallies only decide where a suffix goes, and spare the tree those whose first words no other one has.
+Repeats are found on the words themselves, so the result is exact.
 """
 
 import math
@@ -39,6 +40,8 @@ _CROWDED_TALLIES = 64
 # Crowded prefixes are broadcast as one hashed bit each, among this many for each and 128 MB at most.
 _CELLS_PER_PREFIX = 256
 _MAX_CELLS = 1 << 30
+# With hashes this long, few suffixes of a group seem to share their first words when they do not.
+_ANCHOR_BITS = 24
 # The text whose suffixes are pre-aggregated and compressed together before the shuffle.
 _PACKED_BYTES = 1 << 23
 # The larger the corpus, the fewer suffixes of a batch share a group. A dictionary lets such small blocks compress.
@@ -48,7 +51,8 @@ _TRAINING_CHARACTERS = 1_000
 _COMPRESSION_LEVEL = 3
 
 # ``variant`` tells different texts under one id apart. A suffix stands for ``n_windows`` windows from ``start``.
-_PLACE = {"id": "<i8", "variant": "<i4", "start": "<i4", "n_windows": "<i2", "n_before": "<i2"}
+# ``anchor`` is a hash of its first words.
+_PLACE = {"id": "<i8", "variant": "<i4", "start": "<i4", "n_windows": "<i2", "n_before": "<i2", "anchor": "<u4"}
 _SUFFIXES = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in _PLACE.items()} | {"context": pa.binary()})
 _HEADER = np.dtype([*_PLACE.items(), ("n_bytes", "<i4")])
 
@@ -114,7 +118,8 @@ class _Partition:
         bounds = zip(words.starts[first].tolist(), words.ends[last].tolist(), strict=True)
         places = [texts["id"].take(owners), texts["variant"].take(owners), first - words.offsets[owners]]
         contexts = [words.data[a:b] for a, b in bounds]
-        suffixes = pa.table([*places, n_windows, starts - first, contexts], schema=_SUFFIXES)
+        anchors = scrambled(sequence_hashes(hashes, starts, _anchor_words(self.min_words))) >> (64 - _ANCHOR_BITS)
+        suffixes = pa.table([*places, n_windows, starts - first, anchors, contexts], schema=_SUFFIXES)
         return suffixes.append_column("group", pa.array(scrambled(~prefixes) % self.n_groups, pa.int64()))
 
 
@@ -204,14 +209,23 @@ def _unpacked(blocks: pa.RecordBatch, decompressor: zstandard.ZstdDecompressor)
     return pa.table([*(headers[name] for name in _PLACE), contexts], schema=_SUFFIXES)
 
 
+def _shared(values: np.ndarray) -> np.ndarray:
+    """For each of ``values``, whether it occurs more than once."""
+    _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[numbers] > 1
+
+
 def _resolve(parts: list[pa.Table], min_words: int) -> tuple[pa.RecordBatch, pa.Table]:
     """The repeated spans among some suffixes of a group, and the suffixes that still hold a first copy."""
     suffixes = _in_corpus_order(pa.concat_tables(parts))
-    ids, variants, starts, n_windows, n_before = (column.to_numpy() for column in suffixes.columns[:-1])
+    ids, variants, starts, n_windows, n_before, anchors = (column.to_numpy() for column in suffixes.columns[:-1])
     contexts = suffixes["context"].combine_chunks()
-    rows, windows = repeated_windows(contexts, n_before, min_words, _anchor_words(min_words))
-    copies = np.flatnonzero(pc.binary_length(contexts).to_numpy() == 0)
-    rows = np.append(rows, np.repeat(copies, n_windows[copies]))
+    is_copy = pc.binary_length(contexts).to_numpy() == 0
+    copies, leaves = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
+    # A suffix with an anchor of its own branches off above all deep nodes.
+    leaves = leaves[_shared(anchors[leaves])]
+    rows, windows = repeated_windows(contexts.take(leaves), n_before[leaves], min_words, _anchor_words(min_words))
+    rows = np.append(leaves[rows], np.repeat(copies, n_windows[copies]))
     first = starts[rows] + np.append(windows, ranges(np.zeros_like(copies), n_windows[copies]))
     documents = run_offsets(ids, variants)
     owners, start, end = merged(np.repeat(documents[:-1], np.diff(documents))[rows], first, first + min_words)

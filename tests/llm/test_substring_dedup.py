@@ -56,6 +56,11 @@ def test_tables_without_windows(no_documents, frame):
     assert_rows(remove_repeated_passages(frame([(1, None)], DOCUMENTS)), [(1, 0, 0, [], "")])
 
 
+def test_texts_without_a_shared_phrase_stay_whole(frame):
+    rows = [(doc_id, prose(doc_id, 50)) for doc_id in range(5)]
+    assert_rows(remove_repeated_passages(frame(rows, DOCUMENTS)), [(doc_id, 50, 0, [], text) for doc_id, text in rows])
+
+
 @pytest.mark.parametrize(("width", "group_windows"), [(1, 400), (9, 100_000), (9, 40), (20, 800), (20, 24)])
 def test_small_groups_and_a_hot_passage_change_nothing(spark, frame, width, group_windows):
     draw, hot = random.Random(width), prose(0, 45).split()
