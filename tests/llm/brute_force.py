@@ -1,6 +1,8 @@
 """The corpus operators' results, computed the slow and obvious way from rows of an id and a text."""
 
+import heapq
 import itertools
+import os
 import re
 import string
 from collections.abc import Iterable, Sequence
@@ -94,3 +96,65 @@ def best_fit_count(lengths: Iterable[int], capacity: int) -> int:
             gaps.remove(gap)
         gaps.append(gap - length)
     return len(gaps)
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    short, long = sorted([a, b], key=len)
+    same = len(os.path.commonprefix([a, b]))
+    return len(long) == len(short) + 1 and short[same:] == long[same + 1 :]
+
+
+def variants(counts: dict[str, int], dominance: float = 10) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and its form's count."""
+    near = {word: sorted(other for other in counts if one_edit_apart(word, other)) for word in counts}
+    best = {word: max(others, key=counts.get) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= dominance * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def turn_faults(turns: Sequence[tuple[str, str]]) -> list[str | None]:
+    """The first fault of each of a conversation's roles and texts."""
+    faults = []
+    for place, (role, text) in enumerate(turns):
+        last = "".join(spaced_words(text))[-1:]
+        found = {"blank": not last, "duplicate": (role, text) in turns[:place], "truncated": last not in ".!?"}
+        faults.append(next((name for name, applies in found.items() if applies), None))
+    return faults
+
+
+def repair(turns: Sequence[tuple[str, str]]) -> tuple[int, str, tuple]:
+    """The cost, the edits and the resulting turns: all edit sequences are tried, cheapest and ASCII-least first."""
+    faults, waiting, seen = turn_faults(turns), [(0, "", 0, ())], set()
+    while True:
+        cost, audit, n_done, result = heapq.heappop(waiting)
+        initials = "".join(role[:1] or "?" for role, _ in result)
+        if (n_done, initials) in seen or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        seen.add((n_done, initials))
+        if n_done == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, result
+        options = [(3, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if n_done < len(turns):
+            (own, text), extra = turns[n_done], 3 * (faults[n_done] == "truncated")
+            options.append((4, "D", 1, []))
+            if faults[n_done] not in ("blank", "duplicate"):
+                options.append((extra, "K", 1, [(own, text)]))
+                options += [(3 + extra, "R", 1, [(role, text)]) for role in ("user", "assistant")]
+        for price, edit, used, added in options:
+            heapq.heappush(waiting, (cost + price, audit + edit, n_done + used, (*result, *added)))
+
+
+def repair_report(rows: Iterable[tuple[int | None, str | None, str | None]]) -> tuple[tuple, tuple]:
+    """For one conversation's turn numbers, roles and texts: the values of its report, and its repaired turns."""
+    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    numbers, turns = {turn for is_known, turn, _, _ in rows if is_known}, [row[2:] for row in rows]
+    gaps, faults = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0, turn_faults(turns)
+    illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in itertools.pairwise(turns))
+    cost, audit, result = repair(turns)
+    return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit), result

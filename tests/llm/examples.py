@@ -41,7 +41,8 @@ ODD_DOCUMENTS = [
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING = (
     "id row group hash content count kept keep_id member_id text_hash fingerprint carried statistics score spans cut "
-    "variant n_words piece length rank part start ids host path key rule verdict n_chars a.b `"
+    "variant n_words piece length rank part start ids host path key rule verdict n_chars a.b ` "
+    "found matches labels number form conv place fault edits copy long step"
 ).split()
 
 
