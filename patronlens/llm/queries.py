@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from patronlens.llm.decontamination import Benchmark
 from patronlens.llm.exact_dedup import find_exact_copies, single_spaced
 from patronlens.llm.html_extraction import extract_main_text
+from patronlens.llm.license_scan import labels_of, scan_licenses
 from patronlens.llm.masked_lm import score_documents, train_masked_model
 from patronlens.llm.packing import pack_documents
 from patronlens.llm.quality import fit_quality_model, score_quality
@@ -34,7 +35,7 @@ EXPORT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels``, ``benchmark`` or ``pages`` of a folder."""
+    """The table ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations`` of a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -118,3 +119,18 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), load_encoder(EXPORT_TOKENIZER), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels. The base ones come from bare mentions of the MIT, Apache and GPL licenses."""
+    base = F.filter("matches", lambda match: match["evidence"] == "mention")
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -57,3 +57,18 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, c
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        count(hit) > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
+
+# The columns of the license scan that follow from bare mentions.
+LICENSE_MENTIONS = f"""
+WITH texts AS (SELECT doc_id, {_FOLDED_WORDS} AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
+labelled AS (
+    SELECT doc_id, place, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER onwards = 'license' THEN word
+        WHEN [word, lead(word) OVER onwards, lead(word, 2) OVER onwards] = ['general', 'public', 'license'] THEN 'gpl'
+        END AS label
+    FROM words WINDOW onwards AS (PARTITION BY doc_id ORDER BY place))
+SELECT doc_id, count(place) AS n_words, count(label) AS n_base,
+       min(place) FILTER (label IS NOT NULL) AS first_word, max(place) FILTER (label IS NOT NULL) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM documents LEFT JOIN labelled USING (doc_id) GROUP BY doc_id"""

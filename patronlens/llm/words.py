@@ -3,21 +3,27 @@
 Separators are ASCII characters, so the texts are cut as UTF-8 bytes and never decoded.
 """
 
+import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from patronlens.llm.arrays import binaries, bytes_of, ranges, scrambled
+from patronlens.llm.arrays import binaries, bytes_of, offsets_of, ranges, scrambled
 
 # The kind of each byte. A word is a longest run of bytes of one kind, and kind 0 only separates.
 NON_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 ALPHANUMERIC_OR_MARKS = bytes(map(sum, zip(NON_SPACE, ALPHANUMERIC, strict=True)))
 
+# The arrays that describe words take over ten times their text, so a longer one is split a piece at a time.
+PIECE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Words:
@@ -89,6 +95,27 @@ class Words:
         return scrambled(scrambled(hashes) + sizes.astype(np.uint64))
 
 
+def words_in_pieces(texts: pa.Array, kinds: bytes, lower: bool = False, size: int = PIECE_BYTES) -> Iterator[Words]:
+    """The words of ``texts``, for about ``size`` bytes at a time. Each piece lists all texts, with its share of them."""
+    data, offsets = bytes_of(texts)
+    separator = re.compile(b"[%s]" % re.escape(bytes(byte for byte in range(256) if not kinds[byte])))
+    start, end = 0, -1
+    while end < len(data):
+        found = separator.search(data, start + size)
+        end = found.end() if found else len(data)
+        yield Words.of(binaries(data, offsets.clip(start, end)), kinds, lower)
+        start = end
+
+
+def numbered_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The place in ``vocabulary``, or -1, of each alphanumeric word in lower case, and the texts' offsets among them."""
+    numbers, counts = [], 0
+    for words in words_in_pieces(texts, ALPHANUMERIC, lower=True):
+        numbers.append(pc.index_in(words.values(), vocabulary).fill_null(-1).to_numpy())
+        counts += words.counts
+    return np.concatenate(numbers), offsets_of(counts)
+
+
 def sequence_hashes(word_hashes: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
     """A polynomial hash of the ``length`` words from each of ``starts``."""
     hashes = word_hashes[starts]
