@@ -1,5 +1,8 @@
 """Arithmetic on ratings, weights and factor vectors."""
 
+import operator
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,18 +41,46 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def pearson(x: str, y: str) -> Column:
-    """Aggregate: the correlation of two columns, null if either is constant.
+class Moments(NamedTuple):
+    """The sums from which the correlation of two columns follows. Those of disjoint rows add up.
 
-    Unlike ``corr`` it uses plain sums. They are exact for whole and half stars, so a zero
-    correlation comes out as zero and equal correlations tie, whatever the order of the rows.
+    Unlike the state of ``corr`` they are exact for whole and half stars, so a zero correlation comes out as zero
+    and equal correlations tie, whatever the order of the rows.
     """
-    n, sum_x, sum_y = F.count("*"), F.sum(x), F.sum(y)
-    squares_x, squares_y = n * F.sum(F.col(x) * F.col(x)), n * F.sum(F.col(y) * F.col(y))
-    variance_x, variance_y = squares_x - sum_x * sum_x, squares_y - sum_y * sum_y
-    covariance = n * F.sum(F.col(x) * F.col(y)) - sum_x * sum_y
-    weight = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), covariance / F.sqrt(variance_x * variance_y)))
-    return F.when((variance_x > _FLAT * squares_x) & (variance_y > _FLAT * squares_y), zero_below(weight))
+
+    n: Column
+    sum_x: Column
+    sum_y: Column
+    sum_xx: Column
+    sum_yy: Column
+    sum_xy: Column
+
+    @classmethod
+    def of(cls, x_name: str, y_name: str) -> Self:
+        """Aggregates over two columns."""
+        x, y = F.col(x_name), F.col(y_name)
+        return cls(F.count("*"), *map(F.sum, (x, y, x * x, y * y, x * y)))
+
+    @classmethod
+    def unpacked(cls, name: str) -> Self:
+        """The sums in the :meth:`packed` column ``name``. A null stands for no rows."""
+        return cls(*[F.zeroifnull(F.col(name)[field]) for field in cls._fields])
+
+    def packed(self) -> Column:
+        """All sums as one struct."""
+        return F.struct(*[value.alias(name) for name, value in self._asdict().items()])
+
+    def plus(self, other: Self) -> Self:
+        """The sums over the rows of both."""
+        return type(self)(*map(operator.add, self, other))
+
+    def pearson(self) -> Column:
+        """The correlation, null if either column is constant."""
+        squares_x, squares_y = self.n * self.sum_xx, self.n * self.sum_yy
+        variance_x, variance_y = squares_x - self.sum_x * self.sum_x, squares_y - self.sum_y * self.sum_y
+        covariance = self.n * self.sum_xy - self.sum_x * self.sum_y
+        weight = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), covariance / F.sqrt(variance_x * variance_y)))
+        return F.when((variance_x > _FLAT * squares_x) & (variance_y > _FLAT * squares_y), zero_below(weight))
 
 
 def dot(left: str, right: str, length: int) -> Column:

@@ -140,11 +140,14 @@ def _shared(
     return _pair_up(open_rows.drop("_held"), member_key, salted).unionByName(looked_up)
 
 
-def shared_with_holders(members: DataFrame, asked: DataFrame, popular: int = POPULAR) -> DataFrame:
+def shared_with_holders(
+    members: DataFrame, asked: DataFrame, popular: int = POPULAR, holders: DataFrame | None = None
+) -> DataFrame:
     """The :func:`shared_members`, two or more, of each ``asked`` id and the sets that hold a ``member`` it asks for.
 
     A set holds back one popular member. With a second one it would still meet all sets that have that one, so it is
     paired directly with the holders that it needs, wherever that is the shorter list. Other pairs may come too.
+    Who holds what is asked for is read from ``holders`` if given, and else from ``members``.
     """
     popularity, n_popular = _popular_members(members, (), popular)
     askers = asked.select("id").distinct()
@@ -163,7 +166,7 @@ def shared_with_holders(members: DataFrame, asked: DataFrame, popular: int = POP
 
     others = materialize(askers.join(direct, "id", "left_anti"))
     wanted = suffixed(materialize(asked.join(direct, "id", "left_semi")), "_1", ["member"])
-    holders = members.select("id", "member").join(others, "id", "left_anti")
+    holders = (members if holders is None else holders).select("id", "member").join(others, "id", "left_anti")
     pairs = salted_join(wanted, suffixed(holders, "_2", ["member"]), ["member"]).where("id_1 != id_2")
     pairs = pairs.select(F.least("id_1", "id_2"), F.greatest("id_1", "id_2")).toDF("id_1", "id_2").distinct()
     sides = (suffixed(members, suffix, ["member"]) for suffix in ("_1", "_2"))

@@ -65,6 +65,12 @@ def similar_business_predictions(spark: SparkSession, data_dir: str, threshold:
     return neighbourhood.predict_from_similar_businesses(*_train_and_pairs(spark, data_dir), threshold)
 
 
+def state_cf_predictions(spark: SparkSession, data_dir: str, popular: int = 20) -> DataFrame:
+    """Predict each user's stars in the states that they are asked about, from users with like taste across states."""
+    businesses = read_table(spark, data_dir, "businesses")
+    return neighbourhood.predict_state_stars(*_train_and_pairs(spark, data_dir), businesses, popular)
+
+
 def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the average-based and neighbourhood predictors by their errors against the test stars."""
     predictors = {

@@ -19,10 +19,10 @@ def _correlations_of(ratings: str, own: str, other: str) -> str:
               FROM {ratings} a JOIN {ratings} b USING ({other}) GROUP BY 1, 2))"""
 
 
-def _pairs_with_means(ratings: str) -> str:
+def _pairs_with_means(ratings: str, pairs: str = _PAIRS) -> str:
     """The relation of the distinct test pairs with the counts and means of their ids, and the ``fallback``."""
     return f"""(
-        SELECT *, coalesce(business_mean, user_mean, 2.5) AS fallback FROM {_PAIRS}
+        SELECT *, coalesce(business_mean, user_mean, 2.5) AS fallback FROM {pairs}
         LEFT JOIN (SELECT user_id, count(*) AS n_user, avg(stars) AS user_mean
                    FROM {ratings} GROUP BY 1) USING (user_id)
         LEFT JOIN (SELECT business_id, count(*) AS n_business, avg(stars) AS business_mean
@@ -41,6 +41,18 @@ def _weighted_means(weights: str, qualify: str = "") -> str:
         GROUP BY user_id, business_id"""
 
 
+def _user_based(ratings: str, pairs: str) -> str:
+    return f"""
+        SELECT user_id, business_id,
+               CASE WHEN abs(pull) >= 1e-9 THEN least(greatest(user_mean + pull / mass, 0), 5)
+                    ELSE coalesce(user_mean, 2.7) END AS prediction
+        FROM {_pairs_with_means(ratings, pairs)}
+        LEFT JOIN (SELECT p.user_id, business_id, sum(weight * (stars - mean_2)) AS pull, sum(abs(weight)) AS mass
+                   FROM {pairs} p JOIN {ratings} r USING (business_id)
+                   JOIN {_correlations_of(ratings, "user_id", "business_id")} ON id_1 = p.user_id AND id_2 = r.user_id
+                   GROUP BY ALL) USING (user_id, business_id)"""
+
+
 _USER_WEIGHTS = _correlations_of(LAST_RATINGS, "user_id", "business_id")
 _ITEM_WEIGHTS = _correlations_of(_SUMMED_RATINGS, "business_id", "user_id")
 
@@ -74,15 +86,15 @@ FALLBACK_PREDICTIONS = f"""
 USER_MEAN_PREDICTIONS = f"""
     SELECT user_id, business_id, coalesce(user_mean, 2.7) AS prediction FROM {_pairs_with_means(LAST_RATINGS)}"""
 
-USER_CF_PREDICTIONS = f"""
-    SELECT user_id, business_id,
-           CASE WHEN abs(pull) >= 1e-9 THEN least(greatest(user_mean + pull / mass, 0), 5)
-                ELSE coalesce(user_mean, 2.7) END AS prediction
-    FROM {_pairs_with_means(LAST_RATINGS)}
-    LEFT JOIN (SELECT p.user_id, business_id, sum(weight * (stars - mean_2)) AS pull, sum(abs(weight)) AS mass
-               FROM {_PAIRS} p JOIN {LAST_RATINGS} r USING (business_id)
-               JOIN {_USER_WEIGHTS} ON id_1 = p.user_id AND id_2 = r.user_id
-               GROUP BY ALL) USING (user_id, business_id)"""
+USER_CF_PREDICTIONS = _user_based(LAST_RATINGS, _PAIRS)
+
+STATE_CF_PREDICTIONS = f"""
+    WITH listings AS (SELECT DISTINCT business_id, state FROM businesses WHERE state <> ''),
+    rated AS (
+        SELECT user_id, state AS business_id, round(avg(stars)) AS stars
+        FROM {LAST_RATINGS} JOIN listings USING (business_id) GROUP BY user_id, state),
+    asked AS (SELECT DISTINCT user_id, state AS business_id FROM {_PAIRS} JOIN listings USING (business_id))
+    SELECT user_id, business_id AS state, prediction FROM ({_user_based("rated", "asked")})"""
 
 ITEM_CF_PREDICTIONS = f"""
     SELECT user_id, business_id, CASE WHEN abs(pull) >= 1e-9 THEN abs(pull / mass) ELSE fallback END AS prediction

@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -79,15 +80,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
-    """Yields a function that tells how many rows the tasks of the ``with`` block have read from files."""
+def _summed_over_stages(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells, after the ``with`` block, the total of a metric over its stages."""
     context = spark.sparkContext._jsc.sc()
 
     def count() -> int:
         context.listenerBus().waitUntilEmpty()
         known = [stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage)]
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+        return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in known)
 
     first = int(context.dagScheduler().nextStageId())
     yield count
     stages = range(first, int(context.dagScheduler().nextStageId()))
+
+
+rows_read = partial(_summed_over_stages, metric="inputRecords")
+rows_shuffled = partial(_summed_over_stages, metric="shuffleWriteRecords")
