@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from patronlens.jobs.inputs import JobInputs
 from patronlens.jobs.tables import InteractionIndex
 from patronlens.operators.interactions import PAIR, distinct_pairs, member_sets, named_pairs
+from patronlens.operators.joins import both_ways
 from patronlens.operators.minhash import similar_items
-from patronlens.operators.similarity import IDS, refresh_pairs, similar_pairs
+from patronlens.operators.similarity import IDS, carried_overlaps, outgrown, refresh_pairs, similar_pairs
 from patronlens.sources.bucketed import BucketedTable
 from patronlens.sources.csv_files import Dialect
 from patronlens.sources.reports import SIMILARITY_HEADER, write_delimited
 from patronlens.workspace import materialize, materialize_alone, materialize_counted, scratch_scope
 
 METHODS = {"exact": similar_pairs, "minhash": similar_items}
+# A stored table also follows the pairs that reach this share of its threshold.
+_WATCHED_SHARE = 0.85
 
 
 def report_similar_businesses(
@@ -44,18 +47,21 @@ def report_similar_businesses(
 class SimilarBusinesses:
     """A stored table of similar businesses, with the raters behind it, that grows batch by batch.
 
-    A batch reads only the businesses around those with new raters, and writes only the pairs that change.
+    The table also holds the pairs that are nearly similar, and a batch carries their overlaps forward from its own
+    users' ratings. A business is searched for further partners only when it has grown by some percent, which any
+    other pair needs to become similar. So a new rating of a hot business does not read that business's raters.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = 0.5) -> None:
-        self.threshold = threshold
+        self.threshold, self.watched_from = threshold, _WATCHED_SHARE * threshold
         self.raters = InteractionIndex(spark, f"{path}/raters")
         schema = "id_1 string, id_2 string, n_shared bigint, similarity double"
+        # A pair is stored under both of its businesses.
         self.pairs = BucketedTable(spark, f"{path}/pairs", schema, key=IDS, by="id_1")
 
     def read(self) -> DataFrame:
         """The pairs that are similar now."""
-        return self.pairs.read().where(F.isnotnull("similarity"))
+        return self.pairs.read().where("id_1 < id_2").where(F.col("similarity") >= self.threshold)
 
     def add_ratings(self, batch: DataFrame) -> None:
         """Make the pairs equal to a rebuild from all ratings so far. A batch that was stopped is finished first."""
@@ -70,21 +76,29 @@ class SimilarBusinesses:
     def _apply(self, new: DataFrame) -> None:
         number = self.pairs.last_number() + 1
         self.raters.add(new, number)
-        if not number:
-            self.pairs.add(similar_pairs(_as_members(new), self.threshold), number)
-            return
-        changed = materialize(new.select("business_id").distinct())
-        nearby = materialize(self._within_reach(changed))
-        members = materialize(_as_members(self.raters.by_business.matching(nearby)))
-        earlier = self.pairs.matching(nearby.toDF("id_1"))
-        self.pairs.add(refresh_pairs(earlier, members, changed.toDF("id"), self.threshold), number)
-
-    def _within_reach(self, changed: DataFrame) -> DataFrame:
-        """The businesses with so many raters among those of ``changed`` that they may be similar to one."""
-        rated = self.raters.by_user.matching(self.raters.by_business.matching(changed))
+        changes = self._changes(new) if number else similar_pairs(_as_members(new), self.watched_from)
+        self.pairs.add(both_ways(changes, ("id_1", "id_2")), number)
+
+    def _changes(self, new: DataFrame) -> DataFrame:
+        """The pairs that differ now that the ``new`` interactions are stored."""
+        grown = materialize(new.groupBy("business_id").agg(F.count("*").alias("n_new")))
+        earlier = self.pairs.matching(grown.selectExpr("business_id AS id_1")).where(F.isnotnull("similarity"))
+        earlier = materialize(earlier.withColumns({"id_1": F.least(*IDS), "id_2": F.greatest(*IDS)}).distinct())
+        rated = materialize(_as_members(self.raters.by_user.matching(new)))
+        sizes = grown.join(self.raters.sizes.matching(grown), "business_id").toDF("id", "n_new", "size")
+        found = self._search(materialize(outgrown(sizes, self.watched_from, self.threshold))).drop("similarity")
+        overlaps = materialize(carried_overlaps(earlier, _as_members(new), rated).union(found).distinct())
+        sizes = self.raters.sizes.matching(overlaps.select(F.explode(F.array(*IDS)).alias("business_id")))
+        return refresh_pairs(earlier, overlaps, materialize(sizes.toDF("id", "size")), self.watched_from)
+
+    def _search(self, due: DataFrame) -> DataFrame:
+        """The watched pairs with a ``due`` id. Only businesses with enough raters among theirs are read."""
+        rated = self.raters.by_user.matching(self.raters.by_business.matching(due.toDF("business_id")))
         met = materialize(rated.groupBy("business_id").count())
         sized = met.join(self.raters.sizes.matching(met), "business_id")
-        return sized.where(F.col("count") / F.col("n_users") >= self.threshold).select("business_id")
+        nearby = sized.where(F.col("count") / F.col("n_users") >= self.watched_from)
+        members = materialize(_as_members(self.raters.by_business.matching(nearby)))
+        return similar_pairs(members, self.watched_from, involving=due)
 
 
 def _as_members(interactions: DataFrame) -> DataFrame:

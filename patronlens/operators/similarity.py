@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.graph.components import connected_components
 from patronlens.operators.graph.links import LINK
-from patronlens.operators.joins import both_ways, join_summary, look_up, salted_join, suffixed
+from patronlens.operators.joins import both_ways, join_summary, line_up, look_up, salted_join, suffixed
 from patronlens.operators.overlap import flag_ids, shared_members, without_copies
 from patronlens.operators.ranking import top_per_group
 from patronlens.workspace import materialize, materialize_measured, spread
@@ -177,16 +177,36 @@ def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
     return nearest.union(of_copies).toDF("id", "neighbour_id", "similarity", "place")
 
 
-def refresh_pairs(pairs: DataFrame, members: DataFrame, changed: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows in which earlier :func:`similar_pairs` differ from those of ``members``, given the ``changed`` ids.
+def outgrown(sizes: DataFrame, watched_from: float, threshold: float) -> DataFrame:
+    """The ``id`` of each set that has to be searched again, now that ``n_new`` members have brought it to its ``size``.
 
-    A pair that is no longer similar has nulls. Both tables may lack whatever does not touch a changed id.
+    If two sets grow by a share ``g`` at most, their similarity ``s`` rises by ``g * (1 + s)`` at most. Sizes are cut
+    into steps of that share, so a pair below ``watched_from`` cannot reach ``threshold`` until one set takes a step.
     """
-    with_changed = [pairs.join(changed.toDF(name), name, "left_semi") for name in IDS]
-    old = suffixed(reduce(DataFrame.unionByName, with_changed).distinct(), "_before", IDS)
-    new = similar_pairs(members, threshold, involving=changed)
-    is_same = "n_shared <=> n_shared_before AND similarity <=> similarity_before"
-    return new.join(old, IDS, "full").where(f"NOT ({is_same})").select(*new.columns)
+    growth = (threshold - watched_from) / (1 + watched_from) * (1 - _SLACK)
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(1 + growth, size))
+
+    return sizes.where(~step(F.col("size")).eqNullSafe(step(F.col("size") - F.col("n_new")))).select("id")
+
+
+def carried_overlaps(pairs: DataFrame, new: DataFrame, members: DataFrame) -> DataFrame:
+    """``pairs`` with their ``n_shared`` raised by the ``new`` rows. ``members`` has all rows on the members of those."""
+    sides = suffixed(new, "_1", ["member"]), suffixed(members, "_2", ["member"])
+    gained = line_up(both_ways(pairs.select(*IDS), ("id_1", "id_2")), *sides, *IDS, "member")
+    gained = gained.select(F.least(*IDS), F.greatest(*IDS), "member").distinct().withColumn("member", F.lit(1))
+    return pairs.select(*IDS, "n_shared").union(gained).groupBy(*IDS).agg(F.sum("n_shared").alias("n_shared"))
+
+
+def refresh_pairs(pairs: DataFrame, overlaps: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The rows in which earlier :func:`similar_pairs` differ from those that ``overlaps`` and ``sizes`` now give.
+
+    ``overlaps`` has the ``n_shared`` of those pairs and of any new ones. A pair that is no longer similar has nulls.
+    """
+    scored = _with_sizes(overlaps, sizes).select(*IDS, "n_shared", _similarity())
+    values = {name: F.when(F.col("similarity") >= threshold, F.col(name)) for name in ("n_shared", "similarity")}
+    return scored.withColumns(values).subtract(pairs.select(*scored.columns))
 
 
 def pair_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,43 +1,53 @@
-"""Stored tables from which the rows of a few keys can be read without scanning the rest."""
+"""Stored tables from which the rows of some keys can be read without scanning the rest.
+
+Rows are sorted by a hash of their key, and a lookup is a filter on that hash. Spark prunes the folders by it, and
+Parquet the row groups and pages; there is no index besides theirs.
+"""
 
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens import filesystem
 from patronlens.sources.stored import StoredTable, Version
-from patronlens.workspace import materialize_counted, materialize_measured, scratch_scope
+from patronlens.workspace import materialize_counted, scratch_scope
 
 ROWS_PER_BUCKET = 2_000_000
-# The numbers of the touched buckets are collected, so this bounds them.
-_MAX_BUCKETS = 1 << 16
+# The most keys whose hashes are collected into a filter. A larger batch is only joined.
+FILTERED_KEYS = 100_000
+# Up to this many keys are compared one by one, by which Parquet finds their very pages. More go as a set of cells,
+# which it holds against the dictionary of each row group.
+_PAGED_KEYS = 160
+# Spark hands a list of up to this many values to Parquet as single comparisons.
+_LIST_LENGTH = 10
+_LAYOUT = {"parquet.block.row.count.limit": 16_384, "parquet.page.row.count.limit": 512}
+
+# A bucket is the leading bits of a hash, and a cell is these many more.
+_HASH_BITS, _MAX_BUCKET_BITS, _CELL_BITS = 48, 16, 12
+_PLACE = ["_hash", "_cell", "_bucket"]
 
 
 @dataclass(frozen=True)
 class BucketedTable(StoredTable):
-    """A stored table whose versions are partitioned by a hash of the column ``by``.
+    """A stored table whose versions are partitioned and sorted by a hash of the column ``by``.
 
     Each version has as many buckets as its size calls for, a power of two that names its only subfolder. So a
-    small addition is one file, and a key costs one bucket per version however large the table grows.
+    small addition is one file, and a key costs about one page per version however large the table grows.
     """
 
     by: str = field(kw_only=True)
 
     def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose value of ``by``, null included, occurs in that column of ``keys``."""
-        live = {version: self._n_buckets(version) for version in self._live(before)}
+        live = self._live(before)
         if not live:
             return self.read(before)
-        wanted = keys.select(F.col(self.by).alias("_wanted")).distinct()
-        wanted, touched = materialize_measured(wanted, F.collect_set(_bucket("_wanted", max(live.values()))))
-        scans = [
-            self._buckets(version, n).where(F.col("_bucket").isin({bucket % n for bucket in touched or ()}))
-            for version, n in live.items()
-        ]
-        rows = reduce(DataFrame.union, scans).join(wanted, F.col(self.by).eqNullSafe(F.col("_wanted")), "left_semi")
-        return (self._newest(rows) if len(live) > 1 else rows).drop("_version", "_bucket")
+        wanted, n_keys = materialize_counted(keys.select(F.col(self.by).alias("_wanted")).distinct())
+        hashes = wanted.selectExpr(_hash("_wanted")).toArrow()[0].to_pylist() if n_keys <= FILTERED_KEYS else None
+        rows = self._scan(live, hashes).join(wanted, F.col(self.by).eqNullSafe(F.col("_wanted")), "left_semi")
+        return (self._newest(rows) if len(live) > 1 else rows).drop("_version")
 
     def last_added(self) -> DataFrame:
         """The rows that the newest version brought."""
@@ -47,22 +57,39 @@ class BucketedTable(StoredTable):
     def _write(self, rows: DataFrame, folder: str) -> None:
         with scratch_scope(self.spark):
             rows, n_rows = materialize_counted(rows)
-            n_buckets = min(1 << (n_rows // ROWS_PER_BUCKET).bit_length(), _MAX_BUCKETS)
+            n_buckets = 1 << min((n_rows // ROWS_PER_BUCKET).bit_length(), _MAX_BUCKET_BITS)
+            places = [f"shiftright({_hash(self.by)}, {shift}) AS {name}" for name, shift in _shifts(n_buckets).items()]
             # Rebalancing gathers a bucket into one file, and shares that of a hot key among many tasks.
-            rows = rows.withColumn("_bucket", _bucket(self.by, n_buckets)).hint("rebalance", "_bucket")
-            rows.write.partitionBy("_bucket").parquet(f"{folder}/{n_buckets}")
+            rows = rows.selectExpr("*", *places).hint("rebalance", "_bucket").sortWithinPartitions("_bucket", "_hash")
+            rows.write.options(**_LAYOUT).partitionBy("_bucket").parquet(f"{folder}/{n_buckets}")
+
+    def _scan(self, versions: list[Version], hashes: list[int] | None = None) -> DataFrame:
+        def scan(version: Version) -> DataFrame:
+            n_buckets = next(int(name) for name in filesystem.list_names(self.spark, version.path) if name.isdigit())
+            schema = reduce(lambda fields, name: fields.add(name, "long"), _PLACE, self._file_schema())
+            rows = self.spark.read.schema(schema).parquet(f"{version.path}/{n_buckets}")
+            return (rows if hashes is None else rows.where(_may_hold(hashes, n_buckets))).drop(*_PLACE)
+
+        return reduce(DataFrame.union, map(scan, versions), super()._scan([]))
+
+
+def _hash(name: str) -> str:
+    return f"shiftrightunsigned(xxhash64(`{name}`), {64 - _HASH_BITS})"
+
 
-    def _n_buckets(self, version: Version) -> int:
-        return next(int(name) for name in filesystem.list_names(self.spark, version.path) if name.isdigit())
+def _shifts(n_buckets: int) -> dict[str, int]:
+    """How far a hash is shifted to give each of the columns that place a row."""
+    to_bucket = _HASH_BITS - (n_buckets - 1).bit_length()
+    return dict(zip(_PLACE, (0, to_bucket - _CELL_BITS, to_bucket), strict=True))
 
-    def _buckets(self, version: Version, n_buckets: int) -> DataFrame:
-        schema = self._file_schema().add("_bucket", "long")
-        return self.spark.read.schema(schema).parquet(f"{version.path}/{n_buckets}")
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        scans = (self._buckets(version, self._n_buckets(version)).drop("_bucket") for version in versions)
-        return reduce(DataFrame.union, scans, super()._scan([]))
+def _may_hold(hashes: list[int], n_buckets: int) -> str:
+    """A condition that all rows with one of the ``hashes`` meet, and that a scan can skip by."""
 
+    def among(name: str, list_length: int) -> str:
+        values = list(map(str, sorted({value >> _shifts(n_buckets)[name] for value in hashes})))
+        lists = (",".join(values[start : start + list_length]) for start in range(0, len(values), list_length))
+        return " OR ".join(["false", *(f"{name} IN ({listed})" for listed in lists)])
 
-def _bucket(name: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(n_buckets))
+    within = among("_hash", _LIST_LENGTH) if len(hashes) <= _PAGED_KEYS else among("_cell", FILTERED_KEYS)
+    return f"({among('_bucket', FILTERED_KEYS)}) AND ({within})"

@@ -1,23 +1,23 @@
-"""After a long history, a batch of one row must read only a few buckets of it, and write only what changes."""
+"""After a long history, a small batch must read under a tenth of it, hot business or not, and write what changes."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from patronlens import filesystem
 from patronlens.jobs.similarity import SimilarBusinesses
+from patronlens.jobs.tables import DictionaryTable
 from patronlens.sources import bucketed
 from patronlens.sources.stored import StoredTable
 from patronlens.sources.tables import INTERACTIONS, REVIEWS, SCHEMAS
 from patronlens.streaming import mining, reviews
 from patronlens.workspace import materialize
+from tests import brute_force
 from tests.support import assert_rows, rows_read
 
-N_USERS = 24_000
-
-
-@pytest.fixture(autouse=True)
-def small_buckets(monkeypatch):
-    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 600)
+N_USERS = 60_000
+A_TENTH = 3 * N_USERS // 10
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +28,9 @@ def history(spark):
 
 
 @pytest.fixture
-def one_row(frame):
-    """A visit to another couple's business. None of the two couples' businesses lies in the hot one's bucket."""
-    return frame([("u4", "x1")], INTERACTIONS)
+def batch(frame):
+    """A visit to another couple's business, and a new user's visit to the hot one."""
+    return frame([("u4", "x1"), ("new", "hot")], INTERACTIONS)
 
 
 def rows_read_by_second_batch(job, first, second) -> int:
@@ -41,41 +41,84 @@ def rows_read_by_second_batch(job, first, second) -> int:
     return count()
 
 
-def test_graph_links(spark, history, one_row, tmp_path):
+def test_graph_links(spark, history, batch, tmp_path):
     job = mining.GraphLinkStream(spark, str(tmp_path), threshold=2)
-    assert rows_read_by_second_batch(job, history, one_row) < N_USERS
+    assert rows_read_by_second_batch(job, history, batch) < A_TENTH
     written = spark.read.parquet(job.links.current()).drop("_version")
     assert_rows(written, [("u4", "u5", 3), ("u2", "u4", 2), ("u3", "u4", 2)])
 
 
-def test_watched_supports(spark, frame, history, one_row, tmp_path):
+def test_watched_supports(spark, frame, history, batch, tmp_path):
     watched = frame([(1, ["hot", "x1"]), (2, ["hot"])], SCHEMAS["watched_sets"])
     job = mining.WatchedSupportStream(spark, str(tmp_path), watched, support=3)
-    assert rows_read_by_second_batch(job, history, one_row) < N_USERS / 3
-    assert_rows(job.supports.last_added(), [(1, 3, True)])
+    assert rows_read_by_second_batch(job, history, batch) < A_TENTH
+    assert_rows(job.supports.last_added(), [(1, 3, True), (2, N_USERS + 1, True)])
 
 
-def test_id_dictionaries(spark, frame, history, tmp_path):
+def test_id_dictionaries(spark, history, batch, tmp_path):
     job = reviews.IdDictionaryStream(spark, str(tmp_path))
-    assert rows_read_by_second_batch(job, history, frame([("new", "x1")], INTERACTIONS)) < N_USERS / 2
+    assert rows_read_by_second_batch(job, history, batch) < A_TENTH
     assert_rows(job.result().exceptAll(job.dictionaries.read(before=1)), [("user", "new", N_USERS)])
 
 
 def test_review_profile(spark, frame, history, tmp_path):
     job = reviews.ReviewProfileStream(spark, str(tmp_path))
     first = history.withColumns({"stars": F.lit(5.0), "useful": F.lit(0), "text": F.lit("ok")})
-    assert rows_read_by_second_batch(job, first, frame([(0, "new", None, 5.0, 1, "fine", None)], REVIEWS)) < N_USERS / 3
+    assert rows_read_by_second_batch(job, first, frame([(0, "new", "hot", 5.0, 1, "fine", None)], REVIEWS)) < A_TENTH
     totals = job.result().drop("top20_user", "top20_business")
     assert_rows(totals, [(1, 3 * N_USERS + 1, 4, N_USERS + 1, N_USERS + 1)])
 
 
-def test_similar_businesses(spark, history, one_row, tmp_path):
+def test_similar_businesses(spark, history, batch, tmp_path):
     stored = SimilarBusinesses(spark, str(tmp_path))
     stored.add_ratings(history)
     with rows_read(spark) as count:
-        stored.add_ratings(one_row)
-    assert count() < N_USERS
-    assert_rows(stored.pairs.last_added(), [("x1", "y1", 2, 2 / 3)])
+        stored.add_ratings(batch)
+    assert count() < A_TENTH
+    assert_rows(stored.pairs.last_added(), [("x1", "y1", 2, 2 / 3), ("y1", "x1", 2, 2 / 3)])
+
+
+def test_two_hot_businesses_become_similar_without_being_read(spark, frame, history, tmp_path):
+    half, stored = N_USERS // 2, SimilarBusinesses(spark, str(tmp_path))
+    stored.add_ratings(history.union(spark.range(1, half).selectExpr("concat('u', id)", "'also hot'")))
+    with rows_read(spark) as count:
+        stored.add_ratings(frame([("new", "hot"), ("new", "also hot"), ("u0", "also hot")], INTERACTIONS))
+    assert count() < A_TENTH
+    assert_rows(stored.read().where("id_2 = 'hot'"), [("also hot", "hot", half + 1, (half + 1) / (N_USERS + 1))])
+
+
+def test_businesses_that_grow_alike_in_small_steps_are_not_missed(spark, frame, tmp_path):
+    # Pairs start at all levels below the threshold. Some gain the same raters, and the others drift apart.
+    draw, stored = random.Random(0), SimilarBusinesses(spark, str(tmp_path))
+    shapes = [(pair, draw.randint(10, 120), draw.uniform(0.3, 0.5)) for pair in range(150)]
+    rows = [(f"{p}-{i + int(side * n * apart)}", f"{p}{'ab'[side]}") for p, n, apart in shapes for side in (0, 1) for i in range(n)]
+    for step in range(4):
+        stored.add_ratings(frame(rows, INTERACTIONS))
+        exact = brute_force.jaccard_pairs(row[::-1] for row in rows)
+        assert_rows(stored.read(), [pair for pair in exact if pair[3] >= 0.5])
+        for pair, n, _ in shapes:
+            sides = draw.choice(["a", "ab", "ab", "ab"])
+            rows += [(f"{pair}+{step}+{i}", f"{pair}{side}") for i in range(draw.randint(1, n // 8)) for side in sides]
+
+
+def test_lookups_in_five_million_rows(spark, frame, tmp_path, monkeypatch):
+    n, table = 5_000_000, bucketed.BucketedTable(spark, str(tmp_path), "id_kind string, id string, idx bigint", by="id")
+    table.add(spark.range(n + 1).selectExpr("'user' AS id_kind", f"string(nullif(id, {n})) AS id", "id AS idx"))
+    known = [str(i * 249_989) for i in range(18)]
+    with rows_read(spark) as count:
+        added = DictionaryTable(spark, str(tmp_path)).extend(frame([(user, "b") for user in [*known, "u"]], INTERACTIONS))
+    assert count() < n / 100
+    assert_rows(added, [("user", "u", n + 1), ("business", "b", 0)])
+
+    def rows_read_for(keys):
+        with rows_read(spark) as count:
+            assert_rows(table.matching(keys).select("id"), keys.collect())
+        return count()
+
+    scattered = spark.range(200).selectExpr("string(id * 24989) AS id")
+    assert rows_read_for(scattered) < 0.6 * n
+    monkeypatch.setattr(bucketed, "FILTERED_KEYS", 100)
+    assert rows_read_for(scattered) > n
 
 
 def test_appending_looks_at_the_newest_folder_only(spark, tmp_path, monkeypatch):
