@@ -19,12 +19,12 @@ def weighted_links(interactions: DataFrame, threshold: int, involving: DataFrame
     return pairs.select("id_1", "id_2", "n_shared").toDF(*LINK, "n_shared")
 
 
-def _linked_by_repeats(interactions: DataFrame, threshold: int) -> DataFrame:
+def _linked_by_repeats(rows: DataFrame, threshold: int) -> DataFrame:
     """Pairs whose row counts for a single business multiply to ``threshold``.
 
     The user with more rows asks for the count that suffices, so only pairs that reach it are formed.
     """
-    rows, root = counted_members(interactions, "user"), math.ceil(math.sqrt(threshold))
+    root = math.ceil(math.sqrt(threshold))
     asking = rows.where(F.col("n_rows") >= root).withColumn("enough", F.ceil(threshold / F.col("n_rows")))
     offering = rows.withColumn("enough", F.explode(F.sequence(F.lit(1), F.least("n_rows", F.lit(root)))))
     keys = ["member", "enough"]
@@ -32,15 +32,22 @@ def _linked_by_repeats(interactions: DataFrame, threshold: int) -> DataFrame:
     return pairs.select(F.least("id_1", "id_2"), F.greatest("id_1", "id_2"))
 
 
+def links_by_row_pairs(rows: DataFrame, threshold: int) -> DataFrame:
+    """Links between the ids of stored ``rows`` whose ``n_rows`` per ``member``, multiplied, add up to ``threshold``."""
+    overlaps = shared_members(rows, 2).groupBy("id_1", "id_2").agg(F.expr("sum(n_rows_1 * n_rows_2) AS n_row_pairs"))
+    by_several = overlaps.where(F.col("n_row_pairs") >= threshold).select("id_1", "id_2")
+    return by_several.union(_linked_by_repeats(rows, threshold)).toDF(*LINK).distinct()
+
+
 def cooccurrence_graph(interactions: DataFrame, threshold: int, count_repeats: bool = False) -> DataFrame:
     """The stored links between users with at least ``threshold`` distinct businesses in common.
 
     With ``count_repeats``, a business counts once for every combination of the two users' rows for it.
+    Where a crowd makes too many links to list, use :class:`~patronlens.operators.graph.quotient.QuotientGraph`.
     """
     if not count_repeats:
         return materialize(weighted_links(interactions, threshold).select(*LINK))
-    by_several = cooccurrence(interactions, "user", 2).where(F.col("n_row_pairs") >= threshold).select("id_1", "id_2")
-    return materialize(by_several.union(_linked_by_repeats(interactions, threshold)).toDF(*LINK).distinct())
+    return materialize(links_by_row_pairs(counted_members(interactions, "user"), threshold))
 
 
 def spanning_links(interactions: DataFrame, threshold: int) -> DataFrame:

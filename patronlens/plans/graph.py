@@ -8,6 +8,7 @@ from patronlens.jobs.graph import record_cuts
 from patronlens.operators.graph import communities, components, girvan_newman, links, partitions, paths, sweep
 from patronlens.operators.graph.components import Networks
 from patronlens.operators.graph.links import LINK
+from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.joins import with_group_size
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import read_table, read_tables
@@ -29,6 +30,10 @@ def _members(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
     return components.connected_components(spanning).drop("n_links")
 
 
+def _repeat_graph(spark: SparkSession, data_dir: str, threshold: int) -> QuotientGraph:
+    return QuotientGraph.of(read_table(spark, data_dir, "coreviews"), threshold, count_repeats=True)
+
+
 def _per_user(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(F.col("vertex").alias("user_id"), *columns)
 
@@ -48,8 +53,23 @@ def graph_adjacency(
 
 
 def links_counting_repeats(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """List the links when repeated reviews count too, so that regulars of a single business can be linked."""
-    return links.cooccurrence_graph(read_table(spark, data_dir, "coreviews"), threshold, count_repeats=True)
+    """Give the graph in which repeated reviews count too, so that regulars of a single business can be linked.
+
+    Those of a hot business are too many to pair, so a row links two classes of interchangeable users.
+    """
+    return _repeat_graph(spark, data_dir, threshold).links.withColumnsRenamed({"src": "src_class", "dst": "dst_class"})
+
+
+def link_class_members(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """List the users of each class in :func:`links_counting_repeats`, by which its rows expand to all links."""
+    return _per_user(_repeat_graph(spark, data_dir, threshold).membership(), "level", "class_id")
+
+
+def networks_counting_repeats(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Give each user's degree and network in :func:`links_counting_repeats`, without listing its links."""
+    graph = _repeat_graph(spark, data_dir, threshold)
+    users = graph.degrees().join(graph.components().withColumnRenamed("n_vertices", "component_size"), "vertex")
+    return _per_user(users, "degree", "component", "component_size")
 
 
 def connected_components(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:

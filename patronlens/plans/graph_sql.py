@@ -22,9 +22,40 @@ _GRAPH = f"""
 GRAPH_ADJACENCY = f"""{_GRAPH}
     SELECT src AS user_id, string_agg(dst, ',' ORDER BY dst) AS neighbours, count(*) AS degree FROM arcs GROUP BY src"""
 
-LINKS_COUNTING_REPEATS = """
-    SELECT a.user_id AS src, b.user_id AS dst FROM coreviews a JOIN coreviews b USING (business_id)
-    WHERE src < dst GROUP BY src, dst HAVING count(*) >= 4"""
+# Every link is listed here, and only then counted under the classes of its ends.
+_REPEAT_GRAPH = """
+    WITH RECURSIVE counted AS MATERIALIZED (
+        SELECT user_id, business_id, count(*) AS n, count(*) OVER (PARTITION BY business_id) AS n_users
+        FROM coreviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id),
+    links AS MATERIALIZED (
+        SELECT a.user_id AS src, b.user_id AS dst,
+               if(sum(a.n * b.n) FILTER (a.n_users > 500) >= 4, 'crowd', 'twins') AS level
+        FROM counted a JOIN counted b USING (business_id) WHERE src < dst GROUP BY src, dst HAVING sum(a.n * b.n) >= 4),
+    classes AS MATERIALIZED (
+        SELECT user_id, level, min(user_id) OVER alike AS class_id, count(*) OVER alike AS n_users
+        FROM (SELECT level, user_id, list((business_id, least(n, 4)) ORDER BY business_id) AS pattern
+              FROM counted JOIN (VALUES ('crowd', 500), ('twins', 1)) levels(level, bar) ON n_users > bar GROUP BY ALL)
+        WINDOW alike AS (PARTITION BY level, pattern)),
+    arcs AS MATERIALIZED (SELECT level, src, dst FROM links UNION ALL SELECT level, dst, src FROM links)"""
+
+LINKS_COUNTING_REPEATS = f"""{_REPEAT_GRAPH}
+    SELECT l.level, a.class_id AS src_class, b.class_id AS dst_class, a.n_users AS src_users, b.n_users AS dst_users,
+           count(*) AS n_links
+    FROM arcs l JOIN classes a ON a.level = l.level AND a.user_id = src
+    JOIN classes b ON b.level = l.level AND b.user_id = dst
+    WHERE (a.class_id, src) < (b.class_id, dst) GROUP BY ALL"""
+
+LINK_CLASS_MEMBERS = f"""{_REPEAT_GRAPH}
+    SELECT user_id, level, class_id FROM classes SEMI JOIN arcs ON arcs.level = classes.level AND src = user_id"""
+
+NETWORKS_COUNTING_REPEATS = f"""{_REPEAT_GRAPH},
+    lowest(user_id, component) USING KEY (user_id) AS (
+        SELECT DISTINCT src, src FROM arcs
+        UNION ALL
+        SELECT dst, min(fresh.component) FROM lowest fresh JOIN arcs ON src = fresh.user_id
+        JOIN recurring.lowest known ON known.user_id = dst WHERE fresh.component < known.component GROUP BY dst)
+    SELECT user_id, count(*) AS degree, component, count(*) OVER (PARTITION BY component) AS component_size
+    FROM lowest JOIN arcs ON src = user_id GROUP BY user_id, component"""
 
 CONNECTED_COMPONENTS = f"{_GRAPH} SELECT * FROM members"
 

@@ -1,7 +1,7 @@
 """Slow, direct versions of the algorithms in exact arithmetic, to compare the distributed ones with."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from fractions import Fraction
 from itertools import combinations
 
@@ -34,6 +34,11 @@ def jaccard_pairs(rows: Iterable[tuple[str, str]]) -> list[tuple[str, str, int,
     ]
 
 
+def links_counting_rows(rows: Collection[tuple[str, str]], threshold: int) -> list[Link]:
+    meetings = Counter((a, b) for a, here in rows for b, there in rows if a < b and here == there)
+    return [link for link, n in meetings.items() if n >= threshold]
+
+
 def all_shortest_paths(links: Iterable[Link]) -> Iterator[list[list[str]]]:
     """For each ordered connected pair, a vertex with itself included, its shortest paths written out."""
     neighbours = sets_of([end for link in links for end in (link, link[::-1])])

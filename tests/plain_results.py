@@ -1,5 +1,6 @@
 """The rows of each analysis, worked out with loops over small tables and without Spark or SQL."""
 
+import copy
 import datetime
 import math
 from collections import Counter, defaultdict
@@ -397,6 +398,17 @@ class PlainResults:
             predicted.append((user, business, min(max(mean + pull / total, 0.0), 5.0) if abs(pull) > 1e-9 else mean))
         return predicted
 
+    def state_cf_predictions(self):
+        def in_states(user, business):
+            return [(user, state) for state in set(self.states[business]) - {""}]
+
+        rated = grouped((key, stars) for pair, stars in self.last.items() for key in in_states(*pair))
+        whole = {key: float(Decimal(fmean(stars)).quantize(1, ROUND_HALF_UP)) for key, stars in rated.items()}
+        by_state = copy.copy(self)
+        by_state.asked = {key for pair in self.asked for key in in_states(*pair)}
+        by_state.last_by_user, by_state.last_by_business = (vectors(whole, side) for side in (0, 1))
+        return by_state.predict_user_cf()
+
     def predict_item_cf(self):
         terms, predicted = grouped((row[:2], row[3:]) for row in self.item_neighbours()), []
         for user, business, fallback, _ in self.fallback_predictions():
@@ -451,10 +463,26 @@ class PlainResults:
         neighbours = sets_of(arc for link in self.links for arc in (link, link[::-1]))
         return [(user, ",".join(sorted(own)), len(own)) for user, own in neighbours.items()]
 
+    def _twins(self):
+        """Each user's class. No business of these small tables is popular, so there are no crowds."""
+        users = sets_of(pair[::-1] for pair in self.coreviews)
+        shared = ((user, (own, min(n, 4))) for (user, own), n in Counter(self.coreviews).items() if len(users[own]) > 1)
+        patterns = sets_of(shared)
+        return {user: tuple(sorted(other for other in patterns if patterns[other] == own)) for user, own in patterns.items()}
+
     def links_counting_repeats(self):
-        rows = self.coreviews
-        meetings = Counter((a, b) for a, here in rows for b, there in rows if a < b and here == there)
-        return [link for link, n in meetings.items() if n >= 4]
+        twins, links = self._twins(), brute_force.links_counting_rows(self.coreviews, 4)
+        counts = Counter(tuple(sorted(map(twins.get, link))) for link in links)
+        return [("twins", a[0], b[0], len(a), len(b), n) for (a, b), n in counts.items()]
+
+    def link_class_members(self):
+        twins = self._twins()
+        return [(user, "twins", twins[user][0]) for user, *_ in self.networks_counting_repeats()]
+
+    def networks_counting_repeats(self):
+        links = brute_force.links_counting_rows(self.coreviews, 4)
+        ends = brute_force.ends(links)
+        return [(user, ends.count(user), *rest) for user, *rest in self._with_sizes(brute_force.components(ends, links))]
 
     def connected_components(self):
         return self._with_sizes(self.networks)

@@ -72,9 +72,12 @@ SQL = {
     predictions.fallback_predictions: predictions_sql.FALLBACK_PREDICTIONS,
     predictions.top_neighbour_predictions: predictions_sql.TOP_NEIGHBOUR_PREDICTIONS,
     predictions.similar_business_predictions: predictions_sql.SIMILAR_BUSINESS_PREDICTIONS,
+    predictions.state_cf_predictions: predictions_sql.STATE_CF_PREDICTIONS,
     predictions.prediction_error_report: predictions_sql.PREDICTION_ERROR_REPORT,
     graph.graph_adjacency: graph_sql.GRAPH_ADJACENCY,
     graph.links_counting_repeats: graph_sql.LINKS_COUNTING_REPEATS,
+    graph.link_class_members: graph_sql.LINK_CLASS_MEMBERS,
+    graph.networks_counting_repeats: graph_sql.NETWORKS_COUNTING_REPEATS,
     graph.connected_components: graph_sql.CONNECTED_COMPONENTS,
     graph.graph_threshold_sweep: graph_sql.GRAPH_THRESHOLD_SWEEP,
     graph.network_favourite_businesses: graph_sql.NETWORK_FAVOURITE_BUSINESSES,
