@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens import filesystem
-from patronlens.jobs.inputs import JobInputs
+from patronlens.jobs.inputs import JobInputs, rejects_path
+from patronlens.operators.graph.blocks import BLOCK, cut_vertices, link_blocks
 from patronlens.operators.graph.components import Networks
 from patronlens.operators.graph.cut_trace import CUT, cut_trace
 from patronlens.operators.graph.girvan_newman import MAX_CUTS, ScoreOn, girvan_newman
+from patronlens.operators.graph.hub_labels import hub_labels
 from patronlens.operators.graph.links import LINK, cooccurrence_graph
 from patronlens.operators.graph.partitions import list_communities
 from patronlens.operators.graph.paths import edge_betweenness
-from patronlens.sources.csv_files import Dialect
+from patronlens.sources.csv_files import Dialect, read_interactions
 from patronlens.sources.reports import write_betweenness, write_communities
-from patronlens.sources.stored import StoredTable
+from patronlens.sources.stored import StoredTable, VersionedFolder
 from patronlens.workspace import in_parallel, materialize, materialize_alone
 
 
@@ -72,6 +74,54 @@ def report_communities(
     return communities
 
 
+def _networks_in_files(
+    spark: SparkSession, min_shared: int, input_path: str, output_path: str, strict: bool, dialect: Dialect
+) -> Networks:
+    rejects = rejects_path(output_path, "interactions")
+    rows = read_interactions(spark, input_path, dialect=dialect, rejects_path=rejects, strict=strict)
+    return Networks.of(cooccurrence_graph(rows, min_shared))
+
+
+def store_weak_points(
+    spark: SparkSession,
+    min_shared: int,
+    input_path: str,
+    output_path: str,
+    *,
+    strict: bool = False,
+    dialect: Dialect = "plain",
+) -> DataFrame:
+    """Find the links and the users whose loss would split a network, and store the tables ``links`` and ``cut_users``.
+
+    Each link comes with its block, the largest part around it that stays connected without any one user. A rerun
+    publishes a new version of both tables. Returns the links.
+    """
+    blocks = materialize_alone(
+        spark, lambda: link_blocks(_networks_in_files(spark, min_shared, input_path, output_path, strict, dialect))
+    )
+    flags = ["block_links = 1 AS is_bridge", "src_weight > 1 AS src_is_cut", "dst_weight > 1 AS dst_is_cut"]
+    links, _ = VersionedFolder(spark, output_path).publish_tables(
+        links=blocks.selectExpr(*LINK, *BLOCK, "block_vertices AS block_users", *flags),
+        cut_users=cut_vertices(blocks).withColumnRenamed("vertex", "user_id"),
+    )
+    return links
+
+
+def store_path_index(
+    spark: SparkSession,
+    min_shared: int,
+    input_path: str,
+    output_path: str,
+    *,
+    strict: bool = False,
+    dialect: Dialect = "plain",
+) -> DataFrame:
+    """Store the table ``labels``, in which the distance and the shortest paths of any two users can be looked up."""
+    networks = _networks_in_files(spark, min_shared, input_path, output_path, strict, dialect)
+    (labels,) = VersionedFolder(spark, output_path).publish_tables(labels=hub_labels(networks))
+    return labels
+
+
 def record_cuts(networks: Networks, path: str, max_cuts: int = MAX_CUTS) -> DataFrame:
     """Cut central links until the table at ``path`` holds ``max_cuts`` cuts, and return that trace.
 

@@ -8,6 +8,12 @@ from pyspark.sql.types import StructType
 from patronlens import filesystem
 from patronlens.sources.csv_files import Dialect, read_interactions
 from patronlens.sources.json_lines import read_json_lines
+from patronlens.sources.stored import VersionedFolder
+
+
+def rejects_path(output_path: str, name: str) -> str:
+    """Where the unusable lines of the input called ``name`` go."""
+    return f"{output_path.rstrip('/')}.rejects/{name}"
 
 
 @dataclass(frozen=True)
@@ -22,22 +28,18 @@ class JobInputs:
     def __post_init__(self) -> None:
         filesystem.require_new(self.spark, self.output_path)
 
-    def rejects_path(self, name: str) -> str:
-        """Where the unusable lines of the input called ``name`` go."""
-        return f"{self.output_path.rstrip('/')}.rejects/{name}"
-
     def json(self, name: str, path: str, schema: StructType) -> DataFrame:
         """The usable records of JSON-lines files."""
-        return read_json_lines(self.spark, path, schema, self.rejects_path(name), self.strict)
+        return read_json_lines(self.spark, path, schema, rejects_path(self.output_path, name), self.strict)
 
     def csv(self, name: str, path: str, rated: bool = False, numbered: bool = False) -> DataFrame:
-        """The usable rows of headed CSV files."""
+        """The usable rows of headed CSV files, or of the newest version that another job has published at ``path``."""
         return read_interactions(
             self.spark,
-            path,
+            next((version.path for version in VersionedFolder(self.spark, path).versions()), path),
             rated=rated,
             numbered=numbered,
             dialect=self.dialect,
-            rejects_path=self.rejects_path(name),
+            rejects_path=rejects_path(self.output_path, name),
             strict=self.strict,
         )

@@ -52,7 +52,7 @@ def _central_links(pieces: Networks, n_sources: int, seed: int) -> DataFrame:
 def _split_where_it_gains(users: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each ``community`` of ``users`` by its pieces, named in ``component``, if that raises the modularity.
 
-    Adds ``is_open``: whether further cuts can still gain. ``m`` counts the links of a user's whole network.
+    Adds ``is_open``: whether further cuts can still gain. ``m`` counts the links that modularity is measured on.
     """
     for end in LINK:
         links = links.join(users.select("vertex", "community", "component").toDF(end, f"{end}_in", f"{end}_piece"), end)
@@ -74,17 +74,19 @@ def _split_where_it_gains(users: DataFrame, links: DataFrame) -> DataFrame:
     return join_summary(users.drop("community"), outcomes.toDF("component", "community", "is_open"), "component")
 
 
-def divide_by_sampling(networks: Networks, n_sources: int = 128) -> DataFrame:
+def divide_by_sampling(networks: Networks, n_sources: int = 128, separately: bool = False) -> DataFrame:
     """``vertex`` and ``community`` from removing many central links at a time, until modularity stops rising.
 
     Each step estimates betweenness from ``n_sources`` members of every piece and removes the links that stand out.
-    A community gives way to its pieces if that raises the modularity of its network. It is final once a real split
-    fails to. Each network is scored on its own links, so other networks have no bearing on it.
+    A community gives way to its pieces if that raises the modularity of the whole graph, so the partition after each
+    step is the best so far. A community is final once a real split fails to. If networks are scored ``separately``,
+    each on its own links, the others have no bearing on it.
     """
     spark, pieces, settled = networks.links.sparkSession, networks, []
     kept_in = scratch_path(spark, "settled")
     users = networks.members.join(degrees(networks.links), "vertex")
-    users = users.selectExpr("vertex", "degree", "n_links AS m", "component AS community")
+    m = "n_links" if separately else f"{networks.links.count()}L"
+    users = users.selectExpr("vertex", "degree", f"{m} AS m", "component AS community")
     with rolling_scratch(spark) as start_pass:
         for step in itertools.count(1):
             start_pass()

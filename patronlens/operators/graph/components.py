@@ -121,6 +121,12 @@ class Networks:
         """Find the networks of stored ``links``, whose other columns are kept."""
         return cls._arranged(links, connected_components(links, task_links=task_links), task_links)
 
+    @classmethod
+    def of_placed(cls, links: DataFrame, most_links: int, task_links: int = TASK_LINKS) -> Self:
+        """The networks of ``links`` that already carry their ``component``, ``n_vertices`` and ``n_links``."""
+        members = links.select(F.explode(F.array(*LINK)).alias("vertex"), "component", "n_vertices", "n_links")
+        return cls(members.distinct(), links, most_links, task_links)
+
     @classmethod
     def _arranged(cls, links: DataFrame, members: DataFrame, task_links: int) -> Self:
         members, most_links = materialize_measured(members, F.max("n_links"))

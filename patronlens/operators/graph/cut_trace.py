@@ -2,7 +2,7 @@
 
 Each cut is handed over before work on the next begins, so that a caller can store it. A step cuts and rescores
 one piece on the cluster. What is collected is a row for each piece that has been cut or can still be, so the
-number of cuts bounds it.
+number of cuts bounds it. A large network keeps its scores in a table, which each of its cuts corrects.
 """
 
 import json
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from patronlens.filesystem import PassingFolder
 from patronlens.operators.graph.components import Networks
+from patronlens.operators.graph.decremental import betweenness_after
 from patronlens.operators.graph.girvan_newman import LOOKAHEAD_LINKS, MAX_CUTS, ScoreOn, cut_priority, top_links
 from patronlens.operators.graph.kernels import central_links, lowest_connected, numbered
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.graph.partitions import community_scores
 from patronlens.operators.graph.paths import edge_betweenness
-from patronlens.workspace import materialize, scratch_scope
+from patronlens.workspace import materialize, scratch_path, scratch_scope
 
 CUT = "cut_no int, src string, dst string, betweenness double, n_components bigint, modularity double"
 
@@ -61,7 +63,7 @@ def _is_among(cuts: Sequence[Cut | Row]) -> Column:
 
 
 def _stale_pieces_in_a_task(links: DataFrame) -> DataFrame:
-    """Like :func:`_stale_pieces`, for the links of a network that is known to be small."""
+    """Like :meth:`_LargeNetwork.stale_pieces`, for the links of a network that is known to be small."""
 
     def describe(table: pa.Table) -> pa.Table:
         table = table.sort_by([("src", "ascending"), ("dst", "ascending")])
@@ -82,14 +84,26 @@ def _stale_pieces_in_a_task(links: DataFrame) -> DataFrame:
     return links.groupBy("component").applyInArrow(describe, from_arrow_schema(_PIECE))
 
 
-def _stale_pieces(network: Networks, links: DataFrame) -> DataFrame:
-    """The pieces of a network that touch a link flagged ``is_new``, once those flagged ``is_cut`` are gone."""
-    pieces = network.without(links.where("is_cut").select(*LINK))
-    ends = links.where("is_new").select(F.explode(F.array(*LINK)).alias("vertex"))
-    names = materialize(pieces.members.join(ends, "vertex").select("component").distinct())
-    shares = community_scores(links.where("counted"), pieces.members.withColumnRenamed("component", "community"))
-    described = names.join(shares.withColumnRenamed("community", "component"), "component", "left").fillna(0)
-    return described.join(top_links(edge_betweenness(pieces.matching(names))), "component", "left")
+class _LargeNetwork:
+    """A network that many tasks work on, with its stored ``scores`` after the cuts so far, if they are known."""
+
+    def __init__(self, network: Networks, scores: DataFrame | None, kept_in: str) -> None:
+        self._network, self._scores, self._kept_in, self._folder = network, scores, kept_in, None
+
+    def stale_pieces(self, links: DataFrame) -> DataFrame:
+        """The pieces that touch a link flagged ``is_new``, once those flagged ``is_cut`` are gone."""
+        cuts = links.where("is_cut").select(*LINK)
+        pieces = self._network.without(cuts)
+        scores = edge_betweenness(pieces) if self._scores is None else betweenness_after(self._scores, cuts, pieces)
+        earlier, self._folder = self._folder, PassingFolder(links.sparkSession, self._kept_in)
+        self._scores = materialize(scores, f"{self._folder.path}/scores")
+        if earlier:
+            earlier.remove()
+        ends = links.where("is_new").select(F.explode(F.array(*LINK)).alias("vertex"))
+        names = materialize(pieces.members.join(ends, "vertex").select("component").distinct())
+        shares = community_scores(links.where("counted"), pieces.members.withColumnRenamed("component", "community"))
+        described = names.join(shares.withColumnRenamed("community", "component"), "component", "left").fillna(0)
+        return described.join(top_links(self._scores), "component", "left")
 
 
 def cut_trace(
@@ -110,7 +124,8 @@ def cut_trace(
     size = F.col("n_links").cast("decimal(18,0)")
     uncut = networks.members.where("vertex = component").agg(F.count("*"), F.sum(size), F.sum(4 * size * size)).first()
     n_components, m, squares = (int(total or 0) for total in uncut)
-    cuts, inner, pieces = list(done), m, {}
+    cuts, inner, pieces, large = list(done), m, {}, {}
+    kept_in = scratch_path(networks.links.sparkSession, "scores")
 
     def whole(links: DataFrame) -> list[Row]:
         shares = ["n_links AS inner_links", "2 * n_links AS degree_sum"]
@@ -123,8 +138,11 @@ def cut_trace(
         uncounted = cuts[:1] if score_on == "first_cut" else []
         flags = {"is_cut": _is_among(cuts), "is_new": _is_among(new_cuts), "counted": ~_is_among(uncounted)}
         links, is_small = network.links.withColumns(flags), piece.network_links <= task_links
+        if not is_small and piece.network not in large:
+            uncut_scores = None if piece in begun else scores.where(F.col("component") == piece.network)
+            large[piece.network] = _LargeNetwork(network, uncut_scores, kept_in)
         with scratch_scope(links.sparkSession):
-            parts = _stale_pieces_in_a_task(links) if is_small else _stale_pieces(network, links)
+            parts = _stale_pieces_in_a_task(links) if is_small else large[piece.network].stale_pieces(links)
             parts = parts.withColumns({name: F.lit(piece[name]) for name in ("network", "network_links")}).collect()
         n_components += len(parts) - 1
         inner += sum(part.inner_links for part in parts) - piece.inner_links
@@ -133,7 +151,9 @@ def cut_trace(
 
     begun = whole(networks.links.where(_is_among(done)).select("component", "n_links").distinct())
     others = networks.where(~F.col("component").isin([network.component for network in begun]))
-    contenders = top_links(edge_betweenness(others)).orderBy(cut_priority()).limit(max_cuts - len(done))
+    scores = edge_betweenness(others)
+    scores = materialize(scores) if networks.most_links > task_links else scores
+    contenders = top_links(scores).orderBy(cut_priority()).limit(max_cuts - len(done))
     pieces.update({network.component: network for network in whole(contenders)})
     in_play = networks.where(F.col("component").isin([*pieces, *(network.component for network in begun)]))
     in_play = replace(in_play, links=materialize(in_play.links))

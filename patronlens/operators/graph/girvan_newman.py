@@ -3,7 +3,8 @@
 The method is sequential, but a cut changes betweenness only inside its own network. So each small network
 works out its coming cuts in a task of its own, all at once, and these sequences are merged in the order in
 which one search over the whole graph would meet them. A large network offers only its next cut, scored by
-the whole cluster, and the merge pauses there. Without large networks a single pass makes all cuts.
+the whole cluster, and the merge pauses there. Without large networks a single pass makes all cuts. Either way, scores
+are not taken anew after a cut but corrected (:mod:`~patronlens.operators.graph.decremental`).
 
 A *search* is a part of the graph with its own budget of cuts: the whole graph, or each network separately.
 For a record of the cuts that can be resumed, see :mod:`~patronlens.operators.graph.cut_trace`.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.operators.graph.components import Networks, label_in_tasks
+from patronlens.operators.graph.decremental import betweenness_after
 from patronlens.operators.graph.kernels import central_links, lowest_connected, numbered
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.graph.paths import edge_betweenness
@@ -107,8 +109,10 @@ def _next_cuts(pieces: Networks, contenders: DataFrame, max_cuts: int, lookahead
     )
 
 
-def _all_cuts(searches: Networks, first_cuts: DataFrame, max_cuts: int, lookahead_links: int) -> DataFrame:
-    """Make cuts until every search is out of budget or links, starting from each network's ``first_cuts``."""
+def _all_cuts(searches: Networks, scores: DataFrame, max_cuts: int, lookahead_links: int) -> DataFrame:
+    """Make cuts until every search is out of budget or links, starting from the uncut links' ``scores``."""
+    scores = materialize(scores) if searches.most_links > lookahead_links else scores
+    first_cuts = top_links(scores)
     per_search = searches.links.groupBy("search").count()
     n_wanted = per_search.agg(F.sum(F.least("count", F.lit(max_cuts)))).first()[0] or 0
     cuts, pieces = first_cuts.limit(0).withColumn("cut_no", F.lit(0)).select(*_CUT), searches
@@ -119,12 +123,10 @@ def _all_cuts(searches: Networks, first_cuts: DataFrame, max_cuts: int, lookahea
             cuts, n_cuts = materialize_counted(cuts.union(_next_cuts(pieces, contenders, max_cuts, lookahead_links)))
             if n_cuts >= n_wanted:
                 return cuts
-            # A piece that lost no link keeps its first cut; one that was no contender never becomes one.
+            # A piece that was no contender never becomes one.
             pieces = pieces.matching(contenders).without(cuts)
-            sizes = pieces.members.where("vertex = component")
-            untouched = contenders.join(sizes, ["component", "n_links"], "left_semi")
-            rescored = top_links(edge_betweenness(pieces.matching(untouched, "left_anti")))
-            first_cuts = rescored.union(untouched.select(*rescored.columns))
+            scores = materialize(betweenness_after(scores, cuts, pieces))
+            first_cuts = top_links(scores)
 
 
 def _split_effects(cuts: DataFrame, atoms: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def _best_partition(
     networks: Networks, scores: DataFrame, separately: bool, max_cuts: int, score_on: ScoreOn, lookahead_links: int
 ) -> DataFrame:
     searches = replace(networks, links=_in_searches(networks.links, separately))
-    cuts = _all_cuts(searches, top_links(_in_searches(scores, separately)), max_cuts, lookahead_links)
+    cuts = _all_cuts(searches, _in_searches(scores, separately), max_cuts, lookahead_links)
     scored, atoms = _score_cuts(searches, cuts, score_on)
     best = F.max(F.struct("merit", "cut_no")).over(Window.partitionBy("search"))
     # On its own, an uncut network has a modularity of 0.

@@ -4,8 +4,8 @@ Vertices are numbered in the order of their ids, and links are arrays ``src`` an
 """
 
 import sys
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sources are searched together until their number times the links reaches this, which bounds memory.
 _STEPS_PER_SEARCH = 250_000
+# Up to this product of vertices and links, scoring a piece anew is quicker than working out what a cut changes.
+RESCORED_STEPS = 30_000
 
 
 def numbered(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -58,18 +60,30 @@ class Search(NamedTuple):
             np.add.at(paths, child, paths[parent])
         return paths
 
-    def credits(self, n_links: int) -> tuple[np.ndarray, np.ndarray]:
-        """The shares of the shortest paths that use each link, and that pass each cell (Brandes, 2001)."""
+    def above_sources(self) -> Self:
+        """The same searches with only the paths on which the source is the lowest vertex."""
+        n = len(self.distance) // len(self.sources)
+        is_above = (np.arange(n) > self.sources[:, None]).ravel()
+        return self._replace(levels=[tuple(part[is_above[level[1]]] for part in level) for level in self.levels])
+
+    def credits(self, n_links: int, demand: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The shares of the shortest paths that use each link, and that pass each cell (Brandes, 2001).
+
+        The paths to a cell together weigh its ``demand``, or else 1.
+        """
         paths, of_links, of_cells = self.path_counts(), np.zeros(n_links), np.zeros(len(self.distance))
         for parent, child, link in reversed(self.levels):
-            credit = (1 + of_cells[child]) * paths[parent] / paths[child]
+            credit = ((1 if demand is None else demand[child]) + of_cells[child]) * paths[parent] / paths[child]
             np.add.at(of_cells, parent, credit)
             np.add.at(of_links, link, credit)
         return of_links, of_cells * (self.distance > 0)
 
 
-def searches(n: int, src: np.ndarray, dst: np.ndarray, sources: np.ndarray) -> Iterator[Search]:
-    """Search from all ``sources``, a bounded number at a time."""
+def searches(n: int, src: np.ndarray, dst: np.ndarray, sources: np.ndarray, pruned: bool = False) -> Iterator[Search]:
+    """Search from all ``sources``, a bounded number at a time.
+
+    A ``pruned`` search ends once all its paths have passed a vertex below its source.
+    """
     tails, heads = np.concatenate([src, dst]), np.concatenate([dst, src])
     by_tail = np.argsort(tails, kind="stable")
     hop, link = (heads - tails)[by_tail], by_tail % len(src)
@@ -80,7 +94,8 @@ def searches(n: int, src: np.ndarray, dst: np.ndarray, sources: np.ndarray) -> I
         batch = sources[start : start + at_once]
         frontier = np.arange(len(batch)) * n + batch
         distance, claimed_by = np.full(len(batch) * n, -1, np.int32), np.empty(len(batch) * n, np.intp)
-        levels = []
+        levels, is_clear = [], np.zeros(len(batch) * n, bool)
+        is_clear[frontier] = True
         while len(frontier):
             distance[frontier] = len(levels)
             vertex = frontier % n
@@ -93,29 +108,140 @@ def searches(n: int, src: np.ndarray, dst: np.ndarray, sources: np.ndarray) -> I
             levels.append((parent[unseen], child, link[arc[unseen]]))
             claimed_by[child] = unseen
             frontier = child[claimed_by[child] == unseen]
+            if pruned:
+                is_clear[child[is_clear[parent[unseen]] & (child % n > batch[child // n])]] = True
+                frontier = frontier[np.isin(frontier // n, frontier[is_clear[frontier]] // n)]
         yield Search(batch, distance, levels)
 
 
-def link_credits(n: int, src: np.ndarray, dst: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """Per link, the summed shares of the shortest paths from ``sources`` that use it."""
-    return sum((search.credits(len(src))[0] for search in searches(n, src, dst, sources)), np.zeros(len(src)))
+def path_table(ids: pa.Array, found: Iterable[Search]) -> pa.Table:
+    """The ``distance`` and ``n_paths`` from each ``source_id`` to each ``target_id`` that searches have ``found``."""
+    parts = [np.empty((4, 0), np.int64)]
+    for search in found:
+        if search.path_counts().max() >= 2**63:
+            raise OverflowError("more shortest paths than a bigint can count")
+        n_paths = search.path_counts(np.int64)
+        (cells,) = ((search.distance > 0) & (n_paths > 0)).nonzero()
+        source, target = np.divmod(cells, len(ids))
+        parts.append(np.stack([search.sources[source], target, search.distance[cells], n_paths[cells]]))
+    source, target, distance, n_paths = np.hstack(parts)
+    columns = [ids.take(source), ids.take(target), distance.astype(np.int32), n_paths]
+    return pa.table(columns, names=["source_id", "target_id", "distance", "n_paths"])
+
+
+def link_credits(
+    n: int,
+    src: np.ndarray,
+    dst: np.ndarray,
+    sources: np.ndarray,
+    sends: np.ndarray | None = None,
+    gets: np.ndarray | None = None,
+) -> np.ndarray:
+    """Per link, the summed shares of the shortest paths from ``sources`` that use it.
+
+    If weights are given, a pair counts with what its source ``sends`` times what its target ``gets``.
+    """
+    total = np.zeros(len(src))
+    for search in searches(n, src, dst, sources) if len(src) else ():
+        total += search.credits(len(src), None if sends is None else np.outer(sends[search.sources], gets).ravel())[0]
+    return total
+
+
+def blocks_of(n: int, src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per link of a connected graph: its block's first link and number of vertices, and the weights of both ends.
+
+    The steps are those of :mod:`~patronlens.operators.graph.blocks`.
+    """
+    ((_, depth, levels),) = searches(n, src, dst, np.zeros(1, np.intp))
+    parent, size = np.zeros(n, np.intp), np.ones(n, np.int64)
+    for above, below, _ in reversed(levels):
+        parent[below] = above
+        below = np.unique(below)
+        np.add.at(size, parent[below], size[below])
+    lower, upper = np.where(depth[src] > depth[dst], [src, dst], [dst, src])
+    closing = np.stack([lower, upper])[:, parent[lower] != upper]
+    is_uneven, is_tied = depth[closing[0]] > depth[closing[1]], np.zeros(n, bool)
+    is_tied[closing[0, is_uneven]] = True
+    abreast = np.stack([np.where(is_uneven, parent[closing[0]], closing[0]), closing[1]])
+    while (abreast := abreast[:, parent[abreast[0]] != parent[abreast[1]]]).size:
+        is_tied[abreast] = True
+        abreast = np.stack(np.divmod(np.unique(parent[abreast[0]] * n + parent[abreast[1]]), n))
+    label = lowest_connected(n, *np.hstack([closing, [np.flatnonzero(is_tied), parent[is_tied]]]))
+
+    block, is_inner, own, top = label[lower], label[1:] == label[parent[1:]], size.copy(), np.full(n, n)
+    np.subtract.at(own, parent[1:][is_inner], size[1:][is_inner])
+    np.subtract.at(top, label[1:][~is_inner], size[1:][~is_inner])
+    _, first, numbers = np.unique(block, return_index=True, return_inverse=True)
+    ends = np.stack([src, dst])
+    return first[numbers], np.bincount(label)[block] + 1, np.where(label[ends] == block, own[ends], top[block])
+
+
+def _renumbered(src: np.ndarray, dst: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Some links as a graph of their own."""
+    vertices, ends = np.unique(np.append(src, dst), return_inverse=True)
+    return len(vertices), ends[: len(src)], ends[len(src) :]
+
+
+def link_betweenness(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The betweenness of a connected graph's links, with each search kept inside one block."""
+    block, n_vertices, weights = blocks_of(n, src, dst)
+    scores, by_block = weights.prod(axis=0).astype(float), np.argsort(block)
+    by_block = by_block[n_vertices[by_block] > 2]
+    for links in filter(len, np.split(by_block, np.flatnonzero(np.diff(block[by_block])) + 1)):
+        size, one, other = _renumbered(src[links], dst[links])
+        weight = np.zeros(size)
+        weight[one], weight[other] = weights[:, links]
+        scores[links] = link_credits(size, one, other, np.arange(size), weight / 2, weight)
+    return scores
+
+
+def change_by_cut(n: int, src: np.ndarray, dst: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+    """What the loss of one link adds to the betweenness of a connected graph's other links.
+
+    The steps are those of :mod:`~patronlens.operators.graph.decremental`.
+    """
+    block, _, weights = blocks_of(n, src, dst)
+    change, links = np.zeros(len(src)), np.flatnonzero(block == block[is_cut])
+    if len(links) == 1:
+        ends, sends = np.append(src[is_cut], dst[is_cut]), np.zeros(n)
+        sends[ends] = -weights[::-1, is_cut].ravel()
+        change[~is_cut] = link_credits(n, src[~is_cut], dst[~is_cut], ends, sends, np.ones(n))
+        return change
+    (n, src, dst), is_cut = _renumbered(src[links], dst[links]), is_cut[links]
+    weight = np.zeros(n)
+    weight[src], weight[dst] = weights[:, links]
+    to_ends = np.concatenate([found.distance for found in searches(n, src, dst, np.append(src[is_cut], dst[is_cut]))])
+    near, far = sorted([to_ends[:n] < to_ends[n:], to_ends[:n] > to_ends[n:]], key=np.count_nonzero)
+    demand = np.flatnonzero(near), weight, weight * far
+    change[links] -= link_credits(n, src, dst, *demand)
+    change[links[~is_cut]] += link_credits(n, src[~is_cut], dst[~is_cut], *demand)
+    return change
 
 
 def central_links(n: int, src: np.ndarray, dst: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
     """Remove the link of highest betweenness, again and again; of equals at six decimals, the first.
 
     Yields the link, its betweenness and :func:`lowest_connected` after its removal. Only the piece that
-    lost a link is scored anew.
+    lost a link has its scores corrected.
     """
-    score, piece, stale = np.zeros(len(src)), np.zeros(n, np.intp), np.ones(n, bool)
-    remains = np.ones(len(src), bool)
+    score, piece, remains = np.zeros(len(src)), lowest_connected(n, src, dst), np.ones(len(src), bool)
+
+    def rescore(links: np.ndarray) -> None:
+        """Bring the scores of one piece up to date. Its ``links`` include the one that it has just lost, if any."""
+        (size, one, other), stays = _renumbered(src[links], dst[links]), remains[links]
+        if size * len(links) <= RESCORED_STEPS:
+            score[links[stays]] = link_credits(size, one[stays], other[stays], np.arange(size)) / 2
+        elif stays.all():
+            score[links] = link_betweenness(size, one, other)
+        else:
+            score[links] += change_by_cut(size, one, other, ~stays)
+
+    for name in np.unique(piece[src]):
+        rescore(np.flatnonzero(piece[src] == name))
     while remains.any():
-        (links,) = (remains & stale[src]).nonzero()
-        if len(links):
-            local, size = stale.cumsum() - 1, stale.sum()
-            score[links] = link_credits(size, local[src[links]], local[dst[links]], np.arange(size)) / 2
         cut = int(np.argmax(np.floor(score * 1e6 + 0.5) * remains))
+        stale = np.flatnonzero(remains & (piece[src] == piece[src[cut]]))
         remains[cut] = False
-        stale = piece == piece[src[cut]]
         piece = lowest_connected(n, src[remains], dst[remains])
         yield cut, float(score[cut]), piece
+        rescore(stale)

@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.numeric import zero_below
 from patronlens.operators.graph import traversal
+from patronlens.operators.graph.blocks import BLOCK, link_blocks
 from patronlens.operators.graph.components import Networks
-from patronlens.operators.graph.kernels import link_credits, numbered, numbers_of, searches
+from patronlens.operators.graph.flows import SOURCES_PER_TASK, demands, link_flows
+from patronlens.operators.graph.kernels import link_credits, numbered, numbers_of, path_table, searches
 from patronlens.operators.graph.links import LINK, degrees
 from patronlens.operators.joins import join_summary
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import spread
+from patronlens.workspace import materialize, spread
 
-_SOURCES_PER_TASK = 256
 # A task that returns a row per source and vertex takes fewer sources, to return about this many rows.
 _PATH_ROWS_PER_TASK = 1_000_000
 
 _Kernel = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
-def _from_sources(
+def from_sources(
     networks: Networks,
     sources: DataFrame,
     n_batches: Column,
@@ -55,56 +56,81 @@ def _from_sources(
     return found
 
 
+def distances(networks: Networks, sources: DataFrame) -> DataFrame:
+    """The ``distance`` from each ``source``, given as a table of ``vertex``, to every ``vertex`` of its network."""
+
+    def measure(ids: pa.Array, src: np.ndarray, dst: np.ndarray, starts: np.ndarray) -> pa.Table:
+        found = np.concatenate([search.distance for search in searches(len(ids), src, dst, starts)])
+        source, vertex = np.divmod(np.arange(len(found)), len(ids))
+        return pa.table({"source": ids.take(starts[source]), "vertex": ids.take(vertex), "distance": found})
+
+    starts, schema = networks.members.join(sources, "vertex", "left_semi"), "source string, vertex string, distance int"
+    return from_sources(networks, starts, path_batches(), measure, traversal.distances, schema)
+
+
+def path_batches() -> Column:
+    """The number of tasks that share a network's sources, if each source can give a row per vertex."""
+    return F.ceil(F.col("n_vertices") * F.col("n_vertices") / _PATH_ROWS_PER_TASK)
+
+
 def shortest_paths(networks: Networks, sources: DataFrame | None = None) -> DataFrame:
     """``distance`` and ``n_paths`` from each ``source_id`` to every other ``target_id`` in its network.
 
-    ``sources`` is a table of ``vertex``; by default every vertex is a source.
+    ``sources`` is a table of ``vertex``; by default every vertex is a source. For chosen pairs,
+    :mod:`~patronlens.operators.graph.hub_labels` gives the same from a much smaller table.
     """
 
     def count_paths(ids: pa.Array, src: np.ndarray, dst: np.ndarray, starts: np.ndarray) -> pa.Table:
-        parts = [np.empty((4, 0), np.int64)]
-        for search in searches(len(ids), src, dst, starts):
-            if search.path_counts().max() >= 2**63:
-                raise OverflowError("more shortest paths than a bigint can count")
-            (cells,) = (search.distance > 0).nonzero()
-            source, target = np.divmod(cells, len(ids))
-            n_paths = search.path_counts(np.int64)[cells]
-            parts.append(np.stack([search.sources[source], target, search.distance[cells], n_paths]))
-        source, target, distance, n_paths = np.hstack(parts)
-        columns = [ids.take(source), ids.take(target), distance.astype(np.int32), n_paths]
-        return pa.table(columns, names=["source_id", "target_id", "distance", "n_paths"])
+        return path_table(ids, searches(len(ids), src, dst, starts))
 
     starts = networks.members if sources is None else networks.members.join(sources, "vertex", "left_semi")
-    n_batches = F.ceil(F.col("n_vertices") * F.col("n_vertices") / _PATH_ROWS_PER_TASK)
     schema = "source_id string, target_id string, distance int, n_paths bigint"
-    return _from_sources(networks, starts, n_batches, count_paths, traversal.path_counts, schema)
+    return from_sources(networks, starts, path_batches(), count_paths, traversal.path_counts, schema)
 
 
-def edge_betweenness(networks: Networks, n_sources: int | None = None, seed: int = 0) -> DataFrame:
-    """The links with their ``betweenness``: over all connected pairs, the share of shortest paths using them.
+def block_demands(blocks: DataFrame) -> DataFrame:
+    """The demands that give each block its betweenness: a vertex stands in for all whose paths enter there."""
+    # Every pair is counted from both of its ends.
+    weights = [F.col("src_weight") / 2, F.col("dst_weight") / 2, "src_weight", "dst_weight"]
+    return demands(blocks, F.struct(*BLOCK), ["block_vertices", "block_links", "block_vertices"], weights)
 
-    With ``n_sources``, paths start from only that many random members of each network and the sums are
-    scaled up. That estimate is unbiased, and exact in networks with no more members.
-    """
 
+def _exact_credits(networks: Networks) -> DataFrame:
+    blocks, is_bridge = materialize(link_blocks(networks)), F.col("block_links") == 1
+    bridges = blocks.where(is_bridge).select(*LINK, F.col("src_weight").cast("double") * F.col("dst_weight"))
+    return link_flows(block_demands(blocks.where(~is_bridge)), networks).union(bridges)
+
+
+def _sampled_credits(networks: Networks, n_sources: int, seed: int) -> DataFrame:
     def credit_links(ids: pa.Array, src: np.ndarray, dst: np.ndarray, starts: np.ndarray) -> pa.Table:
         credit = link_credits(len(ids), src, dst, starts)
         return pa.table({"src": ids.take(src), "dst": ids.take(dst), "credit": credit})
 
-    sources, n_used = networks.members, F.col("n_vertices")
-    if n_sources is not None:
-        sources = top_per_group(sources, ["component"], [F.xxhash64(F.lit(seed), "vertex"), "vertex"], n_sources)
-        n_used = F.least(n_used, F.lit(n_sources))
-    n_batches = F.ceil(n_used / _SOURCES_PER_TASK)
+    sources = top_per_group(networks.members, ["component"], [F.xxhash64(F.lit(seed), "vertex"), "vertex"], n_sources)
+    n_batches = F.ceil(F.least("n_vertices", F.lit(n_sources)) / SOURCES_PER_TASK)
     schema = "src string, dst string, credit double"
-    credits = _from_sources(networks, sources, n_batches, credit_links, traversal.link_credits, schema)
-    # Every pair is counted from both of its ends.
-    betweenness = F.col("credit") * (F.col("n_vertices") / n_used) / 2
+    return from_sources(networks, sources, n_batches, credit_links, traversal.link_credits, schema)
+
+
+def edge_betweenness(networks: Networks, n_sources: int | None = None, seed: int = 0) -> DataFrame:
+    """The links with their ``betweenness``: over all connected pairs, the share of shortest paths using them.
+
+    Every search stays inside one of the :mod:`~patronlens.operators.graph.blocks`, and a bridge needs none. So the work
+    is each block's vertices times its links, however large the network is (Puzis et al., 2012).
+
+    With ``n_sources``, paths start from only that many random members of each network and the sums are
+    scaled up. That estimate is unbiased, and exact in networks with no more members.
+    """
+    if n_sources is None:
+        credits, scale = _exact_credits(networks), F.lit(1)
+    else:
+        credits = _sampled_credits(networks, n_sources, seed)
+        scale = F.greatest(F.col("n_vertices") / n_sources, F.lit(1)) / 2
     return (
         credits.groupBy(*LINK)
         .agg(F.sum("credit").alias("credit"))
         .join(networks.links, LINK)
-        .select(*networks.links.columns, betweenness.alias("betweenness"))
+        .select(*networks.links.columns, (F.col("credit") * scale).alias("betweenness"))
     )
 
 
@@ -118,11 +144,11 @@ def centrality(networks: Networks) -> DataFrame:
             distance += search.distance.reshape(-1, len(ids)).sum(axis=0)
         return pa.table({"vertex": ids, "credit": credit, "distance": distance})
 
-    n_batches = F.ceil(F.col("n_vertices") / _SOURCES_PER_TASK)
+    n_batches = F.ceil(F.col("n_vertices") / SOURCES_PER_TASK)
     schema = "vertex string, credit double, distance bigint"
     n_reachable = F.col("n_vertices") - 1
     return (
-        _from_sources(networks, networks.members, n_batches, credit_vertices, traversal.vertex_credits, schema)
+        from_sources(networks, networks.members, n_batches, credit_vertices, traversal.vertex_credits, schema)
         .groupBy("vertex")
         .agg(F.sum("credit").alias("credit"), F.sum("distance").alias("distance"))
         .join(networks.members, "vertex")

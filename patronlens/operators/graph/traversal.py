@@ -31,17 +31,23 @@ def _source_batches(sources: DataFrame) -> Iterator[DataFrame]:
         yield sources.where(F.pmod(F.xxhash64("vertex"), F.lit(n_batches)) == batch)
 
 
-def _levels(links: DataFrame, sources: DataFrame, count_type: str) -> list[DataFrame]:
-    """Per distance from 0, the ``n_paths`` from each source to the vertices that far away. The last is empty."""
+def _levels(links: DataFrame, sources: DataFrame, count_type: str, pruned: bool = False) -> list[DataFrame]:
+    """Per distance from 0, the ``n_paths`` from each source to the vertices that far away. The last is empty.
+
+    A ``pruned`` search counts only the paths on which its source is the lowest vertex, and ends with the last of them.
+    """
+    counted = F.col("n_paths") * (F.col("next") > F.col("source")).cast("int") if pruned else F.col("n_paths")
     steps = arcs(links).toDF("vertex", "next")
     start = sources.select(F.col("vertex").alias("source"), "vertex", F.lit(1).cast(count_type).alias("n_paths"))
     levels, n_reached = [materialize(start)], 1
     while n_reached:
+        frontier = levels[-1]
+        if pruned:
+            frontier = frontier.join(frontier.where("n_paths > 0").select("source").distinct(), "source", "left_semi")
         reached = (
-            levels[-1]
-            .join(steps, "vertex")
+            frontier.join(steps, "vertex")
             .groupBy("source", F.col("next").alias("vertex"))
-            .agg(F.sum("n_paths").alias("n_paths"))
+            .agg(F.sum(counted).alias("n_paths"))
         )
         # In an undirected graph, a neighbour that was seen before is on one of the last two levels.
         level, n_reached = materialize_counted(reached.join(_union(levels[-2:]).hint("merge"), _STATE, "left_anti"))
@@ -50,7 +56,7 @@ def _levels(links: DataFrame, sources: DataFrame, count_type: str) -> list[DataF
 
 
 def _flows(links: DataFrame, levels: list[DataFrame]) -> list[DataFrame]:
-    """Per level, the ``credit`` that a ``child`` passes back to a parent ``vertex`` for each source."""
+    """Per level, the ``credit`` that a ``child`` passes back to a parent ``vertex`` for each source's ``demand``."""
     steps = arcs(links).toDF("child", "vertex")
     flows = []
     for parents, children in zip(levels[-2::-1], levels[:0:-1], strict=True):
@@ -58,7 +64,7 @@ def _flows(links: DataFrame, levels: list[DataFrame]) -> list[DataFrame]:
         if flows:
             totals = flows[-1].groupBy(*_STATE).agg(F.sum("credit").alias("received"))
             children, received = children.join(totals.hint("merge"), _STATE, "left"), F.zeroifnull("received")
-        per_path = ((1 + received) / F.col("n_paths")).alias("per_path")
+        per_path = ((F.col("demand") + received) / F.col("n_paths")).alias("per_path")
         passed = (
             children.select("source", F.col("vertex").alias("child"), per_path)
             .join(steps, "child")
@@ -70,14 +76,17 @@ def _flows(links: DataFrame, levels: list[DataFrame]) -> list[DataFrame]:
 
 
 def _per_batch(
-    links: DataFrame, sources: DataFrame, summarise: Callable[[DataFrame, DataFrame], DataFrame]
+    links: DataFrame,
+    sources: DataFrame,
+    summarise: Callable[[DataFrame, DataFrame], DataFrame],
+    with_demand: Callable[[DataFrame], DataFrame] = lambda level: level.withColumn("demand", F.lit(1)),
 ) -> DataFrame:
     summaries = []
     for batch in _source_batches(sources):
         kept_at = scratch_path(links.sparkSession, "credits")
         with scratch_scope(links.sparkSession):
             levels = _levels(links, batch, "double")
-            summary = summarise(_with_distance(levels), _union(_flows(links, levels)))
+            summary = summarise(_with_distance(levels), _union(_flows(links, list(map(with_demand, levels)))))
             summaries.append(materialize(summary, kept_at))
     return _union(summaries)
 
@@ -86,23 +95,44 @@ def _with_distance(levels: list[DataFrame]) -> DataFrame:
     return _union([level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels)])
 
 
-def path_counts(links: DataFrame, sources: DataFrame) -> DataFrame:
+def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``distance`` from each ``source`` to every ``vertex`` that it reaches, itself included."""
+    return _with_distance(_levels(links, sources, "double")).drop("n_paths")
+
+
+def path_counts(links: DataFrame, sources: DataFrame, pruned: bool = False) -> DataFrame:
     """``source_id``, ``target_id``, ``distance`` and ``n_paths`` from the sources to all they reach."""
     return (
-        _with_distance(_levels(links, sources, "bigint"))
-        .where("distance > 0")
+        _with_distance(_levels(links, sources, "bigint", pruned))
+        .where("distance > 0 AND n_paths > 0")
         .withColumnsRenamed({"source": "source_id", "vertex": "target_id"})
     )
 
 
+def hub_path_counts(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """The :func:`path_counts` of those shortest paths on which the source is the lowest vertex."""
+    return path_counts(links, sources, pruned=True)
+
+
+def _per_link(_: DataFrame, flows: DataFrame) -> DataFrame:
+    ends = flows.select(F.least("vertex", "child"), F.greatest("vertex", "child"), "credit").toDF(*LINK, "credit")
+    return ends.groupBy(*LINK).agg(F.sum("credit").alias("credit"))
+
+
 def link_credits(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Partial sums per link of its ``credit`` for the shortest paths from the sources."""
+    return _per_batch(links, sources, _per_link)
 
-    def summarise(_: DataFrame, flows: DataFrame) -> DataFrame:
-        ends = flows.select(F.least("vertex", "child"), F.greatest("vertex", "child"), "credit").toDF(*LINK, "credit")
-        return ends.groupBy(*LINK).agg(F.sum("credit").alias("credit"))
 
-    return _per_batch(links, sources, summarise)
+def weighted_credits(links: DataFrame, weights: DataFrame) -> DataFrame:
+    """Like :func:`link_credits`, where a pair counts with what one ``vertex`` ``sends`` times what the other ``gets``."""
+
+    def with_demand(level: DataFrame) -> DataFrame:
+        weighted = level.join(weights.selectExpr("vertex AS source", "sends"), "source")
+        weighted = weighted.join(weights.select("vertex", "gets"), "vertex")
+        return weighted.selectExpr(*level.columns, "sends * gets AS demand")
+
+    return _per_batch(links, weights.where("sends != 0"), _per_link, with_demand)
 
 
 def vertex_credits(links: DataFrame, sources: DataFrame) -> DataFrame:

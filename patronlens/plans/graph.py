@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.text import comma_list
 from patronlens.jobs.graph import record_cuts
-from patronlens.operators.graph import communities, components, girvan_newman, links, partitions, paths, sweep
+from patronlens.operators.graph import blocks, communities, components, girvan_newman, links, partitions, paths, sweep
 from patronlens.operators.graph.components import Networks
+from patronlens.operators.graph.decremental import betweenness_after
+from patronlens.operators.graph.hub_labels import hub_labels, look_up_paths
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.joins import with_group_size
@@ -96,6 +98,32 @@ def shortest_path_counts(spark: SparkSession, data_dir: str, threshold: int = TH
     return paths.shortest_paths(_networks(spark, data_dir, threshold))
 
 
+def acquaintance_path_counts(
+    spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, acquainted: int = 2
+) -> DataFrame:
+    """Look up in a path index how far apart, and by how many paths, users with ``acquainted`` shared businesses are."""
+    pairs = materialize(links.weighted_links(read_table(spark, data_dir, "coreviews"), min(acquainted, threshold)))
+    networks = Networks.of(pairs.where(F.col("n_shared") >= threshold).select(*LINK))
+    labels = materialize_alone(spark, lambda: hub_labels(networks))
+    asked = pairs.where(F.col("n_shared") >= acquainted).selectExpr("src AS source_id", "dst AS target_id")
+    return look_up_paths(labels, asked)
+
+
+def cut_user_impact(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """List the users who hold a network together, with the parts, users and pairs that their loss would cut off."""
+    cut_users = blocks.cut_vertices(blocks.link_blocks(_networks(spark, data_dir, threshold)))
+    return cut_users.withColumnRenamed("vertex", "user_id")
+
+
+def betweenness_after_top_cuts(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Show where the traffic goes if every network loses its most central link: the other links before and after."""
+    networks = _networks(spark, data_dir, threshold)
+    scores = materialize(paths.edge_betweenness(networks))
+    cuts = materialize(girvan_newman.top_links(scores).select(*LINK))
+    after = betweenness_after(scores, cuts, networks.without(cuts)).selectExpr(*LINK, "betweenness AS betweenness_after")
+    return scores.selectExpr(*LINK, "betweenness AS betweenness_before").join(after, LINK)
+
+
 def sampled_edge_betweenness(
     spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, n_sources: int = 128
 ) -> DataFrame:
@@ -141,7 +169,7 @@ def communities_per_component(spark: SparkSession, data_dir: str, threshold: int
     return _per_user(membership.join(networks.members, "vertex"), "component", "community")
 
 
-def approx_divisive_communities(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+def approx_divisive_communities(spark: SparkSession, data_dir: str, threshold: int = 2) -> DataFrame:
     """Split large networks by removing many links at a time on sampled betweenness; one row per linked user."""
     networks = _networks(spark, data_dir, threshold)
     return _with_sizes(materialize_alone(spark, lambda: communities.divide_by_sampling(networks)))

@@ -7,8 +7,11 @@ from patronlens.plans.interactions_sql import USER_COOCCURRENCE, distinct_pairs_
 
 WEIGHTED_LINKS = f"SELECT user_id_1 AS src, user_id_2 AS dst, n_shared FROM ({USER_COOCCURRENCE}) WHERE n_shared >= 4"
 
-_GRAPH = f"""
-    WITH RECURSIVE links AS MATERIALIZED ({WEIGHTED_LINKS}),
+
+def _with_paths(links: str) -> str:
+    """A ``WITH`` clause for the ``links``, ``arcs``, shortest ``paths`` and ``members`` of a graph."""
+    return f"""
+    WITH RECURSIVE links AS MATERIALIZED ({links}),
     arcs AS MATERIALIZED (SELECT src, dst FROM links UNION ALL SELECT dst, src FROM links),
     paths(origin, vertex, distance, n_paths) USING KEY (origin, vertex) AS (
         SELECT DISTINCT src, src, 0, 1::BIGINT FROM arcs
@@ -19,6 +22,9 @@ _GRAPH = f"""
         GROUP BY p.origin, dst),
     members AS (SELECT vertex AS user_id, min(origin) AS component, count(*) AS component_size FROM paths GROUP BY 1)"""
 
+
+_GRAPH = _with_paths(WEIGHTED_LINKS)
+
 GRAPH_ADJACENCY = f"""{_GRAPH}
     SELECT src AS user_id, string_agg(dst, ',' ORDER BY dst) AS neighbours, count(*) AS degree FROM arcs GROUP BY src"""
 
@@ -62,12 +68,54 @@ CONNECTED_COMPONENTS = f"{_GRAPH} SELECT * FROM members"
 SHORTEST_PATH_COUNTS = f"""{_GRAPH}
     SELECT origin AS source_id, vertex AS target_id, distance, n_paths FROM paths WHERE distance > 0"""
 
-EDGE_BETWEENNESS = f"""{_GRAPH}
+_BETWEENNESS = """
     SELECT src, dst, sum(head.n_paths * tail.n_paths / whole.n_paths) AS betweenness
     FROM links JOIN paths head ON head.vertex = src JOIN paths tail ON tail.origin = dst
     JOIN paths whole ON whole.origin = head.origin AND whole.vertex = tail.vertex
     WHERE head.distance + 1 + tail.distance = whole.distance GROUP BY src, dst"""
 
+EDGE_BETWEENNESS = f"{_GRAPH} {_BETWEENNESS}"
+
+BETWEENNESS_AFTER_TOP_CUTS = f"""
+    WITH kept AS MATERIALIZED ({_GRAPH}
+        SELECT src, dst, betweenness AS betweenness_before FROM ({_BETWEENNESS}) JOIN members ON user_id = src
+        QUALIFY row_number() OVER (PARTITION BY component ORDER BY round(betweenness, 6) DESC, src, dst) > 1)
+    SELECT src, dst, betweenness_before, betweenness AS betweenness_after
+    FROM kept JOIN ({_with_paths("SELECT src, dst FROM kept")} {_BETWEENNESS}) USING (src, dst)"""
+
+ACQUAINTANCE_PATH_COUNTS = f"""
+    FROM ({SHORTEST_PATH_COUNTS}) SEMI JOIN ({USER_COOCCURRENCE}) ON source_id = user_id_1 AND target_id = user_id_2"""
+
+# Each user is taken out in turn, and every other one is named by the lowest neighbour of that user it still reaches.
+_WITHOUT_EACH = f"""{_GRAPH},
+    parts(lost, vertex, part) USING KEY (lost, vertex) AS (
+        SELECT src, dst, dst FROM arcs
+        UNION ALL
+        SELECT fresh.lost, dst, min(fresh.part) FROM parts fresh JOIN arcs ON src = fresh.vertex AND dst <> fresh.lost
+        LEFT JOIN recurring.parts known ON known.lost = fresh.lost AND known.vertex = dst
+        WHERE known.part IS NULL OR fresh.part < known.part GROUP BY fresh.lost, dst)"""
+
+CUT_USER_IMPACT = f"""{_WITHOUT_EACH}
+    SELECT user_id, component, count(*) AS n_parts, (sum(n) - max(n))::BIGINT AS n_cut_off,
+           ((sum(n) * sum(n) - sum(n * n)) // 2)::BIGINT AS n_pairs_cut
+    FROM (SELECT lost AS user_id, count(*) AS n FROM parts GROUP BY lost, part) JOIN members USING (user_id)
+    GROUP BY user_id, component HAVING n_parts > 1"""
+
+# Two links of a user lie on one cycle if their other ends stay connected without that user.
+WEAK_POINTS = f"""{_WITHOUT_EACH},
+    ends AS MATERIALIZED (
+        SELECT list_sort([lost, vertex]) AS link, lost, part, count(DISTINCT part) OVER (PARTITION BY lost) > 1 AS is_cut
+        FROM parts SEMI JOIN arcs ON src = lost AND dst = vertex),
+    blocks(link, block) USING KEY (link) AS (
+        SELECT DISTINCT link, link FROM ends
+        UNION ALL
+        SELECT b.link, min(fresh.block) FROM blocks fresh JOIN ends a USING (link) JOIN ends b USING (lost, part)
+        JOIN recurring.blocks known ON known.link = b.link WHERE fresh.block < known.block GROUP BY b.link),
+    sized AS (SELECT *, count(DISTINCT lost) OVER (PARTITION BY block) AS block_users FROM blocks JOIN ends USING (link))
+    SELECT link[1] AS src, link[2] AS dst, block[1] AS block_src, block[2] AS block_dst, block_users,
+           block_users = 2 AS is_bridge, arg_min(is_cut, lost) AS src_is_cut, arg_max(is_cut, lost) AS dst_is_cut
+    FROM sized GROUP BY link, block, block_users"""
+
 USER_CENTRALITY = f"""{_GRAPH},
     passing AS (
         SELECT head.vertex, sum(head.n_paths * tail.n_paths / whole.n_paths) AS betweenness
