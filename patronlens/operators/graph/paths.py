@@ -44,7 +44,7 @@ def from_sources(
 
     task = ["component", "batch"]
     batches = sources.where(networks.fits_task & (F.col("n_links") > 0)).select(
-        "component", F.pmod(F.xxhash64("vertex"), n_batches).alias("batch"), "vertex"
+        F.col("component").alias("component"), F.pmod(F.xxhash64("vertex"), n_batches).alias("batch"), "vertex"
     )
     tasks = batches.selectExpr("component AS component", "batch AS batch").distinct()
     copies = join_summary(networks.links.where(networks.fits_task).select("component", *LINK), tasks, "component")

@@ -107,3 +107,49 @@ def propagated_labels(links: list[Link], iterations: int) -> dict[str, str]:
         votes = {vertex: Counter(labels[voter] for voter in own) for vertex, own in voters.items()}
         labels = {vertex: min((-n, label) for label, n in own.items())[1] for vertex, own in votes.items()}
     return labels
+
+
+def _parts_without_each(links: list[Link]) -> dict[str, dict[str, str]]:
+    """For each vertex, the parts into which the rest of its network falls without it."""
+    network_of = components(ends(links), links)
+    others = {lost: {v for v in network_of if network_of[v] == network_of[lost]} - {lost} for lost in network_of}
+    return {lost: components(rest, [link for link in links if set(link) <= rest]) for lost, rest in others.items()}
+
+
+def blocks(links: list[Link]) -> list[tuple]:
+    """Each link with its network, its block's name and size, and its ends' weights. No one loss divides a block."""
+    network_of, parts, rows = components(ends(links), links), _parts_without_each(links), []
+
+    def part_of(link: Link, lost: str) -> str | None:
+        return parts[lost].get(link[link[0] == lost])
+
+    for link in links:
+        block = [other for other in links if all(part_of(link, lost) == part_of(other, lost) for lost in parts)]
+        weights = [1 + sum(part != part_of(link, end) for part in parts[end].values()) for end in link]
+        rows.append((network_of[link[0]], *link, *min(block), len(set(ends(block))), len(block), *weights))
+    return rows
+
+
+def cut_vertices(links: list[Link]) -> list[tuple]:
+    """Each vertex whose loss splits its network, with that network and the parts, vertices and pairs cut off."""
+    network_of, rows = components(ends(links), links), []
+    for lost, parts in _parts_without_each(links).items():
+        sizes, n_pairs = Counter(parts.values()), sum(a != b for a, b in combinations(parts.values(), 2))
+        if n_pairs:
+            rows.append((lost, network_of[lost], len(sizes), len(parts) - max(sizes.values()), n_pairs))
+    return rows
+
+
+def recommendations(history: Collection[tuple[str, str]], k: int) -> list[tuple[str, str, int, str]]:
+    """Each recommender's list for each user, as places and businesses."""
+    raters, rows = sets_of(pair[::-1] for pair in history), []
+    for user, known in sets_of(history).items():
+        popular = {new: len(own) for new, own in raters.items() if new not in known}
+        similar = {
+            new: max(Fraction(len(raters[new] & raters[old]), len(raters[new] | raters[old])) for old in known)
+            for new in popular
+        }
+        for name, scores in (("popular", popular), ("similar", similar)):
+            best = sorted((-score, business) for business, score in scores.items() if score)[:k]
+            rows += [(name, user, place, business) for place, (_, business) in enumerate(best, 1)]
+    return rows

@@ -2,11 +2,29 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+from hypothesis import settings
+from hypothesis import strategies as st
+
+from patronlens.operators.graph.kernels import numbered
+
 
 def links_of(text: str) -> list[tuple[str, str]]:
     return [(a, b) for a, b in text.split()]
 
 
+def as_arrays(links: list[tuple[str, str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    ids, src, dst = numbered(pa.table(list(zip(*links, strict=True)), names=["src", "dst"]))
+    return ids.to_pylist(), src, dst
+
+
+links_of_graphs = st.sets(
+    st.sets(st.sampled_from("abcdefghi"), min_size=2, max_size=2).map(sorted).map(tuple), min_size=1, max_size=18
+).map(sorted)
+repeatable = settings(deadline=None, derandomize=True, database=None)
+
+LINKS = "src string, dst string"
 ODD_IDS = ["", " ", "a", "A", "a ", "135", "52", "-x", "é", "Ｑ", "𝔃", 'say "hi"', "it's", "back\\slash", "null"]
 ODD_STARS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 2.25, 3.3]
 
@@ -14,6 +32,8 @@ VISITS = [(f"u{i}", item) for i, items in enumerate(["abc", "abc", "ab", "add",
 
 TWO_CIRCLES = links_of("AB AC BC BD DE DF DG EF FG")
 TWO_CIRCLES_BETWEENNESS = {"BD": 12, "AB": 5, "BC": 5, "DE": 4.5, "DG": 4.5, "DF": 4, "EF": 1.5, "FG": 1.5, "AC": 1}
+# Four networks: two joined circles, a ladder with many tied paths, a square and a single link.
+MIXED = TWO_CIRCLES + links_of("ab bc cd ef fg gh ae bf cg dh hi 12 23 34 14 Ｑ𝔃")
 
 STARS = {"u1": "534 ", "u2": "4235", "u3": "15 2", "u4": "  34"}
 TRAIN = [

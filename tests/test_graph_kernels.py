@@ -1,23 +1,12 @@
 """The in-task graph steps against brute force, on generated graphs."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from hypothesis import given
 
-from patronlens.operators.graph.kernels import central_links, link_credits, numbered
+from patronlens.operators.graph.kernels import central_links, link_credits
 from tests import brute_force
-
-links_of_graphs = st.sets(
-    st.sets(st.sampled_from("abcdefghi"), min_size=2, max_size=2).map(sorted).map(tuple), min_size=1, max_size=18
-).map(sorted)
-repeatable = settings(deadline=None, derandomize=True, database=None)
-
-
-def as_arrays(links):
-    ids, src, dst = numbered(pa.table(list(zip(*links, strict=True)), names=["src", "dst"]))
-    return ids.to_pylist(), src, dst
+from tests.examples import as_arrays, links_of_graphs, repeatable
 
 
 @repeatable
