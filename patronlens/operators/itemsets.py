@@ -3,9 +3,9 @@
 Baskets are in long form, one distinct row per ``basket_id`` and ``item``, so no basket has to fit
 anywhere. An itemset is a sorted array ``items``, and its ``support`` is the number of baskets that hold it.
 
-Mining goes level by level, like A-Priori, but candidates grow inside the baskets that hold them: two
-frequent sets that differ in their last item are joined only where both occur. Sets that occur nowhere
-are never formed, and no list of items or candidates is collected or broadcast.
+Items and pairs are counted with joins. The baskets are then projected onto each item's frequent partners, and
+:mod:`~patronlens.operators.fp_growth` finds all longer sets in one more step. A projection that is too large for a task
+is first divided by its next item. No list of items or candidates is collected or broadcast.
 """
 
 import itertools
@@ -18,17 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.numeric import uniform_draw
+from patronlens.operators.bitmaps import bitmap_support, item_bitmaps
+from patronlens.operators.fp_growth import mine_projections, spelled_out
 from patronlens.operators.interactions import Kind, counted_members, member_sets
 from patronlens.operators.joins import join_summary, salted_join, suffixed
 from patronlens.operators.overlap import POPULAR, shared_members
 from patronlens.operators.ranking import top_per_group
-from patronlens.workspace import materialize, materialize_measured, spread
+from patronlens.workspace import materialize, materialize_counted, materialize_measured, spread
 
-# All remaining levels are counted in one step once no tail is longer than this, and the subsets of all
-# tails are few, or few for each pair that a single level would count.
-LONGEST_TAIL = 16
-_FEW_SUBSETS = 500_000
-_SUBSETS_PER_PAIR = 6
+# The most items, over all distinct tails of a projection, from which one task builds a tree.
+TREE_ITEMS = 500_000
+# A set is counted on bitmaps if each of its items is popular and lies in more than this share of the baskets.
+DENSE_SHARE = 1 / 128
+LEAST_SHARE = 3
+
+
+class ChunkError(ValueError):
+    """The chunks are so many that nearly every subset of a basket would be a candidate."""
 
 
 def basket_items(interactions: DataFrame, by: Kind = "user") -> DataFrame:
@@ -71,23 +77,24 @@ def _frequent_pairs(
     )
 
 
-def _tails(occurrences: DataFrame, within: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Per basket and prefix, the ``tail`` of items that extend the prefix to a frequent set, rarest first.
+def _tails(occurrences: DataFrame, within: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Per prefix, each distinct ``tail`` of items that extend it to a frequent set, rarest first, and its ``n_baskets``.
 
-    Also says whether the tails are so short that all their subsets cost little more than one further level.
+    A tail is numbered as a ``member`` of its own. Also returns the prefixes with too many for one tree, if any.
     """
-    tails = occurrences.groupBy(*within, "member", "prefix").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "item")))["item"].alias("tail")
-    )
-    length = F.size("tail")
-    are_long = (F.max(length) > LONGEST_TAIL) | (
-        F.sum(F.pow(2, length)) > _FEW_SUBSETS + _SUBSETS_PER_PAIR * F.sum(F.pow(length, 2) / 2)
-    )
-    tails, too_long = materialize_measured(tails.where(length > 1), are_long.cast("int"))
-    return spread(tails, "member", "prefix"), not too_long
-
-
-def _larger_itemsets(
+    key, tail = [*within, "prefix"], F.sort_array(F.collect_list(F.struct("rank", "item")))["item"]
+    tails = occurrences.groupBy(*key, "member", "n_baskets").agg(tail.alias("tail"))
+    tails = tails.groupBy(*key, "tail").agg(F.sum("n_baskets").alias("n_baskets"))
+    n_items = F.sum(F.size("tail"))
+    tails, total = materialize_measured(tails.withColumn("member", F.monotonically_increasing_id()), n_items)
+    if total <= TREE_ITEMS:
+        return tails, None
+    sizes = tails.groupBy(*key).agg(n_items.alias("n_items"))
+    too_large, n_too_large = materialize_counted(sizes.where(F.col("n_items") > TREE_ITEMS))
+    return tails, too_large if n_too_large else None
+
+
+def _families(
     baskets: DataFrame,
     items: DataFrame,
     support: Column,
@@ -96,44 +103,71 @@ def _larger_itemsets(
     max_size: int | None,
     large_basket: int,
 ) -> Iterator[DataFrame]:
-    """Yield the frequent sets of two or more of ``items``, by rising size. ``support`` may vary with ``within``.
+    """Yield the families of all frequent sets of ``items``. ``support`` may vary with ``within``.
 
-    A set is kept as a ``prefix`` and a last ``item``, rarest items first. So a popular item ends a set
-    and is never the prefix around which its many partners would have to be paired.
+    A set grows from its rarest item. So a popular item ends a set and is never the prefix around which its many
+    partners would have to be paired.
     """
+
+    def alone(sets: DataFrame) -> DataFrame:
+        return sets.selectExpr(*within, "prefix AS items", "slice(prefix, 1, 0) AS optional", "support")
+
+    def extended(sets: DataFrame) -> DataFrame:
+        return sets.selectExpr(*within, "array_append(prefix, item) AS prefix", "support")
+
+    key, prefixes = [*within, "prefix"], items.selectExpr(*within, "array(item) AS prefix", "support")
+    if max_size == 1:
+        yield alone(prefixes)
+        return
     members = baskets.join(items, [*within, "item"])
     members = materialize(members.withColumnsRenamed({"item": "id", "basket_id": "member", "support": "rank"}))
     frequent = materialize(_frequent_pairs(members, support, least_support, within, large_basket))
     occurrences = (
-        frequent.withColumn("id", F.col("prefix")[0])
+        frequent.withColumns({"id": F.col("prefix")[0], "n_baskets": F.lit(1)})
         .join(members.drop("rank"), [*within, "id"])
         .join(members.withColumnRenamed("id", "item"), [*within, "item", "member"], "left_semi")
     )
     for size in itertools.count(2):
-        yield frequent.selectExpr(*within, "sort_array(array_append(prefix, item)) AS items", "support")
         if size == max_size:
+            yield alone(prefixes.union(extended(frequent)))
             return
-        tails, are_short = _tails(occurrences, within)
-        if are_short and max_size is None:
-            subsets = (
-                tails.selectExpr("*", "explode(sequence(3, shiftleft(1, size(tail)) - 1)) AS mask")
-                .where("bit_count(mask) > 1")
-                .selectExpr(*within, "concat(prefix, filter(tail, (item, i) -> getbit(mask, i) = 1)) AS items")
-            )
-            yield _counted(subsets, [*within, "items"], support).withColumn("items", F.sort_array("items"))
+        tails, too_large = _tails(occurrences, within)
+        yield alone(prefixes.join(frequent, key, "left_anti"))
+        fitting = prefixes if too_large is None else prefixes.join(too_large, key, "left_anti")
+        yield mine_projections(tails.join(fitting.withColumn("least", support), key), within, max_size)
+        if too_large is None:
             return
-        found = tails.selectExpr("*", "posexplode(tail) AS (i, next)").selectExpr(
+        yield alone(prefixes.join(too_large, key, "left_semi"))
+        prefixes = extended(frequent.join(too_large, key, "left_semi"))
+        found = spread(tails.join(too_large, key, "left_semi"), *key, "tail")
+        found = found.selectExpr("*", "posexplode(tail) AS (i, next)").selectExpr(
             *within,
             "member",
+            "n_baskets",
             "array_append(prefix, next) AS prefix",
             "posexplode(slice(tail, i + 2, size(tail))) AS (rank, item)",
         )
-        frequent = materialize(_counted(found, [*within, "prefix", "item"], support))
-        occurrences = found.join(frequent, [*within, "prefix", "item"], "left_semi")
+        frequent = found.groupBy(*key, "item").agg(F.sum("n_baskets").alias("support"))
+        frequent = materialize(frequent.where(F.col("support") >= support))
+        occurrences = found.join(frequent, [*key, "item"], "left_semi")
 
 
-def _singletons(items: DataFrame) -> DataFrame:
-    return items.withColumn("item", F.array("item")).withColumnRenamed("item", "items")
+def frequent_families(
+    baskets: DataFrame,
+    support: int,
+    within: Sequence[str] = (),
+    max_size: int | None = None,
+    large_basket: int = POPULAR,
+) -> DataFrame:
+    """The :func:`frequent_itemsets` in short: ``items`` with any choice of ``optional`` ones have the ``support``.
+
+    Every frequent set is in exactly one family. Forty items that always go together are 40 rows here, not a trillion.
+    """
+    if support < 1:
+        raise ValueError("support must be at least 1")
+    items = materialize(frequent_items(baskets, support, within))
+    families = _families(baskets, items, F.lit(support), support, within, max_size, large_basket)
+    return reduce(DataFrame.unionByName, families)
 
 
 def frequent_itemsets(
@@ -152,13 +186,7 @@ def frequent_itemsets(
         max_size: the largest set wanted; by default there is no limit.
         large_basket: the size above which a basket confirms pairs but starts none. Results are the same.
     """
-    if support < 1:
-        raise ValueError("support must be at least 1")
-    items = materialize(frequent_items(baskets, support, within))
-    if max_size == 1:
-        return _singletons(items)
-    larger = _larger_itemsets(baskets, items, F.lit(support), support, within, max_size, large_basket)
-    return reduce(DataFrame.unionByName, larger, _singletons(items))
+    return spelled_out(frequent_families(baskets, support, within, max_size, large_basket))
 
 
 def extend_itemsets(frequent: DataFrame, size: int) -> DataFrame:
@@ -180,11 +208,27 @@ def as_itemsets(rows: DataFrame, ids: str) -> DataFrame:
     return rows.select(*rows.drop(ids).columns, items.alias("items")).where(F.size("items") > 0)
 
 
+def _searched_support(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``support`` of each ``set_no``, from the baskets of its rarest ``item``."""
+    others = F.explode(F.array_remove("items", F.col("item"))).alias("item")
+    return (
+        sets.join(spread(baskets, "basket_id", "item"), "item")
+        .select("set_no", "size", "basket_id", "weight", others)
+        .join(baskets, ["basket_id", "item"], "left_semi")
+        .groupBy("set_no", "size", "basket_id", "weight")
+        .count()
+        .where(F.col("count") == F.col("size") - 1)
+        .groupBy("set_no")
+        .agg(F.sum("weight").alias("support"))
+    )
+
+
 def itemset_support(baskets: DataFrame, itemsets: DataFrame, weight: Column | None = None) -> DataFrame:
     """``items`` and ``support`` of each distinct set in ``itemsets`` that lies in some basket.
 
-    Only the baskets of a set's rarest item are searched for its other items. With ``weight``, which
-    must be constant within a basket, the baskets' weights are summed instead of counted.
+    Only the baskets of a set's rarest item are searched for its other items. Where even that item is popular, the set
+    is counted on :mod:`~patronlens.operators.bitmaps` instead. With ``weight``, which must be constant within a basket,
+    the baskets' weights are summed instead of counted.
     """
     baskets = baskets.select("basket_id", "item", (F.lit(1) if weight is None else weight).alias("weight"))
     counts = baskets.groupBy("item").agg(F.count("*").alias("n_baskets"), F.sum("weight").alias("support"))
@@ -193,23 +237,19 @@ def itemset_support(baskets: DataFrame, itemsets: DataFrame, weight: Column | No
         .groupBy("items")
         .agg(F.min(F.struct("n_baskets", "item", "support")).alias("rarest"), F.count("*").alias("size"))
         .where(F.col("size") == F.size("items"))
-        .select("items", "size", "rarest.item", "rarest.support")
-    )
-    anchored = materialize(anchored.withColumn("set_no", F.monotonically_increasing_id()))
-    others = F.explode(F.array_remove("items", F.col("item"))).alias("item")
-    larger = (
-        anchored.where(F.col("size") > 1)
-        .join(spread(baskets, "basket_id", "item"), "item")
-        .select("set_no", "size", "basket_id", "weight", others)
-        .join(baskets, ["basket_id", "item"], "left_semi")
-        .groupBy("set_no", "size", "basket_id", "weight")
-        .count()
-        .where(F.col("count") == F.col("size") - 1)
-        .groupBy("set_no")
-        .agg(F.sum("weight").alias("support"))
-        .join(anchored.select("set_no", "items"), "set_no")
+        .select("items", "size", "rarest.*", F.monotonically_increasing_id().alias("set_no"))
     )
-    return anchored.where(F.col("size") == 1).select("items", "support").unionByName(larger.drop("set_no"))
+    anchored, most_baskets = materialize_measured(anchored, F.max(F.when(F.col("size") > 1, F.col("n_baskets"))))
+    larger, bar = anchored.where(F.col("size") > 1), POPULAR
+    if most_baskets > bar:
+        bar = max(bar, DENSE_SHARE * baskets.agg(F.approx_count_distinct("basket_id")).first()[0])
+    supports = _searched_support(baskets, larger.where(F.col("n_baskets") <= bar))
+    if most_baskets > bar:
+        dense = larger.where(F.col("n_baskets") > bar)
+        needed = join_summary(baskets, dense.select(F.explode("items").alias("item")).distinct(), "item")
+        supports = supports.union(bitmap_support(item_bitmaps(needed), dense))
+    supports = supports.join(anchored.select("set_no", "items"), "set_no")
+    return anchored.where(F.col("size") == 1).select("items", "support").unionByName(supports.drop("set_no"))
 
 
 def son_candidates(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Column | None = None) -> DataFrame:
@@ -217,11 +257,13 @@ def son_candidates(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Co
 
     This is the first pass of Savasere, Omiecinski and Navathe (1995); it misses no frequent set. A
     basket's chunk is ``chunk_by``, by default a hash of its id, modulo ``n_chunks``. The share is
-    rounded down for single items and up for larger sets. Keep it at 3 or more: at 1, every subset of
-    every basket is a candidate.
+    rounded down for single items and up for larger sets. At 1, every subset of every basket is a
+    candidate, so hashed chunks must each have a share of at least :data:`LEAST_SHARE` on average.
     """
     if support < 1 or n_chunks < 1:
         raise ValueError("support and n_chunks must be at least 1")
+    if chunk_by is None and n_chunks > max(support // LEAST_SHARE, 1):
+        raise ChunkError(f"a support of {support} allows {max(support // LEAST_SHARE, 1)} chunks at most")
     chunk = F.pmod(F.xxhash64("basket_id") if chunk_by is None else chunk_by, F.lit(n_chunks))
     chunked = baskets.withColumn("chunk", chunk.cast("int"))
     sizes = dict(chunked.groupBy("chunk").agg(F.count_distinct("basket_id")).collect())
@@ -232,8 +274,9 @@ def son_candidates(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Co
 
     items = materialize(frequent_items(chunked, single_support, ["chunk"]))
     extensible = items.where(F.col("support") >= larger_support)
-    larger = _larger_itemsets(chunked, extensible, larger_support, least_support, ["chunk"], None, POPULAR)
-    return reduce(DataFrame.unionByName, larger, _singletons(items)).select("items").distinct()
+    families = _families(chunked, extensible, larger_support, least_support, ["chunk"], None, POPULAR)
+    larger = spelled_out(reduce(DataFrame.unionByName, families))
+    return larger.select("items").union(items.select(F.array("item"))).distinct()
 
 
 def son_itemsets(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Column | None = None) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.text import comma_list
 from patronlens.operators import itemsets
+from patronlens.operators.bitmaps import bitmap_support, item_bitmaps
+from patronlens.operators.fp_growth import count_by_size, spelled_out
 from patronlens.operators.interactions import distinct_pairs
 from patronlens.operators.joins import join_summary
+from patronlens.operators.ranking import top_per_group
 from patronlens.operators.reviews import state_listings
 from patronlens.sources.tables import read_table, read_tables
 from patronlens.workspace import materialize
@@ -32,6 +35,24 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, support: int = SUPPORT
     return itemsets.sort_itemsets(frequent).select(*itemset_columns(), "support")
 
 
+def frequent_set_census(spark: SparkSession, data_dir: str, support: int = 5) -> DataFrame:
+    """Count the frequent sets of each size and support without listing them, to choose a support before mining."""
+    return count_by_size(itemsets.frequent_families(_baskets(spark, data_dir), support))
+
+
+def leading_set_support(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Count on bitmaps the users who visited each combination of a state's ``k`` most visited businesses."""
+    baskets = _baskets(spark, data_dir).withColumn("weight", F.lit(1))
+    listings = state_listings(read_table(spark, data_dir, "businesses")).distinct()
+    counted = itemsets.frequent_items(baskets, 1).join(listings.withColumnRenamed("business_id", "item"), "item")
+    leaders = materialize(top_per_group(counted, ["state"], [F.desc("support"), "item"], k))
+    families = leaders.groupBy("state").agg(F.sort_array(F.collect_list("item")).alias("optional"))
+    sets = spelled_out(families.withColumn("items", F.array().cast("array<string>"))).where(F.size("items") > 1)
+    sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
+    supports = bitmap_support(item_bitmaps(baskets.join(leaders, "item", "left_semi")), sets)
+    return sets.join(supports, "set_no").select("state", *itemset_columns(), "support")
+
+
 def watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users who visited all businesses of each watched set; sets without any are left out."""
     watched = itemsets.as_itemsets(read_table(spark, data_dir, "watched_sets"), "business_ids")

@@ -23,6 +23,18 @@ _FREQUENT = with_frequent(f"SELECT 0, user_id, business_id, 8 FROM {_VISITS}")
 
 FREQUENT_ITEMSETS = f"{_FREQUENT} SELECT {ITEMSET}, support FROM frequent"
 
+FREQUENT_SET_CENSUS = f"""{with_frequent(f"SELECT 0, user_id, business_id, 5 FROM {_VISITS}")}
+    SELECT len(items)::INTEGER AS set_size, support, count(*) AS n_sets FROM frequent GROUP BY ALL"""
+
+_LEADERS = f"""(
+    SELECT state, business_id FROM {_VISITS}
+    JOIN (SELECT DISTINCT business_id, state FROM businesses WHERE state IS NOT NULL) USING (business_id)
+    GROUP BY state, business_id QUALIFY row_number() OVER (PARTITION BY state ORDER BY count(*) DESC, business_id) <= 5)"""
+
+LEADING_SET_SUPPORT = f"""
+    {with_frequent(f"SELECT state, user_id, business_id, 1 FROM {_VISITS} JOIN {_LEADERS} USING (business_id)")}
+    SELECT scope AS state, {ITEMSET}, support FROM frequent WHERE len(items) > 1"""
+
 WATCHED_SET_SUPPORT = f"""
     SELECT set_id, set_size, count(*) AS support
     FROM (SELECT set_id, set_size FROM {WATCHED_ITEMS} JOIN {_VISITS} USING (business_id)

@@ -96,3 +96,12 @@ def _summed_over_stages(spark: SparkSession, metric: str) -> Iterator[Callable[[
 
 rows_read = partial(_summed_over_stages, metric="inputRecords")
 rows_shuffled = partial(_summed_over_stages, metric="shuffleWriteRecords")
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells, after the ``with`` block, how many stages it had."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    first = int(scheduler.nextStageId())
+    yield lambda: end - first
+    end = int(scheduler.nextStageId())

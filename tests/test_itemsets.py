@@ -1,15 +1,22 @@
 """Itemset mining against hand-worked baskets and brute force."""
 
+import math
 import random
+from itertools import combinations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from patronlens.operators import itemsets
+from patronlens.operators.fp_growth import count_by_size, grow
 from patronlens.plans import itemsets as analyses
 from patronlens.sources.tables import INTERACTIONS, read_table
+from patronlens.workspace import materialize
 from tests import brute_force
-from tests.examples import VISITS
-from tests.support import assert_rows, data_dir, rows_of
+from tests.examples import VISITS, repeatable
+from tests.support import assert_rows, data_dir, rows_of, rows_shuffled, stages_run
 
 BASKETS = "basket_id string, item string"
 
@@ -35,10 +42,61 @@ def test_large_baskets_are_held_back_without_losing_sets(frame, support, large_b
     assert_rows(found, brute_force.itemset_counts(rows, support))
 
 
-def test_long_tails_are_mined_level_by_level(frame, monkeypatch):
-    monkeypatch.setattr(itemsets, "LONGEST_TAIL", 2)
+@pytest.mark.parametrize("max_size", [None, 3])
+def test_a_projection_too_large_for_one_tree_is_divided(frame, monkeypatch, max_size):
+    monkeypatch.setattr(itemsets, "TREE_ITEMS", 25)
     rows = random_baskets(1)
-    assert_rows(itemsets.frequent_itemsets(frame(rows, BASKETS), 4), brute_force.itemset_counts(rows, 4))
+    expected = [row for row in brute_force.itemset_counts(rows, 4) if len(row[0]) <= (max_size or math.inf)]
+    assert_rows(itemsets.frequent_itemsets(frame(rows, BASKETS), 4, max_size=max_size), expected)
+
+
+@repeatable
+@given(st.lists(st.sets(st.sampled_from("abcdefg")), max_size=12), st.integers(1, 4))
+def test_the_families_of_a_tree_hold_each_frequent_set_once(baskets, support):
+    families = grow([(sorted(basket), 1) for basket in baskets], [], [], len(baskets) + 1, support, None)
+    found = [
+        (sorted([*items, *chosen]), n)
+        for items, optional, n in families
+        for size in range(len(optional) + 1)
+        for chosen in combinations(optional, size)
+    ]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    assert sorted(found)[1:] == sorted(brute_force.itemset_counts(rows, support))
+
+
+def long_pattern(size: int) -> set[tuple[str, str]]:
+    """Three baskets with all items of a pattern, and six that each lack one of them."""
+    return {(f"u{i}", f"i{item:02}") for i in range(-3, 6) for item in range(size) if item != i}
+
+
+def test_longer_patterns_take_no_more_shuffles(spark, frame):
+    n_stages = []
+    for size in (4, 14):
+        with stages_run(spark) as count:
+            found = rows_of(itemsets.frequent_itemsets(frame(long_pattern(size), BASKETS), 3))
+        n_stages.append(count())
+        assert sorted(found) == sorted(brute_force.itemset_counts(long_pattern(size), 3))
+    assert n_stages[1] <= n_stages[0] + 2
+
+
+def test_a_trillion_sets_are_counted_without_being_listed(frame):
+    rows = [(user, f"i{item}") for user in "uvw" for item in range(40)]
+    census = count_by_size(itemsets.frequent_families(frame(rows, BASKETS), 2))
+    assert_rows(census, [(size, 3, math.comb(40, size)) for size in range(1, 41)])
+
+
+def test_sets_of_popular_items_take_no_row_per_basket(spark, frame):
+    n_baskets, divisors = 70_000, [2, 3, 4, 5, 6, 7, 10, 69_997]
+    numbers = spark.range(1, n_baskets + 1).withColumn("divisor", F.explode(F.lit(divisors)))
+    baskets = numbers.where("id % divisor = 0").selectExpr("string(id) AS basket_id", "string(divisor) AS item", "id")
+    baskets = materialize(baskets.union(spark.range(1, n_baskets, 2).selectExpr("string(id)", "'odd'", "id")))
+    sets = {chosen: sorted(map(str, chosen)) for size in (1, 2, 3, 4, 5) for chosen in combinations(divisors, size)}
+    asked = frame([(items,) for items in [*sets.values(), ["2", "odd"], ["2", "unknown"]]], "items array<string>")
+    with rows_shuffled(spark) as count:
+        found = materialize(itemsets.itemset_support(baskets, asked, F.col("id") % 3 - 2))
+    holders = [(items, range(math.lcm(*chosen), n_baskets + 1, math.lcm(*chosen))) for chosen, items in sets.items()]
+    assert_rows(found, [(items, sum(number % 3 - 2 for number in own)) for items, own in holders if own])
+    assert count() < 3 * baskets.count() < sum(len(items) * len(own) for items, own in holders)
 
 
 @pytest.mark.parametrize("max_size", [1, 2, 3])
@@ -79,6 +137,11 @@ def test_support_must_be_positive(frame):
         itemsets.frequent_itemsets(frame([], BASKETS), 0)
 
 
+def test_hashed_chunks_must_each_keep_a_share_of_three(frame):
+    with pytest.raises(itemsets.ChunkError, match="2 chunks at most"):
+        itemsets.son_itemsets(frame([], BASKETS), 8, n_chunks=3)
+
+
 def test_preview_mines_a_fair_half_of_the_baskets(spark):
     folder = data_dir("sf0.01")
     baskets = itemsets.basket_items(read_table(spark, folder, "visits"))
