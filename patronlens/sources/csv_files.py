@@ -2,7 +2,7 @@
 
 There are three dialects. *Plain* files are raw exports: every comma separates, quotes are ordinary
 characters, and broken lines are expected. *Quoted* files follow RFC 4180 with one record per line.
-*Multiline* files may also have line breaks inside quotes, so that each must be read by a single task.
+*Multiline* files may also have line breaks inside quotes, which takes a count of the quotes first.
 """
 
 import uuid
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.numeric import decimal_number, is_finite
 from patronlens.sources.lines import first_line, read_lines, set_aside, with_origin
+from patronlens.sources.records import read_records
 
 Dialect = Literal["plain", "quoted", "multiline"]
 
@@ -58,20 +59,38 @@ def classify_csv_lines(lines: DataFrame, header: str | None) -> DataFrame:
     )
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
+def _reading_options() -> dict[str, str]:
+    # The reader needs some text to stand for null. By default that is the empty one, which is a valid id.
+    return {name: str(value) for name, value in QUOTED.items()} | {"nullValue": uuid.uuid4().hex}
+
+
+def read_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Quoted files, each under its own header, with fields taken by their position in ``schema``.
 
     A field that is missing, empty without quotes, or of another type is null.
     """
-    # The reader needs some text to stand for null. By default that is the empty one, which is a valid id.
-    return spark.read.schema(schema).options(**QUOTED, multiLine=multiline, nullValue=uuid.uuid4().hex).csv(path)
+    return spark.read.schema(schema).options(**_reading_options()).csv(path)
+
+
+def read_multiline_csv(spark: SparkSession, path: str, schema: str, folder_by: str | None = None) -> DataFrame:
+    """Like :func:`read_quoted_csv` where quotes may hold line breaks, with the origin that ``read_records`` gives."""
+    records = read_records(spark, path, [folder_by] if folder_by else [])
+    fields = F.explode(F.array(F.from_csv("raw_line", schema, _reading_options()))).alias("fields")
+    origin = records.drop("raw_line").columns
+    return records.select(*origin, fields).select(*origin, "fields.*")
 
 
 def _classify_quoted(spark: SparkSession, path: str, header: str | None, numbered: bool, multiline: bool) -> DataFrame:
     """The records of quoted files in the form that :func:`classify_csv_lines` gives."""
     names = (header or "").split(",")
     has_row_ids = numbered and [name.strip() for name in names[3:4]] == ["row_id"]
-    scan = read_quoted_csv(spark, path, f"{RECORD}, line_id bigint" if has_row_ids else RECORD, multiline)
+    schema = f"{RECORD}, row_id bigint" if has_row_ids else RECORD
+    if multiline:
+        records = read_multiline_csv(spark, path, schema).drop("file_path")
+    else:
+        records = with_origin(read_quoted_csv(spark, path, schema), numbered and not has_row_ids)
+    if has_row_ids:
+        records = records.withColumn("line_id", F.col("row_id")).drop("row_id")
     status = (
         F.when(F.col("user_id").isNull() | F.col("business_id").isNull(), "rejected")
         .when(is_finite("stars"), "rated")
@@ -79,7 +98,7 @@ def _classify_quoted(spark: SparkSession, path: str, header: str | None, numbere
         .otherwise("unrated")
     )
     raw_line = F.to_csv(F.struct("user_id", "business_id", "stars"))
-    return with_origin(scan, numbered and not has_row_ids).withColumns({"line_status": status, "raw_line": raw_line})
+    return records.withColumns({"line_status": status, "raw_line": raw_line})
 
 
 def read_interactions(

@@ -10,7 +10,7 @@ from patronlens.operators.ranking import number_runs
 from patronlens.sources.stored import VersionedFolder
 from patronlens.workspace import materialize
 
-_SPLIT = ["file_path", "file_block_start"]
+SPLIT = ["file_path", "file_block_start"]
 
 
 class InvalidLineError(ValueError):
@@ -22,31 +22,32 @@ def with_origin(scan: DataFrame, numbered: bool) -> DataFrame:
     columns = [F.col("_metadata.file_name").alias("file_name"), *scan.columns]
     if not numbered:
         return scan.select(*columns)
-    split = [F.col(f"_metadata.{name}").alias(name) for name in _SPLIT]
+    split = [F.col(f"_metadata.{name}").alias(name) for name in SPLIT]
     return scan.select(F.monotonically_increasing_id().alias("line_id"), *columns, *split)
 
 
 def store_lines(lines: DataFrame) -> DataFrame:
     """Scan the files once and store ``lines``. A ``line_id`` then counts from 0 through the files, by their paths."""
     stored = materialize(lines)
-    return number_runs(stored, _SPLIT, "line_id").drop(*_SPLIT) if _SPLIT[0] in stored.columns else stored
+    return number_runs(stored, SPLIT, "line_id").drop(*SPLIT) if SPLIT[0] in stored.columns else stored
 
 
-def _text(spark: SparkSession, path: str) -> DataFrame:
-    # By default a lone carriage return would end a line too.
-    return spark.read.schema("raw_line string").text(path, lineSep="\n")
+def text_scan(spark: SparkSession, path: str, folder_columns: Sequence[str] = ()) -> DataFrame:
+    """The files' lines as ``raw_line``. Only LF ends one; by default a lone carriage return would too."""
+    schema = ", ".join(f"{name} string" for name in ("raw_line", *folder_columns))
+    return spark.read.schema(schema).text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Every ``raw_line`` of a file, folder or pattern, :func:`with_origin`. Lines end in LF or CR LF."""
     line = F.col("raw_line")
     without_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return with_origin(_text(spark, path), numbered).withColumn("raw_line", without_end)
+    return with_origin(text_scan(spark, path), numbered).withColumn("raw_line", without_end)
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of the first file that has one, found without scanning the other files."""
-    files = _text(spark, path)
+    files = text_scan(spark, path)
     for uri in sorted(files.inputFiles()):
         in_file = F.col("_metadata.file_path").endswith(urlsplit(uri).path)
         line = files.where(in_file & (F.col("_metadata.file_block_start") == 0)).first()
