@@ -5,6 +5,7 @@ removed when the application ends.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
+# Per session with open freeing_shuffles blocks, the setting as each of them found it.
+_found_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -83,13 +87,20 @@ def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each query in a block as it ends, not at some later garbage collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Have Spark delete the shuffle files of each query in a block as it ends, not at some later garbage collection.
+
+    Blocks may overlap, also across threads. The session's own setting returns when the last of them ends.
+    """
+    with _settings_lock:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
