@@ -1,6 +1,7 @@
 """Command line for the file-based jobs. Each command's arguments are its job's parameters."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -8,7 +9,8 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from patronlens.jobs import graph, itemsets, predictions, reviews, similarity, tables
+from patronlens.jobs import evaluation, graph, itemsets, predictions, reviews, similarity, tables
+from patronlens.operators.itemsets import ChunkError
 from patronlens.session import build_session
 from patronlens.sources.lines import InvalidLineError
 
@@ -20,8 +22,12 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "two-pass-sets": itemsets.report_two_pass_sets,
     "similar-businesses": similarity.report_similar_businesses,
     "predict": predictions.report_predictions,
+    "split-ratings": evaluation.split_ratings,
+    "backtest": evaluation.backtest_recommendations,
     "betweenness": graph.report_betweenness,
     "communities": graph.report_communities,
+    "weak-points": graph.store_weak_points,
+    "path-index": graph.store_path_index,
     "load-reviews": tables.load_reviews,
     "load-ratings": tables.load_ratings,
     "extract-ratings": tables.extract_ratings,
@@ -36,12 +42,15 @@ _HELP = {
     "output_path": "where to write the result",
     "betweenness_path": "where to write the link scores",
     "method": "the algorithm",
+    "share": "the share of each user's ratings to hold out",
+    "cutoff": "the time, such as 2023-07-01, from which reviews are held out",
+    "list_length": "the number of businesses to recommend to each user",
     "min_shared": "link users with at least this many businesses in common",
     "min_similarity": "the least Jaccard similarity of a pair",
     "row_threshold": "keep the baskets with more lines than this",
     "by": "whose baskets to mine: a user's businesses, or a business's users",
     "support": "the least number of baskets that must hold a set",
-    "chunks": "the number of chunks that candidates are drawn from",
+    "chunks": "the number of chunks that candidates are drawn from; a third of the support at most",
     "max_cuts": "the number of links to remove",
     "score_on": "the graph that modularity is measured on",
     "count_repeats": "count a shared business once per combination of the two users' lines",
@@ -51,7 +60,7 @@ _HELP = {
     "business_field": "the JSON field that names the business",
     "rating_field": "the JSON field that holds the rating",
 }
-_COUNTS = ("support", "chunks", "max_cuts", "min_shared")
+_COUNTS = ("support", "chunks", "max_cuts", "min_shared", "list_length")
 
 
 def positive_integer(text: str) -> int:
@@ -64,6 +73,8 @@ def positive_integer(text: str) -> int:
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is bool:
         options = {"action": "store_true"}
+    elif parameter.annotation is datetime.datetime:
+        options = {"type": datetime.datetime.fromisoformat}
     elif get_origin(parameter.annotation) is Literal:
         options = {"choices": get_args(parameter.annotation)}
     else:
@@ -96,5 +107,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("patronlens").setLevel(logging.INFO)
     try:
         COMMANDS[command](build_session(f"patronlens {command}"), **arguments)
-    except (FileExistsError, InvalidLineError) as error:
+    except (FileExistsError, InvalidLineError, ChunkError) as error:
         raise SystemExit(f"patronlens {command}: {error}") from error

@@ -1,11 +1,13 @@
 """Predictors trained on the ratings and applied to the test pairs, and the parts they are made of."""
 
 import dataclasses
+import datetime
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens import filesystem
+from patronlens.jobs.evaluation import store_backtest, write_split
 from patronlens.jobs.predictions import fold_in_reviews
 from patronlens.operators.interactions import PAIR, distinct_pairs, named_pairs, usable_ratings
 from patronlens.operators.prediction import averages, neighbourhood
@@ -17,6 +19,8 @@ from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import read_table, read_tables
 from patronlens.workspace import scratch_path
 
+BACKTEST_CUTOFF = datetime.datetime(2023, 7, 1)
+
 
 def _train_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The ratings and the distinct test pairs."""
@@ -135,3 +139,23 @@ def blended_predictions(spark: SparkSession, data_dir: str, output_path: str | N
     folder = output_path or scratch_path(spark, "blend")
     filesystem.replace_text(spark, f"{folder}/blend.json", json.dumps(dataclasses.asdict(blend), indent=2))
     return predictions
+
+
+def train_test_split_job(
+    spark: SparkSession, data_dir: str, train_path: str | None = None, test_path: str | None = None, share: float = 0.2
+) -> DataFrame:
+    """Write the reviews as training and test files, holding out the latest ``share`` of each user's ratings."""
+    paths = train_path or scratch_path(spark, "train"), test_path or scratch_path(spark, "test")
+    return write_split(read_table(spark, data_dir, "reviews"), share, *paths)
+
+
+def recommendation_backtest_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    cutoff: datetime.datetime = BACKTEST_CUTOFF,
+    list_length: int = 10,
+) -> DataFrame:
+    """Measure the popular and the similar businesses, as of ``cutoff``, against what users reviewed from then on."""
+    path = output_path or scratch_path(spark, "backtest")
+    return store_backtest(read_table(spark, data_dir, "reviews"), cutoff, list_length, path)

@@ -127,3 +127,47 @@ PREDICTION_ERROR_REPORT = " UNION ALL ".join(
         "fallback": FALLBACK_PREDICTIONS,
     }.items()
 )
+
+TRAIN_TEST_SPLIT = """
+    WITH latest AS (
+        FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND isfinite(stars)
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, business_id ORDER BY posted_at DESC NULLS LAST, review_id DESC) = 1),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY posted_at DESC NULLS LAST, review_id DESC)
+                  <= count(*) OVER (PARTITION BY user_id) // 5 AS is_late
+        FROM latest)
+    SELECT user_id, business_id, review_id, stars, if(is_late, 'test', 'train') AS split,
+           bool_and(is_late) OVER (PARTITION BY business_id) AS is_cold
+    FROM placed"""
+
+# Every business is scored for every user here.
+RECOMMENDATION_BACKTEST = """
+    WITH pairs AS (
+        SELECT user_id, business_id, min(posted_at) < TIMESTAMP '2023-07-01' AS is_before FROM reviews
+        WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND posted_at IS NOT NULL GROUP BY ALL),
+    history AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY business_id) AS size FROM pairs WHERE is_before),
+    users AS (
+        SELECT user_id, count(*) FILTER (NOT is_before) AS n_targets FROM pairs
+        GROUP BY user_id HAVING n_targets > 0 AND bool_or(is_before)),
+    similarities AS (
+        SELECT a.business_id AS known, b.business_id, count(*) / (a.size + b.size - count(*)) AS score
+        FROM history a JOIN history b USING (user_id) GROUP BY a.business_id, b.business_id, a.size, b.size),
+    scores AS (
+        SELECT 'popular' AS recommender, user_id, business_id, size AS score
+        FROM users, (SELECT DISTINCT business_id, size FROM history)
+        UNION ALL
+        SELECT 'similar', user_id, s.business_id, max(score)
+        FROM users JOIN history h USING (user_id) JOIN similarities s ON known = h.business_id GROUP BY ALL),
+    lists AS (
+        SELECT *, row_number() OVER (PARTITION BY recommender, user_id ORDER BY score DESC, business_id) AS place
+        FROM scores LEFT JOIN pairs USING (user_id, business_id) WHERE is_before IS NOT TRUE QUALIFY place <= 10),
+    outcomes AS (
+        SELECT recommender, user_id, count(*) AS listed, count(is_before) AS hits,
+               min(place) FILTER (NOT is_before) AS first_hit
+        FROM lists GROUP BY ALL)
+    SELECT recommender, count(user_id) AS n_users, coalesce(sum(listed), 0)::BIGINT AS n_listed,
+           coalesce(sum(hits), 0)::BIGINT AS n_hits, coalesce(sum(hits / n_targets), 0) / nullif(n_users, 0) AS recall,
+           coalesce(sum(1 / first_hit), 0) / nullif(n_users, 0) AS mrr
+    FROM (VALUES ('popular'), ('similar')) names(recommender) LEFT JOIN users ON true
+    LEFT JOIN outcomes USING (recommender, user_id) GROUP BY recommender"""

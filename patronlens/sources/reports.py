@@ -32,20 +32,26 @@ def write_json_report(report: DataFrame, path: str) -> None:
 
 
 def write_delimited(
-    rows: DataFrame, path: str, header: str, separator: str = ",", order: Sequence[str | Column] = ()
+    rows: DataFrame,
+    path: str,
+    header: str,
+    separator: str = ",",
+    order: Sequence[str | Column] = (),
+    quoted: bool = False,
 ) -> None:
     """Write the columns that ``header`` names, with that header at the top of every part.
 
-    A value is written as it is, and quoted only if it holds the separator or a line break.
+    A value is written as it is, and quoted only if it holds the separator or a line break. For readers of the
+    ``quoted`` dialects, so is one that is empty or holds a quote.
     """
-    types = dict(rows.dtypes)
+    types, needs_quotes = dict(rows.dtypes), r'["\r\n]|\A\z' if quoted else r"[\r\n]"
 
     def field(name: str) -> Column:
         if types[name] == "double":
             return plain_number(name)
         value = F.col(name).cast("string")
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.contains(separator) | value.rlike("[\r\n]"), quoted).otherwise(value)
+        in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.contains(separator) | value.rlike(needs_quotes), in_quotes).otherwise(value)
 
     line = F.concat_ws(separator, *[field(name.strip()) for name in header.split(",")])
     # The low 33 bits of this id count the rows within a partition.

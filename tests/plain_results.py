@@ -234,6 +234,18 @@ class PlainResults:
     def frequent_itemsets(self):
         return listed(self.frequent.items())
 
+    def frequent_set_census(self):
+        counts = Counter((len(items), n) for items, n in brute_force.itemset_counts(self.visits, 5))
+        return [(*shape, n_sets) for shape, n_sets in counts.items()]
+
+    def leading_set_support(self):
+        visitors, rows = sets_of(pair[::-1] for pair in self.visits), []
+        for state, own in sets_of((state, id_) for id_ in visitors for state in self.states[id_]).items():
+            leaders = [id_ for _, id_, _ in ranked({id_: len(visitors[id_]) for id_ in own}, 5)]
+            sets = [(ids, self._support(set(ids))) for size in range(2, 6) for ids in combinations(leaders, size)]
+            rows += [(state, *row) for row in listed(sets) if row[2]]
+        return rows
+
     def all_watched_supports(self):
         return [(set_id, len(ids), self._support(ids)) for set_id, ids in self.watched.items() if ids]
 
@@ -451,6 +463,32 @@ class PlainResults:
             report.append((name, len(errors), math.sqrt(fmean(error**2 for error in errors)), fmean(errors), n_close))
         return report
 
+    def train_test_split_job(self):
+        in_order = sorted(usable(self.reviews), key=lambda row: (row.posted_at or datetime.datetime.min, row.review_id))
+        latest = {row.pair: row for row in in_order}
+        per_user = grouped((row.user_id, row) for row in in_order if latest[row.pair] is row)
+        tested = {row.pair for own in per_user.values() for row in own[len(own) - len(own) // 5 :]}
+        trained = {business for _, business in latest.keys() - tested}
+        return [
+            (*pair, row.review_id, row.stars, "test" if pair in tested else "train", pair[1] not in trained)
+            for pair, row in latest.items()
+        ]
+
+    def recommendation_backtest_job(self, cutoff=datetime.datetime(2023, 7, 1)):
+        dated = [row for row in self.reviews if row.posted_at]
+        history = set(pairs_of([row for row in dated if row.posted_at < cutoff]))
+        targets = {user: own for user, own in sets_of(set(pairs_of(dated)) - history).items() if user in dict(history)}
+        if not targets:
+            return [(name, 0, 0, 0, None, None) for name in ("popular", "similar")]
+        report = []
+        for name, rows in grouped((row[0], row[1:]) for row in brute_force.recommendations(history, 10)).items():
+            hits = grouped((user, place) for user, place, business in rows if business in targets.get(user, ()))
+            recall = fmean(len(hits.get(user, ())) / len(own) for user, own in targets.items())
+            mrr = sum(1 / min(places) for places in hits.values()) / len(targets)
+            n_listed = sum(user in targets for user, *_ in rows)
+            report.append((name, len(targets), n_listed, sum(map(len, hits.values())), recall, mrr))
+        return report
+
     # The user graph
 
     def weighted_links(self, threshold):
@@ -508,6 +546,19 @@ class PlainResults:
     def shortest_path_counts(self):
         return [(paths[0][0], paths[0][-1], len(paths[0]) - 1, len(paths)) for paths in self._paths()]
 
+    def acquaintance_path_counts(self):
+        acquainted = set(self._links(2))
+        return [row for row in self.shortest_path_counts() if row[:2] in acquainted]
+
+    def cut_user_impact(self):
+        return brute_force.cut_vertices(self.links)
+
+    def betweenness_after_top_cuts(self):
+        before = brute_force.betweenness(self.links)
+        per_network = grouped((self.networks[link[0]], (-score, link)) for link, score in before.items())
+        after = brute_force.betweenness(set(self.links) - {min(own)[1] for own in per_network.values()})
+        return [(*link, float(before[link]), float(score)) for link, score in after.items()]
+
     def link_betweenness(self):
         return [(*link, float(score)) for link, score in brute_force.betweenness(self.links).items()]
 

@@ -8,11 +8,13 @@ import pytest
 from patronlens.cli import main
 from patronlens.jobs.tables import DictionaryTable, RatingTable, export_by_state, read_export
 from patronlens.operators.dictionaries import extend_ids
-from patronlens.sources.csv_files import read_interactions
+from patronlens.operators.graph.hub_labels import look_up_paths
+from patronlens.plans.graph_sql import WEAK_POINTS
+from patronlens.sources.csv_files import read_interactions, write_quoted_csv
 from patronlens.sources.stored import VersionedFolder
-from patronlens.sources.tables import INTERACTIONS, RATINGS, REVIEWS
+from patronlens.sources.tables import INTERACTIONS, RATINGS, REVIEWS, read_table
 from tests.examples import BY_HAND, TRAIN, TWO_CIRCLES, TWO_CIRCLES_BETWEENNESS, VISITS
-from tests.support import assert_rows, report_text
+from tests.support import assert_matches_sql, assert_rows, report_text
 
 REVIEW_LINES = [
     json.dumps(dict(zip(["user_id", "business_id", "stars", "useful", "text"], review, strict=True)))
@@ -105,8 +107,10 @@ def test_itemset_report(run, file_of, out, arguments, body):
 
 
 def test_itemset_report_with_candidates_that_all_fail(run, file_of, out):
-    visits = ["user_id,business_id", *[(f"u{i}", item) for i, item in enumerate("abcdef")]]
-    run("frequent-sets", "user", 2, file_of("visits.csv", visits), out, "--chunks", 3)
+    visits = ["user_id,business_id", *[(i, item) for i, item in enumerate("abcdef")]]
+    with pytest.raises(SystemExit, match="chunks at most"):
+        run("frequent-sets", "user", 2, file_of("visits.csv", visits), out, "--chunks", 3)
+    run("two-pass-sets", "user", 0, 2, file_of("visits.csv", visits), out, "--chunks", 3)
     assert report_text(out) == "Candidates: \n('a'), ('b'), ('c'), ('d'), ('e'), ('f')\n\nFrequent Itemsets: \n"
 
 
@@ -222,3 +226,23 @@ def test_dictionaries_only_grow(spark, frame, out):
     entries = [("user", "135", 0), ("user", "52", 1), ("user", "0", 2), ("business", "0", 0)]
     assert_rows(stored.read(), entries)
     assert_rows(extend_ids(stored.read(), frame([("0", "")], INTERACTIONS)), [*entries, ("business", "", 1)])
+
+
+def test_weak_points_are_stored_and_replaced(spark, run, file_of, odd_dir, tmp_path):
+    stored = VersionedFolder(spark, str(tmp_path / "out"))
+    write_quoted_csv(read_table(spark, odd_dir, "coreviews"), str(tmp_path / "in"))
+    run("weak-points", 4, tmp_path / "in", stored.path, "--dialect", "quoted")
+    assert assert_matches_sql(*stored.read_tables("links"), odd_dir, WEAK_POINTS) > 0
+    rows = [(user, "".join(link)) for link in TWO_CIRCLES for user in link]
+    run("weak-points", 1, file_of("circles.csv", ["user_id,business_id", *rows]), stored.path)
+    links, cut_users = stored.read_tables("links", "cut_users")
+    assert_rows(links.where("is_bridge"), [("B", "D", "B", "D", 2, True, True, True)])
+    assert_rows(cut_users, [("B", "A", 2, 2, 8), ("D", "A", 2, 3, 9)])
+
+
+def test_a_stored_path_index_answers_later_questions(spark, run, frame, file_of, tmp_path):
+    rows = [(user, "".join(link)) for link in TWO_CIRCLES for user in link]
+    run("path-index", 1, file_of("circles.csv", ["user_id,business_id", *rows]), tmp_path / "out")
+    (labels,) = VersionedFolder(spark, str(tmp_path / "out")).read_tables("labels")
+    asked = frame([("A", "F"), ("G", "E")], "source_id string, target_id string")
+    assert_rows(look_up_paths(labels, asked), [("A", "F", 3, 1), ("G", "E", 2, 2)])

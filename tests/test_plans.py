@@ -47,6 +47,8 @@ SQL = {
     interactions.user_cooccurrence: interactions_sql.USER_COOCCURRENCE,
     interactions.corated_stars: interactions_sql.CORATED_STARS,
     itemsets.frequent_itemsets: itemsets_sql.FREQUENT_ITEMSETS,
+    itemsets.frequent_set_census: itemsets_sql.FREQUENT_SET_CENSUS,
+    itemsets.leading_set_support: itemsets_sql.LEADING_SET_SUPPORT,
     itemsets.watched_set_support: itemsets_sql.WATCHED_SET_SUPPORT,
     itemsets.extend_frequent_pairs: itemsets_sql.EXTEND_FREQUENT_PAIRS,
     itemsets.chunk_candidate_sets: itemsets_sql.CHUNK_CANDIDATE_SETS,
@@ -74,6 +76,8 @@ SQL = {
     predictions.similar_business_predictions: predictions_sql.SIMILAR_BUSINESS_PREDICTIONS,
     predictions.state_cf_predictions: predictions_sql.STATE_CF_PREDICTIONS,
     predictions.prediction_error_report: predictions_sql.PREDICTION_ERROR_REPORT,
+    predictions.train_test_split_job: predictions_sql.TRAIN_TEST_SPLIT,
+    predictions.recommendation_backtest_job: predictions_sql.RECOMMENDATION_BACKTEST,
     graph.graph_adjacency: graph_sql.GRAPH_ADJACENCY,
     graph.links_counting_repeats: graph_sql.LINKS_COUNTING_REPEATS,
     graph.link_class_members: graph_sql.LINK_CLASS_MEMBERS,
@@ -82,6 +86,9 @@ SQL = {
     graph.graph_threshold_sweep: graph_sql.GRAPH_THRESHOLD_SWEEP,
     graph.network_favourite_businesses: graph_sql.NETWORK_FAVOURITE_BUSINESSES,
     graph.shortest_path_counts: graph_sql.SHORTEST_PATH_COUNTS,
+    graph.acquaintance_path_counts: graph_sql.ACQUAINTANCE_PATH_COUNTS,
+    graph.cut_user_impact: graph_sql.CUT_USER_IMPACT,
+    graph.betweenness_after_top_cuts: graph_sql.BETWEENNESS_AFTER_TOP_CUTS,
     graph.user_centrality: graph_sql.USER_CENTRALITY,
     graph.home_state_modularity: graph_sql.HOME_STATE_MODULARITY,
     graph.label_propagation_communities: graph_sql.LABEL_PROPAGATION_COMMUNITIES,
