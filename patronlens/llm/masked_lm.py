@@ -1,14 +1,16 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a model trained on the corpus.
 
-Tokens are words and runs of punctuation, with A to Z in lower case. The most frequent ones have ids of their own.
-Each other one is predicted as "a rare token of this length", and has the share of that probability that its exact
-count in the corpus gives it. So the model knows every token of the corpus, and grows with it.
-
-Training goes in passes over disjoint shares of the documents. In a pass, every task trains the current network
-on its own documents, and Spark averages the tasks' changes. The shape of the network bounds what that collects:
-the frequent tokens and the weights.
+Tokens are words and runs of punctuation, with A to Z in lower case, and the network predicts each of them from both
+sides. A frequent token is a leaf of its own. Any other one is spelled in three steps: its length, its beginning and its
+ending. Tokens that agree in all three share that leaf by their exact counts in the corpus. So the model knows every
+token of the corpus, and grows with it.
+
+Every token is a training target. The documents are dealt into batches by a hash of their text. For each batch the tasks
+add up the gradient of their windows, Spark adds up theirs, and one step follows that sum, so the model does not depend
+on how the corpus is partitioned. The shape of the network bounds what is collected: frequent tokens, and gradients.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -18,55 +20,82 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.arrays import ranges, records
+from patronlens.llm.arrays import binaries, bytes_of, ranges, records, scrambled
 from patronlens.llm.groups import hashed_in_partitions
-from patronlens.llm.tasks import broadcast, in_slices, text_function
+from patronlens.llm.tasks import broadcast, in_slices, text_function, text_slices
 from patronlens.llm.token_counts import BROADCAST_COUNTS, LOG_UNIT, count_tokens, split_counts, tokens_of
-from patronlens.llm.window_network import Shape, WindowNetwork
+from patronlens.llm.window_network import Shape, WindowNetwork, initial_weights, keep_in_range
 from patronlens.llm.words import Words
-from patronlens.workspace import materialize
+from patronlens.workspace import freeing_shuffles, materialize, scratch_path, scratch_scope
 
-# Rare tokens have the first ids, one for each length in bytes up to this.
-_RARE_LENGTHS = 16
 _LONGEST_KNOWN_BYTES = 64
-_SHUFFLED_BYTES = 1 << 22
-_STEP_TOKENS = 2048
+# Windows are sorted by their targets within this many bytes of text or leaves, and evaluated this many at a time.
+_SORTED_BYTES = 1 << 20
+_WINDOWS_AT_ONCE = 2048
+# A task's part of a batch has at least the first number of tokens if there are so many, and at most about the second.
+_PART_TOKENS = (30_000, 20_000_000)
+# No more gradients than this are collected. Those of further tasks are first added up in as many groups.
+_COLLECTED_GRADIENTS = 16
+# How quickly the running means of the gradient and of its square forget (Kingma and Ba, 2015).
+_DECAYS = np.array([[0.5], [0.95]], np.float32)
+
+
+def _spelled_leaves(tokens: Words, shape: Shape) -> np.ndarray:
+    """Each token's deep leaf, from its length in bytes and hashes of its first two bytes and of its last two."""
+    data, last = np.frombuffer(tokens.data, np.uint8), tokens.ends - 1
+    choice_of = (scrambled(np.arange(1 << 16, dtype=np.uint64)) % shape.n_classes).astype(np.intp).reshape(256, 256)
+    beginning = choice_of[data[tokens.starts], data[np.minimum(tokens.starts + 1, last)]]
+    ending = choice_of[data[np.maximum(last - 1, tokens.starts)], data[last]]
+    length = np.minimum(last - tokens.starts, shape.n_deep_classes - 1)
+    return shape.n_shallow + (length * shape.n_classes + beginning) * shape.n_classes + ending
+
+
+def _windows(leaves: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The numbers of some tokens among laid-out ``leaves``, their neighbours and their own leaves, in ascending order."""
+    places = np.flatnonzero(leaves != shape.n_leaves)
+    order, steps = np.argsort(leaves[places], kind="stable"), np.setdiff1d(np.arange(-shape.reach, shape.reach + 1), 0)
+    for start in range(0, len(order), _WINDOWS_AT_ONCE):
+        numbers = order[start : start + _WINDOWS_AT_ONCE]
+        yield numbers, leaves.take(places[numbers, None] + steps), leaves.take(places[numbers])
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """The frequent tokens, how often rare ones of each length occur, and the network's shape and weights."""
+    """The frequent tokens, the ``uses`` of each leaf in the corpus or else 1, and the network's shape and weights."""
 
     vocabulary: pa.Array
-    rare_uses: np.ndarray
+    uses: np.ndarray
     shape: Shape
     weights: np.ndarray
 
+    def network(self) -> WindowNetwork:
+        """The network, ready to be evaluated."""
+        return WindowNetwork(self.shape, self.weights, self.uses)
+
+    def leaves(self, tokens: Words) -> np.ndarray:
+        """The leaf of each token."""
+        leaves = pc.index_in(tokens.values(), self.vocabulary).fill_null(-1).to_numpy().copy()
+        rare = np.flatnonzero(leaves < 0)
+        leaves[rare] = _spelled_leaves(tokens.only(rare), self.shape)
+        return leaves
+
     def lay_out(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``tokens`` with a margin around each text, and the place of each token among them."""
-        known = pc.index_in(tokens.values(), self.vocabulary).fill_null(-1).to_numpy()
-        rare = np.minimum(tokens.ends - tokens.starts, _RARE_LENGTHS) - 1
-        reach, outside = self.shape.reach, self.shape.n_tokens
-        places = ranges(tokens.offsets[:-1] + reach * np.arange(1, len(tokens.offsets)), tokens.counts)
-        ids = np.full(len(tokens) + reach * len(tokens.offsets), outside, np.min_scalar_type(outside))
-        ids[places] = np.where(known < 0, rare, known + _RARE_LENGTHS)
-        return ids, places
-
-    def windows(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids on both sides of ``places``, and the masked ids at them."""
-        steps = [step for step in range(-self.shape.reach, self.shape.reach + 1) if step]
-        return np.column_stack([ids.take(places + step) for step in steps]), ids.take(places)
+        """The leaves of ``tokens`` with a margin on both sides of each text, and the offsets of the texts among them."""
+        reach, outside = self.shape.reach, self.shape.n_leaves
+        offsets = tokens.offsets + 2 * reach * np.arange(len(tokens.offsets))
+        leaves = np.full(offsets[-1], outside, np.min_scalar_type(outside))
+        leaves[ranges(offsets[:-1] + reach, tokens.counts)] = self.leaves(tokens)
+        return leaves, offsets
 
     def predict(self, tokens: Words) -> tuple[np.ndarray, Words]:
         """Each token's log-probability given its neighbours, and the rare tokens, which here count as seen once."""
-        network, (ids, places) = WindowNetwork(self.shape, self.weights), self.lay_out(tokens)
-        sharing = np.ones(self.shape.n_tokens)
-        sharing[:_RARE_LENGTHS] = np.maximum(self.rare_uses, 1)
-        found, order = -np.log(sharing).take(ids[places]), np.argsort(ids[places], kind="stable")
-        for start in range(0, len(order), _STEP_TOKENS):
-            step = order[start : start + _STEP_TOKENS]
-            found[step] += network.log_probabilities(*self.windows(ids, places[step]))
-        return found, tokens.only(np.flatnonzero(ids[places] < _RARE_LENGTHS))
+        network, leaves = self.network(), self.lay_out(tokens)[0]
+        own = leaves[leaves != self.shape.n_leaves]
+        is_rare = own >= self.shape.n_shallow
+        found = -np.log(self.uses).take(own) * is_rare
+        for numbers, contexts, targets in _windows(leaves, self.shape):
+            found[numbers] += network.log_probabilities(contexts, targets)
+        return found, tokens.only(np.flatnonzero(is_rare))
 
 
 @dataclass(frozen=True)
@@ -79,47 +108,64 @@ class MaskedModel:
 
 def _unigram_predictor(counts: DataFrame, shape: Shape, seed: int) -> Predictor:
     """The untrained predictor, from the ``counts`` of all tokens."""
-    counts = counts.withColumn("rare_id", F.least(F.length("token"), F.lit(_RARE_LENGTHS)) - 1)
     known = counts.where(F.length("token") <= _LONGEST_KNOWN_BYTES).orderBy(F.desc("n"), "token")
-    known = known.limit(shape.n_tokens - _RARE_LENGTHS).toArrow()
-    uses = np.zeros(shape.n_tokens)
-    for rare_id, n_uses in counts.groupBy("rare_id").sum("n").collect():
-        uses[rare_id] = n_uses
-    np.subtract.at(uses, known["rare_id"].to_numpy(), known["n"].to_numpy())
-    uses[_RARE_LENGTHS : _RARE_LENGTHS + len(known)] = known["n"].to_numpy()
-    network = WindowNetwork(shape)
-    network.start_from(uses, seed)
-    return Predictor(known["token"].combine_chunks(), uses[:_RARE_LENGTHS], shape, network.weights)
-
-
-def _train_pass(texts: DataFrame, predictor: Predictor, learning_rate: float, seed: int) -> Predictor:
-    """The predictor after each task has trained it on its ``texts`` with RMSProp, weighted by the tasks' tokens."""
-    shared, width = broadcast(texts.sparkSession, predictor), 2 * predictor.shape.reach + 1
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, draw = shared.value, np.random.default_rng(seed)
-        network, squares, n_steps, n_masked = WindowNetwork(start.shape, start.weights), 0, 0, 0
-        for batch in in_slices(batches, _SHUFFLED_BYTES):
-            ids, places = start.lay_out(tokens_of(batch["text"]))
-            # The windows tile the text, so every token is either masked or the neighbour of a masked one.
-            masked = draw.permutation(places[seed % width :: width])
-            for first in range(0, len(masked), _STEP_TOKENS):
-                step = masked[first : first + _STEP_TOKENS]
-                slopes = network.gradient(*start.windows(ids, step[np.argsort(ids[step], kind="stable")]))
-                n_steps, n_masked = n_steps + 1, n_masked + len(step)
-                squares += max(1 / n_steps, 0.02) * (slopes * slopes - squares)
-                network.weights -= learning_rate * slopes / np.sqrt(squares + 1e-2)
-                network.keep_in_range()
-        if n_masked:
-            change = network.weights - start.weights
-            places = np.arange(len(change), dtype=np.int32)
-            yield pa.record_batch({"place": places, "change": change, "n": np.full(len(change), n_masked)})
-
-    changes = texts.mapInArrow(train, "place int, change float, n bigint").groupBy("place")
-    places, means = changes.agg(F.sum(F.col("change") * F.col("n")) / F.sum("n")).toArrow().columns
-    weights = predictor.weights.copy()
-    weights[places.to_numpy()] += means.to_numpy()
-    return replace(predictor, weights=weights)
+    vocabulary, uses = known.limit(shape.n_shallow).toArrow()["token"].combine_chunks(), np.ones(shape.n_leaves)
+    speller = Predictor(vocabulary, uses[:0], shape, uses[:0])
+    leaf = text_function(lambda tokens: pa.array(speller.leaves(tokens_of(tokens))), "int")
+    leaves, n_uses = counts.select(leaf("token").alias("leaf"), "n").groupBy("leaf").sum("n").toArrow().columns
+    uses[leaves.to_numpy()] = n_uses.to_numpy()
+    return Predictor(vocabulary, uses, shape, initial_weights(shape, seed))
+
+
+def _batches(texts: DataFrame, predictor: Predictor, n_batches: int) -> tuple[DataFrame, int]:
+    """The laid-out ``leaves`` of the texts, stored by ``batch``, and the number of parts that each batch has."""
+    spark, n_tokens = texts.sparkSession, predictor.uses.sum() / n_batches
+    most, fewest = (math.ceil(n_tokens / size) for size in _PART_TOKENS)
+    n_parts, shared = max(min(most, spark.sparkContext.defaultParallelism), fewest), broadcast(spark, predictor)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            leaves, offsets = shared.value.lay_out(tokens_of(batch["text"]))
+            yield pa.record_batch({"leaves": binaries(leaves, leaves.itemsize * offsets), "batch": batch["batch"]})
+
+    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("text"), F.lit(n_batches)).cast("int"))
+    # Copies of a text share a batch, but not a task. The fixed order lets a task that is run again deal alike.
+    encoded = dealt.mapInArrow(encode, "leaves binary, batch int").sortWithinPartitions("batch", "leaves")
+    turn = (F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()) % n_parts
+    parts = encoded.withColumn("part", (F.col("batch") * n_parts + turn).cast("int"))
+    path = scratch_path(spark, "batches")
+    parts.repartitionById(n_batches * n_parts, "part").drop("part").write.partitionBy("batch").parquet(path)
+    return spark.read.schema(encoded.schema).parquet(path), n_parts
+
+
+def _gradient(batch: DataFrame, predictor: Predictor, n_parts: int) -> np.ndarray:
+    """The gradient of the negative log-likelihood, summed over all tokens of a ``batch``."""
+    shared, n_weights = broadcast(batch.sparkSession, predictor), len(predictor.weights)
+
+    def added(parts: Iterator[pa.RecordBatch]) -> np.ndarray:
+        terms = (np.frombuffer(term.as_buffer(), np.float32) for part in parts for term in part["slopes"])
+        return sum(terms, np.zeros(n_weights)).astype(np.float32)
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"slopes": [added(parts).tobytes()]})
+
+    def differentiate(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, shape, total = shared.value.network(), shared.value.shape, np.zeros(n_weights)
+        for texts in (part["leaves"][some] for part in parts for some in text_slices(part["leaves"], _SORTED_BYTES)):
+            slopes = np.zeros(n_weights, np.float32)
+            layers, leaves = shape.split(slopes), np.frombuffer(bytes_of(texts)[0], np.min_scalar_type(shape.n_leaves))
+            for _, contexts, targets in _windows(leaves, shape):
+                network.add_gradient(contexts, targets, layers)
+            total += slopes
+        yield pa.record_batch({"slopes": [total.astype(np.float32).tobytes()]})
+
+    sums = batch.select("leaves").mapInArrow(differentiate, "slopes binary")
+    if n_parts > _COLLECTED_GRADIENTS:
+        groups = sums.withColumn("group", F.spark_partition_id() % _COLLECTED_GRADIENTS).groupBy("group")
+        sums = groups.applyInArrow(add, "slopes binary")
+    gradient = added(iter(sums.toArrow().to_batches()))
+    shared.destroy()
+    return gradient
 
 
 def train_masked_model(
@@ -127,21 +173,30 @@ def train_masked_model(
     text_column: str = "text",
     shape: Shape | None = None,
     epochs: int = 1,
-    shares: int = 3,
-    learning_rate: float = 0.02,
+    n_batches: int = 32,
+    learning_rate: float = 0.1,
     seed: int = 0,
 ) -> MaskedModel:
-    """Train on all of ``documents``, ``epochs`` times, with the tasks' weights averaged after each of ``shares``.
+    """Train on every token of ``documents``, ``epochs`` times, with a step of Adam for each of ``n_batches``.
 
-    Repeated rows count as often as they occur. Without tokens, the model finds all ids equally likely. The weights
-    depend a little on how the documents are partitioned.
+    Repeated rows count as often as they occur, and null or empty texts not at all. Without tokens, the model finds all
+    leaves equally likely. Other columns are not read, so they may have any name. Another partitioning of the documents
+    changes the weights only by the rounding of sums.
     """
-    texts = documents.select(F.col(text_column).alias("text"))
-    counts = count_tokens(texts)
-    predictor = _unigram_predictor(counts, shape or Shape(), seed)
-    for number in range(epochs * shares):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
-        predictor = _train_pass(share, predictor, learning_rate, seed + number)
+    spark, texts = documents.sparkSession, documents.select(F.col(text_column).alias("text"))
+    with freeing_shuffles(spark):
+        counts = count_tokens(texts)
+        predictor, n_steps = _unigram_predictor(counts, shape or Shape(), seed), epochs * n_batches
+        with scratch_scope(spark):
+            (batches, n_parts), moments = _batches(texts, predictor, n_batches), 0
+            for step in range(n_steps):
+                slopes = _gradient(batches.where(F.col("batch") == step % n_batches), predictor, n_parts)
+                moments = _DECAYS * moments + (1 - _DECAYS) * np.stack([slopes, slopes * slopes])
+                mean, square = moments / (1 - _DECAYS ** (step + 1))
+                rate = learning_rate * min(1, 2 - 2 * step / n_steps)
+                weights = predictor.weights - rate * mean / np.sqrt(square + 0.01)
+                keep_in_range(predictor.shape, weights)
+                predictor = replace(predictor, weights=weights)
     return MaskedModel(predictor, counts)
 
 
@@ -156,7 +211,7 @@ def score_documents(
 
     Every token of a text is predicted, however long it is, and equal texts get equal scores. A token that the model
     has not seen counts as seen once. A null or empty text has a log-likelihood of 0 and a null perplexity. Rows with
-    null or repeated ids are scored like any other. No rows give no rows.
+    null or repeated ids are scored like any other, other columns may have any name, and no rows give no rows.
 
     Up to ``broadcast_counts`` counts are sent to the tasks and the others are joined, which gives the same scores.
     """
@@ -174,7 +229,8 @@ def score_documents(
             unlisted=pa.ListArray.from_arrays(unlisted.offsets, unlisted.values()),
         )
 
-    scores = text_function(score, "n_tokens bigint, predicted double, common bigint, unlisted array<binary>")
+    fields = "n_tokens bigint, predicted double, common bigint, unlisted array<binary>"
+    scores = text_function(score, fields, _SORTED_BYTES)
     rows = documents.select(F.col(id_column).alias("id"), scores(text_column).alias("of"))
     rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "id", "of.*"))
     in_tail = rows.select("row", F.explode("unlisted").alias("token")).join(hashed_in_partitions(tail), "token")

@@ -1,24 +1,27 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
-The neighbours' embeddings feed one hidden layer. The output is a softmax over classes of tokens and a second one
-within the token's class (Goodman, 2001), so a prediction costs the square root of the vocabulary.
+The neighbours' embeddings feed one hidden layer. Tokens are the leaves of a tree, and the output is a softmax at each
+node on the way to one (Goodman, 2001; Morin and Bengio, 2005). The first leaves lie two steps from the root and all
+others three, so a prediction costs a few small softmaxes whatever the number of leaves.
 """
 
 import itertools
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from patronlens.llm.arrays import offsets_of
+from patronlens.llm.arrays import offsets_of, run_offsets
 
-# With weights of at most this total and biases in this range, no exponential leaves 32-bit floats.
-_MAX_LOGIT = 60
-_BIAS_RANGE = (-25, 10)
+# With weights of at most this total, and priors and biases in their ranges, no exponential leaves 32-bit floats.
+_MAX_LOGIT = 45
+_MAX_BIAS = 10
+_MIN_PRIOR = -30
 
 
 class Shape(NamedTuple):
-    """``n_classes`` classes of as many tokens each, and the ``reach`` of the window to each side."""
+    """Each node has ``n_classes`` children, and the window has this ``reach`` to each side."""
 
     n_classes: int = 64
     reach: int = 2
@@ -26,81 +29,117 @@ class Shape(NamedTuple):
     hidden: int = 15
 
     @property
-    def n_tokens(self) -> int:
-        """The size of the vocabulary. This number itself stands for a place outside the text."""
-        return self.n_classes**2
+    def n_deep_classes(self) -> int:
+        """The children of the root, its last ones, whose leaves lie three steps down."""
+        return max(self.n_classes // 5, 1)
 
+    @property
+    def n_shallow(self) -> int:
+        """The leaves that lie two steps down."""
+        return (self.n_classes - self.n_deep_classes) * self.n_classes
 
-class WindowNetwork:
-    """The layers as views of one flat vector of ``weights``. The hidden layer ends in a constant 1 for the biases."""
-
-    def __init__(self, shape: Shape, weights: np.ndarray | None = None):
-        layers = [
-            (shape.n_tokens + 1, shape.embedding),
-            (2 * shape.reach * shape.embedding, shape.hidden + 1),
-            (shape.n_classes + 1, shape.hidden + 1, shape.n_classes),
+    @property
+    def n_leaves(self) -> int:
+        """The number of all leaves. This number itself stands for a place outside the text."""
+        return self.n_shallow + self.n_deep_classes * self.n_classes**2
+
+    def layers(self) -> list[tuple[int, ...]]:
+        """The sizes of the embeddings, of the hidden layer and of the output layers."""
+        return [
+            (self.n_shallow + self.n_classes**2 + 1, self.embedding),
+            (2 * self.reach * self.embedding, self.hidden + 1),
+            (2 * self.n_classes + 1, self.hidden + 1, self.n_classes),
         ]
-        offsets = offsets_of([math.prod(layer) for layer in layers])
-        self.shape, self.weights = shape, np.zeros(offsets[-1], np.float32) if weights is None else weights.copy()
-        self.embeddings, self.mixing, self.outputs = map(np.reshape, np.split(self.weights, offsets[1:-1]), layers)
-        self.to_class, self.to_token = self.outputs[0], self.outputs[1:]
-
-    def start_from(self, counts: np.ndarray, seed: int) -> None:
-        """Set the weights so that the network begins as the smoothed unigram model of the token ``counts``."""
-        draw = np.random.default_rng(seed)
-        self.embeddings[:] = draw.normal(0, 0.3, self.embeddings.shape)
-        self.mixing[:] = draw.normal(0, len(self.mixing) ** -0.5, self.mixing.shape)
-        counts = counts.reshape(self.shape.n_classes, -1) + 0.1
-        self.to_class[-1] = np.log(counts.sum(axis=1) / counts.sum())
-        self.to_token[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
-        self.keep_in_range()
-
-    def keep_in_range(self) -> None:
-        """Clip the output layers, which spares each softmax the search for its largest term."""
-        limit = _MAX_LOGIT / self.shape.hidden
-        self.outputs[:, :-1].clip(-limit, limit, out=self.outputs[:, :-1])
-        self.outputs[:, -1].clip(*_BIAS_RANGE, out=self.outputs[:, -1])
-
-    def _classes(self, targets: np.ndarray) -> list[tuple[int, slice]]:
-        """The classes of ascending ``targets``, each with its rows."""
-        bounds = np.searchsorted(targets, self.shape.n_classes * np.arange(self.shape.n_classes + 1)).tolist()
-        return [(number, slice(a, b)) for number, (a, b) in enumerate(itertools.pairwise(bounds)) if a < b]
-
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the hidden layer, and the unnormalised odds of all classes and of the target's classmates."""
-        inputs = self.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        hidden = np.tanh(inputs @ self.mixing)
+
+    def split(self, weights: np.ndarray) -> list[np.ndarray]:
+        """The :meth:`layers` as views of one flat vector."""
+        offsets = offsets_of([math.prod(layer) for layer in self.layers()])
+        return list(map(np.reshape, np.split(weights, offsets[1:-1]), self.layers()))
+
+
+def initial_weights(shape: Shape, seed: int) -> np.ndarray:
+    """Weights under which the network predicts its priors, whatever the neighbours."""
+    draw, weights = np.random.default_rng(seed), np.zeros(sum(map(math.prod, shape.layers())), np.float32)
+    embeddings, mixing, _ = shape.split(weights)
+    embeddings[:] = draw.normal(0, 0.1, embeddings.shape)
+    mixing[:] = draw.normal(0, len(mixing) ** -0.5, mixing.shape)
+    return weights
+
+
+def keep_in_range(shape: Shape, weights: np.ndarray) -> None:
+    """Clip the output layers, which spares each softmax the search for its largest term."""
+    outputs, limit = shape.split(weights)[2], _MAX_LOGIT / shape.hidden
+    outputs[:, :-1].clip(-limit, limit, out=outputs[:, :-1])
+    outputs[:, -1].clip(-_MAX_BIAS, _MAX_BIAS, out=outputs[:, -1])
+
+
+class WindowNetwork:
+    """The network with some ``weights``. Each softmax also gets the fixed priors that the leaves' ``uses`` give.
+
+    The hidden layer ends in a constant 1 for the biases. Deep leaves that differ only in their first step share the
+    weights of their last one, and their embedding.
+    """
+
+    def __init__(self, shape: Shape, weights: np.ndarray, uses: np.ndarray):
+        n, n_shallow = shape.n_classes, shape.n_shallow
+        self.shape, (self._embeddings, self._mixing, self._outputs) = shape, shape.split(weights)
+        deep = uses[n_shallow:].reshape(-1, n)
+        classes = np.append(uses[:n_shallow], deep.sum(axis=1)).reshape(n, n)
+        counts = np.vstack([classes.sum(axis=1), classes, deep])
+        self._layer_of = np.append(np.arange(n + 1), n + 1 + np.arange(len(deep)) % n)
+        self._nodes = self._outputs[self._layer_of]
+        self._nodes[:, -1] += np.log(counts / counts.sum(axis=1, keepdims=True)).clip(_MIN_PRIOR)
+        self._row_of = np.concatenate([np.arange(n_shallow), n_shallow + np.arange(deep.size) % n**2, [-1]])
+        self._row_of %= len(self._embeddings)
+
+    def _steps(self, targets: np.ndarray) -> Iterator[tuple[slice, list[tuple[int, slice]], np.ndarray]]:
+        """Per level, the ascending ``targets`` that reach it, its nodes with their share of those, and each choice."""
+        n, targets = self.shape.n_classes, targets.astype(np.intp)
+        deep = slice(np.searchsorted(targets, self.shape.n_shallow), None)
+        last_nodes, last_choices = np.divmod(targets[deep] - self.shape.n_shallow, n)
+        targets[deep] = self.shape.n_shallow + last_nodes
+        classes, choices = np.divmod(targets, n)
+        yield slice(None), [(0, slice(None))], classes
+        for rows, nodes, chosen in ((slice(None), 1 + classes, choices), (deep, n + 1 + last_nodes, last_choices)):
+            bounds = run_offsets(nodes).tolist()
+            yield rows, [(nodes[a], slice(a, b)) for a, b in itertools.pairwise(bounds)], chosen
+
+    def _hidden(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = self._embeddings.take(rows, axis=0).reshape(len(rows), -1)
+        hidden = np.tanh(inputs @ self._mixing)
         hidden[:, -1] = 1
-        logits = np.empty((2, len(targets), self.shape.n_classes), np.float32)
-        np.dot(hidden, self.to_class, out=logits[0])
-        for number, rows in self._classes(targets):
-            np.dot(hidden[rows], self.to_token[number], out=logits[1, rows])
-        return inputs, hidden, np.exp(logits, out=logits)
+        return inputs, hidden
 
-    def _places(self, targets: np.ndarray) -> np.ndarray:
-        """Where each target's class, and the target within it, lie among the flattened odds."""
-        n = self.shape.n_classes
-        return np.stack(np.divmod(targets, n)) + n * np.arange(2 * len(targets)).reshape(2, -1)
+    def _odds(self, hidden: np.ndarray, nodes: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """The unnormalised odds of the children of each row's node, and their total."""
+        odds = np.empty((len(hidden), self.shape.n_classes), np.float32)
+        for node, rows in nodes:
+            np.dot(hidden[rows], self._nodes[node], out=odds[rows])
+        return np.exp(odds, out=odds), odds @ np.ones(self.shape.n_classes, np.float32)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each of the ascending ``targets``, given its row of ``contexts``."""
-        odds = self._forward(contexts, targets)[2]
-        totals = odds @ np.ones(self.shape.n_classes, np.float32)
-        return (np.log(odds.take(self._places(targets))) - np.log(totals)).sum(axis=0)
-
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative :meth:`log_probabilities`, laid out like the ``weights``."""
-        inputs, hidden, errors = self._forward(contexts, targets)
-        errors *= (1 / (errors @ np.ones(self.shape.n_classes, np.float32)))[:, :, None]
-        errors.ravel()[self._places(targets)] -= 1
-        slopes = WindowNetwork(self.shape)
-        np.dot(hidden.T, errors[0], out=slopes.to_class)
-        back = np.empty_like(hidden)
-        for number, rows in self._classes(targets):
-            np.dot(hidden[rows].T, errors[1, rows], out=slopes.to_token[number])
-            np.dot(errors[1, rows], self.to_token[number].T, out=back[rows])
-        back = (back + errors[0] @ self.to_class.T) * (1 - hidden * hidden)
-        np.dot(inputs.T, back, out=slopes.mixing)
-        cells = contexts.astype(np.intp).reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), (back @ self.mixing.T).ravel())
-        return slopes.weights
+        """The log-probability of each of the ascending leaves ``targets``, given its row of ``contexts``."""
+        hidden, found = self._hidden(self._row_of.take(contexts))[1], np.zeros(len(targets))
+        for rows, nodes, chosen in self._steps(targets):
+            odds, totals = self._odds(hidden[rows], nodes)
+            found[rows] += np.log(odds[np.arange(len(odds)), chosen]) - np.log(totals)
+        return found
+
+    def add_gradient(self, contexts: np.ndarray, targets: np.ndarray, slopes: list[np.ndarray]) -> None:
+        """Add the gradient of the summed negative :meth:`log_probabilities` to the ``slopes`` of the layers."""
+        embedded = self._row_of.take(contexts)
+        inputs, hidden = self._hidden(embedded)
+        back = np.zeros_like(hidden)
+        for rows, nodes, chosen in self._steps(targets):
+            # Dividing the narrow factors by the totals is cheaper than dividing the odds.
+            errors, totals = self._odds(hidden[rows], nodes)
+            errors[np.arange(len(errors)), chosen] -= totals
+            scaled, passed = hidden[rows] / totals[:, None], np.empty_like(hidden[rows])
+            for node, own in nodes:
+                slopes[2][self._layer_of[node]] += scaled[own].T @ errors[own]
+                np.dot(errors[own], self._outputs[self._layer_of[node]].T, out=passed[own])
+            back[rows] += passed / totals[:, None]
+        back *= 1 - hidden * hidden
+        slopes[1] += inputs.T @ back
+        cells = embedded.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
+        np.add.at(slopes[0].ravel(), cells.ravel(), (back @ self._mixing.T).ravel())

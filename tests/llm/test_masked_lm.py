@@ -2,16 +2,19 @@
 
 import math
 import random
+import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from patronlens.llm import queries
-from patronlens.llm.masked_lm import score_documents, train_masked_model
+from patronlens.llm import masked_lm, queries
+from patronlens.llm.arrays import scrambled
+from patronlens.llm.masked_lm import Predictor, score_documents, train_masked_model
 from patronlens.llm.token_counts import BROADCAST_COUNTS, LOG_UNIT, count_tokens, split_counts, tokens_of
-from patronlens.llm.window_network import Shape, WindowNetwork
+from patronlens.llm.window_network import Shape, WindowNetwork, initial_weights
 from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose
 from tests.support import data_dir, rows_of
 
@@ -19,45 +22,101 @@ SMALL = Shape(n_classes=6)
 
 
 @pytest.fixture
-def network() -> WindowNetwork:
-    size = len(WindowNetwork(SMALL).weights)
-    return WindowNetwork(SMALL, np.random.default_rng(0).normal(0, 0.3, size).astype(np.float32))
+def weights() -> np.ndarray:
+    return np.random.default_rng(0).normal(0, 0.3, len(initial_weights(SMALL, 0))).astype(np.float32)
 
 
-def test_the_probabilities_of_all_tokens_add_up_to_one(network):
-    contexts = np.tile([3, 36, 0, 17], (SMALL.n_tokens, 1))
-    assert np.exp(network.log_probabilities(contexts, np.arange(SMALL.n_tokens))).sum() == pytest.approx(1, rel=1e-5)
+def network_of(weights: np.ndarray) -> WindowNetwork:
+    return WindowNetwork(SMALL, weights, 1.0 + np.arange(SMALL.n_leaves) % 7)
 
 
-def test_the_gradient_matches_finite_differences(network):
-    draw = np.random.default_rng(1)
-    batch = draw.integers(0, 37, (40, 4)), np.sort(draw.integers(0, 36, 40))
-    gradient = network.gradient(*batch)
+def plain_log_probabilities(predictor: Predictor, counts: Counter, text: str | None) -> list[float]:
+    """Each token's log-probability by a forward pass of its own, from the raw weights and the corpus's ``counts``."""
+    shape, known = predictor.shape, {token: leaf for leaf, token in enumerate(predictor.vocabulary.to_pylist())}
+    n, (embeddings, mixing, outputs) = shape.n_classes, shape.split(predictor.weights.astype(float))
+
+    @cache
+    def path(token: bytes) -> tuple[int, ...]:
+        if token in known:
+            return divmod(known[token], n)
+        ends = np.array([int.from_bytes((2 * token)[:2]), int.from_bytes((2 * token)[-2:])], np.uint64)
+        return n - 1 - max(shape.n_deep_classes - len(token), 0), *(scrambled(ends) % n).tolist()
+
+    def embedding(token: bytes | None) -> np.ndarray:
+        *deep, a, b = path(token) if token else (0, -1)
+        return embeddings[shape.n_shallow * len(deep) + a * n + b]
+
+    shallow, deep = np.split(predictor.uses, [shape.n_shallow])
+    below = [*shallow.reshape(-1, n, 1), *deep.reshape(-1, n, n)]
+    of_classes, found = np.array([own.sum() for own in below]), []
+    padded = [None] * shape.reach + plain_tokens(text) + [None] * shape.reach
+    for window in zip(*(padded[step:] for step in range(2 * shape.reach + 1)), strict=False):
+        token, neighbours = window[shape.reach], window[: shape.reach] + window[shape.reach + 1 :]
+        hidden = np.append(np.tanh(np.concatenate(list(map(embedding, neighbours))) @ mixing)[:-1], 1)
+        a, b, *rest = path(token)
+        steps = [(0, of_classes, a), (1 + a, below[a].sum(axis=1), b), *[(1 + n + b, below[a][b], c) for c in rest]]
+        odds = [(np.exp(hidden @ outputs[layer]) * priors, chosen) for layer, priors, chosen in steps]
+        shares = [own[chosen] / own.sum() for own, chosen in odds] + [counts[token] / below[a][b][c] for c in rest]
+        found.append(math.log(math.prod(shares)))
+    return found
+
+
+def plain_tokens(text: str | None) -> list[bytes]:
+    return re.findall(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+", (text or "").encode().lower())
+
+
+def mean_log_likelihood(documents, model) -> float:
+    return score_documents(documents, model).selectExpr("sum(log_likelihood) / sum(n_tokens)").first()[0]
+
+
+def test_the_probabilities_of_all_leaves_add_up_to_one(weights):
+    contexts = np.tile([3, SMALL.n_leaves, 0, 47], (SMALL.n_leaves, 1))
+    found = network_of(weights).log_probabilities(contexts, np.arange(SMALL.n_leaves))
+    assert np.exp(found).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_the_gradient_matches_finite_differences(weights):
+    draw, gradient = np.random.default_rng(1), np.zeros_like(weights)
+    batch = draw.integers(0, SMALL.n_leaves + 1, (40, 4)), np.sort(draw.integers(0, SMALL.n_leaves, 40))
+    network_of(weights).add_gradient(*batch, SMALL.split(gradient))
     for place in range(0, len(gradient), 7):
         step = np.float32(0.01) * (np.arange(len(gradient)) == place)
-        less, more = (WindowNetwork(SMALL, network.weights + by).log_probabilities(*batch) for by in (-step, step))
+        less, more = (network_of(weights + by).log_probabilities(*batch) for by in (-step, step))
         assert gradient[place] == pytest.approx((less - more).sum() / 0.02, abs=2e-3)
 
 
 def test_tokens_are_predicted_from_both_sides(frame):
     # A made-up language of random pairs: only the right neighbour gives away "a3", and only the left one "b3".
     draw = random.Random(0)
-    texts = [" ".join(f"a{n} b{n}" for n in draw.choices(range(10), k=500)) for _ in range(1501)]
+    texts = [" ".join(f"a{n} b{n}" for n in draw.choices(range(10), k=500)) for _ in range(401)]
     model = train_masked_model(frame(enumerate(texts[1:]), DOCUMENTS).repartition(2), shape=SMALL)
     found, _ = model.predictor.predict(tokens_of(pa.array(texts[:1])))
     assert min(found[0::2].mean(), found[1::2].mean()) > math.log(0.8)
 
 
-def test_training_helps_on_held_out_documents(spark):
+def test_training_helps_on_held_out_documents_and_on_their_rare_words(spark):
     documents = queries.read_corpus_table(spark, data_dir("sf0.1"), "documents")
     training, held_out = documents.where("doc_id % 10 != 0"), documents.where("doc_id % 10 = 0")
-    untrained, trained = (
-        score_documents(held_out, train_masked_model(training, epochs=epochs))
-        .selectExpr("sum(log_likelihood) / sum(n_tokens)")
-        .first()[0]
-        for epochs in (0, 1)
-    )
-    assert trained > untrained + 0.3
+    untrained, trained = (train_masked_model(training, epochs=epochs) for epochs in (0, 1))
+    assert mean_log_likelihood(held_out, trained) > mean_log_likelihood(held_out, untrained) + 0.9
+
+    # Rare words of one length that trade places, within their text, are told apart by their neighbours.
+    texts, known = [plain_tokens(text) for text, in rows_of(held_out.select("text"))], trained.predictor.vocabulary
+    known, swapped = set(known.to_pylist()), [list(tokens) for tokens in texts]
+    for tokens in swapped:
+        rare = [place for place, token in enumerate(tokens) if len(token) == 8 and token not in known]
+        for place, token in zip(rare, [tokens[place] for place in reversed(rare)], strict=True):
+            tokens[place] = token
+    before, after = (trained.predictor.predict(tokens_of(pa.array(map(b" ".join, own))))[0] for own in (texts, swapped))
+    assert abs(before.sum() - after.sum()) > 1
+
+
+def test_the_model_does_not_depend_on_the_partitioning(spark, monkeypatch):
+    documents = queries.read_corpus_table(spark, data_dir("sf0.01"), "documents")
+    in_one = train_masked_model(documents.coalesce(1), n_batches=6)
+    monkeypatch.setattr(masked_lm, "_PART_TOKENS", (1, 4000))
+    in_many = train_masked_model(documents.repartition(64), n_batches=6)
+    assert mean_log_likelihood(documents, in_many) == pytest.approx(mean_log_likelihood(documents, in_one), abs=1e-3)
 
 
 def test_query_scores_every_document(spark):
@@ -67,10 +126,11 @@ def test_query_scores_every_document(spark):
 
 
 def test_the_probabilities_of_all_tokens_of_the_corpus_add_up_to_one(frame):
-    # Made-up words of all lengths, far more than the network has ids for, each with a count of its own.
+    # Made-up words of all lengths, far more than the network has leaves for, each with a count of its own.
     words = [letter * length for letter in "abcdefgh" for length in (*range(1, 20), 100)]
+    words += [f"{first}x{last}" for first in "abcdefghijklmnopqrstuvw" for last in "abcdefghijklmnopqrstuvw"]
     corpus = frame([(n, f"{word} " * n) for n, word in enumerate(words, 1)], DOCUMENTS)
-    model = train_masked_model(corpus, shape=SMALL)
+    model = train_masked_model(corpus, shape=SMALL, n_batches=4)
     scored = score_documents(frame(enumerate([*words, "zzz"]), DOCUMENTS), model, broadcast_counts=50)
     *seen, unseen = (math.exp(row.log_likelihood) for row in scored.orderBy("doc_id").collect())
     assert sum(seen) == pytest.approx(1, rel=1e-4)
@@ -97,13 +157,10 @@ def test_counts_may_be_of_any_size(frame):
 
 @pytest.mark.parametrize(("shape", "broadcast_counts"), [(None, BROADCAST_COUNTS), (SMALL, 200), (SMALL, 0)])
 def test_odd_rows_are_scored_as_if_each_were_alone(odd_documents, shape, broadcast_counts):
-    model, expected = train_masked_model(odd_documents, shape=shape), []
-    counts = Counter(tokens_of(pa.array([text for _, text in ODD_DOCUMENTS])).values().to_pylist())
+    model, expected = train_masked_model(odd_documents, shape=shape, n_batches=4), []
+    counts = Counter(token for _, text in ODD_DOCUMENTS for token in plain_tokens(text))
     for doc_id, text in ODD_DOCUMENTS:
-        tokens = tokens_of(pa.array([text], pa.string()))
-        known = set(model.predictor.vocabulary.to_pylist())
-        shares = [1 if token in known else counts[token] for token in tokens.values().to_pylist()]
-        each = model.predictor.predict(tokens)[0] + np.log(shares)
+        each = np.array(plain_log_probabilities(model.predictor, counts, text))
         perplexity = pytest.approx(math.exp(-each.mean()), rel=1e-4) if len(each) else None
         expected.append((doc_id, len(each), pytest.approx(each.sum(), rel=1e-4), perplexity))
     scored = score_documents(odd_documents, model, broadcast_counts=broadcast_counts)
@@ -112,7 +169,7 @@ def test_odd_rows_are_scored_as_if_each_were_alone(odd_documents, shape, broadca
 
 
 def test_a_model_of_no_rows_is_uniform(frame, no_documents):
-    model = train_masked_model(no_documents)
+    model = train_masked_model(no_documents, n_batches=2)
     assert score_documents(no_documents, model).isEmpty()
     scored = score_documents(frame([(1, "Hello, world!")], DOCUMENTS), model).first()
-    assert (scored.n_tokens, scored.perplexity) == pytest.approx((4, Shape().n_tokens), rel=1e-4)
+    assert (scored.n_tokens, scored.perplexity) == pytest.approx((4, Shape().n_leaves), rel=1e-4)
