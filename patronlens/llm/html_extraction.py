@@ -4,10 +4,12 @@ Paragraphs pass points for their length and their commas to their ancestors. A c
 discounted by the share of its text that lies in links. The best container is kept, with those siblings that
 read like more of the same.
 
-Page furniture takes no part in the scoring. It is known by its tag, its class, the heading that opens it or, for
-a thread of comments, its shape.
+A class or id that sounds like page furniture is a penalty in that score. So an element around the winner always stays,
+and so does prose within it that has just one such word in a longer name. Only elements that are furniture by their
+tag, by the heading that opens them or by the shape of a thread of comments take no part.
 """
 
+import math
 import re
 import sys
 from collections import Counter
@@ -31,7 +33,8 @@ _CONTAINERS = set("article body center details div fieldset form header main sec
 _BLOCKS = _PARAGRAPHS | _LISTS_AND_QUOTES | _FURNITURE | _CONTAINERS
 _NOT_PROSE = set("audio button canvas iframe noscript script select style svg template textarea title video".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-# The open elements that a start tag ends, besides a paragraph or a heading.
+# The open elements that the start of any block ends, and those that the start of certain ones does.
+_SELF_ENDING = _HEADINGS | {"p"}
 _ENDS = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -49,6 +52,8 @@ _FURNITURE_HINTS = set(
     pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+# An article's own header holds its title.
+_FURNITURE_HINTS_IN_ARTICLES = _FURNITURE_HINTS - {"header"}
 _HINT = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" say nothing of the element itself.
 _QUALIFIED = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -66,6 +71,14 @@ _UNREADABLE = re.compile(r"</?[A-Za-z][^<>]*\Z|&#[0-9]{100,};?")
 # The share of a paragraph's points that each ancestor gets, from the nearest on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
+# A name of furniture words alone cancels that bonus. A name with other words too halves the score, less one point.
+_DOUBT_FACTOR = 0.5
+_DOUBT_PENALTY = 1
+# The points of prose that outweigh a doubtful name inside an article, and elsewhere. The latter also make a story.
+_PROSE_POINTS = 2
+_STORY_POINTS = 8
+# Text outside paragraphs counts as prose with this share of its points.
+_LOOSE_SHARE = 1 / 4
 _SIBLING_SHARE = 0.2
 _MENU_LINK_DENSITY = 0.5
 # The most characters of a label or a byline.
@@ -74,7 +87,11 @@ _LABEL_LENGTH = 60
 
 @dataclass(eq=False)
 class _Node:
-    """A block element with the page's blocks of text from ``start`` to before ``end``, and totals over them."""
+    """A block element with the page's blocks of text from ``start`` to before ``end``, and totals over them.
+
+    ``suspicion`` is the largest share of furniture words in one of its names. An element that ``is_set_apart`` for it
+    is no part of those around it. ``most_points``, ``factor`` and ``penalty`` also carry the suspicions above it.
+    """
 
     tag: str
     parent: Self | None
@@ -83,13 +100,21 @@ class _Node:
     hints: frozenset[str] = frozenset()
     is_content: bool = False
     is_furniture: bool = False
+    suspicion: float = 0.0
+    in_article: bool = False
+    is_set_apart: bool = False
     has_children: bool = False
+    has_paragraphs: bool = False
     is_kept: bool = False
     end: int = sys.maxsize
     n_chars: int = 0
     n_linked: int = 0
     points: float = 0.0
     all_points: float = 0.0
+    prose_points: float = 0.0
+    most_points: float = math.inf
+    factor: float = 1.0
+    penalty: float = 0.0
 
     @property
     def link_density(self) -> float:
@@ -97,28 +122,60 @@ class _Node:
 
     @property
     def score(self) -> float:
-        return (self.points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density)
+        points = min(self.points, self.most_points) + _CONTENT_BONUS * self.is_content
+        return points * (1 - self.link_density) * self.factor - self.penalty
+
+    @property
+    def keeps_points(self) -> bool:
+        """Whether its text earns nothing for the elements around it, which have to win without it."""
+        return self.is_set_apart or (self.suspicion > 0 and self.tag in _CONTAINERS)
+
+    @property
+    def outweighs_its_name(self) -> bool:
+        if self.suspicion == 1 or self.tag == "form":
+            return False
+        if self.tag not in _CONTAINERS or self.tag in _ENDS:
+            return self.link_density < _MENU_LINK_DENSITY
+        prose = self.prose_points * (1 - self.link_density)
+        if self.tag == "section" or self.in_article or (self.parent.is_content and self.parent.has_paragraphs):
+            return prose >= _PROSE_POINTS
+        return prose >= _STORY_POINTS and (self.parent.has_paragraphs or self.most_points == math.inf)
 
 
 class _Block(NamedTuple):
-    """A run of text, the innermost block element around it, and how many of its characters lie in links."""
+    """A run of text, the innermost block element around it, how many of its characters lie in links, and its points."""
 
     node: _Node
     text: str
     n_linked: int
+    points: float
 
     @property
     def is_label(self) -> bool:
         return len(self.text) <= _LABEL_LENGTH and self.text[-1] not in ".!?。"
 
 
+def _points(text: str) -> float:
+    return min(len(text) / 25, 1) + min(len(text) // 100, 3) + sum(map(text.count, ",，、،"))
+
+
+def _suspicion(names: Iterable[list[str]], furniture: set[str] = _FURNITURE_HINTS) -> float:
+    """The largest share of ``furniture`` words among the words of one name."""
+    return max((sum(word in furniture for word in words) / len(words) for words in names if words), default=0.0)
+
+
 class _Open(NamedTuple):
-    """An element that has not ended yet, the block that it is or lies in, and what its text counts as."""
+    """An element that has not ended yet, the block that it is or lies in, and what its text counts as.
+
+    ``block_tag`` is that of the innermost block element that a start tag could end, be it hidden or not.
+    """
 
     tag: str
     block: _Node
-    is_link: bool
-    is_hidden: bool
+    block_tag: str = ""
+    is_link: bool = False
+    is_hidden: bool = False
+    is_suspect: bool = False
 
 
 class _Page(HTMLParser):
@@ -127,7 +184,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.nodes, self.blocks = [_Node("", None)], []
-        self._stack, self._n_open = [_Open("", self.nodes[0], False, False)], Counter()
+        self._stack, self._n_open = [_Open("", self.nodes[0])], Counter()
         self._pieces, self._n_linked, self._after_break = [], 0, False
         # Marked sections are comments in HTML, but some versions of the parser reject the unknown ones.
         self.feed(_UNREADABLE.sub("", html).replace("<![", "<! ["))
@@ -136,26 +193,27 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._stack[-1].block, text, min(self._n_linked, len(text))))
+            self.blocks.append(_Block(self._stack[-1].block, text, min(self._n_linked, len(text)), _points(text)))
         self._pieces, self._n_linked = [], 0
 
-    def _start_block(self, tag: str, classes: frozenset[str], hints: set[str]) -> _Node:
-        while (open_tag := self._stack[-1].block.tag) == "p" or open_tag in _HEADINGS or open_tag in _ENDS.get(tag, ()):
-            self.handle_endtag(open_tag)
+    def _start_block(self, tag: str, classes: frozenset[str], names: list[list[str]]) -> _Node:
         self._end_block()
         parent = self._stack[-1].block
-        parent.has_children = True
-        hints = frozenset() if tag == "body" else frozenset((tag, *hints))
-        is_content = bool(hints & _CONTENT_HINTS)
-        # An article's own header holds its title.
-        excused = {"header"} if self._n_open["article"] or parent.is_content else set()
-        is_furniture = tag in _FURNITURE or tag == "form" or bool((hints & _FURNITURE_HINTS) - excused)
-        self.nodes.append(_Node(tag, parent, len(self.blocks), classes, hints, is_content, is_furniture))
-        return self.nodes[-1]
+        parent.has_children, parent.has_paragraphs = True, parent.has_paragraphs or tag == "p"
+        names = [] if tag == "body" else [[tag], *names]
+        furniture = _FURNITURE_HINTS_IN_ARTICLES if self._n_open["article"] or parent.is_content else _FURNITURE_HINTS
+        hints = frozenset(word for words in names if furniture.isdisjoint(words) for word in words)
+        node = _Node(tag, parent, len(self.blocks), classes, hints, bool(hints & _CONTENT_HINTS), tag in _FURNITURE)
+        node.suspicion = max(_suspicion(names, furniture), _DOUBT_FACTOR * (tag == "form"))
+        node.in_article = self._n_open["article"] > 0
+        self.nodes.append(node)
+        return node
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.handle_endtag("a")
+        while tag in _BLOCKS and ((ended := self._stack[-1].block_tag) in _SELF_ENDING or ended in _ENDS.get(tag, ())):
+            self.handle_endtag(ended)
         outer = self._stack[-1]
         if tag in _EMPTY:
             if tag in ("br", "hr") and not outer.is_hidden:
@@ -164,16 +222,19 @@ class _Page(HTMLParser):
                     self._end_block()
                 self._after_break = True
             return
-        names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        hints, attrs = {hint.lower() for hint in _HINT.findall(_QUALIFIED.sub("", names))}, dict(attrs)
+        names = _QUALIFIED.sub("", " ".join(value for name, value in attrs if value and name in ("class", "id", "role")))
+        names, attrs = [[word.lower() for word in _HINT.findall(name)] for name in names.split()], dict(attrs)
         is_hidden = outer.is_hidden or tag in _NOT_PROSE or "hidden" in attrs or attrs.get("aria-hidden") == "true"
         is_hidden = is_hidden or bool(_INVISIBLE.search(attrs.get("style") or ""))
-        if tag in _BLOCKS and not is_hidden:
-            block = self._start_block(tag, frozenset((attrs.get("class") or "").split()), hints)
-        else:
-            heeds_hints = tag != "html" and not self._n_open["pre"] + self._n_open["code"]
-            block, is_hidden = outer.block, is_hidden or (heeds_hints and bool(hints & _FURNITURE_HINTS))
-        self._stack.append(_Open(tag, block, self._stack[-1].is_link or (tag == "a" and "href" in attrs), is_hidden))
+        block, block_tag, is_suspect = outer.block, tag, False
+        if tag not in _BLOCKS:
+            suspicion = _suspicion(names) if tag != "html" and not self._n_open["pre"] + self._n_open["code"] else 0
+            is_hidden = is_hidden or (suspicion == 1 and not any(map(str.strip, reversed(self._pieces))))
+            block_tag, is_suspect = "" if tag in _NOT_PROSE else outer.block_tag, outer.is_suspect or suspicion > 0
+        elif not is_hidden:
+            block = self._start_block(tag, frozenset((attrs.get("class") or "").split()), names)
+        is_link = outer.is_link or (tag == "a" and "href" in attrs)
+        self._stack.append(_Open(tag, block, block_tag, is_link, is_hidden, is_suspect))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -192,7 +253,9 @@ class _Page(HTMLParser):
         innermost = self._stack[-1]
         if not innermost.is_hidden:
             self._pieces.append(data)
-            self._n_linked += len(data.strip()) * innermost.is_link
+            # A short phrase with a suspect name weighs against its block as a link does.
+            n_chars = len(data.strip())
+            self._n_linked += n_chars * (innermost.is_link or (innermost.is_suspect and n_chars <= _LABEL_LENGTH))
             self._after_break &= data.isspace()
 
 
@@ -220,7 +283,7 @@ def _threads(nodes: list[_Node], blocks: list[_Block]) -> list[_Node]:
     lead = next((number for number in range(story.end, len(blocks)) if not blocks[number].is_label), len(blocks))
     while story.end <= lead:
         story = story.parent
-    if story.is_furniture or all(block.is_label for block in blocks[lead + 1 : story.end]):
+    if story.is_furniture or story.suspicion == 1 or all(block.is_label for block in blocks[lead + 1 : story.end]):
         return []
     articles = (node for node in nodes if node.tag == "article" and node.start <= lead < node.end)
     story_end, posts = max(node.end for node in (story, *articles)), Counter()
@@ -232,44 +295,82 @@ def _threads(nodes: list[_Node], blocks: list[_Block]) -> list[_Node]:
     return [thread for (thread, *_), n_posts in posts.items() if n_posts > 1]
 
 
-def _mark_furniture(nodes: list[_Node], blocks: list[_Block]) -> None:
-    """Extend the mark to all below it, but lift it from a form or a badly named element around the main part."""
+def _around(inner: Iterable[_Node]) -> set[_Node]:
+    """Some elements and all that hold them."""
+    holders = set()
+    for node in inner:
+        while node and node not in holders:
+            holders.add(node)
+            node = node.parent
+    return holders
+
 
-    def around(inner: Iterable[_Node]) -> set[_Node]:
-        holders = set()
-        for node in inner:
-            while node and node not in holders:
-                holders.add(node)
-                node = node.parent
-        return holders
+def _weigh_suspicions(nodes: list[_Node], blocks: list[_Block]) -> None:
+    """Mark the furniture, and hand the penalties for suspect names down the tree.
 
-    titled = around(node for node in nodes if node.tag == "h1")
-    wrappers = around(node for node in titled if node.is_content or node.tag == "form")
-    wrappers |= around(node for node in nodes if node.tag == "main")
+    An element around the page's main part is cleared. A doubt is confirmed where the element is one of a series, or
+    holds several articles. What is suspect and follows a story cannot outscore it by sheer length.
+    """
+    titled = _around(node for node in nodes if node.tag == "h1")
+    wrappers = _around(node for node in nodes if node.tag == "main" or (node.is_content and node in titled))
     for node in {*_labelled_as_furniture(blocks), *_threads(nodes, blocks)} - titled:
         node.is_furniture |= not node.is_content
+    n_alike = Counter((node.parent, node.classes) for node in nodes if node.suspicion and node.tag in ("div", "li"))
+    n_articles = Counter(node.parent for node in nodes if node.tag == "article")
+    n_read, story_points = 0, 0.0
     for node in nodes[1:]:
-        is_wrapper = node in wrappers and node.tag not in _FURNITURE and "header" not in node.hints
-        node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_wrapper)
-
-
-def _best_container(nodes: list[_Node], blocks: list[_Block]) -> _Node:
-    """Score the tree. If the winner is only a part of an article, list or table, the whole of that is best."""
-    for node, text, n_linked in blocks:
-        points = min(len(text) / 25, 1) + min(len(text) // 100, 3) + sum(map(text.count, ",，、،"))
+        for block in blocks[n_read : node.start]:
+            if not (block.node.is_furniture or block.node.penalty or block.is_label):
+                story_points += block.points * (1 - block.n_linked / len(block.text))
+        parent, n_read = node.parent, node.start
+        if node in wrappers and node.tag != "header":
+            node.suspicion = 0
+        elif node.suspicion and (n_articles[node] > 1 or (node.classes and n_alike[parent, node.classes] > 1)):
+            node.suspicion = 1
+        node.is_furniture |= parent.is_furniture
+        node.most_points, node.factor, node.penalty = parent.most_points, parent.factor, parent.penalty
+        if node.suspicion == 1:
+            node.most_points, node.penalty = min(node.most_points, _CONTENT_BONUS), node.penalty + _CONTENT_BONUS
+        elif node.suspicion:
+            node.factor, node.penalty = node.factor * _DOUBT_FACTOR, node.penalty + _DOUBT_PENALTY
+        if node.suspicion and story_points >= _STORY_POINTS:
+            node.most_points = min(node.most_points, _DOUBT_FACTOR * story_points)
+
+
+def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
+    """Add up the totals of every element, and pass each block's points to its ancestors."""
+    for node in nodes:
+        node.n_chars = node.n_linked = node.points = node.all_points = node.prose_points = 0
+    for node, text, n_linked, points in blocks:
         node.n_chars += len(text)
         node.n_linked += n_linked
         node.all_points += points
-        ancestor = node if node.has_children or node.is_content or not node.parent else node.parent
+        node.prose_points += points if node.tag in _PARAGRAPHS else _LOOSE_SHARE * points
+    for node in reversed(nodes[1:]):
+        node.is_set_apart = node.suspicion > 0 and not node.outweighs_its_name
+        if not node.is_set_apart:
+            node.parent.n_chars += node.n_chars
+            node.parent.n_linked += node.n_linked
+            node.parent.all_points += node.all_points
+            node.parent.prose_points += node.prose_points
+    for node, _, _, points in blocks:
+        ancestor = node if node.has_children or node.is_content or node.keeps_points or not node.parent else node.parent
         for share in _ANCESTOR_SHARES:
             ancestor.points += share * points
-            if not (ancestor := ancestor.parent):
+            if ancestor.keeps_points or not (ancestor := ancestor.parent):
                 break
-    for node in reversed(nodes[1:]):
-        node.parent.n_chars += node.n_chars
-        node.parent.n_linked += node.n_linked
-        node.parent.all_points += node.all_points
-    best = ancestor = max((node for node in nodes if node.points), key=lambda node: node.score)
+
+
+def _best_container(nodes: list[_Node], blocks: list[_Block]) -> _Node | None:
+    """The winner, if any scores. If it is only a part of an article, list or table, the whole of that is best."""
+    _score(nodes, blocks)
+    best = ancestor = max((node for node in nodes if node.points), key=lambda node: node.score, default=None)
+    if not best or best.score <= 0:
+        return None
+    if best.penalty:
+        for node in _around([best]):
+            node.suspicion, node.most_points, node.factor, node.penalty = 0, math.inf, 1, 0
+        _score(nodes, blocks)
     while best.tag != "article" and (ancestor := ancestor.parent):
         is_prose_list = ancestor.tag in _LISTS_AND_QUOTES and ancestor.link_density < _MENU_LINK_DENSITY
         if ancestor.tag == "article" or ancestor.n_chars == best.n_chars or (is_prose_list and best.tag != "td"):
@@ -279,6 +380,8 @@ def _best_container(nodes: list[_Node], blocks: list[_Block]) -> _Node:
 
 def _continues(best: _Node, sibling: _Node) -> bool:
     """Whether ``sibling`` reads like more of the same. Only a strong one can add to a whole article."""
+    if sibling.suspicion and sibling.tag in _CONTAINERS - {"section"}:
+        return False
     is_alike = (sibling.is_content, sibling.has_children) == (best.is_content, best.has_children)
     if is_alike and sibling.all_points * (1 - sibling.link_density) >= _SIBLING_SHARE * best.score:
         return True
@@ -290,20 +393,23 @@ def _continues(best: _Node, sibling: _Node) -> bool:
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space inside them as single spaces."""
     page = _Page(html)
-    _mark_furniture(page.nodes, page.blocks)
+    _weigh_suspicions(page.nodes, page.blocks)
     blocks = [block for block in page.blocks if not block.node.is_furniture]
-    if not blocks:
+    if not (best := _best_container(page.nodes, blocks)):
         return ""
-    best = _best_container(page.nodes, blocks)
+    lacks_title = page.blocks[best.start].node.tag not in _HEADINGS
     for node in page.nodes:
         is_menu = node.link_density > _MENU_LINK_DENSITY
         if node is best:
             node.is_kept = node.link_density < 1
+        elif node.is_set_apart:
+            continue
         elif node.parent is best.parent:
-            node.is_kept = not is_menu and _continues(best, node)
+            is_title = lacks_title and node.tag == "h1" and node.end == best.start
+            node.is_kept = not is_menu and (is_title or _continues(best, node))
         elif node.parent and node.parent.is_kept:
             node.is_kept = not is_menu or node.tag in _PARAGRAPHS or node.tag in _ENDS
-    return "\n".join(text for node, text, _ in blocks if node.is_kept)
+    return "\n".join(block.text for block in blocks if block.node.is_kept)
 
 
 def extract_main_text(
@@ -314,7 +420,8 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out,
     and character references are decoded. Whole pages are read, however long, deep or badly nested. The text is
     empty if the page is null, empty or has no article. Of containers that tie, the first wins. Rows with nulls
-    or repeats in other columns are treated like any other, and no rows give no rows.
+    or repeats in other columns are treated like any other, and no rows give no rows. Columns that are not kept may have
+    any name.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -53,6 +53,14 @@ def test_query_finds_every_article(spark):
         f'<nav><a href="/a">Open<a href="/b">links</a></nav><p>{ONE}<pre><span class="comment">{TWO}</span></pre>',
         f'{BODY}&#{"9" * 5000};<a href="cut off',
         f"</p></div><div><p><b>{ONE}<br><p></i>{TWO}",
+        f'<div class="layout sidebar-right">{BODY}</div><div>Imprint</div>',
+        f'<div class="sponsored"><article>{BODY}</article></div><div><p>{OTHER}</div>',
+        f'<div>{BODY}</div><div class="comment-list">{f"<p>{OTHER}" * 90}</div>',
+        f'<div>{BODY}</div><div class="comment-list">{f"<article><p>{OTHER}</article>" * 9}</div>',
+        f'<article>{BODY}{f"<div class=comment-item><p>{OTHER}</div>" * 3}</article>',
+        f'<div class="cookie-bar"><p>{OTHER}</div>{BODY}<div class="site-footer"><p>{OTHER}</div>',
+        f'<article>{BODY}<div><span class="ad-label">Buy now</span></div><p><a class="share">Tweet</a></article>',
+        f"<ul><li hidden>{OTHER}<li>{ONE}<li style='display: none'><b>{OTHER}<li>{TWO}</ul>",
     ],
     ids=lambda page: re.sub(r"[^<>]{30,}|\W", "", page)[:50],
 )
@@ -93,6 +101,29 @@ def test_an_article_may_look_like_furniture(page):
     assert {ONE, TWO, OTHER} <= set(main_text(page).split("\n"))
 
 
+@pytest.mark.parametrize("beside", ["", f'<div class="sidebar"><p>{OTHER}</div><p>Imprint'], ids=["alone", "furnished"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="site sticky-header"><main><article><h1>Flood</h1>{BODY}</article></main></div>',
+        f'<div class="layout sidebar-right"><article><h2>Flood</h2>{BODY}</article></div>',
+        f'<form id="aspnetForm"><article><h2>Flood</h2>{BODY}</article></form>',
+        f"<article><h1>Flood</h1><p hidden>x<p>{ONE}<p>{TWO}</article>",
+        f'<h1>Flood</h1><article class="post comments-open">{BODY}</article>',
+        f'<article><h1>Flood</h1><p>{ONE}<section id="market-share"><p>{TWO}</section></article>',
+        f'<article><section id="social-impact"><h2 id="social-cost">Flood</h2><p>{ONE}</section><p>{TWO}</article>',
+        f'<article><h1>Flood</h1>{BODY.replace("each spring", "<span class=share-price>each spring</span>")}</article>',
+    ],
+    ids=["header", "sidebar", "form", "hidden paragraph", "comments", "share", "social", "inline"],
+)
+def test_one_suspect_word_loses_no_article_text(page, beside):
+    assert main_text(page + beside) == f"Flood\n{ONE}\n{TWO}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f'<div class="ad">{OTHER}</div><div id="comments">{f"<p>{OTHER}" * 30}</div>') == ""
+
+
 def test_a_short_section_stays_beside_a_long_one():
     assert main_text(f"<div><section>{BODY * 20}</section><section><p>End.</section></div>").endswith(f"{TWO}\nEnd.")
 
