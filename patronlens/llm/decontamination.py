@@ -7,60 +7,90 @@ case.
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.arrays import lists, records, run_offsets
+from patronlens.llm.arrays import lists, offsets_of, records, run_offsets, slices
 from patronlens.llm.spans import SPANS, merged, without_spans
-from patronlens.llm.suffix_automaton import SuffixAutomaton
-from patronlens.llm.tasks import broadcast, text_function
-from patronlens.llm.words import ALPHANUMERIC, Words
-from patronlens.workspace import materialize, rolling_scratch
+from patronlens.llm.suffix_automaton import ITEMS_AT_ONCE, SuffixAutomaton
+from patronlens.llm.tasks import broadcast, in_slices, text_function
+from patronlens.llm.words import ALPHANUMERIC, Words, numbered_words
+from patronlens.operators.joins import join_summary
+from patronlens.workspace import materialize
 
 # The item text that goes into one automaton, which is about twelve times as large.
 SHARD_BYTES = 1 << 23
 _STREAMED_BYTES = 1 << 21
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[pa.Array]]:
-    """The ids and texts of the distinct items, in at least one portion of about ``shard_bytes`` or less."""
-    items = items.distinct()
-    n_shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
-    for number in range(n_shards):
-        shard = items.where((F.col("text") != "") & (F.pmod(F.xxhash64("id", "text"), F.lit(n_shards)) == number))
-        yield [column.combine_chunks() for column in shard.toArrow().columns]
+class _Shard(NamedTuple):
+    """Some items as their ``automaton``, the ``vocabulary`` that numbers their words, and their ``ids``."""
 
+    automaton: SuffixAutomaton
+    vocabulary: pa.Array
+    ids: pa.Array
 
-def _matches(spark: SparkSession, item_ids: pa.Array, item_texts: pa.Array, min_words: int, coverage: float) -> Column:
-    """A struct of the ``n_words`` of the column ``text``, and the ``spans`` and ``item_ids`` that leak in it."""
-    item_words = Words.of(item_texts, ALPHANUMERIC, lower=True)
-    encoded = item_words.values().dictionary_encode()
-    items = [encoded.indices[a:b].to_pylist() for a, b in itertools.pairwise(item_words.offsets.tolist())]
-    windows = [min(min_words, math.ceil(round(coverage * len(item), 9))) for item in items]
-    shared = broadcast(spark, (SuffixAutomaton.of(items, windows), encoded.dictionary, item_ids))
-
-    def match(texts: pa.Array) -> pa.StructArray:
-        automaton, vocabulary, ids = shared.value
+    @classmethod
+    def of(cls, ids: pa.Array, texts: pa.Array, min_words: int, coverage: float) -> Self:
         words = Words.of(texts, ALPHANUMERIC, lower=True)
-        numbers, owners = pc.index_in(words.values(), vocabulary).fill_null(-1).to_numpy(), words.owners()
-        runs = run_offsets(numbers >= 0, owners)
+        encoded = words.values().dictionary_encode()
+        items = [encoded.indices[a:b].to_pylist() for a, b in itertools.pairwise(words.offsets.tolist())]
+        windows = [min(min_words, math.ceil(round(coverage * len(item), 9))) for item in items]
+        return cls(SuffixAutomaton.of(items, windows), encoded.dictionary, ids)
+
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The texts' numbers of words, and the text, start, end and group of items of each window that occurs."""
+        numbers, offsets = numbered_words(texts, self.vocabulary)
+        runs = np.union1d(run_offsets(numbers >= 0), offsets)
         known = numbers[runs[:-1]] >= 0
-        starts, ends, found = automaton.windows(numbers, runs[:-1][known], runs[1:][known])
-        owners = owners[starts]
-        pairs = np.unique(owners << 32 | found)
-        owners, starts, ends = merged(owners, starts - words.offsets[owners], ends - words.offsets[owners])
-        return records(
-            n_words=words.counts,
-            spans=lists(records(start=starts, end=ends), owners, len(texts)),
-            item_ids=lists(ids.take(pairs & 0xFFFFFFFF), pairs >> 32, len(texts)),
-        )
+        starts, ends, groups = self.automaton.windows(numbers, runs[:-1][known], runs[1:][known])
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        return np.diff(offsets), owners, starts - offsets[owners], ends - offsets[owners], groups
+
+    def findings(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """``rows`` with the ``n_words`` of their ``text`` and its leaking ``spans`` and ``item_ids``.
+
+        Items are named once per text and group, however often a window occurs, and for a few texts at a time.
+        """
+        n_words, owners, starts, ends, groups = self.windows(rows["text"])
+        pairs, (owners, starts, ends) = np.unique(owners << 32 | groups), merged(owners, starts, ends)
+        rows = rows.append_column("n_words", pa.array(n_words))
+        rows = rows.append_column("spans", lists(records(start=starts, end=ends), owners, len(rows)))
+        owners, groups = pairs >> 32, pairs & 0xFFFFFFFF
+        n_named = np.bincount(owners, self.automaton.group_sizes(groups), len(rows)).astype(np.int64)
+        for some in slices(offsets_of(n_named), ITEMS_AT_ONCE):
+            own = slice(*np.searchsorted(owners, [some.start, some.stop]))
+            holders, items = self.automaton.items_of(owners[own] - some.start, groups[own])
+            yield rows[some].append_column("item_ids", lists(self.ids.take(items), holders, len(rows[some])))
+
+
+def _findings(rows: DataFrame, shard: Broadcast) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _STREAMED_BYTES):
+            yield from shard.value.findings(batch)
+
+    added = f"n_words bigint, spans {SPANS}, item_ids array<string>"
+    return rows.mapInArrow(find, f"{rows.schema.toNullable().toDDL()}, {added}")
 
-    return text_function(match, f"n_words bigint, spans {SPANS}, item_ids array<string>", _STREAMED_BYTES)("text")
+
+def _leaks(shard: Broadcast) -> Column:
+    """Whether the column ``text`` has a window of some item."""
+
+    def has_window(texts: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(shard.value.windows(texts)[1], minlength=len(texts)) > 0)
+
+    return text_function(has_window, "boolean", _STREAMED_BYTES)("text")
+
+
+def _digest() -> Column:
+    return F.sha2("text", 256).alias("digest")
 
 
 class Benchmark:
@@ -70,7 +100,8 @@ class Benchmark:
     share ``coverage`` of it. So by default a shorter item leaks only as a whole. Items without words match
     nothing. An item with a null id is found but not listed, and a repeated id is listed once.
 
-    Items beyond ``shard_bytes`` go into further automata, each of which takes another pass over the corpus.
+    Items beyond ``shard_bytes`` go into further automata, each of which takes another pass over the corpus and stores
+    only what it finds. Columns that are not named are never read, so they may be called anything.
     """
 
     def __init__(
@@ -87,26 +118,20 @@ class Benchmark:
         self._items = items.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
         self._limits, self._shard_bytes = (min_words, coverage), shard_bytes
 
-    def _scan(self, documents: DataFrame, carried: Column, text_column: str) -> DataFrame:
-        rows = documents.select(
-            carried.alias("carried"),
-            F.col(text_column).alias("text"),
-            F.array().cast(SPANS).alias("spans"),
-            F.array().cast("array<string>").alias("item_ids"),
-        )
-        with rolling_scratch(rows.sparkSession) as start_pass:
-            for number, shard in enumerate(_shards(self._items, self._shard_bytes)):
-                if number:
-                    start_pass()
-                    rows = materialize(rows)
-                rows = rows.withColumn("found", _matches(rows.sparkSession, *shard, *self._limits)).select(
-                    "carried",
-                    "text",
-                    "found.n_words",
-                    F.concat("spans", "found.spans").alias("spans"),
-                    F.array_union("item_ids", "found.item_ids").alias("item_ids"),
-                )
-        return rows
+    def _passes(self, find: Callable[[Broadcast], DataFrame]) -> tuple[Broadcast, DataFrame | None]:
+        """The last shard of the distinct items, and the stored rows that ``find`` gives for any others."""
+        items, found = self._items.distinct(), []
+        n_shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // self._shard_bytes + 1
+
+        def shard(number: int) -> Broadcast:
+            own = items.where((F.col("text") != "") & (F.pmod(F.xxhash64("id", "text"), F.lit(n_shards)) == number))
+            columns = [column.combine_chunks() for column in own.toArrow().columns]
+            return broadcast(items.sparkSession, _Shard.of(*columns, *self._limits))
+
+        for earlier in map(shard, range(n_shards - 1)):
+            found.append(materialize(find(earlier)))
+            earlier.destroy()
+        return shard(n_shards - 1), reduce(DataFrame.union, found) if found else None
 
     def remove_leaks(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """For each row its id, ``n_words``, ``n_hit``, the ``item_ids``, the leaking ``spans`` and the ``text`` left.
@@ -114,10 +139,22 @@ class Benchmark:
         The ids are sorted as strings. Whole texts count, however long, and one without a leak comes back as it is,
         null or empty too. Rows with null or repeated ids are treated like any other. No rows give no rows.
         """
-        rows, leaks = self._scan(documents, F.col(id_column), text_column), F.size("spans") > 0
+        texts, leaks = documents.select(id_column, text_column).toDF("id", "text"), F.size("spans") > 0
+
+        def per_text(shard: Broadcast) -> DataFrame:
+            found = _findings(texts.select("text"), shard).where(leaks)
+            return found.select(_digest(), "spans", "item_ids").dropDuplicates(["digest"])
+
+        last, earlier = self._passes(per_text)
+        rows = _findings(texts, last)
+        if earlier is not None:
+            earlier = earlier.groupBy("digest").agg(F.collect_list(F.struct("spans", "item_ids")).alias("earlier"))
+            both = {name: F.array_union(name, F.flatten(f"earlier.{name}")) for name in ("spans", "item_ids")}
+            rows = join_summary(rows.select("*", _digest()), earlier, "digest", "left")
+            rows = rows.withColumns({name: F.coalesce(united, name) for name, united in both.items()})
         rows = rows.withColumn("cut", without_spans(F.when(leaks, F.col("text")), F.col("spans"), ALPHANUMERIC))
         return rows.select(
-            F.col("carried").alias(id_column),
+            F.col("id").alias(id_column),
             "n_words",
             F.col("cut.n_removed").alias("n_hit"),
             F.sort_array(F.array_compact("item_ids")).alias("item_ids"),
@@ -126,5 +163,9 @@ class Benchmark:
         )
 
     def drop_leaking(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """The rows in which :meth:`remove_leaks` finds nothing, with all their columns unchanged."""
-        return self._scan(documents, F.struct("*"), text_column).where(F.size("spans") == 0).select("carried.*")
+        """The rows in which :meth:`remove_leaks` finds nothing, with all their columns unchanged. No item is named."""
+        rows = documents.select(F.struct("*"), text_column).toDF("row", "text")
+        last, earlier = self._passes(lambda shard: rows.where(_leaks(shard)).select(_digest()).distinct())
+        if earlier is not None:
+            rows = rows.select("*", _digest()).join(earlier, "digest", "left_anti")
+        return rows.where(~_leaks(last)).select("row.*")

@@ -1,15 +1,18 @@
 """A generalised suffix automaton over the words of test items (Blumer et al., 1987), stored as flat arrays."""
 
 import itertools
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-from patronlens.llm.arrays import offsets_of, ranges
+from patronlens.llm.arrays import offsets_of, ranges, slices
 
 # Texts are streamed side by side in lanes of this many words, so that each step is one array operation.
 _LANE_WORDS = 32
+# Thousands of items may share a preamble, so groups are expanded to about this many items at a time.
+ITEMS_AT_ONCE = 1 << 18
 
 
 def _construct(items: list[list[int]]) -> tuple[list[dict[int, int]], list[int], list[int]]:
@@ -54,7 +57,8 @@ class SuffixAutomaton:
         keys, targets: the moves, sorted by ``state << 32 | word``.
         links, lengths: each state's suffix link and the length of its longest substring.
         marked: the nearest marked state among each state and those that its links lead to, or 0.
-        mark_offsets, marks: per state, pairs of a window's length and the number of its item.
+        mark_offsets, marks: per state, pairs of a window's length and the number of its group.
+        group_offsets, group_items: the distinct groups of items that share a window.
     """
 
     keys: np.ndarray
@@ -64,6 +68,8 @@ class SuffixAutomaton:
     marked: np.ndarray
     mark_offsets: np.ndarray
     marks: np.ndarray
+    group_offsets: np.ndarray
+    group_items: np.ndarray
     shortest_window: int
     longest_window: int
 
@@ -71,15 +77,16 @@ class SuffixAutomaton:
     def of(cls, items: list[list[int]], window_lengths: list[int]) -> Self:
         """The automaton of ``items``, which are lists of word numbers, each with the length of its windows."""
         moves, links, lengths = _construct(items)
-        marks = set()
+        sharers, groups = defaultdict(list), {}
         for number, (item, window) in enumerate(zip(items, window_lengths, strict=True)):
             state = 0
             for n_read, word in enumerate(item, 1):
                 state = moves[state][word]
                 while lengths[links[state]] >= window:
                     state = links[state]
-                if n_read >= window:
-                    marks.add((state, window, number))
+                if n_read >= window and sharers[state, window][-1:] != [number]:
+                    sharers[state, window].append(number)
+        marks = [(*mark, groups.setdefault(tuple(numbers), len(groups))) for mark, numbers in sharers.items()]
         marks = np.array(sorted(marks), np.int32).reshape(-1, 3)
         n_marks, marked = np.bincount(marks[:, 0], minlength=len(moves)), np.zeros(len(moves), np.int32)
         for state in np.argsort(lengths)[1:].tolist():
@@ -88,7 +95,9 @@ class SuffixAutomaton:
         keys, targets = np.fromiter(itertools.chain.from_iterable(pairs), np.int64).reshape(-1, 2).T
         per_state = np.array(links, np.int32), np.array(lengths, np.int32), marked, offsets_of(n_marks)
         windows = np.unique(marks[:, 1]).tolist() or [1]
-        return cls(keys.copy(), targets.astype(np.int32), *per_state, marks[:, 1:].copy(), windows[0], windows[-1])
+        per_group = offsets_of(list(map(len, groups))), np.fromiter(itertools.chain.from_iterable(groups), np.int32)
+        tables = keys.copy(), targets.astype(np.int32), *per_state, marks[:, 1:].copy(), *per_group
+        return cls(*tables, windows[0], windows[-1])
 
     def _advance(self, states: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> None:
         """Read one more word in each lane, falling back along suffix links until the match can be extended."""
@@ -118,7 +127,7 @@ class SuffixAutomaton:
         return np.hstack(found)
 
     def windows(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The start, end and item of every window that occurs in the given runs of ``words``.
+        """The start, end and group of every window that occurs in the given runs of ``words``.
 
         All words in the runs must occur in the items; any other word would only reset the match.
         """
@@ -128,9 +137,21 @@ class SuffixAutomaton:
         while len(states := self.marked[states]):
             places, lengths, states = places[states > 0], lengths[states > 0], states[states > 0]
             n_marks = self.mark_offsets[states + 1] - self.mark_offsets[states]
-            windows, items = self.marks[ranges(self.mark_offsets[states], n_marks)].T
+            windows, groups = self.marks[ranges(self.mark_offsets[states], n_marks)].T
             window_ends = np.repeat(places, n_marks)
             fits = windows <= np.repeat(lengths, n_marks)
-            found.append(np.stack([window_ends - windows, window_ends, items])[:, fits])
+            found.append(np.stack([window_ends - windows, window_ends, groups])[:, fits])
             states = self.links[states]
         return np.hstack(found)
+
+    def group_sizes(self, groups: np.ndarray) -> np.ndarray:
+        """The number of items in each of ``groups``."""
+        return self.group_offsets[groups + 1] - self.group_offsets[groups]
+
+    def items_of(self, owners: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of an owner and an item in one of its ``groups``, in ascending order."""
+        sizes, pairs = self.group_sizes(groups), np.zeros(0, np.int64)
+        for some in slices(offsets_of(sizes), ITEMS_AT_ONCE):
+            items = self.group_items[ranges(self.group_offsets[groups[some]], sizes[some])]
+            pairs = np.union1d(pairs, np.repeat(owners[some], sizes[some]) << 32 | items)
+        return pairs >> 32, pairs & 0xFFFFFFFF

@@ -2,11 +2,13 @@
 
 import math
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from patronlens.llm import queries, queries_sql
-from patronlens.llm.decontamination import Benchmark
+from patronlens.llm.decontamination import Benchmark, _Shard
 from tests.llm.brute_force import leaks, plain_words
 from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose, with_clashes
 from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of
@@ -62,3 +64,28 @@ def test_overlapping_items_match_brute_force(frame, min_words, coverage, shard_b
     rows = [(doc_id, prose(doc_id, draw.randint(0, 200), 3 + doc_id % 2)) for doc_id in range(150)]
     benchmark = Benchmark(frame(items, ITEMS), min_words=min_words, coverage=coverage, shard_bytes=shard_bytes)
     assert_matches_brute_force(benchmark, frame(rows, DOCUMENTS), items, rows, min_words, coverage)
+
+
+def with_preamble(n_items: int) -> tuple[list, list]:
+    """Made-up items that all open with the same 14 words, and texts that repeat those."""
+    preamble = prose(1, 14)
+    items = [(item_id, f"{preamble} {prose(item_id, 4, 10**6)}") for item_id in range(2, n_items + 2)]
+    return items, [(0, f"{preamble} " * 1000), (1, "clean"), *items[:150], (-1, items[0][1].split(maxsplit=7)[-1])]
+
+
+def test_items_with_one_preamble_match_brute_force(frame):
+    items, rows = with_preamble(10_000)
+    rows = rows[:4] + rows[-1:]
+    assert_matches_brute_force(Benchmark(frame(items, ITEMS)), frame(rows, DOCUMENTS), items, rows)
+
+
+def test_a_shared_preamble_takes_little_memory():
+    items, rows = with_preamble(10_000)
+    shard = _Shard.of(*(pa.array(map(str, column)) for column in zip(*items, strict=True)), min_words=10, coverage=1.0)
+    tracemalloc.start()
+    batches = shard.findings(pa.record_batch({"text": [text for _, text in rows]}))
+    sizes = [(batch.nbytes, len(batch["item_ids"].values)) for batch in batches]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(n_ids for _, n_ids in sizes) == 151 * 10_000 + 1
+    assert peak + max(sizes)[0] < 30e6
