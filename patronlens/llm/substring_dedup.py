@@ -26,7 +26,7 @@ from patronlens.llm.arrays import binaries, bytes_of, offsets_of, ranges, run_of
 from patronlens.llm.compression import train_dictionary
 from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.spans import merged, without_spans
-from patronlens.llm.suffix_tree import repeated_windows
+from patronlens.llm.suffix_tree import maximal_repeats
 from patronlens.llm.tasks import broadcast, in_slices
 from patronlens.llm.words import NON_SPACE, Words, sequence_hashes
 from patronlens.workspace import freeing_shuffles, materialize, materialize_measured, shuffle_partitions
@@ -162,11 +162,12 @@ def _in_corpus_order(suffixes: pa.Table) -> pa.Table:
 def _packed(suffixes: pa.Table, n_groups: int, compress: Callable[[bytes], bytes]) -> pa.RecordBatch:
     """One compressed ``block`` per ``group`` of ``suffixes`` that are in corpus order.
 
-    Of equal contexts only the first needs a tree. The others are repeats for sure, so they lose their words and
-    are spread over all groups by their documents.
+    No prefix divides equal contexts. If one is so frequent that it would overload its group, only its first copy goes
+    to the tree. The others are repeats for sure, so they lose their words and are spread by their documents.
     """
     contexts = suffixes["context"].combine_chunks().dictionary_encode()
-    codes, is_copy = contexts.indices.to_numpy(), np.ones(len(suffixes), bool)
+    codes = contexts.indices.to_numpy()
+    is_copy = np.bincount(codes)[codes] > _PREFIX_SHARE * len(suffixes) / n_groups
     is_copy[np.unique(codes, return_index=True)[1]] = False
     by_document = (scrambled(suffixes["id"].to_numpy().view(np.uint64)) % n_groups).view(np.int64)
     groups = np.where(is_copy, by_document, suffixes["group"].to_numpy())
@@ -224,17 +225,22 @@ def _resolve(parts: list[pa.Table], min_words: int) -> tuple[pa.RecordBatch, pa.
     copies, leaves = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
     # A suffix with an anchor of its own branches off above all deep nodes.
     leaves = leaves[_shared(anchors[leaves])]
-    rows, windows = repeated_windows(contexts.take(leaves), n_before[leaves], min_words, _anchor_words(min_words))
-    rows = np.append(leaves[rows], np.repeat(copies, n_windows[copies]))
-    first = starts[rows] + np.append(windows, ranges(np.zeros_like(copies), n_windows[copies]))
+    repeats = maximal_repeats(contexts.take(leaves), n_before[leaves], min_words, _anchor_words(min_words))
+    rows, first = np.append(leaves[repeats.later], copies), np.append(repeats.start, np.zeros_like(copies))
+    rows, first, after_last = merged(rows, first, np.append(repeats.end - min_words + 1, n_windows[copies]))
     documents = run_offsets(ids, variants)
-    owners, start, end = merged(np.repeat(documents[:-1], np.diff(documents))[rows], first, first + min_words)
-    spans = pa.record_batch({"id": ids[owners], "variant": variants[owners], "start": start, "end": end})
-    return spans, suffixes.filter(np.bincount(rows, minlength=len(suffixes)) < n_windows)
+    owners = 2 * np.repeat(documents[:-1], np.diff(documents))[rows] + is_copy[rows]
+    owners, start, end = merged(owners, starts[rows] + first, starts[rows] + after_last + min_words - 1)
+    spans = {"id": ids[owners // 2], "variant": variants[owners // 2], "start": start, "end": end}
+    firsts = suffixes.filter(np.bincount(rows, after_last - first, len(suffixes)) < n_windows)
+    return pa.record_batch(spans | {"from_tree": owners % 2 == 0}), firsts
 
 
-def _repeated_spans(texts: DataFrame, min_words: int, group_windows: int) -> DataFrame:
-    """Spans, which may overlap, that cover exactly the windows with an earlier copy."""
+def repeated_spans(texts: DataFrame, min_words: int, group_windows: int = GROUP_WINDOWS) -> DataFrame:
+    """Spans, which may overlap, that cover exactly the windows with an earlier copy.
+
+    ``texts`` has ``id``, ``variant`` and ``text``. A span comes ``from_tree`` unless its context overloads a group.
+    """
     partition = _partition(texts, min_words, group_windows)
     shared, dictionary = broadcast(texts.sparkSession, partition), _block_dictionary(texts, partition)
 
@@ -260,7 +266,8 @@ def _repeated_spans(texts: DataFrame, min_words: int, group_windows: int) -> Dat
     # In a fixed order, a task that is run again makes the same batches, and so sends each suffix the same way.
     blocks = texts.sortWithinPartitions("id", "variant").mapInArrow(deal, "group int, n bigint, block binary")
     blocks = blocks.repartitionById(shuffle_partitions(texts.sparkSession), "group")
-    return blocks.groupBy("group").applyInArrow(search, "id bigint, variant int, start bigint, end bigint")
+    schema = "id bigint, variant int, start bigint, end bigint, from_tree boolean"
+    return blocks.groupBy("group").applyInArrow(search, schema)
 
 
 def remove_repeated_passages(
@@ -278,14 +285,14 @@ def remove_repeated_passages(
 
     Rows equal in id and text are one document, and each gets its result. Other texts under that id follow each
     other in the order of their hashes. A row with a null id has no place in the order, so it takes no part and
-    comes back whole. No rows give no rows.
+    comes back whole. No rows give no rows. Other columns are not read, so they may have any name.
     """
     rows = documents.select(
         F.col(id_column).cast("bigint").alias("id"),
         F.hash(text_column).alias("variant"),
         F.col(text_column).alias("text"),
     )
-    spans = _repeated_spans(rows.where(F.isnotnull("id")), min_words, group_windows)
+    spans = repeated_spans(rows.where(F.isnotnull("id")), min_words, group_windows)
     with freeing_shuffles(documents.sparkSession):
         spans = materialize(spans.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     cut = without_spans(F.col("text"), F.col("spans"), NON_SPACE)

@@ -39,14 +39,29 @@ class Subtree(NamedTuple):
         return np.cumsum(self.depths < depth)
 
 
-def repeated_windows(
-    contexts: pa.Array, n_before: np.ndarray, min_words: int, min_depth: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of ``min_words`` words that an earlier context has at the same distance from its suffix.
-
-    A context holds ``n_before`` words and then the first words of a suffix. Suffixes below an internal node share
-    a repeat that cannot be extended to the right, and a second tree of the words before them extends it to the
-    left. Returns the context and the first word of every window in such a maximal repeat, but for the first copy.
+def _shared_depths(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
+    """For pairs of paths, given as two rows of ``starts`` and of ``lengths``, the depth of the node where they part."""
+    depth = np.arange(lengths.max(initial=0) + 1)
+    one, other = (symbols.take(own[:, None] + step * depth, mode="clip") for own in starts)
+    return ((one != other) | (depth >= lengths.min(axis=0)[:, None])).argmax(axis=1)
+
+
+class Repeats(NamedTuple):
+    """The words from ``start`` to before ``end`` of each ``later`` context, which the ``first`` one has too."""
+
+    later: np.ndarray
+    first: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+def maximal_repeats(contexts: pa.Array, n_before: np.ndarray, min_words: int, min_depth: int) -> Repeats:
+    """The maximal repeats of ``min_words`` words or more, each with the first context that has a window of it.
+
+    A context holds ``n_before`` words and then the first words of a suffix. Suffixes that part at an internal node of
+    ``min_depth`` or more share a repeat that cannot be extended to the right, and the node where they part in a second
+    tree, of the words before them, says how far it extends to the left. A repeat that runs over the end of a context
+    goes on in the next one of its text.
     """
     words = Words.of(contexts)
     symbols = np.append(words.values().dictionary_encode().indices.to_numpy() + 1, np.int32(0))
@@ -54,13 +69,14 @@ def repeated_windows(
     forward = Subtree.of(symbols, starts, n_after).below_deep_nodes(min_depth)
     suffixes = forward.leaves
     backward = Subtree.of(symbols, starts[suffixes] - 1, n_before[suffixes], step=-1)
-    place_in_backward, in_corpus_order = np.argsort(backward.leaves), np.argsort(suffixes)
-    n_before, n_after = n_before[suffixes], n_after[suffixes]
-    found = []
+    place_in_backward, in_corpus_order, pairs = np.argsort(backward.leaves), np.argsort(suffixes), []
     for depth in range(min_depth, min_words + 1):
         reach = min_words - depth
-        repeat = forward.nodes(depth) * (len(suffixes) + 1) + backward.nodes(reach)[place_in_backward]
-        whole = in_corpus_order[((n_before >= reach) & (n_after >= depth))[in_corpus_order]]
-        later = np.delete(whole, np.unique(repeat[whole], return_index=True)[1])
-        found.append(np.stack([suffixes[later], n_before[later] - reach]))
-    return tuple(np.hstack(found))
+        nodes = forward.nodes(depth) * (len(suffixes) + 1) + backward.nodes(reach)[place_in_backward]
+        below = in_corpus_order[((n_before >= reach) & (n_after >= depth))[suffixes[in_corpus_order]]]
+        _, firsts, numbers = np.unique(nodes[below], return_index=True, return_inverse=True)
+        pairs.append(np.delete(suffixes[below] << 32 | suffixes[below[firsts]][numbers], firsts))
+    pairs = np.stack(np.divmod(np.unique(np.concatenate(pairs)), 1 << 32))
+    left = _shared_depths(symbols, starts[pairs] - 1, n_before[pairs], -1)
+    right = _shared_depths(symbols, starts[pairs], n_after[pairs], 1)
+    return Repeats(*pairs, n_before[pairs[0]] - left, n_before[pairs[0]] + right)

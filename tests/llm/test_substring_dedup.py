@@ -1,13 +1,18 @@
 """Removal of repeated passages."""
 
 import random
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from patronlens.llm import queries, queries_sql
-from patronlens.llm.substring_dedup import remove_repeated_passages
-from patronlens.llm.suffix_tree import Subtree
+from patronlens.llm.substring_dedup import remove_repeated_passages, repeated_spans
+from patronlens.llm.suffix_tree import Subtree, maximal_repeats
+from tests.examples import repeatable
 from tests.llm.brute_force import spaced_words, without_repeats
 from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose
 from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of, settings
@@ -35,6 +40,28 @@ def test_subtree_of_banana():
     assert tree.below_deep_nodes(2).leaves.tolist() == [3, 1, 4, 2]
 
 
+@repeatable
+@given(st.lists(st.tuples(st.text("ab", max_size=3), st.text("ab", min_size=1, max_size=4)), min_size=8, max_size=30))
+def test_deep_nodes_give_the_maximal_repeats(contexts):
+    first_with, expected = {}, set()
+    for later, (before, after) in enumerate(contexts):
+        for reach in range(max(4 - len(after), 0), len(before) + 1):
+            first = first_with.setdefault((before[len(before) - reach :], after[: 4 - reach]), later)
+            left = len(commonprefix([before[::-1], contexts[first][0][::-1]]))
+            right = len(commonprefix([after, contexts[first][1]]))
+            expected |= {(later, first, len(before) - left, len(before) + right)} if first < later else set()
+    texts, n_before = zip(*[(" ".join(before + after), len(before)) for before, after in contexts], strict=True)
+    found = maximal_repeats(pa.array(texts), np.array(n_before), min_words=4, min_depth=1)
+    assert sorted(zip(*found, strict=True)) == sorted(expected)
+
+
+def test_nearly_all_repeats_come_from_the_tree(spark):
+    documents = queries.read_corpus_table(spark, data_dir("sf0.01"), "documents")
+    spans = rows_of(repeated_spans(documents.selectExpr("doc_id AS id", "0 AS variant", "text"), 20))
+    windows = [(id_, place, from_tree) for id_, _, start, end, from_tree in spans for place in range(start, end - 19)]
+    assert len({window[:2] for window in windows if window[2]}) > 0.9 * len({window[:2] for window in windows})
+
+
 def test_spans_are_cut_and_other_white_space_stays(frame):
     documents = frame([(2, " x\ta b\nc d  y\na b c"), (1, "a b c d")], DOCUMENTS)
     spans = [{"start": 1, "end": 5}, {"start": 6, "end": 9}]
