@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import binaries, offsets_of, ranges
@@ -17,28 +17,24 @@ from patronlens.llm.groups import hashed_in_partitions
 from patronlens.llm.packing_plan import Pattern, plan_sequences
 from patronlens.llm.tasks import broadcast
 from patronlens.llm.tokenization import Encoder
+from patronlens.operators.ranking import number_rows
 from patronlens.workspace import materialize
 
 
 def _pieces(texts: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
-    """The stored pieces of all texts, each with its ``rank`` among those of its length in its ``part``."""
+    """The stored pieces of all texts, each with a ``row`` number of its own."""
     shared = broadcast(texts.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(capacity + 1, np.int64)
         for batch, ids, n_ids in shared.value.encode(batches):
             n_pieces = -(-n_ids // capacity)
             owners, pieces = np.repeat(np.arange(len(batch)), n_pieces), ranges(np.zeros_like(n_ids), n_pieces)
             lengths = np.minimum(n_ids[owners] - pieces * capacity, capacity)
-            counts, ranks = np.bincount(lengths, minlength=capacity + 1), np.empty_like(lengths)
-            ranks[np.argsort(lengths, kind="stable")] = ranges(seen, counts)
-            seen += counts
             columns = {"id": batch["id"].take(owners), "piece": pieces.astype(np.int32), "length": lengths}
-            yield pa.record_batch({**columns, "rank": ranks, "ids": binaries(ids, ids.itemsize * offsets_of(lengths))})
+            yield pa.record_batch({**columns, "ids": binaries(ids, ids.itemsize * offsets_of(lengths))})
 
-    schema = f"id {dict(texts.dtypes)['id']}, piece int, length bigint, rank bigint, ids binary"
-    pieces = texts.mapInArrow(cut, schema)
-    return materialize(pieces.withColumns({"part": F.spark_partition_id(), "ids_crc32": F.crc32("ids")}))
+    pieces = texts.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, piece int, length bigint, ids binary")
+    return materialize(pieces.withColumns({"row": F.monotonically_increasing_id(), "ids_crc32": F.crc32("ids")}))
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:
@@ -62,22 +58,19 @@ def pack_documents(
 
     A piece has its document's id, its number ``piece``, its ``start`` and ``length`` in tokens, its ``ids`` as
     little-endian 32-bit numbers and their ``ids_crc32``. Only documents above ``capacity`` are cut, into full
-    pieces and a rest. Sequences are numbered from 0 and filled without gaps; which of two equally long pieces goes
-    where is left open.
+    pieces and a rest. Sequences are numbered from 0 and filled without gaps. Equally long pieces take their places in
+    the order of their ids, nulls last, and numbers, so the result does not depend on how the rows are partitioned.
 
     A null or empty text is the end id alone. Rows with null or repeated ids are packed like any other, each with
-    pieces of its own. No rows give no rows.
+    pieces of its own. No rows give no rows. Other columns are not read, so they may have any name.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     pieces = _pieces(texts, encoder, capacity)
-    counts = pieces.groupBy("length", "part").count()
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    counts = materialize(counts.withColumn("earlier", earlier))
-    histogram = dict(counts.groupBy("length").sum("count").collect())
+    ranks = number_rows(pieces.drop("ids"), [F.asc_nulls_last("id"), "piece", "ids_crc32", "row"], "rank", ["length"])
+    histogram = dict(pieces.groupBy("length").count().collect())
     slots = documents.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity)))
 
-    ranked = pieces.join(hashed_in_partitions(counts), ["length", "part"])
-    ranked = ranked.withColumn("rank", F.col("rank") + F.col("earlier"))
+    ranked = pieces.join(hashed_in_partitions(ranks.select("row", "rank")), "row")
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     return placed.select(
         F.col("id").alias(id_column),

@@ -171,3 +171,11 @@ def test_no_rows_give_no_rows(spark, no_documents, tmp_path):
     assert pack_documents(no_documents, encoder(PACKING_TOKENIZER)).isEmpty()
     write_token_files(no_documents, encoder(EXPORT_TOKENIZER), f"{tmp_path}/out")
     assert read_token_files(spark, f"{tmp_path}/out").isEmpty()
+
+
+def test_equally_long_pieces_are_placed_by_id_whatever_the_partitioning(frame):
+    documents = frame([(doc_id, "a " * (doc_id % 5 * 9)) for doc_id in range(200)], DOCUMENTS)
+    one, many = (pack_documents(documents.repartition(n), encoder(PACKING_TOKENIZER), capacity=16) for n in (1, 7))
+    assert_rows(many, rows_of(one))
+    by_place = rows_of(many.orderBy("length", "sequence_id", "offset").select("length", "doc_id", "piece"))
+    assert by_place == sorted(by_place)
