@@ -129,10 +129,10 @@ def _batches(texts: DataFrame, predictor: Predictor, n_batches: int) -> tuple[Da
             yield pa.record_batch({"leaves": binaries(leaves, leaves.itemsize * offsets), "batch": batch["batch"]})
 
     dealt = texts.withColumn("batch", F.pmod(F.xxhash64("text"), F.lit(n_batches)).cast("int"))
-    # Copies of a text share a batch, but not a task. The fixed order lets a task that is run again deal alike.
-    encoded = dealt.mapInArrow(encode, "leaves binary, batch int").sortWithinPartitions("batch", "leaves")
-    turn = (F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()) % n_parts
-    parts = encoded.withColumn("part", (F.col("batch") * n_parts + turn).cast("int"))
+    encoded = dealt.mapInArrow(encode, "leaves binary, batch int")
+    # Copies of a text share a batch, but those from different partitions go to different tasks.
+    part = F.pmod(F.xxhash64("leaves", F.spark_partition_id()), F.lit(n_parts))
+    parts = encoded.withColumn("part", (F.col("batch") * n_parts + part).cast("int"))
     path = scratch_path(spark, "batches")
     parts.repartitionById(n_batches * n_parts, "part").drop("part").write.partitionBy("batch").parquet(path)
     return spark.read.schema(encoded.schema).parquet(path), n_parts
