@@ -40,6 +40,7 @@ def find_exact_copies(
     Of equal texts the row with the smallest id is kept, however long they are. Null and empty texts are equal.
     A null id comes after all others. Repeated rows all count and are all returned, and one of them at most is
     kept. No rows give no rows. Texts that merely collide under ``content_hash`` stay apart.
+    Other columns are not read, so they may have any name.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 

@@ -53,6 +53,7 @@ def score_quality(
 
     Whole texts count, however long. Null and empty ones get the score of statistics that are all zero, and equal
     texts get equal scores. Rows with null or repeated ids are scored like any other. No rows give no rows.
+    Other columns are not read, so they may have any name.
     """
     scored = _scored(documents, F.col(id_column), model, text_column).withColumnRenamed("carried", id_column)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -77,6 +77,7 @@ def find_near_copies(
     id that links reach. No link is missed. Whole texts count, however long; null and empty ones have the
     fingerprint zero and are linked like any other. Repeated rows all count and are all returned. A null id names
     a component only if it has no other. No rows give no rows.
+    Other columns are not read, so they may have any name.
     """
     return _grouped(documents, id_column, text_column, shingle_words, max_distance).select(
         F.col("id").alias(id_column),

@@ -79,6 +79,7 @@ def write_token_files(
 
     Whole texts are written, however long; a null or empty one is the end id alone. Null ids come last. Rows with
     the same id are all written, in the order of their texts' hashes. No rows give a folder that reads as no rows.
+    Other columns are not read, so they may have any name.
     """
     spark = documents.sparkSession
     filesystem.require_new(spark, path)

@@ -109,6 +109,7 @@ def filter_urls(
 
     A rule with a null path fits all paths, and one without a host or a verdict is ignored. Rows with null or
     repeated ids are treated like any other, URLs may be of any length, and no rows give no rows.
+    Other columns are not read, so they may have any name.
     """
     addresses = pages.select(F.col(id_column).alias("id"), *host_and_path(F.col(url_column)))
     intervals, depths = materialize_measured(_intervals(rules), F.collect_set("depth"))

@@ -1,5 +1,6 @@
 """The quality classifier."""
 
+import math
 import zlib
 
 import numpy as np
@@ -37,6 +38,15 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     assert queries.quality_model(spark, str(tmp_path)) == queries.quality_model(spark, folder)
 
 
+def test_the_compiled_rules_score_like_a_plain_reading_of_the_model(spark):
+    folder, expected = data_dir("sf0.01"), []
+    model, documents = queries.quality_model(spark, folder), queries.read_corpus_table(spark, folder, "documents")
+    for doc_id, statistics in rows_of(documents.select("doc_id", text_statistics("text"))):
+        fired = [rule for rule in model.weights if all((statistics[name] > bar) == above for name, above, bar in rule)]
+        expected.append((doc_id, 1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, fired))))))
+    assert_rows(score_quality(documents, model).select("doc_id", "score"), expected)
+
+
 def test_statistics_of_a_small_text(frame):
     texts = frame([(1, "Ab ab ab ab ab\n| 12!"), (2, None)], DOCUMENTS).orderBy("doc_id")
     (found,), (of_null,) = rows_of(texts.select(text_statistics("text")))
