@@ -31,7 +31,7 @@ from patronlens.workspace import freeing_shuffles, materialize, scratch_path, sc
 _LONGEST_KNOWN_BYTES = 64
 # Windows are sorted by their targets within this many bytes of text or leaves, and evaluated this many at a time.
 _SORTED_BYTES = 1 << 20
-_WINDOWS_AT_ONCE = 2048
+_WINDOWS_AT_ONCE = 1920
 # A task's part of a batch has at least the first number of tokens if there are so many, and at most about the second.
 _PART_TOKENS = (30_000, 20_000_000)
 # No more gradients than this are collected. Those of further tasks are first added up in as many groups.
@@ -53,10 +53,11 @@ def _spelled_leaves(tokens: Words, shape: Shape) -> np.ndarray:
 def _windows(leaves: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The numbers of some tokens among laid-out ``leaves``, their neighbours and their own leaves, in ascending order."""
     places = np.flatnonzero(leaves != shape.n_leaves)
-    order, steps = np.argsort(leaves[places], kind="stable"), np.setdiff1d(np.arange(-shape.reach, shape.reach + 1), 0)
+    order, steps = np.argsort(leaves[places], kind="stable"), np.r_[-shape.reach : 0, 1 : shape.reach + 1][:, None]
     for start in range(0, len(order), _WINDOWS_AT_ONCE):
         numbers = order[start : start + _WINDOWS_AT_ONCE]
-        yield numbers, leaves.take(places[numbers, None] + steps), leaves.take(places[numbers])
+        own = places.take(numbers)
+        yield numbers, leaves.take(own + steps).T, leaves.take(own)
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,8 @@ def _batches(texts: DataFrame, predictor: Predictor, n_batches: int) -> tuple[Da
     part = F.pmod(F.xxhash64("leaves", F.spark_partition_id()), F.lit(n_parts))
     parts = encoded.withColumn("part", (F.col("batch") * n_parts + part).cast("int"))
     path = scratch_path(spark, "batches")
-    parts.repartitionById(n_batches * n_parts, "part").drop("part").write.partitionBy("batch").parquet(path)
+    writer = parts.repartitionById(n_batches * n_parts, "part").drop("part").write.partitionBy("batch")
+    writer.option("parquet.enable.dictionary", False).parquet(path, compression="none")
     return spark.read.schema(encoded.schema).parquet(path), n_parts
 
 

@@ -18,6 +18,8 @@ from patronlens.llm.arrays import offsets_of, run_offsets
 _MAX_LOGIT = 45
 _MAX_BIAS = 10
 _MIN_PRIOR = -30
+# The odds of this many rows stay in a processor's cache, and BLAS multiplies them without copying them first.
+_ROWS_AT_ONCE = 960
 
 
 class Shape(NamedTuple):
@@ -73,6 +75,16 @@ def keep_in_range(shape: Shape, weights: np.ndarray) -> None:
     outputs[:, -1].clip(-_MAX_BIAS, _MAX_BIAS, out=outputs[:, -1])
 
 
+class _Softmax(NamedTuple):
+    """The ``odds`` that an output ``layer`` gives some ``rows``, their ``totals``, and the ``cells`` of the targets."""
+
+    layer: int
+    rows: slice
+    odds: np.ndarray
+    totals: np.ndarray
+    cells: np.ndarray
+
+
 class WindowNetwork:
     """The network with some ``weights``. Each softmax also gets the fixed priors that the leaves' ``uses`` give.
 
@@ -89,20 +101,12 @@ class WindowNetwork:
         self._layer_of = np.append(np.arange(n + 1), n + 1 + np.arange(len(deep)) % n)
         self._nodes = self._outputs[self._layer_of]
         self._nodes[:, -1] += np.log(counts / counts.sum(axis=1, keepdims=True)).clip(_MIN_PRIOR)
-        self._row_of = np.concatenate([np.arange(n_shallow), n_shallow + np.arange(deep.size) % n**2, [-1]])
-        self._row_of %= len(self._embeddings)
-
-    def _steps(self, targets: np.ndarray) -> Iterator[tuple[slice, list[tuple[int, slice]], np.ndarray]]:
-        """Per level, the ascending ``targets`` that reach it, its nodes with their share of those, and each choice."""
-        n, targets = self.shape.n_classes, targets.astype(np.intp)
-        deep = slice(np.searchsorted(targets, self.shape.n_shallow), None)
-        last_nodes, last_choices = np.divmod(targets[deep] - self.shape.n_shallow, n)
-        targets[deep] = self.shape.n_shallow + last_nodes
-        classes, choices = np.divmod(targets, n)
-        yield slice(None), [(0, slice(None))], classes
-        for rows, nodes, chosen in ((slice(None), 1 + classes, choices), (deep, n + 1 + last_nodes, last_choices)):
-            bounds = run_offsets(nodes).tolist()
-            yield rows, [(nodes[a], slice(a, b)) for a, b in itertools.pairwise(bounds)], chosen
+        self._nodes *= math.log2(math.e)
+        self._backwards = self._outputs.transpose(0, 2, 1).copy()
+        rows = [np.arange(n_shallow), n_shallow + np.arange(deep.size) % n**2, [len(self._embeddings) - 1]]
+        self._row_of, self._ones = np.concatenate(rows), np.ones(n, np.float32)
+        self._cells = np.arange(self._embeddings.size).reshape(self._embeddings.shape)
+        self._row_starts = n * np.arange(_ROWS_AT_ONCE)
 
     def _hidden(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self._embeddings.take(rows, axis=0).reshape(len(rows), -1)
@@ -110,19 +114,27 @@ class WindowNetwork:
         hidden[:, -1] = 1
         return inputs, hidden
 
-    def _odds(self, hidden: np.ndarray, nodes: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
-        """The unnormalised odds of the children of each row's node, and their total."""
-        odds = np.empty((len(hidden), self.shape.n_classes), np.float32)
-        for node, rows in nodes:
-            np.dot(hidden[rows], self._nodes[node], out=odds[rows])
-        return np.exp(odds, out=odds), odds @ np.ones(self.shape.n_classes, np.float32)
+    def _softmaxes(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Softmax]:
+        """The softmaxes on the way to the ascending ``targets``, each for some rows that pass the same node."""
+        n, targets = self.shape.n_classes, targets.astype(np.intp)
+        first_deep = np.searchsorted(targets, self.shape.n_shallow)
+        last_nodes, last_choices = np.divmod(targets[first_deep:] - self.shape.n_shallow, n)
+        targets[first_deep:] = self.shape.n_shallow + last_nodes
+        classes = targets // n
+        levels = [(0, 0 * classes, classes), (0, 1 + classes, targets - n * classes)]
+        for first, nodes, chosen in [*levels, (first_deep, n + 1 + last_nodes, last_choices)]:
+            for start, end in itertools.pairwise(run_offsets(nodes).tolist()):
+                for a in range(start, end, _ROWS_AT_ONCE):
+                    node, b = nodes[a], min(a + _ROWS_AT_ONCE, end)
+                    rows, cells = slice(first + a, first + b), self._row_starts[: b - a] + chosen[a:b]
+                    odds = hidden[rows].dot(self._nodes[node])
+                    yield _Softmax(self._layer_of[node], rows, np.exp2(odds, out=odds), odds.dot(self._ones), cells)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each of the ascending leaves ``targets``, given its row of ``contexts``."""
         hidden, found = self._hidden(self._row_of.take(contexts))[1], np.zeros(len(targets))
-        for rows, nodes, chosen in self._steps(targets):
-            odds, totals = self._odds(hidden[rows], nodes)
-            found[rows] += np.log(odds[np.arange(len(odds)), chosen]) - np.log(totals)
+        for _, rows, odds, totals, cells in self._softmaxes(hidden, targets):
+            found[rows] += np.log(odds.take(cells)) - np.log(totals)
         return found
 
     def add_gradient(self, contexts: np.ndarray, targets: np.ndarray, slopes: list[np.ndarray]) -> None:
@@ -130,16 +142,12 @@ class WindowNetwork:
         embedded = self._row_of.take(contexts)
         inputs, hidden = self._hidden(embedded)
         back = np.zeros_like(hidden)
-        for rows, nodes, chosen in self._steps(targets):
+        for layer, rows, errors, totals, cells in self._softmaxes(hidden, targets):
             # Dividing the narrow factors by the totals is cheaper than dividing the odds.
-            errors, totals = self._odds(hidden[rows], nodes)
-            errors[np.arange(len(errors)), chosen] -= totals
-            scaled, passed = hidden[rows] / totals[:, None], np.empty_like(hidden[rows])
-            for node, own in nodes:
-                slopes[2][self._layer_of[node]] += scaled[own].T @ errors[own]
-                np.dot(errors[own], self._outputs[self._layer_of[node]].T, out=passed[own])
-            back[rows] += passed / totals[:, None]
+            errors.ravel()[cells] -= totals
+            scales = (1 / totals).repeat(hidden.shape[1]).reshape(len(totals), -1)
+            slopes[2][layer] += (hidden[rows] * scales).T.dot(errors)
+            back[rows] += errors.dot(self._backwards[layer]) * scales
         back *= 1 - hidden * hidden
         slopes[1] += inputs.T @ back
-        cells = embedded.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
-        np.add.at(slopes[0].ravel(), cells.ravel(), (back @ self._mixing.T).ravel())
+        np.add.at(slopes[0].ravel(), self._cells.take(embedded, axis=0).ravel(), (back @ self._mixing.T.copy()).ravel())
