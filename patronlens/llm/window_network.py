@@ -94,7 +94,8 @@ class WindowNetwork:
 
     def __init__(self, shape: Shape, weights: np.ndarray, uses: np.ndarray):
         n, n_shallow = shape.n_classes, shape.n_shallow
-        self.shape, (self._embeddings, self._mixing, self._outputs) = shape, shape.split(weights)
+        # An unpickled array has a type object of its own, with which ``np.add.at`` is many times slower.
+        self.shape, (self._embeddings, self._mixing, self._outputs) = shape, shape.split(weights.view(np.float32))
         deep = uses[n_shallow:].reshape(-1, n)
         classes = np.append(uses[:n_shallow], deep.sum(axis=1)).reshape(n, n)
         counts = np.vstack([classes.sum(axis=1), classes, deep])
