@@ -3,14 +3,15 @@
 import datetime
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.interactions import PAIR, latest_ratings, with_ids
-from patronlens.operators.joins import both_ways, join_summary, suffixed, with_group_size
-from patronlens.operators.overlap import shared_members
+from patronlens.operators.joins import join_summary, with_group_size
+from patronlens.operators.overlap import POPULAR
+from patronlens.operators.prediction.shortlists import best_entries, similar_shortlists
 from patronlens.operators.ranking import number_rows, top_per_group
-from patronlens.operators.similarity import IDS, set_sizes
+from patronlens.operators.similarity import set_sizes
 from patronlens.workspace import materialize
 
 RECOMMENDERS = ["popular", "similar"]
@@ -40,40 +41,13 @@ def split_at(reviews: DataFrame, cutoff: datetime.datetime) -> tuple[DataFrame,
     return pairs.where("is_before").select(*PAIR), pairs.where("NOT is_before").select(*PAIR)
 
 
-def _heads(lists: DataFrame, key: str, order: list[str | Column], readers: DataFrame) -> DataFrame:
-    """Each of ``readers`` with the first ``depth`` entries of the list that has its ``key``.
-
-    Entries are fetched by their places, so a list of any length costs a reader no more than its depth.
-    """
-    placed = number_rows(lists, order, "_place", by=[key])
-    readers = join_summary(readers, placed.groupBy(key).agg(F.count("*").alias("_length")), key)
-    places = readers.withColumn("_place", F.expr("explode(sequence(0, least(depth, _length) - 1))"))
-    return places.join(placed, [key, "_place"]).drop("_length", "_place")
-
-
-def _neighbours(members: DataFrame, sizes: DataFrame, asking: DataFrame) -> DataFrame:
-    """Businesses ``id_2`` with their Jaccard similarity to ``id_1`` as ``score``: all that a user ``asking`` can need.
-
-    Pairs with two or more raters in common are all scored. Of those with just one, a smaller business is always more
-    similar, so only that rater's smallest businesses can make a list, and only the list of some other user.
-    """
-    deepest = top_per_group(asking, ["id_1"], [F.desc("depth"), "user_id"], 2)
-    through = members.toDF("id_1", "member").join(deepest, "id_1").where("member != user_id")
-    through = through.groupBy("id_1", "member").agg(F.max("depth").alias("depth"))
-    smallest = _heads(suffixed(members.join(sizes, "id"), "_2", ["member"]), "member", ["size_2", "id_2"], through)
-    several = both_ways(shared_members(members, 2).groupBy(*IDS).count(), ("id_1", "id_2"))
-    pairs = several.union(smallest.where("id_1 != id_2").select(*IDS, F.lit(1)))
-    pairs = pairs.groupBy(*IDS).agg(F.max("count").alias("n_shared"))
-    sized = pairs.join(suffixed(sizes, "_1"), "id_1").join(suffixed(sizes, "_2"), "id_2")
-    return materialize(sized.selectExpr(*IDS, "n_shared / (size_1 + size_2 - n_shared) AS score"))
-
-
-def recommend_from_histories(history: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+def recommend_from_histories(history: DataFrame, users: DataFrame, k: int = 10, prolific: int = POPULAR) -> DataFrame:
     """Per ``recommender`` and user of ``users``, the ``k`` best businesses outside their ``history``, by ``place``.
 
     ``popular`` scores a business by the histories that hold it, and ``similar`` by its highest Jaccard similarity to one
     in the user's history. Ties go to the smaller id. A user reads each ranking only as far as ``k`` and the length of
-    their history together, which is sure to hold ``k`` businesses that are new to them.
+    their history together, which is sure to hold ``k`` businesses that are new to them. A user with more than
+    ``prolific`` businesses need not pair them all, which changes no list.
     """
     members = history.selectExpr("business_id AS id", "user_id AS member")
     sizes = materialize(set_sizes(members))
@@ -81,9 +55,8 @@ def recommend_from_histories(history: DataFrame, users: DataFrame, k: int = 10)
     depths = materialize(depths)
     asking = history.join(depths, "user_id").withColumnRenamed("business_id", "id_1")
     ranking = sizes.selectExpr("0 AS list", "id AS id_2", "double(size) AS score")
-    best_first = [F.desc("score"), "id_2"]
-    popular = _heads(ranking, "list", best_first, depths.withColumn("list", F.lit(0)))
-    similar = _heads(_neighbours(members, sizes, asking), "id_1", best_first, asking)
+    popular = best_entries(ranking, ["list"], depths.withColumn("list", F.lit(0)))
+    similar = similar_shortlists(members, sizes, asking, prolific)
     popular, similar = (
         found.select(F.lit(name).alias("recommender"), "user_id", F.col("id_2").alias("business_id"), "score")
         for name, found in zip(RECOMMENDERS, (popular, similar), strict=True)

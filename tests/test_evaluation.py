@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import math
 import random
 
 import pytest
@@ -89,3 +90,26 @@ def test_lists_around_hot_keys_match_brute_force_and_grow_linearly(spark, frame)
             found = lists.select("recommender", "user_id", "place", "business_id")
             assert_rows(found, brute_force.recommendations(hot_history(n), 3))
     assert work[1] < 12 * work[0]
+
+
+def crowded_history(n: int) -> list[tuple[str, str]]:
+    """Beside the hot user, two more know many of the same businesses."""
+    return hot_history(n) + [(f"every {step}", f"b{i}") for step in (1, 3) for i in range(6, n, step)]
+
+
+@pytest.mark.parametrize("prolific", [2, 20])
+def test_lists_through_prolific_users_match_brute_force(frame, prolific):
+    draw = random.Random(prolific)
+    rows = crowded_history(90) + [(f"keen{i}", f"b{j}") for i in range(8) for j in draw.sample(range(110), 25)]
+    history = materialize(frame(rows, INTERACTIONS))
+    lists = recommend_from_histories(history, history.select("user_id"), 3, prolific)
+    assert_rows(lists.select("recommender", "user_id", "place", "business_id"), brute_force.recommendations(rows, 3))
+
+
+def test_prolific_users_with_businesses_in_common_do_not_pair_them(spark, frame):
+    n = 6_000
+    history = materialize(frame(crowded_history(n), INTERACTIONS))
+    with rows_shuffled(spark) as count:
+        lists = materialize(recommend_from_histories(history, history.select("user_id"), 3))
+    assert lists.where("recommender = 'similar'").count() == 3 * (n + 3)
+    assert count() < math.comb(n // 2, 2) / 2
