@@ -3,6 +3,8 @@
 Copies share a fingerprint, so only distinct fingerprints are searched and linked into components.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,16 +12,47 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.arrays import offsets_of, ranges
+from patronlens.llm.arrays import offsets_of
 from patronlens.llm.groups import keep_first
 from patronlens.llm.pigeonring import spanning_links
 from patronlens.llm.tasks import text_function
-from patronlens.llm.words import Words
+from patronlens.llm.words import NON_SPACE, words_in_pieces
 from patronlens.operators.graph.components import connected_components
 from patronlens.operators.joins import join_summary
 from patronlens.workspace import materialize
 
 _SEED = 42
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece, the text and the 8 hash bytes of each whole shingle. A piece inherits the words just before it."""
+    values, owners = pa.array([b""] * (shingle_words - 1), pa.binary()), np.full(shingle_words - 1, -1)
+    digest = xxhash.xxh64_digest
+    for words in words_in_pieces(texts, NON_SPACE, lower=True):
+        values, owners = pa.concat_arrays([values, words.values()]), np.append(owners, words.owners())
+        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b" ")[0].as_py()
+        places = offsets_of(pc.binary_length(values).to_numpy() + 1)
+        first = np.flatnonzero(owners[: len(words)] == owners[shingle_words - 1 :])
+        bounds = zip(places[first].tolist(), (places[first + shingle_words] - 1).tolist(), strict=True)
+        hashes = b"".join([digest(spaced[a:b], _SEED) for a, b in bounds])
+        yield owners[first], np.frombuffer(hashes, np.uint8).reshape(-1, 8)
+        values, owners = values[len(words) :], owners[len(words) :]
+
+
+def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """The :func:`simhash` of each of ``texts``. Votes add up, so only one piece of a text is split at a time."""
+    n = len(texts)
+    votes, n_shingles = np.zeros((n, 64)), np.zeros(n, np.int64)
+    for owners, hashes in _shingle_hashes(texts, shingle_words):
+        tallies = (np.bincount(owners * 256 + byte, minlength=n * 256).reshape(n, 256) for byte in hashes.T)
+        votes += np.hstack([tally @ _BITS_OF_BYTE for tally in tallies])
+        n_shingles += np.bincount(owners, minlength=n)
+    found = np.packbits(2 * votes > n_shingles[:, None]).view(">u8").astype(np.uint64)
+    short = np.flatnonzero(n_shingles == 0)
+    shingles = (b" ".join((text or b"").lower().split()) for text in texts.take(short).cast(pa.binary()).to_pylist())
+    found[short] = np.fromiter((xxhash.xxh64_intdigest(only, _SEED) if only else 0 for only in shingles), np.uint64)
+    return pa.array(found.view(np.int64))
 
 
 def simhash(text: str | Column, shingle_words: int = 3) -> Column:
@@ -28,22 +61,7 @@ def simhash(text: str | Column, shingle_words: int = 3) -> Column:
     Words lie between ASCII white space and have A to Z in lower case. A text that is shorter than a shingle
     is one shingle, and one without words has the fingerprint zero.
     """
-
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        words, n = Words.of(texts, lower=True), len(texts)
-        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.values()), b" ")[0].as_py()
-        places = offsets_of(words.ends - words.starts + 1)
-        n_shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-        first, owners = ranges(words.offsets[:-1], n_shingles), np.repeat(np.arange(n), n_shingles)
-        beyond = np.minimum(first + shingle_words, words.offsets[owners + 1])
-        bounds = zip(places[first].tolist(), (places[beyond] - 1).tolist(), strict=True)
-        digest = xxhash.xxh64_digest
-        hashes = np.frombuffer(b"".join([digest(spaced[a:b], _SEED) for a, b in bounds]), np.uint8).reshape(-1, 8)
-        bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-        votes = [np.bincount(owners * 256 + byte, minlength=n * 256).reshape(n, 256) @ bits for byte in hashes.T]
-        return pa.array(np.packbits(2 * np.hstack(votes) > n_shingles[:, None]).view(">i8").astype(np.int64))
-
-    return text_function(fingerprints, "bigint")(text)
+    return text_function(lambda texts: fingerprints(texts, shingle_words), "bigint")(text)
 
 
 def _grouped(documents: DataFrame, id_column: str, text_column: str, shingle_words: int, distance: int) -> DataFrame:

@@ -1,14 +1,15 @@
 """Statistics of whole texts that tell prose from junk in any language that is written with spaces."""
 
 import string
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from patronlens.llm.arrays import records, run_offsets
+from patronlens.llm.arrays import records, run_offsets, scrambled
 from patronlens.llm.tasks import text_function
-from patronlens.llm.words import Words, sequence_hashes
+from patronlens.llm.words import NON_SPACE, sequence_hashes, words_in_pieces
 
 # The classes of bytes whose shares are measured. All other bytes count as symbols.
 _CLASSES = {
@@ -33,42 +34,67 @@ _STRETCH_WORDS = 100
 STATISTICS = ["n_words", "mean_word_length", *_BYTE_SHARES, *_WORD_SHARES]
 
 
-def _distinct(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The owner and the count of each distinct hash of an owner."""
-    keys = np.sort(owners << 40 | (hashes >> 24).view(np.int64))
-    runs = run_offsets(keys)
-    return keys[runs[:-1]] >> 40, np.diff(runs)
-
-
-def _measure(texts: pa.Array) -> pa.StructArray:
-    words, n = Words.of(texts), len(texts)
-    n_bytes, classes = np.diff(words.text_offsets), np.frombuffer(words.data.translate(_CLASS_OF_BYTE), np.uint8)
-    cells = np.repeat(np.arange(n) * len(_BYTE_SHARES), n_bytes) + classes
-    byte_counts = np.bincount(cells, minlength=n * len(_BYTE_SHARES)).reshape(n, -1).T
-
-    owners, hashes, sizes = words.owners(), words.hashes(), words.ends - words.starts
-    pairs, triples = words.windows(2), words.windows(3)
-    word_owners, word_counts = _distinct(owners, hashes)
-    triple_owners, triple_counts = _distinct(owners[triples], sequence_hashes(hashes, triples, 3))
-    opens_stretch = (np.arange(len(words)) - words.offsets[owners]) % _STRETCH_WORDS == 0
-    stretches, _ = _distinct(np.cumsum(opens_stretch) - 1, hashes)
-    top_word = np.zeros(n, np.int64)
-    np.maximum.at(top_word, word_owners, word_counts)
-    per_word = {
-        "mean_word_length": np.bincount(owners, sizes, n),
-        "short_words": np.bincount(owners, sizes <= 3, n),
-        "non_words": np.bincount(owners, classes[words.starts] > list(_CLASSES).index("digit"), n),
-        "distinct_words": np.bincount(owners[opens_stretch][stretches], minlength=n),
-        "top_word": top_word,
-        "stuttered_words": np.bincount(owners[pairs], hashes[pairs] == hashes[pairs + 1], n),
-        "repeated_triples": np.bincount(triple_owners, triple_counts - 1, n),
-    }
-    values = {"n_words": words.counts.astype(float)}
-    values |= dict(zip(_BYTE_SHARES, byte_counts / np.maximum(n_bytes, 1), strict=True))
-    values |= {name: total / np.maximum(words.counts, 1) for name, total in per_word.items()}
+def _keys(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One number for each hash and its owner, which sorts by the owner."""
+    return owners << 40 | (hashes >> 24).view(np.int64)
+
+
+def _merged(pieces: list[np.ndarray]) -> np.ndarray:
+    """The keys of all ``pieces`` in order. The list is emptied to free its memory."""
+    keys = np.concatenate(pieces)
+    pieces.clear()
+    keys.sort()
+    return keys
+
+
+def _repeats(keys: np.ndarray, n: int) -> np.ndarray:
+    """Per owner, how many of its sorted ``keys`` equal the one before."""
+    return np.diff(np.searchsorted(keys[1:][keys[1:] == keys[:-1]], np.arange(n + 1) << 40))
+
+
+def _longest_runs(keys: np.ndarray, n: int) -> np.ndarray:
+    """Per owner, how often the commonest of its sorted ``keys`` occurs."""
+    runs, longest = run_offsets(keys), np.zeros(n, np.int64)
+    np.maximum.at(longest, keys[runs[:-1]] >> 40, np.diff(runs))
+    return longest
+
+
+def measure(texts: pa.Array) -> pa.StructArray:
+    """The :data:`STATISTICS` of ``texts``, which are split piece by piece. Only three numbers are kept per word."""
+    n, totals = len(texts), defaultdict(int)
+    n_words, byte_counts = np.zeros(n, np.int64), np.zeros((n, len(_BYTE_SHARES)), np.int64)
+    word_keys, stretch_keys, triple_keys = [], [], []
+    # A piece's words follow on the two before it, which at first belong to no text.
+    recent_owners, recent = np.full(2, -1), np.zeros(2, np.uint64)
+    for words in words_in_pieces(texts, NON_SPACE):
+        classes = np.frombuffer(words.data.translate(_CLASS_OF_BYTE), np.uint8)
+        cells = np.repeat(np.arange(n) * len(_BYTE_SHARES), np.diff(words.text_offsets)) + classes
+        byte_counts += np.bincount(cells, minlength=byte_counts.size).reshape(byte_counts.shape)
+
+        owners, hashes, sizes = words.owners(), words.hashes(), words.ends - words.starts
+        recent_owners, recent = np.append(recent_owners[-2:], owners), np.append(recent[-2:], hashes)
+        per_word = {
+            "mean_word_length": sizes,
+            "short_words": sizes <= 3,
+            "non_words": classes[words.starts] > list(_CLASSES).index("digit"),
+            "stuttered_words": (recent_owners[1:-1] == owners) & (recent[1:-1] == hashes),
+        }
+        for name, amounts in per_word.items():
+            totals[name] = totals[name] + np.bincount(owners, amounts, n)
+        stretches = (np.arange(len(words)) + (n_words - words.offsets[:-1])[owners]) // _STRETCH_WORDS
+        word_keys.append(_keys(owners, hashes))
+        stretch_keys.append(_keys(owners, scrambled(hashes + stretches.view(np.uint64))))
+        triple_keys.append(_keys(owners, sequence_hashes(recent, slice(len(words)), 3))[recent_owners[:-2] == owners])
+        n_words += words.counts
+    totals["distinct_words"] = n_words - _repeats(_merged(stretch_keys), n)
+    totals["repeated_triples"] = _repeats(_merged(triple_keys), n)
+    totals["top_word"] = _longest_runs(_merged(word_keys), n)
+    values = {"n_words": n_words.astype(float)}
+    values |= dict(zip(_BYTE_SHARES, byte_counts.T / np.maximum(byte_counts.sum(axis=1), 1), strict=True))
+    values |= {name: total / np.maximum(n_words, 1) for name, total in totals.items()}
     return records(**{name: values[name] for name in STATISTICS})
 
 
 def text_statistics(text: str | Column) -> Column:
     """A struct of the :data:`STATISTICS`, most of them shares of a text's bytes or words. All are 0 if it is empty."""
-    return text_function(_measure, ", ".join(f"{name} double" for name in STATISTICS))(text)
+    return text_function(measure, ", ".join(f"{name} double" for name in STATISTICS))(text)
