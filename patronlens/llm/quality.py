@@ -3,6 +3,9 @@
 Only the text is an input of a score. Scoring takes one scan and no shuffle.
 """
 
+import bisect
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,18 @@ MAX_TRAINING_ROWS = 30_000
 THRESHOLD = 0.3
 
 
+def lowest_hashes(labels: DataFrame, n_rows: int) -> DataFrame:
+    """The ``n_rows`` distinct ``labels`` whose ``id`` has the lowest hash, with ties going to the lower ``label``.
+
+    A histogram of the hashes' magnitudes first cuts them to about twice as many. Without it, every partition would
+    send its own ``n_rows`` to the one task that merges them.
+    """
+    magnitude = F.length(F.bin(F.xxhash64("id").bitwiseXOR(-(2**63))))
+    counts = dict(labels.groupBy(magnitude).count().collect())
+    enough = bisect.bisect_left(list(itertools.accumulate(counts.get(bits, 0) for bits in range(65))), n_rows)
+    return labels.where(magnitude <= enough).orderBy(F.xxhash64("id"), "label").limit(n_rows)
+
+
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -29,7 +44,7 @@ def fit_quality_model(
     """
     usable = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
     usable = usable.where(F.isnotnull("id") & F.col("label").isin(0, 1)).distinct()
-    picked = usable.orderBy(F.xxhash64("id"), "label").limit(max_rows)
+    picked = lowest_hashes(usable, max_rows)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = texts.join(F.broadcast(picked), "id").select("id", "label", text_statistics("text").alias("of"))
     examples = examples.select("id", "label", "of.*").distinct()

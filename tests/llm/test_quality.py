@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.llm import queries
-from patronlens.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from patronlens.llm.quality import drop_low_quality, fit_quality_model, lowest_hashes, score_quality
 from patronlens.llm.rule_ensemble import Condition, RuleEnsemble
 from patronlens.llm.text_statistics import text_statistics
 from tests.llm.brute_force import spaced_words
@@ -47,6 +47,13 @@ def test_the_compiled_rules_score_like_a_plain_reading_of_the_model(spark):
     assert_rows(score_quality(documents, model).select("doc_id", "score"), expected)
 
 
+@pytest.mark.parametrize("n_rows", [1, 301, 5_000])
+def test_the_training_rows_are_those_of_a_full_sort(spark, n_rows):
+    labels = spark.range(4_000, numPartitions=16).selectExpr("id div 2 AS id", "id % 2 AS label")
+    in_order = sorted(rows_of(labels.select(F.xxhash64("id"), "id", "label")))
+    assert_rows(lowest_hashes(labels, n_rows), [row[1:] for row in in_order[:n_rows]])
+
+
 def test_statistics_of_a_small_text(frame):
     texts = frame([(1, "Ab ab ab ab ab\n| 12!"), (2, None)], DOCUMENTS).orderBy("doc_id")
     (found,), (of_null,) = rows_of(texts.select(text_statistics("text")))
