@@ -1,7 +1,7 @@
 """Exact de-duplication by a 128-bit content hash, with the bytes compared inside each group.
 
 Texts are equal if they are identical once each run of ASCII white space is one space. Only hashes are
-grouped for the whole corpus; texts are grouped only where a hash is shared. Everything runs in the JVM.
+grouped for the whole corpus; texts are shuffled only where a hash is shared. Everything runs in the JVM.
 """
 
 from collections.abc import Callable
@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.groups import hashed_in_partitions, id_order, keep_first
+from patronlens.llm.groups import id_order, keep_first, sifted
 from patronlens.operators.joins import join_summary
 from patronlens.workspace import materialize
 
@@ -52,7 +52,8 @@ def find_exact_copies(
     suspects = materialize(_sharing_a_hash(digests).select(F.col("id").alias("suspect")).distinct())
     is_suspect = F.col("id").eqNullSafe(F.col("suspect"))
 
-    members = hashed(texts.join(hashed_in_partitions(suspects), is_suspect, "left_semi"))
+    likely, _ = sifted(texts, suspects)
+    members = hashed(likely.join(suspects.hint("merge"), is_suspect, "left_semi"))
     members = materialize(members.withColumn("place", id_order(F.monotonically_increasing_id())))
     groups = members.groupBy("hash", "content").agg(F.min("place").alias("first"), F.count("*").alias("group_size"))
     compared = join_summary(members, groups, ["hash", "content"]).select(

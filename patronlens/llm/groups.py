@@ -1,14 +1,43 @@
 """Bringing findings back to the documents, and keeping one document of each group."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.workspace import materialize
+
+# A Bloom filter has at most this many words of 64 bits, which suits up to about ten million ids.
+FILTER_WORDS = 1 << 20
+_BITS_PER_ID = 4
+
 
 def hashed_in_partitions(findings: DataFrame) -> DataFrame:
     """The narrow side of a join with texts, which then need no sort. It grows with them, so it is never broadcast."""
     return findings.hint("shuffle_hash")
 
 
+def _filter_place(n_words: int) -> tuple[Column, Column]:
+    """The number of an ``id``'s word in a blocked Bloom filter, and the bits that it sets there."""
+    code = F.xxhash64("id")
+    places = [F.shiftrightunsigned(code, 58 - 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_ID)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    return F.pmod(code, F.lit(n_words)), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+def sifted(rows: DataFrame, ids: DataFrame, n_words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``id`` may be in the one column of ``ids``, and the others, without a shuffle of either.
+
+    Only a Bloom filter of at most ``n_words`` rows is broadcast. The fuller it is, the more rows join the first part
+    needlessly, but none is ever missing there. A null is an id like any other, and both sides must have one type.
+    """
+    word, bits = _filter_place(n_words)
+    words = materialize(ids.toDF("id").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_be_listed = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_be_listed).select(*rows.columns), probed.where(~may_be_listed).select(*rows.columns)
+
+
 def id_order(*ties: str | Column) -> Column:
     """A value that sorts rows by ``id`` with nulls last, and then by ``ties``."""
     return F.struct(F.isnull("id"), "id", *ties)
