@@ -47,13 +47,15 @@ def keep_first(documents: DataFrame, members: DataFrame, id_column: str, text_co
     """``documents`` without all but the first row, in :func:`id_order`, of each group.
 
     ``members`` has one row per ``member_id`` and ``text_hash`` (XXH64), with its ``group``; other documents
-    are alone and stay. Expressions ``by`` over ``text`` divide the groups further. Each task reduces a group
-    to one row before the shuffle, so groups may be of any size.
+    are alone and stay, and bypass the join unless :func:`sifted` mistakes them. Expressions ``by`` over ``text`` divide
+    the groups further. Each task reduces a group to one row before the shuffle, so groups may be of any size.
     """
-    rows = documents.select(F.struct("*").alias("row"))
-    own_id, text = rows["row"][id_column], rows["row"][text_column]
-    is_member = own_id.eqNullSafe(F.col("member_id")) & (F.xxhash64(text) == F.col("text_hash"))
-    rows = rows.join(hashed_in_partitions(members), is_member, "left")
-    grouped = rows.where(F.isnotnull("group")).withColumns({"id": own_id, "text": text})
+    rows = documents.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    suspects, alone = sifted(rows, members.select("member_id"))
+    text = F.col("row")[text_column]
+    is_member = F.col("id").eqNullSafe(F.col("member_id")) & (F.xxhash64(text) == F.col("text_hash"))
+    suspects = suspects.join(members.hint("merge"), is_member, "left")
+    grouped = suspects.where(F.isnotnull("group")).withColumn("text", text)
     firsts = grouped.groupBy("group", *by).agg(F.min_by("row", id_order("text_hash")).alias("row"))
-    return rows.where(F.isnull("group")).select("row").union(firsts.select("row")).select("row.*")
+    kept = (part.select("row") for part in (alone, suspects.where(F.isnull("group")), firsts))
+    return reduce(DataFrame.union, kept).select("row.*")

@@ -1,9 +1,10 @@
 """Findings meet only the texts that they may concern."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from patronlens.llm.groups import FILTER_WORDS, sifted
-from tests.support import rows_of
+from patronlens.llm.groups import FILTER_WORDS, keep_first, sifted
+from tests.support import rows_of, rows_shuffled
 
 
 @pytest.mark.parametrize(("n_words", "most_mistaken"), [(FILTER_WORDS, 0), (64, 100), (1, 10_000)])
@@ -18,3 +19,12 @@ def test_a_filter_of_any_size_loses_no_row(spark, n_words, most_mistaken):
 def test_without_ids_no_row_is_suspect(spark):
     likely, others = sifted(spark.range(100), spark.range(0))
     assert likely.isEmpty() and others.count() == 100
+
+
+def test_documents_outside_the_groups_are_not_shuffled(spark):
+    documents = spark.range(50_000).selectExpr("id AS doc_id", "string(id) AS text")
+    members = spark.range(100).select("id", F.xxhash64(F.col("id").cast("string")), F.col("id") % 10)
+    with rows_shuffled(spark) as n_shuffled:
+        kept = rows_of(keep_first(documents, members.toDF("member_id", "text_hash", "group"), "doc_id", "text"))
+    assert sorted(doc_id for doc_id, _ in kept) == [*range(10), *range(100, 50_000)]
+    assert n_shuffled() < 1_000
