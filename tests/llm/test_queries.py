@@ -1,23 +1,16 @@
 """The queries that report digests, against plain versions. The folder is made up, and full of odd texts."""
 
-import hashlib
-from collections import defaultdict
-
 import pytest
 
 from patronlens.llm import queries
-from tests.llm import brute_force
 from tests.llm.examples import DOCUMENTS, ODD_DOCUMENTS, prose, with_clashes
+from tests.llm.plain_results import OF_DOCUMENTS, OPEN_COLUMNS
 from tests.support import assert_rows
 
 ROWS = [(100 - number, text) for number, (_, text) in enumerate(ODD_DOCUMENTS)]
 ITEMS = [(10, prose(1, 25)), (9, prose(1, 12)), (9, prose(1, 12)), (8, "One"), (7, None), (6, "again " * 12)]
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 @pytest.fixture(scope="module")
 def folder(frame, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
@@ -26,33 +19,7 @@ def folder(frame, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_exact_dedup(spark, folder):
-    groups = defaultdict(list)
-    for doc_id, text in ROWS:
-        groups[brute_force.single_spaced(text)].append(doc_id)
-    expected = [(own, min(ids), len(ids), own == min(ids), sha256(text)) for text, ids in groups.items() for own in ids]
-    assert_rows(queries.exact_dedup(spark, folder), expected)
-
-
-def test_simhash_dedup(spark, folder):
-    expected = [(doc_id, f"{mark:016x}", *rest) for doc_id, mark, *rest in brute_force.near_copies(ROWS)]
-    assert_rows(queries.simhash_dedup(spark, folder), expected)
-
-
-def test_substring_dedup(spark, folder):
-    expected = []
-    for (doc_id, text), kept in brute_force.without_repeats(ROWS, 20).items():
-        n_words = len(brute_force.spaced_words(text))
-        expected.append((doc_id, n_words, n_words - len(kept), sha256(" ".join(kept))))
-    assert_rows(queries.substring_dedup(spark, folder), expected)
-
-
-def test_decontamination(spark, folder):
-    windows, expected = defaultdict(set), []
-    for item_id, words in ((item_id, brute_force.plain_words(text)) for item_id, text in ITEMS if text):
-        for start in range(max(len(words) - 9, 1)):
-            windows[tuple(words[start : start + 10])].add(str(item_id))
-    for doc_id, text in ROWS:
-        n_words, (hit, items) = len(brute_force.plain_words(text)), brute_force.leaks(text, windows)
-        expected.append((doc_id, n_words, len(hit), len(items), sha256(",".join(sorted(items))), bool(hit)))
-    assert_rows(queries.decontamination(spark, folder), expected)
+@pytest.mark.parametrize("plain", OF_DOCUMENTS)
+def test_matches_its_plain_version(spark, folder, plain):
+    found = getattr(queries, plain.__name__)(spark, folder)
+    assert_rows(found.drop(*OPEN_COLUMNS.get(plain, [])), plain(folder))
