@@ -26,6 +26,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "backtest": evaluation.backtest_recommendations,
     "betweenness": graph.report_betweenness,
     "communities": graph.report_communities,
+    "crowd-communities": graph.store_crowd_communities,
     "weak-points": graph.store_weak_points,
     "path-index": graph.store_path_index,
     "load-reviews": tables.load_reviews,
@@ -52,6 +53,7 @@ _HELP = {
     "support": "the least number of baskets that must hold a set",
     "chunks": "the number of chunks that candidates are drawn from; a third of the support at most",
     "max_cuts": "the number of links to remove",
+    "iterations": "the most times that users take over their neighbours' commonest label",
     "score_on": "the graph that modularity is measured on",
     "count_repeats": "count a shared business once per combination of the two users' lines",
     "strict": "fail on an unusable line instead of setting it aside",
@@ -60,7 +62,7 @@ _HELP = {
     "business_field": "the JSON field that names the business",
     "rating_field": "the JSON field that holds the rating",
 }
-_COUNTS = ("support", "chunks", "max_cuts", "min_shared", "list_length")
+_COUNTS = ("support", "chunks", "max_cuts", "iterations", "min_shared", "list_length")
 
 
 def positive_integer(text: str) -> int:

@@ -14,6 +14,8 @@ from patronlens.operators.graph.hub_labels import hub_labels
 from patronlens.operators.graph.links import LINK, cooccurrence_graph
 from patronlens.operators.graph.partitions import list_communities
 from patronlens.operators.graph.paths import edge_betweenness
+from patronlens.operators.graph.quotient import QuotientGraph
+from patronlens.operators.graph.relay import Relay
 from patronlens.sources.csv_files import Dialect, read_interactions
 from patronlens.sources.reports import write_betweenness, write_communities
 from patronlens.sources.stored import StoredTable, VersionedFolder
@@ -74,12 +76,15 @@ def report_communities(
     return communities
 
 
+def _rows_in_files(spark: SparkSession, input_path: str, output_path: str, strict: bool, dialect: Dialect) -> DataFrame:
+    rejects = rejects_path(output_path, "interactions")
+    return read_interactions(spark, input_path, dialect=dialect, rejects_path=rejects, strict=strict)
+
+
 def _networks_in_files(
     spark: SparkSession, min_shared: int, input_path: str, output_path: str, strict: bool, dialect: Dialect
 ) -> Networks:
-    rejects = rejects_path(output_path, "interactions")
-    rows = read_interactions(spark, input_path, dialect=dialect, rejects_path=rejects, strict=strict)
-    return Networks.of(cooccurrence_graph(rows, min_shared))
+    return Networks.of(cooccurrence_graph(_rows_in_files(spark, input_path, output_path, strict, dialect), min_shared))
 
 
 def store_weak_points(
@@ -122,6 +127,34 @@ def store_path_index(
     return labels
 
 
+def store_crowd_communities(
+    spark: SparkSession,
+    min_shared: int,
+    input_path: str,
+    output_path: str,
+    *,
+    iterations: int = 10,
+    count_repeats: bool = False,
+    strict: bool = False,
+    dialect: Dialect = "plain",
+) -> DataFrame:
+    """Find communities by label propagation where hot businesses make too many links to list.
+
+    Stores the graph as the tables ``class_links`` and ``class_members``, each user's community as ``users``, and each
+    community's size and share of the modularity as ``communities``, which it returns.
+    """
+    graph = QuotientGraph.of(_rows_in_files(spark, input_path, output_path, strict, dialect), min_shared, count_repeats)
+    relay = Relay.of(graph)
+    membership = relay.propagate_labels(iterations)
+    *_, communities = VersionedFolder(spark, output_path).publish_tables(
+        class_links=graph.links,
+        class_members=graph.membership().withColumnRenamed("vertex", "user_id"),
+        users=membership.withColumnRenamed("vertex", "user_id"),
+        communities=relay.community_scores(membership),
+    )
+    return communities
+
+
 def record_cuts(networks: Networks, path: str, max_cuts: int = MAX_CUTS) -> DataFrame:
     """Cut central links until the table at ``path`` holds ``max_cuts`` cuts, and return that trace.
 

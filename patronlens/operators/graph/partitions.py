@@ -14,6 +14,21 @@ from patronlens.operators.reviews import state_listings
 from patronlens.workspace import materialize
 
 
+def scores_from_degrees(users: DataFrame, n_links: int, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`community_scores`, from each user's ``community``, ``degree`` and ``inner`` links within it."""
+    m = float(n_links)
+    expected_share = F.col("degree_sum") / (2 * m)
+    return (
+        users.groupBy(*by, "community")
+        .agg(
+            F.count("*").alias("n_users"),
+            F.expr("sum(inner) div 2").alias("inner_links"),
+            F.sum("degree").alias("degree_sum"),
+        )
+        .withColumn("contribution", zero_below(F.col("inner_links") / m - expected_share * expected_share, 1e-15))
+    )
+
+
 def community_scores(
     links: DataFrame, membership: DataFrame, n_links: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -22,25 +37,15 @@ def community_scores(
     ``n_links`` is the size of the whole graph if ``links`` are only a part of it. Several partitions can be
     scored at once if the columns ``by`` of ``membership`` tell them apart.
     """
-    m = float(links.count() if n_links is None else n_links)
     labels = membership.select(*by, "vertex", "community")
     ends = (
         arcs(links)
         .join(labels.toDF(*by, "src", "community"), "src")
         .join(labels.toDF(*by, "dst", "other"), [*by, "dst"], "left")
     )
-    expected_share = F.col("degree_sum") / (2 * m)
-    return (
-        ends.groupBy(*by, "community", "src")
-        .agg(F.count("*").alias("degree"), F.count_if(F.col("other") == F.col("community")).alias("inner"))
-        .groupBy(*by, "community")
-        .agg(
-            F.count("*").alias("n_users"),
-            F.expr("sum(inner) div 2").alias("inner_links"),
-            F.sum("degree").alias("degree_sum"),
-        )
-        .withColumn("contribution", zero_below(F.col("inner_links") / m - expected_share * expected_share, 1e-15))
-    )
+    inner = F.count_if(F.col("other") == F.col("community"))
+    users = ends.groupBy(*by, "community", "src").agg(F.count("*").alias("degree"), inner.alias("inner"))
+    return scores_from_degrees(users, links.count() if n_links is None else n_links, by)
 
 
 def modularity(links: DataFrame, membership: DataFrame, n_links: int | None = None) -> float:

@@ -20,7 +20,8 @@ from patronlens.operators.joins import both_ways, join_summary, line_up, salted_
 from patronlens.operators.overlap import POPULAR, shared_members
 from patronlens.workspace import in_parallel, materialize
 
-_CLASS = ["level", "class_id"]
+LEVELS = ("crowd", "twins")
+CLASS = ["level", "class_id"]
 
 
 def _row_pairs(name: str) -> Column:
@@ -87,7 +88,7 @@ class QuotientGraph:
             return of_crowds.selectExpr("'crowd' AS level", "*").union(of_twins.selectExpr("'twins'", "*"))
 
         classes = on_levels(crowds.membership, twins).select("level", "first", "id", "n_ids")
-        classes = classes.toDF(*_CLASS, "vertex", "n_users")
+        classes = classes.toDF(*CLASS, "vertex", "n_users")
         links = on_levels(_crowd_links(crowds.patterns, threshold), _twin_links(crowds, twins, threshold, popular))
         for end in LINK:
             sized = classes.where("vertex = class_id").drop("vertex").toDF("level", end, f"{end}_users")
@@ -100,7 +101,7 @@ class QuotientGraph:
         """The rows of ``classes`` whose class has links, with the ``n_neighbours`` that those give each user."""
         ends = both_ways(self.links, ("src", "dst"), ("src_users", "dst_users"))
         twice = F.expr("sum(if(src = dst, dst_users - 1, 2 * dst_users)) div 2").alias("n_neighbours")
-        return join_summary(self.classes, ends.groupBy("level", F.col("src").alias("class_id")).agg(twice), _CLASS)
+        return join_summary(self.classes, ends.groupBy("level", F.col("src").alias("class_id")).agg(twice), CLASS)
 
     def degrees(self) -> DataFrame:
         """Each linked ``vertex`` with its ``degree``."""
@@ -118,7 +119,7 @@ class QuotientGraph:
         """All links between users, which may be the square of a crowd."""
         links = self.links.select("level", *LINK)
         for end in LINK:
-            users = self.classes.select(*_CLASS, "vertex").toDF("level", end, f"{end}_user")
+            users = self.classes.select(*CLASS, "vertex").toDF("level", end, f"{end}_user")
             links = salted_join(users, links, ["level", end])
         ends = ["src_user", "dst_user"]
         return links.where("src != dst OR src_user < dst_user").select(F.least(*ends), F.greatest(*ends)).toDF(*LINK)

@@ -11,7 +11,9 @@ from patronlens.operators.graph.decremental import betweenness_after
 from patronlens.operators.graph.hub_labels import hub_labels, look_up_paths
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.graph.quotient import QuotientGraph
-from patronlens.operators.joins import with_group_size
+from patronlens.operators.graph.relay import Relay
+from patronlens.operators.joins import join_summary, with_group_size
+from patronlens.operators.ranking import top_per_group
 from patronlens.sources.stored import VersionedFolder
 from patronlens.sources.tables import read_table, read_tables
 from patronlens.workspace import in_parallel, materialize, materialize_alone, scratch_path
@@ -74,6 +76,35 @@ def networks_counting_repeats(spark: SparkSession, data_dir: str, threshold: int
     return _per_user(users, "degree", "component", "component_size")
 
 
+def communities_counting_repeats(
+    spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, iterations: int = 10
+) -> DataFrame:
+    """Give each user's propagated community in :func:`links_counting_repeats`, and its share of the modularity."""
+    relay = Relay.of(_repeat_graph(spark, data_dir, threshold))
+    membership = relay.propagate_labels(iterations)
+    scores = relay.community_scores(membership).withColumnRenamed("n_users", "community_size")
+    users = join_summary(membership, scores, "community")
+    return _per_user(users, "community", "community_size", "inner_links", "contribution")
+
+
+def paths_counting_repeats(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Show how far word has to travel in :func:`links_counting_repeats` from each network's best-linked user."""
+    graph = _repeat_graph(spark, data_dir, threshold)
+    relay, members = in_parallel(spark, lambda: Relay.of(graph), graph.components)
+    sources = top_per_group(members.join(relay.users, "vertex"), ["component"], [F.desc("degree"), "vertex"], 1)
+    return relay.shortest_paths(sources.select("vertex"))
+
+
+def centrality_counting_repeats(
+    spark: SparkSession, data_dir: str, threshold: int = THRESHOLD, n_sources: int = 32
+) -> DataFrame:
+    """Estimate every user's centrality in :func:`links_counting_repeats` from ``n_sources`` users of their network."""
+    graph = _repeat_graph(spark, data_dir, threshold)
+    relay, members = in_parallel(spark, lambda: Relay.of(graph), lambda: materialize(graph.components()))
+    estimates = materialize_alone(spark, lambda: relay.centrality(members, n_sources))
+    return estimates.toDF("user_id", "est_closeness", "est_betweenness")
+
+
 def connected_components(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Label every linked user with the network they belong to."""
     members = _members(spark, data_dir, threshold)

@@ -146,16 +146,54 @@ HOME_STATE_MODULARITY = f"""{_GRAPH},
            count(*) AS degree_sum, inner_links / m - (degree_sum / (2 * m)) ** 2 AS contribution
     FROM ends GROUP BY home_state, m"""
 
-LABEL_PROPAGATION_COMMUNITIES = f"""{_GRAPH},
+_PROPAGATED = """
     voters AS MATERIALIZED (SELECT src, dst FROM arcs UNION SELECT src, src FROM arcs),
     labelled(iteration, user_id, community) AS (
         SELECT DISTINCT 0, src, src FROM arcs
         UNION ALL
         SELECT iteration + 1, src, community FROM labelled JOIN voters ON dst = user_id WHERE iteration < 10
         GROUP BY iteration, src, community
-        QUALIFY row_number() OVER (PARTITION BY src ORDER BY count(*) DESC, community) = 1)
-    SELECT user_id, community, count(*) OVER (PARTITION BY community) AS community_size
-    FROM labelled WHERE iteration = 10"""
+        QUALIFY row_number() OVER (PARTITION BY src ORDER BY count(*) DESC, community) = 1),
+    propagated AS MATERIALIZED (SELECT user_id, community FROM labelled WHERE iteration = 10)"""
+
+LABEL_PROPAGATION_COMMUNITIES = f"""{_GRAPH}, {_PROPAGATED}
+    SELECT user_id, community, count(*) OVER (PARTITION BY community) AS community_size FROM propagated"""
+
+COMMUNITIES_COUNTING_REPEATS = f"""{_REPEAT_GRAPH}, {_PROPAGATED},
+    scores AS (
+        SELECT a.community, count(DISTINCT src) AS community_size,
+               count(*) FILTER (a.community = b.community) // 2 AS inner_links,
+               inner_links / m - (count(*) / (2 * m)) ** 2 AS contribution
+        FROM (SELECT src, dst, count(*) OVER () / 2 AS m FROM arcs)
+        JOIN propagated a ON a.user_id = src JOIN propagated b ON b.user_id = dst GROUP BY a.community, m)
+    SELECT user_id, community, community_size, inner_links, contribution FROM propagated JOIN scores USING (community)"""
+
+
+def _on_repeat_paths(rest: str) -> str:
+    """The ``rest`` of a statement that starts with :func:`_with_paths` for the graph in which repeats count."""
+    return f"WITH kept AS MATERIALIZED ({_REPEAT_GRAPH} FROM links) FROM ({_with_paths('FROM kept')} {rest})"
+
+
+PATHS_COUNTING_REPEATS = _on_repeat_paths(""",
+    sources AS (
+        SELECT src AS origin FROM arcs JOIN members ON user_id = src GROUP BY component, src
+        QUALIFY row_number() OVER (PARTITION BY component ORDER BY count(*) DESC, src) = 1)
+    SELECT origin AS source_id, vertex AS target_id, distance, n_paths
+    FROM paths JOIN sources USING (origin) WHERE distance > 0""")
+
+CENTRALITY_COUNTING_REPEATS = _on_repeat_paths(""",
+    sources AS (
+        SELECT user_id AS origin, greatest(component_size / 32, 1) AS weight FROM members
+        QUALIFY row_number() OVER (PARTITION BY component ORDER BY md5(user_id), user_id) <= 32),
+    sampled AS MATERIALIZED (FROM paths JOIN sources USING (origin) WHERE distance > 0),
+    passing AS (
+        SELECT head.vertex, sum(head.weight * head.n_paths * tail.n_paths / whole.n_paths) / 2 AS betweenness
+        FROM sampled head JOIN paths tail ON tail.origin = head.vertex
+        JOIN sampled whole ON whole.origin = head.origin AND whole.vertex = tail.vertex
+        WHERE tail.distance > 0 AND head.distance + tail.distance = whole.distance GROUP BY 1)
+    SELECT vertex AS user_id, count(*) / sum(distance) AS est_closeness,
+           coalesce(any_value(betweenness), 0) AS est_betweenness
+    FROM sampled LEFT JOIN passing USING (vertex) GROUP BY vertex""")
 
 GRAPH_THRESHOLD_SWEEP = f"""
     WITH RECURSIVE thresholds AS (SELECT unnest(range(2, 9))::INTEGER AS threshold),

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from fractions import Fraction
+from hashlib import md5
 from itertools import combinations
 
 Link = tuple[str, str]
@@ -54,6 +55,27 @@ def all_shortest_paths(links: Iterable[Link]) -> Iterator[list[list[str]]]:
             level = following
 
 
+def path_counts(links: Iterable[Link]) -> list[tuple[str, str, int, int]]:
+    """Each ordered pair of connected vertices with its distance and its number of shortest paths."""
+    counted = ((paths[0], len(paths)) for paths in all_shortest_paths(links))
+    return [(path[0], path[-1], len(path) - 1, n_paths) for path, n_paths in counted if len(path) > 1]
+
+
+def sampled_centrality(links: list[Link], n_sources: int) -> list[tuple[str, float, float]]:
+    """Each vertex's closeness and betweenness on the paths from its network's vertices of lowest MD5 digest."""
+    networks = sets_of((name, vertex) for vertex, name in components(ends(links), links).items()).values()
+    drawn = ((own, sorted(own, key=lambda vertex: md5(vertex.encode()).digest())[:n_sources]) for own in networks)
+    scale = {source: len(own) / len(sources) for own, sources in drawn for source in sources}
+    distances, passing = defaultdict(list), defaultdict(float)
+    for paths in all_shortest_paths(links):
+        source, *rest = paths[0]
+        if source in scale and rest:
+            distances[rest[-1]].append(len(rest))
+            for vertex in (vertex for path in paths for vertex in path[1:-1]):
+                passing[vertex] += scale[source] / len(paths) / 2
+    return [(vertex, len(own) / sum(own), passing[vertex]) for vertex, own in distances.items()]
+
+
 def betweenness(links: Iterable[Link]) -> dict[Link, Fraction]:
     uses = Counter()
     for paths in all_shortest_paths(links):

@@ -522,6 +522,24 @@ class PlainResults:
         ends = brute_force.ends(links)
         return [(user, ends.count(user), *rest) for user, *rest in self._with_sizes(brute_force.components(ends, links))]
 
+    def communities_counting_repeats(self):
+        links = brute_force.links_counting_rows(self.coreviews, 4)
+        labels, m = brute_force.propagated_labels(links, 10), len(links)
+        inner = Counter(labels[a] for a, b in links if labels[a] == labels[b])
+        degrees = Counter(map(labels.get, brute_force.ends(links)))
+        shares = {label: inner[label] / m - (degrees[label] / (2 * m)) ** 2 for label in degrees}
+        return [(user, label, size, inner[label], shares[label]) for user, label, size in self._with_sizes(labels)]
+
+    def paths_counting_repeats(self):
+        links = brute_force.links_counting_rows(self.coreviews, 4)
+        degrees = Counter(brute_force.ends(links))
+        networks = grouped((name, (-degrees[user], user)) for user, name in brute_force.components(degrees, links).items())
+        sources = {min(users)[1] for users in networks.values()}
+        return [row for row in brute_force.path_counts(links) if row[0] in sources]
+
+    def centrality_counting_repeats(self):
+        return brute_force.sampled_centrality(brute_force.links_counting_rows(self.coreviews, 4), 32)
+
     def connected_components(self):
         return self._with_sizes(self.networks)
 

@@ -246,3 +246,14 @@ def test_a_stored_path_index_answers_later_questions(spark, run, frame, file_of,
     (labels,) = VersionedFolder(spark, str(tmp_path / "out")).read_tables("labels")
     asked = frame([("A", "F"), ("G", "E")], "source_id string, target_id string")
     assert_rows(look_up_paths(labels, asked), [("A", "F", 3, 1), ("G", "E", 2, 2)])
+
+
+def test_communities_around_a_hot_business_are_stored_without_its_links(spark, run, file_of, tmp_path):
+    rows = [(f"regular {n:03}", "hot") for n in range(600)] + [(user, "corner shop") for user in "ABC"]
+    visits = file_of("visits.csv", ["user_id,business_id", *rows, *rows, ("passer-by", "hot")])
+    run("crowd-communities", 4, visits, tmp_path / "out", "--count-repeats")
+    stored = VersionedFolder(spark, str(tmp_path / "out"))
+    links, members, users, communities = stored.read_tables("class_links", "class_members", "users", "communities")
+    assert_rows(links.select("level", "n_links"), [("crowd", 179_700), ("twins", 3)])
+    assert_rows(users, map(tuple, members.select("user_id", "class_id").collect()))
+    assert_rows(communities.select("community", "n_users", "inner_links"), [("regular 000", 600, 179_700), ("A", 3, 3)])

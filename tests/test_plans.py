@@ -82,6 +82,9 @@ SQL = {
     graph.links_counting_repeats: graph_sql.LINKS_COUNTING_REPEATS,
     graph.link_class_members: graph_sql.LINK_CLASS_MEMBERS,
     graph.networks_counting_repeats: graph_sql.NETWORKS_COUNTING_REPEATS,
+    graph.communities_counting_repeats: graph_sql.COMMUNITIES_COUNTING_REPEATS,
+    graph.paths_counting_repeats: graph_sql.PATHS_COUNTING_REPEATS,
+    graph.centrality_counting_repeats: graph_sql.CENTRALITY_COUNTING_REPEATS,
     graph.connected_components: graph_sql.CONNECTED_COMPONENTS,
     graph.graph_threshold_sweep: graph_sql.GRAPH_THRESHOLD_SWEEP,
     graph.network_favourite_businesses: graph_sql.NETWORK_FAVOURITE_BUSINESSES,
