@@ -96,6 +96,7 @@ def _summed_over_stages(spark: SparkSession, metric: str) -> Iterator[Callable[[
 
 rows_read = partial(_summed_over_stages, metric="inputRecords")
 rows_shuffled = partial(_summed_over_stages, metric="shuffleWriteRecords")
+bytes_shuffled = partial(_summed_over_stages, metric="shuffleWriteBytes")
 
 
 @contextmanager
