@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.operators.interactions import PAIR
-from patronlens.operators.prediction.neighbourhood import user_similarity
+from patronlens.operators.prediction.neighbourhood import predict_user_cf, user_similarity
 from patronlens.workspace import materialize
 from tests.support import bytes_shuffled, settings
 
@@ -42,3 +42,11 @@ def ratings(grid):
 def test_user_weights_shuffle_no_shared_ratings(spark, ratings):
     with shuffling_less_than(spark, 9):
         assert materialize(user_similarity(ratings)).count() == math.comb(N_USERS, 2)
+
+
+def test_users_with_a_few_common_keys_are_predicted_without_listing_their_weights(spark):
+    cells = spark.range(800 * 12).selectExpr("string(id div 12)", "string(id % 12)", "double(pmod(hash(id), 10))")
+    cells = materialize(cells.toDF(*PAIR, "stars"))
+    asked = cells.where("stars > 5").drop("stars")
+    with shuffling_less_than(spark, 70):
+        assert materialize(predict_user_cf(cells.where("stars <= 5"), asked, popular=20)).count() == asked.count()
