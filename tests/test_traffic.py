@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.operators.interactions import PAIR
+from patronlens.operators.prediction.factors import search_parameters
 from patronlens.operators.prediction.neighbourhood import predict_user_cf, user_similarity
 from patronlens.workspace import materialize
 from tests.support import bytes_shuffled, settings
@@ -50,3 +51,9 @@ def test_users_with_a_few_common_keys_are_predicted_without_listing_their_weight
     asked = cells.where("stars > 5").drop("stars")
     with shuffling_less_than(spark, 70):
         assert materialize(predict_user_cf(cells.where("stars <= 5"), asked, popular=20)).count() == asked.count()
+
+
+def test_a_parameter_search_shuffles_the_ratings_once_for_all_fits(spark, ratings):
+    with shuffling_less_than(spark, 4):
+        report, _ = search_parameters(ratings, ratings.limit(50), (1, 2), (0.01, 0.1), iterations=4)
+    assert report.count() == 4
