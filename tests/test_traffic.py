@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.interactions import PAIR
 from patronlens.operators.prediction.factors import search_parameters
-from patronlens.operators.prediction.neighbourhood import predict_user_cf, user_similarity
+from patronlens.operators.prediction.neighbourhood import predict_from_top_neighbours, predict_user_cf, user_similarity
 from patronlens.workspace import materialize
 from tests.support import bytes_shuffled, settings
 
@@ -57,3 +57,13 @@ def test_a_parameter_search_shuffles_the_ratings_once_for_all_fits(spark, rating
     with shuffling_less_than(spark, 4):
         report, _ = search_parameters(ratings, ratings.limit(50), (1, 2), (0.01, 0.1), iterations=4)
     assert report.count() == 4
+
+
+@pytest.fixture(scope="module")
+def unrated(grid):
+    return grid.where("NOT is_rated AND pmod(hash(user_id, business_id), 2) = 0").drop("is_rated")
+
+
+def test_top_neighbours_are_picked_before_they_are_shuffled(spark, ratings, unrated):
+    with shuffling_less_than(spark, 16):
+        assert materialize(predict_from_top_neighbours(ratings, unrated.select(*PAIR))).count() == unrated.count()
