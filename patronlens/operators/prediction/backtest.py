@@ -1,6 +1,7 @@
 """Holding ratings out by time, and measuring recommendations against what users went on to review."""
 
 import datetime
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.interactions import PAIR, latest_ratings, with_ids
 from patronlens.operators.joins import join_summary, with_group_size
+from patronlens.operators.numbering import Numbering
 from patronlens.operators.overlap import POPULAR
 from patronlens.operators.prediction.shortlists import best_entries, similar_shortlists
 from patronlens.operators.ranking import number_rows, top_per_group
@@ -61,15 +63,22 @@ def recommend_from_histories(history: DataFrame, users: DataFrame, k: int = 10,
         found.select(F.lit(name).alias("recommender"), "user_id", F.col("id_2").alias("business_id"), "score")
         for name, found in zip(RECOMMENDERS, (popular, similar), strict=True)
     )
-    scores = popular.union(similar).groupBy("recommender", *PAIR).agg(F.max("score").alias("score"))
-    new = scores.join(history, PAIR, "left_anti")
+    # A known business gets an infinite score, which marks it in the shuffle that finds each highest score.
+    known = history.join(depths, "user_id", "left_semi").select(F.explode(F.lit(RECOMMENDERS)), *PAIR, F.lit(math.inf))
+    scores = popular.union(similar).union(known).groupBy("recommender", *PAIR).agg(F.max("score").alias("score"))
+    new = scores.where(F.col("score") < math.inf)
     return top_per_group(new, ["recommender", "user_id"], [F.desc("score"), "business_id"], k)
 
 
 def backtest_lists(history: DataFrame, targets: DataFrame, k: int = 10) -> DataFrame:
     """The recommendations for all users with a ``history`` and ``targets``; one among the targets ``is_hit``."""
+    users, businesses = (Numbering.of(history.select(name).union(targets.select(name)), name) for name in PAIR)
+    history, targets = (
+        materialize(users.encode(businesses.encode(pairs, "business_id"), "user_id")) for pairs in (history, targets)
+    )
     lists = recommend_from_histories(history, targets.select("user_id").distinct(), k)
     marked = lists.join(targets.withColumn("is_hit", F.lit(True)), PAIR, "left").fillna({"is_hit": False})
+    marked = users.decode(businesses.decode(marked, "business_id"), "user_id")
     return marked.select("user_id", "recommender", "place", "business_id", "score", "is_hit")
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.operators.interactions import PAIR
+from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.factors import search_parameters
 from patronlens.operators.prediction.neighbourhood import predict_from_top_neighbours, predict_user_cf, user_similarity
 from patronlens.workspace import materialize
@@ -67,3 +68,8 @@ def unrated(grid):
 def test_top_neighbours_are_picked_before_they_are_shuffled(spark, ratings, unrated):
     with shuffling_less_than(spark, 16):
         assert materialize(predict_from_top_neighbours(ratings, unrated.select(*PAIR))).count() == unrated.count()
+
+
+def test_backtest_shortlists_carry_no_ids(spark, ratings, unrated):
+    with shuffling_less_than(spark, 30):
+        assert materialize(backtest_lists(ratings.select(*PAIR), unrated.select(*PAIR))).count() == 20 * N_USERS
