@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.interactions import PAIR
 from patronlens.operators.prediction.backtest import backtest_lists
+from patronlens.operators.prediction.evaluation import prediction_errors
 from patronlens.operators.prediction.factors import search_parameters
-from patronlens.operators.prediction.neighbourhood import predict_from_top_neighbours, predict_user_cf, user_similarity
+from patronlens.operators.prediction.neighbourhood import (
+    predict_from_top_neighbours,
+    predict_item_cf,
+    predict_user_cf,
+    user_similarity,
+)
 from patronlens.workspace import materialize
 from tests.support import bytes_shuffled, settings
 
@@ -73,3 +79,9 @@ def test_top_neighbours_are_picked_before_they_are_shuffled(spark, ratings, unra
 def test_backtest_shortlists_carry_no_ids(spark, ratings, unrated):
     with shuffling_less_than(spark, 30):
         assert materialize(backtest_lists(ratings.select(*PAIR), unrated.select(*PAIR))).count() == 20 * N_USERS
+
+
+def test_an_error_report_shuffles_no_neighbours(spark, ratings, unrated):
+    with shuffling_less_than(spark, 26):
+        report = prediction_errors(ratings, unrated, {"users": predict_user_cf, "items": predict_item_cf}).collect()
+    assert [row.n_scored for row in report] == [unrated.count()] * 2
