@@ -16,6 +16,7 @@ from patronlens.functions.numeric import zero_below
 from patronlens.operators.graph.partitions import scores_from_degrees
 from patronlens.operators.graph.quotient import CLASS, LEVELS, QuotientGraph
 from patronlens.operators.joins import join_summary
+from patronlens.operators.numbering import Numbering
 from patronlens.operators.ranking import top_per_group
 from patronlens.workspace import materialize, materialize_counted, materialize_measured, rolling_scratch
 
@@ -57,21 +58,30 @@ class Relay:
             1 if one of those classes is linked with itself, so that the user also receives what it sends, and else 0.
         arcs: each ``class_id`` with every ``other`` class that it is linked with on a ``level``.
         n_links: the number of links between users.
+        ids: the numbers that stand for users and classes in both tables, and in :meth:`send`.
     """
 
     users: DataFrame
     arcs: DataFrame
     n_links: int
+    ids: Numbering
 
     @classmethod
     def of(cls, graph: QuotientGraph) -> Self:
         """Store the linked users of ``graph`` with their classes."""
+        ids = Numbering.of(graph.classes, "vertex")
+        classes, links = ids.encode(graph.classes, "class_id", "vertex"), ids.encode(graph.links, "src", "dst")
+        graph = QuotientGraph(materialize(classes), materialize(links))
         links = graph.links.select("level", "src", "dst").toDF(*CLASS, "other")
         loops, others = links.where("class_id = other"), links.where("class_id != other")
         named = [F.max(F.when(F.col("level") == level, F.col("class_id"))).alias(level) for level in LEVELS]
         users = graph.classes.join(loops, CLASS, "left").groupBy("vertex").agg(*named, F.count("other").alias("echo"))
         users, n_ends = materialize_measured(users.join(graph.degrees(), "vertex"), F.sum("degree"))
-        return cls(users, links.union(others.select("level", "other", "class_id")), n_ends // 2)
+        return cls(users, links.union(others.select("level", "other", "class_id")), n_ends // 2, ids)
+
+    def degrees(self) -> DataFrame:
+        """Each linked ``vertex`` with its ``degree``."""
+        return self.ids.decode(self.users.select("vertex", "degree"), "vertex")
 
     def send(self, rows: DataFrame, key: str, value: Column) -> DataFrame:
         """Per class and ``key``, the ``total`` of ``value`` over the ``rows`` of the users in its linked classes."""
@@ -105,32 +115,36 @@ class Relay:
                 labelled, n_changed = materialize_measured(self._vote(labelled), F.count_if("is_changed"))
                 if not n_changed:
                     break
-        return labelled.select("vertex", "community")
+        return materialize(self.ids.decode(labelled.select("vertex", "community"), "vertex", "community"))
 
     def community_scores(self, membership: DataFrame) -> DataFrame:
         """See :func:`~patronlens.operators.graph.partitions.community_scores`."""
-        labelled = materialize(self.users.join(membership.select("vertex", "community").dropna(), "vertex"))
+        membership = self.ids.encode(membership.select("vertex", "community").dropna(), "vertex")
+        labelled = materialize(self.users.join(membership, "vertex"))
         counted = _receive(labelled, self.send(labelled, "community", F.lit(1)), "community")
         return scores_from_degrees(counted.withColumn("inner", F.expr("received - echo")), self.n_links)
 
     def _levels(self, sources: DataFrame, count_type: str) -> list[DataFrame]:
         """Per ``distance`` from 0, the ``n_paths`` from each ``source`` to the users that far away. The last is empty."""
         members = _per_class(self.users.select(*_PLACED))
+        sources = self.ids.encode(sources.select("vertex"), "vertex")
         start = self.users.join(sources, "vertex", "left_semi").selectExpr("vertex AS source", *_PLACED)
         levels = [materialize(start.withColumns({"n_paths": F.lit(1).cast(count_type), "distance": F.lit(0)}))]
         n_reached = 1
         while n_reached:
             reached = members.join(self.send(levels[-1], "source", F.col("n_paths")), CLASS)
-            reached = reached.groupBy("source", *_PLACED).agg(F.sum("total").alias("n_paths"))
             # A neighbour that was seen before is on one of the last two levels, and so is a user's own echo.
-            unseen = reached.join(reduce(DataFrame.union, levels[-2:]).hint("merge"), ["source", "vertex"], "left_anti")
+            seen = reduce(DataFrame.union, levels[-2:]).select("source", *_PLACED, F.lit(None))
+            reached = reached.select("source", *_PLACED, "total").union(seen).groupBy("source", *_PLACED)
+            reached = reached.agg(F.sum("total").alias("n_paths"), F.every(F.isnotnull("total")).alias("is_new"))
+            unseen = reached.where("is_new").drop("is_new")
             level, n_reached = materialize_counted(unseen.withColumn("distance", F.lit(len(levels))))
             levels.append(level)
         return levels
 
     def shortest_paths(self, sources: DataFrame) -> DataFrame:
         """See :func:`~patronlens.operators.graph.paths.shortest_paths`. A source without links gives no rows."""
-        reached = reduce(DataFrame.union, self._levels(sources, "bigint")[1:])
+        reached = self.ids.decode(reduce(DataFrame.union, self._levels(sources, "bigint")[1:]), "source", "vertex")
         return reached.selectExpr("source AS source_id", "vertex AS target_id", "distance", "n_paths")
 
     def _credits(self, sources: DataFrame) -> DataFrame:
@@ -154,4 +168,5 @@ class Relay:
         closeness = (F.count("*") / F.sum("distance")).alias("closeness")
         sums = self._credits(sources).groupBy("vertex").agg(closeness, F.sum("credit").alias("credit"))
         betweenness = zero_below(F.col("credit") * F.greatest(F.col("n_vertices") / n_sources, F.lit(1)) / 2)
+        sums = self.ids.decode(sums, "vertex")
         return sums.join(members, "vertex").select("vertex", "closeness", betweenness.alias("betweenness"))

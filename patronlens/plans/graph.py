@@ -91,7 +91,7 @@ def paths_counting_repeats(spark: SparkSession, data_dir: str, threshold: int =
     """Show how far word has to travel in :func:`links_counting_repeats` from each network's best-linked user."""
     graph = _repeat_graph(spark, data_dir, threshold)
     relay, members = in_parallel(spark, lambda: Relay.of(graph), graph.components)
-    sources = top_per_group(members.join(relay.users, "vertex"), ["component"], [F.desc("degree"), "vertex"], 1)
+    sources = top_per_group(members.join(relay.degrees(), "vertex"), ["component"], [F.desc("degree"), "vertex"], 1)
     return relay.shortest_paths(sources.select("vertex"))
 
 

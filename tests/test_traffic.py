@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from patronlens.operators.graph.quotient import QuotientGraph
+from patronlens.operators.graph.relay import Relay
 from patronlens.operators.interactions import PAIR
 from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.evaluation import prediction_errors
@@ -85,3 +87,14 @@ def test_an_error_report_shuffles_no_neighbours(spark, ratings, unrated):
     with shuffling_less_than(spark, 26):
         report = prediction_errors(ratings, unrated, {"users": predict_user_cf, "items": predict_item_cf}).collect()
     assert [row.n_scored for row in report] == [unrated.count()] * 2
+
+
+@pytest.fixture(scope="module")
+def graph(ratings):
+    return QuotientGraph.of(ratings, 17)
+
+
+def test_searches_on_classes_carry_no_ids(spark, graph):
+    relay, members = Relay.of(graph), materialize(graph.components())
+    with shuffling_less_than(spark, 9):
+        assert materialize(relay.centrality(members, 32)).count() == members.count()
