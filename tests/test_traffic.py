@@ -13,6 +13,7 @@ from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.evaluation import prediction_errors
 from patronlens.operators.prediction.factors import search_parameters
 from patronlens.operators.prediction.neighbourhood import (
+    item_neighbours,
     predict_from_top_neighbours,
     predict_item_cf,
     predict_user_cf,
@@ -98,3 +99,9 @@ def test_searches_on_classes_carry_no_ids(spark, graph):
     relay, members = Relay.of(graph), materialize(graph.components())
     with shuffling_less_than(spark, 9):
         assert materialize(relay.centrality(members, 32)).count() == members.count()
+
+
+def test_listed_neighbours_get_their_ids_last(spark, ratings, unrated):
+    with shuffling_less_than(spark, 50):
+        found = materialize(item_neighbours(ratings, unrated))
+    assert found.count() == unrated.join(ratings, "user_id").count()
