@@ -60,16 +60,16 @@ def salted_join(
     The key's left rows are dealt out to as many salts as their number calls for, and its right rows
     are copied to each salt. Other keys are not copied.
     """
-    salts = (
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-    )
+    salts = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
+    # The large keys are few. Once they are stored, Spark can broadcast them, and each side is shuffled only once.
+    salts, n_large = materialize_counted(salts.where(F.col("_n_salts") > 1))
+    if not n_large:
+        return expanding_join(left, right, keys)
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = join_summary(left, salts, keys, "left").select(
+    dealt = left.join(salts, keys, "left").select(
         *left.columns, F.pmod(F.xxhash64(*left.columns), n_salts).alias("_salt")
     )
-    copied = join_summary(right, salts, keys, "left").select(
+    copied = right.join(salts, keys, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     )
     return expanding_join(dealt, copied, [*keys, "_salt"]).drop("_salt")

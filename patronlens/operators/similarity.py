@@ -1,7 +1,7 @@
 """Exact Jaccard similarity between sets, without comparing all pairs.
 
 Sets are ``members`` in long form, as :func:`~patronlens.operators.interactions.member_sets` gives them.
-No set is ever gathered into one row.
+Only sets of a checked size are ever gathered into one row.
 """
 
 from functools import reduce
@@ -21,6 +21,8 @@ IDS = ["id_1", "id_2"]
 # The members of a larger set are ranked in slabs, so that many tasks share the work.
 LARGE_SET = 50_000
 _SLABS_PER_FREQUENCY = 256
+# Two sets of up to this many members are compared as arrays.
+SMALL_SET = 1_000
 
 _PARITY = [f"parity{i}" for i in range(4)]
 
@@ -42,7 +44,7 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return sized.select(*pairs.columns, "size_1", "size_2")
 
 
-def _count_shared(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _look_up_shared(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_shared`` and ``similarity`` by looking the smaller set's members up in the larger."""
     probes = (
         spread(sized_pairs, *IDS)
@@ -58,6 +60,26 @@ def _count_shared(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _count_shared(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``n_shared`` and ``similarity``. Of two small sets, the smaller travels to the other in one row."""
+    larger_size, in_order = F.greatest("size_1", "size_2"), F.col("size_1") <= F.col("size_2")
+    sized_pairs, largest = materialize_measured(sized_pairs, F.max(larger_size))
+    ends = {"smaller": IDS, "larger": IDS[::-1]}
+    small = sized_pairs.where(larger_size <= SMALL_SET)
+    needed = members.join(small.select(F.explode(F.array(*IDS)).alias("id")).distinct(), "id", "left_semi")
+    gathered = materialize(needed.groupBy("id").agg(F.collect_list("member").alias("members")))
+    for end, (first, second) in ends.items():
+        small = small.withColumn(end, F.when(in_order, F.col(first)).otherwise(F.col(second)))
+        small = small.join(gathered.toDF(end, f"{end}_set"), end).drop(end)
+    small = small.withColumn("n_shared", F.size(F.array_intersect("larger_set", "smaller_set")).cast("bigint"))
+    counted = small.select(*sized_pairs.drop("size_1", "size_2").columns, "n_shared", _similarity())
+    if largest <= SMALL_SET:
+        return counted
+    large = sized_pairs.where(larger_size > SMALL_SET)
+    ids = materialize(large.select(F.explode(F.array(*IDS)).alias("id")).distinct())
+    return counted.unionByName(_look_up_shared(large, members.join(ids, "id", "left_semi")))
+
+
 def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_shared`` and the exact ``similarity`` to distinct ``pairs`` of ``id_1`` and ``id_2``."""
     return _count_shared(_with_sizes(pairs, materialize(set_sizes(members))), members)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.graph.relay import Relay
-from patronlens.operators.interactions import PAIR
+from patronlens.operators.interactions import PAIR, member_sets
 from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.evaluation import prediction_errors
 from patronlens.operators.prediction.factors import search_parameters
@@ -19,6 +19,7 @@ from patronlens.operators.prediction.neighbourhood import (
     predict_user_cf,
     user_similarity,
 )
+from patronlens.operators.similarity import similar_pairs
 from patronlens.workspace import materialize
 from tests.support import bytes_shuffled, settings
 
@@ -105,3 +106,13 @@ def test_listed_neighbours_get_their_ids_last(spark, ratings, unrated):
     with shuffling_less_than(spark, 50):
         found = materialize(item_neighbours(ratings, unrated))
     assert found.count() == unrated.join(ratings, "user_id").count()
+
+
+@pytest.fixture(scope="module")
+def raters(ratings):
+    return member_sets(ratings, "business")
+
+
+def test_candidate_pairs_are_checked_without_a_row_per_member(spark, raters):
+    with shuffling_less_than(spark, 105):
+        assert materialize(similar_pairs(raters, 0.01)).count() == math.comb(N_BUSINESSES, 2)
