@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.joins import join_summary, salted_join, suffixed
+from patronlens.operators.numbering import Numbering
 from patronlens.operators.overlap import without_copies
 from patronlens.operators.ranking import number_rows
 from patronlens.operators.similarity import IDS, jaccard, similar_pairs
@@ -37,9 +38,22 @@ def minhash(matrix: DataFrame, n_members: int, multipliers: Sequence[int] = MULT
     return matrix.groupBy("id").agg(F.expr(f"array({minima})").alias("signature"))
 
 
+def _stored_by_set(matrix: DataFrame) -> DataFrame:
+    """The ``matrix`` with each set's rows together. Scattered, nearly every row would be shuffled as a signature."""
+    return materialize(matrix.hint("rebalance", "id"))
+
+
 def signatures(members: DataFrame, multipliers: Sequence[int] = MULTIPLIERS) -> DataFrame:
     """The :func:`minhash` signature of every set."""
-    return minhash(*characteristic_matrix(members), multipliers)
+    matrix, n_members = characteristic_matrix(members)
+    return minhash(_stored_by_set(matrix), n_members, multipliers)
+
+
+def _on_numbers(members: DataFrame, multipliers: Sequence[int]) -> tuple[Numbering, DataFrame, DataFrame]:
+    """Numbers for the ids, and on those the stored sets of member numbers and their stored :func:`signatures`."""
+    ids, (matrix, n_members) = Numbering.of(members, "id"), characteristic_matrix(members)
+    matrix = _stored_by_set(ids.encode(matrix, "id"))
+    return ids, matrix.toDF("id", "member"), materialize(minhash(matrix, n_members, multipliers))
 
 
 def _band_numbers(signature: str, rows: int) -> Column:
@@ -59,6 +73,19 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     return buckets.where(F.size("ids") > 1)
 
 
+def _large_buckets(bands: DataFrame, large_bucket: int) -> tuple[DataFrame, int]:
+    """The stored buckets of more than ``large_bucket`` sets, and their number."""
+    counts = bands.groupBy(*bands.drop("id").columns).count()
+    return materialize_counted(counts.where(F.col("count") > large_bucket).drop("count"))
+
+
+def _pairs_outside(bands: DataFrame, large: DataFrame) -> DataFrame:
+    """A row of ``id_1 < id_2`` for each pair in each bucket but the ``large`` ones."""
+    buckets = shared_buckets(spread(bands.join(large, large.columns, "left_anti"), *large.columns))
+    firsts = buckets.selectExpr("ids", "posexplode(ids) AS (i, id_1)")
+    return firsts.selectExpr("id_1", "explode(slice(ids, i + 2, size(ids))) AS id_2")
+
+
 def lsh_candidates(bands: DataFrame) -> DataFrame:
     """The pairs ``id_1 < id_2`` that agree on a whole band, and on how many (``n_bands``).
 
@@ -103,17 +130,15 @@ def similar_items(
     A bucket of more than ``large_bucket`` sets is not paired up. Its sets go through the exact search instead,
     whose pairs are then checked for a common band. The result is the same.
     """
-    signed = materialize(signatures(members, multipliers))
+    ids, members, signed = _on_numbers(members, multipliers)
     bands = lsh_bands(signed, rows)
-    bucket = bands.drop("id").columns
-    crowded, n_crowded = materialize_counted(bands.groupBy(*bucket).count().where(F.col("count") > large_bucket))
-    candidates = lsh_candidates(bands.join(crowded, bucket, "left_anti")).select(*IDS)
-    found = jaccard(candidates, members).where(F.col("similarity") >= threshold)
-    if not n_crowded:
-        return found
-    in_crowds = bands.join(crowded, bucket, "left_semi").select("id").distinct()
-    exact = similar_pairs(materialize(join_summary(members, in_crowds, "id", "left_semi")), threshold)
-    return found.union(_with_agreement(exact, signed, rows).where("is_found").select(*found.columns)).distinct()
+    crowded, n_crowded = _large_buckets(bands, large_bucket)
+    found = jaccard(_pairs_outside(bands, crowded).distinct(), members).where(F.col("similarity") >= threshold)
+    if n_crowded:
+        in_crowds = bands.join(crowded, crowded.columns, "left_semi").select("id").distinct()
+        exact = similar_pairs(materialize(join_summary(members, in_crowds, "id", "left_semi")), threshold)
+        found = found.union(_with_agreement(exact, signed, rows).where("is_found").select(*found.columns)).distinct()
+    return ids.decode(found, *IDS)
 
 
 def recall_by_tenth(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.graph.relay import Relay
 from patronlens.operators.interactions import PAIR, member_sets
+from patronlens.operators.minhash import similar_items
 from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.evaluation import prediction_errors
 from patronlens.operators.prediction.factors import search_parameters
@@ -116,3 +117,8 @@ def raters(ratings):
 def test_candidate_pairs_are_checked_without_a_row_per_member(spark, raters):
     with shuffling_less_than(spark, 105):
         assert materialize(similar_pairs(raters, 0.01)).count() == math.comb(N_BUSINESSES, 2)
+
+
+def test_a_banded_search_carries_no_ids(spark, raters):
+    with shuffling_less_than(spark, 20):
+        assert not materialize(similar_items(raters, 0.2)).isEmpty()
