@@ -86,26 +86,26 @@ def _pairs_outside(bands: DataFrame, large: DataFrame) -> DataFrame:
     return firsts.selectExpr("id_1", "explode(slice(ids, i + 2, size(ids))) AS id_2")
 
 
-def lsh_candidates(bands: DataFrame) -> DataFrame:
+def lsh_candidates(bands: DataFrame, large_bucket: int = LARGE_BUCKET) -> DataFrame:
     """The pairs ``id_1 < id_2`` that agree on a whole band, and on how many (``n_bands``).
 
     Every pair in a bucket is part of the result; a large bucket is shared among many tasks.
     """
-    bucket = bands.drop("id").columns
-    return (
-        salted_join(suffixed(bands, "_1", bucket), suffixed(bands, "_2", bucket), bucket)
-        .where("id_1 < id_2")
-        .groupBy(*IDS)
-        .agg(F.count("*").cast("int").alias("n_bands"))
-    )
+    large, n_large = _large_buckets(bands, large_bucket)
+    pairs, bucket = _pairs_outside(bands, large), large.columns
+    if n_large:
+        crowded = materialize(bands.join(large, bucket, "left_semi"))
+        met = salted_join(suffixed(crowded, "_1", bucket), suffixed(crowded, "_2", bucket), bucket)
+        pairs = pairs.union(met.select(*IDS))
+    return pairs.where("id_1 < id_2").groupBy(*IDS).agg(F.count("*").cast("int").alias("n_bands"))
 
 
 def scored_candidates(
     members: DataFrame, multipliers: Sequence[int] = MULTIPLIERS, rows: int = ROWS_PER_BAND
 ) -> DataFrame:
     """The :func:`lsh_candidates` of the sets, each with ``n_shared`` and its exact ``similarity``."""
-    bands = lsh_bands(materialize(signatures(members, multipliers)), rows)
-    return jaccard(lsh_candidates(bands), members)
+    ids, members, signed = _on_numbers(members, multipliers)
+    return ids.decode(jaccard(lsh_candidates(lsh_bands(signed, rows)), members), *IDS)
 
 
 def _with_agreement(pairs: DataFrame, signed: DataFrame, rows: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.graph.relay import Relay
 from patronlens.operators.interactions import PAIR, member_sets
-from patronlens.operators.minhash import similar_items
+from patronlens.operators.minhash import lsh_bands, lsh_candidates, scored_candidates, signatures, similar_items
 from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.evaluation import prediction_errors
 from patronlens.operators.prediction.factors import search_parameters
@@ -22,7 +22,7 @@ from patronlens.operators.prediction.neighbourhood import (
 )
 from patronlens.operators.similarity import similar_pairs
 from patronlens.workspace import materialize
-from tests.support import bytes_shuffled, settings
+from tests.support import assert_rows, bytes_shuffled, rows_of, settings
 
 N_USERS, N_BUSINESSES = 200, 150
 
@@ -122,3 +122,10 @@ def test_candidate_pairs_are_checked_without_a_row_per_member(spark, raters):
 def test_a_banded_search_carries_no_ids(spark, raters):
     with shuffling_less_than(spark, 20):
         assert not materialize(similar_items(raters, 0.2)).isEmpty()
+
+
+def test_scored_candidates_carry_no_ids_and_are_the_same_from_large_buckets(spark, raters):
+    with shuffling_less_than(spark, 20):
+        found = materialize(scored_candidates(raters))
+    salted = lsh_candidates(materialize(lsh_bands(signatures(raters))), large_bucket=10)
+    assert_rows(found.select("id_1", "id_2", "n_bands"), rows_of(salted))
