@@ -8,7 +8,7 @@ from patronlens.operators.graph.links import LINK, weighted_links
 from patronlens.operators.interactions import PAIR, distinct_pairs
 from patronlens.operators.itemsets import as_itemsets, itemset_support
 from patronlens.operators.joins import join_summary
-from patronlens.operators.prediction.neighbourhood import ItemModel
+from patronlens.operators.prediction.neighbourhood import ItemModel, NumberedItemModel
 from patronlens.operators.ranking import top_per_group
 from patronlens.sources.bucketed import BucketedTable
 from patronlens.sources.stored import StoredTable
@@ -20,7 +20,7 @@ from patronlens.workspace import materialize
 class ItemPredictionStream(StreamJob):
     """Scores arriving pairs with a fitted item-based model, and appends each answer once."""
 
-    def __init__(self, spark: SparkSession, path: str, model: ItemModel) -> None:
+    def __init__(self, spark: SparkSession, path: str, model: ItemModel | NumberedItemModel) -> None:
         super().__init__(spark, path)
         self.model = model
         schema = f"row_id bigint, {INTERACTIONS}, prediction double"

@@ -14,6 +14,7 @@ from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.evaluation import prediction_errors
 from patronlens.operators.prediction.factors import search_parameters
 from patronlens.operators.prediction.neighbourhood import (
+    NumberedItemModel,
     item_neighbours,
     predict_from_top_neighbours,
     predict_item_cf,
@@ -129,3 +130,10 @@ def test_scored_candidates_carry_no_ids_and_are_the_same_from_large_buckets(spar
         found = materialize(scored_candidates(raters))
     salted = lsh_candidates(materialize(lsh_bands(signatures(raters))), large_bucket=10)
     assert_rows(found.select("id_1", "id_2", "n_bands"), rows_of(salted))
+
+
+def test_a_fitted_item_model_stores_and_shuffles_no_weights(spark, frame, ratings, unrated):
+    pairs = unrated.select(*PAIR).union(frame([("new", "new"), (None, "new")], "user_id string, business_id string"))
+    with shuffling_less_than(spark, 35):
+        found = materialize(NumberedItemModel.fit(ratings).narrowed_to(pairs).predict(pairs))
+    assert_rows(found, rows_of(predict_item_cf(ratings, pairs)))
