@@ -137,3 +137,8 @@ def test_a_fitted_item_model_stores_and_shuffles_no_weights(spark, frame, rating
     with shuffling_less_than(spark, 35):
         found = materialize(NumberedItemModel.fit(ratings).narrowed_to(pairs).predict(pairs))
     assert_rows(found, rows_of(predict_item_cf(ratings, pairs)))
+
+
+def test_user_based_predictions_shuffle_no_neighbours(spark, ratings, unrated):
+    with shuffling_less_than(spark, 15):
+        assert materialize(predict_user_cf(ratings, unrated.select(*PAIR))).count() == unrated.count()
