@@ -7,7 +7,7 @@ shortlist that remains. A user who has rated too many of their first ``depth`` t
 list. The result is exact at any rank; the lists are shortest at low ranks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,6 +26,8 @@ from patronlens.workspace import materialize, materialize_counted, spread
 # Cells are collected and sent to every task; the grid is coarsened until there are no more than this.
 MAX_CELLS = 1_024
 _FINEST_GRID = 128
+# A batch of businesses is scored for this many cells at a time, which bounds the arrays of a task.
+_CELLS_AT_ONCE = 16
 # The longest list that is ranked per user. Spark cuts lists to this length before it shuffles them.
 RANKED_DEPTH = 1_000
 _ROUNDING_MARGIN = 1e-9
@@ -57,29 +59,36 @@ def _into_cells(users: DataFrame, rank: int) -> tuple[DataFrame, pa.Table]:
         steps //= 2
 
 
-def _shortlists(businesses: DataFrame, cells: pa.Table, rank: int, depth: int) -> DataFrame:
-    """Per ``cell``, the businesses that can be among the first ``depth`` of one of its users."""
+def _contenders(cells: pa.Table, rank: int, depth: int) -> Callable:
+    """A function from batches of businesses to those that may make a cell's list, with bounds on their scores."""
     names, low, high = cells["cell"].to_numpy(), _matrix(cells["low"], rank), _matrix(cells["high"], rank)
     centres, reaches = (low + high) / 2, (high - low) / 2 + _ROUNDING_MARGIN
+    groups = [slice(start, start + _CELLS_AT_ONCE) for start in range(0, len(names), _CELLS_AT_ONCE)]
 
     def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best_lows = np.empty((len(names), 0))
+        best_lows = [np.empty((len(names[group]), 0)) for group in groups]
         for batch in batches:
             factors = np.asarray(batch["business_factors"].flatten()).reshape(-1, rank).T
-            middle, margin = centres @ factors, reaches @ np.abs(factors)
-            at_least, at_most = middle - margin, middle + margin
-            bar = -np.inf
-            if len(batch) >= depth or best_lows.size:
-                best_lows = np.partition(np.hstack([best_lows, at_least]), -depth)[:, -depth:]
-                bar = best_lows[:, :1]
-            kept = np.nonzero(at_most >= bar)
-            bounds = {"cell": names[kept[0]], "at_least": at_least[kept], "at_most": at_most[kept]}
-            yield pa.record_batch({name: batch[name].take(kept[1]) for name in batch.column_names} | bounds)
+            for i, group in enumerate(groups):
+                middle, margin = centres[group] @ factors, reaches[group] @ np.abs(factors)
+                at_least, at_most = middle - margin, middle + margin
+                bar = -np.inf
+                if len(batch) >= depth or best_lows[i].size:
+                    best_lows[i] = np.partition(np.hstack([best_lows[i], at_least]), -depth)[:, -depth:].copy()
+                    bar = best_lows[i][:, :1]
+                kept = np.nonzero(at_most >= bar)
+                bounds = {"cell": names[group][kept[0]], "at_least": at_least[kept], "at_most": at_most[kept]}
+                yield pa.record_batch({name: batch[name].take(kept[1]) for name in batch.column_names} | bounds)
+
+    return contenders
 
+
+def _shortlists(businesses: DataFrame, cells: pa.Table, rank: int, depth: int) -> DataFrame:
+    """Per ``cell``, the businesses that can be among the first ``depth`` of one of its users."""
     # Businesses with equal vectors tie for every user, so only the first ids among them can matter.
     distinct = top_per_group(businesses, ["business_factors"], ["business_id"], depth).drop("place")
     schema = "business_id string, business_factors array<double>, cell bigint, at_least double, at_most double"
-    bounded = materialize(distinct.mapInArrow(contenders, schema))
+    bounded = materialize(distinct.mapInArrow(_contenders(cells, rank, depth), schema))
     bars = (
         top_per_group(bounded, ["cell"], [F.desc("at_least")], depth)
         .groupBy("cell")
