@@ -142,3 +142,9 @@ def test_a_fitted_item_model_stores_and_shuffles_no_weights(spark, frame, rating
 def test_user_based_predictions_shuffle_no_neighbours(spark, ratings, unrated):
     with shuffling_less_than(spark, 15):
         assert materialize(predict_user_cf(ratings, unrated.select(*PAIR))).count() == unrated.count()
+
+
+def test_votes_on_classes_carry_no_ids(spark, graph):
+    relay = Relay.of(graph)
+    with shuffling_less_than(spark, 4):
+        assert relay.propagate_labels(2).count() == relay.users.count()
