@@ -22,6 +22,7 @@ from patronlens.operators.bitmaps import bitmap_support, item_bitmaps
 from patronlens.operators.fp_growth import mine_projections, spelled_out
 from patronlens.operators.interactions import Kind, counted_members, member_sets
 from patronlens.operators.joins import join_summary, salted_join, suffixed
+from patronlens.operators.numbering import Numbering
 from patronlens.operators.overlap import POPULAR, shared_members
 from patronlens.operators.ranking import top_per_group
 from patronlens.workspace import materialize, materialize_counted, materialize_measured, spread
@@ -252,6 +253,14 @@ def itemset_support(baskets: DataFrame, itemsets: DataFrame, weight: Column | No
     return anchored.where(F.col("size") == 1).select("items", "support").unionByName(supports.drop("set_no"))
 
 
+def _chunk(support: int, n_chunks: int, chunk_by: Column | None) -> Column:
+    if support < 1 or n_chunks < 1:
+        raise ValueError("support and n_chunks must be at least 1")
+    if chunk_by is None and n_chunks > max(support // LEAST_SHARE, 1):
+        raise ChunkError(f"a support of {support} allows {max(support // LEAST_SHARE, 1)} chunks at most")
+    return F.pmod(F.xxhash64("basket_id") if chunk_by is None else chunk_by, F.lit(n_chunks)).cast("int")
+
+
 def son_candidates(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Column | None = None) -> DataFrame:
     """The ``items`` of the sets that reach their share of ``support`` in at least one chunk of baskets.
 
@@ -260,12 +269,7 @@ def son_candidates(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Co
     rounded down for single items and up for larger sets. At 1, every subset of every basket is a
     candidate, so hashed chunks must each have a share of at least :data:`LEAST_SHARE` on average.
     """
-    if support < 1 or n_chunks < 1:
-        raise ValueError("support and n_chunks must be at least 1")
-    if chunk_by is None and n_chunks > max(support // LEAST_SHARE, 1):
-        raise ChunkError(f"a support of {support} allows {max(support // LEAST_SHARE, 1)} chunks at most")
-    chunk = F.pmod(F.xxhash64("basket_id") if chunk_by is None else chunk_by, F.lit(n_chunks))
-    chunked = baskets.withColumn("chunk", chunk.cast("int"))
+    chunked = baskets.withColumn("chunk", _chunk(support, n_chunks, chunk_by))
     sizes = dict(chunked.groupBy("chunk").agg(F.count_distinct("basket_id")).collect())
     shares = [Fraction(support * sizes.get(i, 0), sum(sizes.values()) or 1) for i in range(n_chunks)]
     single_support = F.lit([math.floor(share) for share in shares])[F.col("chunk")]
@@ -279,12 +283,23 @@ def son_candidates(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Co
     return larger.select("items").union(items.select(F.array("item"))).distinct()
 
 
+def _both_passes(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Column | None) -> DataFrame:
+    """The :func:`son_candidates` with their ``support``. Both passes run on numbers for the baskets and the items."""
+    baskets = baskets.select("basket_id", "item", _chunk(support, n_chunks, chunk_by).alias("chunk"))
+    owners, items = Numbering.of(baskets, "basket_id"), Numbering.of(baskets, "item")
+    baskets = materialize(owners.encode(items.encode(baskets, "item"), "basket_id"))
+    counted = itemset_support(baskets, son_candidates(baskets, support, n_chunks, F.col("chunk")))
+    spelled = items.decode(counted.selectExpr("items AS numbers", "support", "explode(items) AS item"), "item")
+    named = spelled.groupBy("numbers", "support").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return named.select("items", "support")
+
+
 def son_itemsets(baskets: DataFrame, support: int, n_chunks: int, chunk_by: Column | None = None) -> DataFrame:
     """Every one of the :func:`son_candidates` with its ``support`` in all baskets and ``is_frequent``."""
     if n_chunks == 1:
         counted = frequent_itemsets(baskets, support)
     else:
-        counted = itemset_support(baskets, son_candidates(baskets, support, n_chunks, chunk_by))
+        counted = _both_passes(baskets, support, n_chunks, chunk_by)
     return counted.withColumn("is_frequent", F.col("support") >= support)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.graph.relay import Relay
 from patronlens.operators.interactions import PAIR, member_sets
+from patronlens.operators.itemsets import son_itemsets
 from patronlens.operators.minhash import lsh_bands, lsh_candidates, scored_candidates, signatures, similar_items
 from patronlens.operators.prediction.backtest import backtest_lists
 from patronlens.operators.prediction.evaluation import prediction_errors
@@ -148,3 +149,9 @@ def test_votes_on_classes_carry_no_ids(spark, graph):
     relay = Relay.of(graph)
     with shuffling_less_than(spark, 4):
         assert relay.propagate_labels(2).count() == relay.users.count()
+
+
+def test_two_pass_mining_carries_no_ids(spark, raters):
+    with shuffling_less_than(spark, 20):
+        found = materialize(son_itemsets(raters.toDF("basket_id", "item"), 28, 2))
+    assert not found.where("size(items) = 2 AND is_frequent").isEmpty()
