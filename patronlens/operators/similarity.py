@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from patronlens.operators.graph.components import connected_components
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.joins import both_ways, join_summary, line_up, look_up, salted_join, suffixed
-from patronlens.operators.overlap import flag_ids, shared_members, without_copies
+from patronlens.operators.numbering import Numbering
+from patronlens.operators.overlap import flag_ids, without_copies
 from patronlens.operators.ranking import top_per_group
+from patronlens.operators.tiles import Tiling
 from patronlens.workspace import materialize, materialize_measured, spread
 
 IDS = ["id_1", "id_2"]
@@ -172,15 +174,18 @@ def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
     Pairs that share two or more members are all scored. Among sets that share just one, a smaller set is
     always more similar, so of each member's sets only the ``k + 1`` smallest can make anyone's list.
     """
-    members, copies = without_copies(members, keep=k + 1)
+    ids = Numbering.of(members, "id", "member")
+    members, copies = without_copies(materialize(ids.encode(members, "id", "member")), keep=k + 1)
     sizes = materialize(set_sizes(members))
 
     def best(pairs: DataFrame) -> DataFrame:
         return top_per_group(pairs, ["id_1"], [F.desc("similarity"), "id_2"], k)
 
-    overlaps = shared_members(members, 2).groupBy(*IDS).agg(F.count("*").alias("n_shared"))
-    several = _with_sizes(overlaps.where("n_shared >= 2"), sizes).select(*IDS, _similarity())
-    leaders = materialize(best(both_ways(several, ("id_1", "id_2"))))
+    # Every row carries its set's size as its stars, so a pair's mean stars are its two sizes.
+    sized = materialize(members.join(sizes.toDF("id", "stars"), "id"))
+    several = Tiling.of(sized, 2).pairs(directed=True)
+    several = several.selectExpr(*IDS, "n AS n_shared", "rint(sum_x / n) AS size_1", "rint(sum_y / n) AS size_2")
+    leaders = materialize(best(several.select(*IDS, _similarity())))
 
     bars = leaders.where(F.col("place") == k).select(F.col("id_1").alias("id"), F.col("similarity").alias("bar"))
     # One shared member gives a similarity of at most 1 / size.
@@ -196,7 +201,7 @@ def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
     contenders = leaders.drop("place").unionByName(at_least_one.drop("bar_1"))
     nearest = best(contenders.groupBy(*IDS).agg(F.max("similarity").alias("similarity")))
     of_copies = copies.select("id", F.posexplode(F.slice("originals", 1, k))).selectExpr("id", "col", "1.0D", "pos + 1")
-    return nearest.union(of_copies).toDF("id", "neighbour_id", "similarity", "place")
+    return ids.decode(nearest.union(of_copies), *IDS).toDF("id", "neighbour_id", "similarity", "place")
 
 
 def outgrown(sizes: DataFrame, watched_from: float, threshold: float) -> DataFrame:

@@ -22,7 +22,7 @@ from patronlens.operators.prediction.neighbourhood import (
     predict_user_cf,
     user_similarity,
 )
-from patronlens.operators.similarity import similar_pairs
+from patronlens.operators.similarity import nearest_sets, similar_pairs
 from patronlens.workspace import materialize
 from tests.support import assert_rows, bytes_shuffled, rows_of, settings
 
@@ -155,3 +155,8 @@ def test_two_pass_mining_carries_no_ids(spark, raters):
     with shuffling_less_than(spark, 20):
         found = materialize(son_itemsets(raters.toDF("basket_id", "item"), 28, 2))
     assert not found.where("size(items) = 2 AND is_frequent").isEmpty()
+
+
+def test_nearest_sets_are_picked_before_they_are_shuffled(spark, raters):
+    with shuffling_less_than(spark, 5):
+        assert materialize(nearest_sets(raters, 5)).count() == 5 * N_BUSINESSES
