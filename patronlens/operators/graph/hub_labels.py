@@ -17,6 +17,7 @@ from patronlens.operators.graph.kernels import path_table, searches
 from patronlens.operators.graph.links import LINK
 from patronlens.operators.graph.paths import edge_betweenness, from_sources, path_batches
 from patronlens.operators.joins import line_up
+from patronlens.operators.numbering import Numbering
 from patronlens.operators.ranking import number_rows
 from patronlens.workspace import materialize
 
@@ -59,14 +60,17 @@ def look_up_paths(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     ``labels`` are stored :func:`hub_labels`. A vertex of the graph has one path of length 0 to itself.
     """
     ends = ["source_id", "target_id"]
-    labels = labels.select("vertex", "hub", "distance", "n_paths")
+    ids = Numbering.of(labels, "vertex", "hub")
+    labels = materialize(ids.encode(labels.select("vertex", "hub", "distance", "n_paths"), "hub", "vertex"))
+    pairs = materialize(ids.encode(pairs.select(*ends), *ends).distinct())
     sides = [labels.toDF(end, "hub", f"distance_{i}", f"n_paths_{i}") for i, end in enumerate(ends, 1)]
-    through_hubs = line_up(pairs.select(*ends).distinct(), *sides, *ends, "hub")
+    through_hubs = line_up(pairs, *sides, *ends, "hub")
     # Longer ways through other hubs may be too many for a bigint even where the shortest are not.
     n_paths = F.try_sum(F.col("n_paths_1").cast("decimal(19,0)") * F.col("n_paths_2").cast("decimal(19,0)"))
-    return (
+    shortest = (
         through_hubs.groupBy(*ends, F.expr("distance_1 + distance_2").alias("distance"))
         .agg(n_paths.alias("n_paths"))
         .groupBy(*ends)
         .agg(F.min("distance").alias("distance"), F.min_by("n_paths", "distance").cast("bigint").alias("n_paths"))
     )
+    return ids.decode(shortest, *ends)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.numeric import is_finite
 from patronlens.operators.joins import line_up, suffixed
+from patronlens.operators.numbering import Numbering
 from patronlens.operators.overlap import shared_members
 from patronlens.workspace import materialize
 
 Kind = Literal["user", "business"]
 KINDS: tuple[Kind, Kind] = ("user", "business")
 PAIR = ["user_id", "business_id"]
+# From this many rows on, it pays to form pairs of numbers in place of ids.
+NUMBERED_FROM = 100_000
 
 
 def id_columns(kind: Kind) -> tuple[str, str]:
@@ -151,6 +154,15 @@ def counted_members(interactions: DataFrame, by: Kind) -> DataFrame:
     return materialize(with_ids(interactions).groupBy(*id_columns(by)).count().toDF("id", "member", "n_rows"))
 
 
+def _overlaps(members: DataFrame, min_shared: int, involving: DataFrame | None) -> DataFrame:
+    return (
+        shared_members(members, min_shared, involving=involving)
+        .groupBy("id_1", "id_2")
+        .agg(F.count("*").alias("n_shared"), F.sum(F.col("n_rows_1") * F.col("n_rows_2")).alias("n_row_pairs"))
+        .where(F.col("n_shared") >= min_shared)
+    )
+
+
 def cooccurrence(
     interactions: DataFrame, by: Kind = "user", min_shared: int = 2, involving: DataFrame | None = None
 ) -> DataFrame:
@@ -159,12 +171,13 @@ def cooccurrence(
     ``n_shared`` counts what they share once each, and ``n_row_pairs`` counts every combination of
     their repeated rows. ``involving`` limits the result to pairs with one of its distinct ``id`` values.
     """
-    return (
-        shared_members(counted_members(interactions, by), min_shared, involving=involving)
-        .groupBy("id_1", "id_2")
-        .agg(F.count("*").alias("n_shared"), F.sum(F.col("n_rows_1") * F.col("n_rows_2")).alias("n_row_pairs"))
-        .where(F.col("n_shared") >= min_shared)
-    )
+    members = counted_members(interactions, by)
+    if members.count() < NUMBERED_FROM:
+        return _overlaps(members, min_shared, involving)
+    ids = Numbering.of(members, "id")
+    if involving is not None:
+        involving = materialize(ids.encode(involving.select("id"), "id"))
+    return ids.decode(_overlaps(materialize(ids.encode(members, "id")), min_shared, involving), "id_1", "id_2")
 
 
 def corated(ratings: DataFrame, pairs: DataFrame, by: Kind = "business") -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from patronlens.operators.graph.hub_labels import look_up_paths
 from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.graph.relay import Relay
 from patronlens.operators.interactions import PAIR, member_sets
@@ -160,3 +161,12 @@ def test_two_pass_mining_carries_no_ids(spark, raters):
 def test_nearest_sets_are_picked_before_they_are_shuffled(spark, raters):
     with shuffling_less_than(spark, 5):
         assert materialize(nearest_sets(raters, 5)).count() == 5 * N_BUSINESSES
+
+
+def test_path_lookups_carry_no_ids(spark):
+    labels = spark.range(100 * 30).select(long_id("id div 30"), long_id("id % 30"), F.lit(1), F.lit(1))
+    labels = materialize(labels.toDF("vertex", "hub", "distance", "n_paths"))
+    pairs = spark.range(100 * 100).select(long_id("id div 100"), long_id("id % 100")).toDF("source_id", "target_id")
+    with shuffling_less_than(spark, 16):
+        found = materialize(look_up_paths(labels, pairs))
+    assert_rows(found.groupBy("distance", "n_paths").count(), [(2, 30, 100 * 100)])
