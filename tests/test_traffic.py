@@ -170,3 +170,8 @@ def test_path_lookups_carry_no_ids(spark):
     with shuffling_less_than(spark, 16):
         found = materialize(look_up_paths(labels, pairs))
     assert_rows(found.groupBy("distance", "n_paths").count(), [(2, 30, 100 * 100)])
+
+
+def test_item_based_predictions_shuffle_no_neighbours(spark, ratings, unrated):
+    with shuffling_less_than(spark, 18):
+        assert materialize(predict_item_cf(ratings, unrated.select(*PAIR))).count() == unrated.count()
