@@ -16,6 +16,9 @@ from patronlens.sources.tables import INTERACTIONS
 from patronlens.streaming.base import StreamJob
 from patronlens.workspace import materialize
 
+# A batch with at least so many rows and this share of the history touches most of it, so nothing is looked up for it.
+LARGE_BATCH, _LARGE_SHARE = 10_000, 1 / 8
+
 
 class ItemPredictionStream(StreamJob):
     """Scores arriving pairs with a fitted item-based model, and appends each answer once."""
@@ -80,9 +83,11 @@ class GraphLinkStream(StreamJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         return distinct_pairs(feed)
 
-    def store(self, changes: DataFrame, batch_id: int) -> None:
-        # Only links of users with a new business can change, and only those users' businesses bear on them.
-        self.history.add(changes, batch_id)
+    def _nearby(self, changes: DataFrame) -> DataFrame:
+        """The history, or the part of it that bears on the links of the users in ``changes``."""
+        n_changes = changes.count()
+        if n_changes >= LARGE_BATCH and n_changes >= _LARGE_SHARE * self.history.by_user.read().count():
+            return self.history.by_user.read()
         own = materialize(self.history.by_user.matching(changes))
         businesses = materialize(self.history.sizes.matching(own))
         # A partner shares one of them even if the most popular are left out, so their users need not be read.
@@ -90,8 +95,13 @@ class GraphLinkStream(StreamJob):
         popular = top_per_group(own.join(businesses, "business_id"), ["user_id"], order, self.threshold - 1)
         partners = self.history.by_business.matching(join_summary(own, popular, PAIR, "left_anti"))
         nearby = self.history.by_user.matching(partners).join(businesses, "business_id", "left_semi")
+        return nearby.repartition(*PAIR)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        # Only links of users with a new business can change, and only those users' businesses bear on them.
+        self.history.add(changes, batch_id)
         users = changes.select(F.col("user_id").alias("id")).distinct()
-        self.links.add(weighted_links(nearby.repartition(*PAIR), self.threshold, involving=users), batch_id)
+        self.links.add(weighted_links(self._nearby(changes), self.threshold, involving=users), batch_id)
 
     def result(self) -> DataFrame:
         return self.links.read()

@@ -24,6 +24,7 @@ from patronlens.operators.prediction.neighbourhood import (
     user_similarity,
 )
 from patronlens.operators.similarity import nearest_sets, similar_pairs
+from patronlens.streaming.mining import GraphLinkStream
 from patronlens.workspace import materialize
 from tests.support import assert_rows, bytes_shuffled, rows_of, settings
 
@@ -175,3 +176,11 @@ def test_path_lookups_carry_no_ids(spark):
 def test_item_based_predictions_shuffle_no_neighbours(spark, ratings, unrated):
     with shuffling_less_than(spark, 18):
         assert materialize(predict_item_cf(ratings, unrated.select(*PAIR))).count() == unrated.count()
+
+
+def test_a_large_batch_of_visits_reads_the_history_without_lookups(spark, tmp_path):
+    visits = spark.range(12_000).select(long_id("id div 4"), long_id("id div 8 * 4 + id % 4")).toDF(*PAIR)
+    job, visits = GraphLinkStream(spark, str(tmp_path), threshold=4), materialize(visits)
+    with shuffling_less_than(spark, 32):
+        job.store(visits, 0)
+    assert_rows(job.result().groupBy("n_shared").count(), [(4, 1500)])
