@@ -18,6 +18,7 @@ from patronlens.operators.prediction.factors import search_parameters
 from patronlens.operators.prediction.neighbourhood import (
     NumberedItemModel,
     item_neighbours,
+    item_similarity,
     predict_from_top_neighbours,
     predict_item_cf,
     predict_user_cf,
@@ -184,3 +185,8 @@ def test_a_large_batch_of_visits_reads_the_history_without_lookups(spark, tmp_pa
     with shuffling_less_than(spark, 32):
         job.store(visits, 0)
     assert_rows(job.result().groupBy("n_shared").count(), [(4, 1500)])
+
+
+def test_business_weights_shuffle_no_shared_ratings(spark, ratings):
+    with shuffling_less_than(spark, 6.5):
+        assert materialize(item_similarity(ratings)).count() == math.comb(N_BUSINESSES, 2)
