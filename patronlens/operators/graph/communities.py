@@ -1,6 +1,7 @@
 """Community searches whose cost grows in proportion to the links, for graphs of any size."""
 
 import itertools
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from patronlens.operators.graph.components import Networks
 from patronlens.operators.graph.links import LINK, arcs, degrees, vertices
 from patronlens.operators.graph.paths import edge_betweenness
 from patronlens.operators.joins import join_summary
+from patronlens.operators.numbering import Numbering
 from patronlens.workspace import materialize, materialize_measured, rolling_scratch, scratch_path
 
 _ITERATIONS_PER_PLAN = 3
@@ -41,9 +43,9 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     return labels
 
 
-def _central_links(pieces: Networks, n_sources: int, seed: int) -> DataFrame:
+def _central_links(pieces: Networks, n_sources: int, seed: int, names: Numbering) -> DataFrame:
     """The stored links of each piece that stand out by sampled betweenness; at least its highest."""
-    scores = materialize(edge_betweenness(pieces, n_sources, seed))
+    scores = materialize(edge_betweenness(pieces, n_sources, seed, names))
     mean = F.avg("betweenness")
     bars = scores.groupBy("component").agg(F.least(_CENTRAL * mean, F.sqrt(mean * F.max("betweenness"))).alias("bar"))
     return materialize(join_summary(scores, bars, "component").where("betweenness >= bar * (1 - 1e-9)").select(*LINK))
@@ -82,6 +84,11 @@ def divide_by_sampling(networks: Networks, n_sources: int = 128, separately: boo
     step is the best so far. A community is final once a real split fails to. If networks are scored ``separately``,
     each on its own links, the others have no bearing on it.
     """
+    # Every step shuffles all open links several times, so they travel under short names.
+    names = Numbering.as_text(networks.members, "vertex")
+    members = materialize(names.encode(networks.members, "component", "vertex"))
+    links = names.encode(networks.links.select(*LINK), *LINK).join(members.withColumnRenamed("vertex", "src"), "src")
+    networks = replace(networks, members=members, links=materialize(links))
     spark, pieces, settled = networks.links.sparkSession, networks, []
     kept_in = scratch_path(spark, "settled")
     users = networks.members.join(degrees(networks.links), "vertex")
@@ -90,12 +97,12 @@ def divide_by_sampling(networks: Networks, n_sources: int = 128, separately: boo
     with rolling_scratch(spark) as start_pass:
         for step in itertools.count(1):
             start_pass()
-            pieces = pieces.without(_central_links(pieces, n_sources, seed=step))
+            pieces = pieces.without(_central_links(pieces, n_sources, step, names))
             users = users.join(pieces.members.select("vertex", "component"), "vertex", "left")
             users = materialize(users.withColumn("component", F.coalesce("component", "vertex")))
             users, n_open = materialize_measured(_split_where_it_gains(users, networks.links), F.count_if("is_open"))
             settled.append(materialize(users.where("NOT is_open").select("vertex", "community"), f"{kept_in}/{step}"))
             if not n_open:
-                return reduce(DataFrame.union, settled)
+                return names.decode(reduce(DataFrame.union, settled), "vertex", "community")
             users = users.where("is_open")
             pieces, users = pieces.matching(users.where("vertex = component")), users.drop("component", "is_open")

@@ -19,6 +19,7 @@ from patronlens.operators.graph.flows import SOURCES_PER_TASK, demands, link_flo
 from patronlens.operators.graph.kernels import link_credits, numbered, numbers_of, path_table, searches
 from patronlens.operators.graph.links import LINK, degrees
 from patronlens.operators.joins import join_summary
+from patronlens.operators.numbering import Numbering
 from patronlens.operators.ranking import top_per_group
 from patronlens.workspace import materialize, spread
 
@@ -101,30 +102,35 @@ def _exact_credits(networks: Networks) -> DataFrame:
     return link_flows(block_demands(blocks.where(~is_bridge)), networks).union(bridges)
 
 
-def _sampled_credits(networks: Networks, n_sources: int, seed: int) -> DataFrame:
+def _sampled_credits(networks: Networks, n_sources: int, seed: int, names: Numbering | None) -> DataFrame:
     def credit_links(ids: pa.Array, src: np.ndarray, dst: np.ndarray, starts: np.ndarray) -> pa.Table:
         credit = link_credits(len(ids), src, dst, starts)
         return pa.table({"src": ids.take(src), "dst": ids.take(dst), "credit": credit})
 
-    sources = top_per_group(networks.members, ["component"], [F.xxhash64(F.lit(seed), "vertex"), "vertex"], n_sources)
+    members = networks.members.withColumn("name", F.col("vertex"))
+    members = members if names is None else names.decode(members, "name")
+    sources = top_per_group(members, ["component"], [F.xxhash64(F.lit(seed), "name"), "vertex"], n_sources).drop("name")
     n_batches = F.ceil(F.least("n_vertices", F.lit(n_sources)) / SOURCES_PER_TASK)
     schema = "src string, dst string, credit double"
     return from_sources(networks, sources, n_batches, credit_links, traversal.link_credits, schema)
 
 
-def edge_betweenness(networks: Networks, n_sources: int | None = None, seed: int = 0) -> DataFrame:
+def edge_betweenness(
+    networks: Networks, n_sources: int | None = None, seed: int = 0, names: Numbering | None = None
+) -> DataFrame:
     """The links with their ``betweenness``: over all connected pairs, the share of shortest paths using them.
 
     Every search stays inside one of the :mod:`~patronlens.operators.graph.blocks`, and a bridge needs none. So the work
     is each block's vertices times its links, however large the network is (Puzis et al., 2012).
 
     With ``n_sources``, paths start from only that many random members of each network and the sums are
-    scaled up. That estimate is unbiased, and exact in networks with no more members.
+    scaled up. That estimate is unbiased, and exact in networks with no more members. If the vertices are numbers
+    from ``names``, the sources are drawn by the ids behind them.
     """
     if n_sources is None:
         credits, scale = _exact_credits(networks), F.lit(1)
     else:
-        credits = _sampled_credits(networks, n_sources, seed)
+        credits = _sampled_credits(networks, n_sources, seed, names)
         scale = F.greatest(F.col("n_vertices") / n_sources, F.lit(1)) / 2
     return (
         credits.groupBy(*LINK)

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.operators.ranking import number_rows
 from patronlens.workspace import materialize
 
 
@@ -28,6 +29,13 @@ class Numbering:
         ids = rows.select(F.explode(F.array(*names)).alias("id")).dropna().distinct()
         return cls(materialize(ids.orderBy("id").withColumn("number", F.monotonically_increasing_id())))
 
+    @classmethod
+    def as_text(cls, rows: DataFrame, name: str) -> Self:
+        """Like :meth:`of` for a column of distinct ids, with numbers that are short strings of equal length."""
+        numbered = number_rows(rows.select(F.col(name).alias("id")), ["id"], "number")
+        width = len(f"{numbered.count():x}")
+        return cls(materialize(numbered.withColumn("number", F.lpad(F.hex("number"), width, "0"))))
+
     def encode(self, rows: DataFrame, *names: str, how: str = "inner") -> DataFrame:
         """Put numbers for the ids in the columns ``names``. An unknown id drops its row, or is null with ``"left"``."""
         return _replaced(rows, self.table.select("id", "number"), names, how)

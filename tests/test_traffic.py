@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from patronlens.operators.graph.communities import divide_by_sampling
+from patronlens.operators.graph.components import Networks
 from patronlens.operators.graph.hub_labels import look_up_paths
 from patronlens.operators.graph.quotient import QuotientGraph
 from patronlens.operators.graph.relay import Relay
@@ -190,3 +192,15 @@ def test_a_large_batch_of_visits_reads_the_history_without_lookups(spark, tmp_pa
 def test_business_weights_shuffle_no_shared_ratings(spark, ratings):
     with shuffling_less_than(spark, 6.5):
         assert materialize(item_similarity(ratings)).count() == math.comb(N_BUSINESSES, 2)
+
+
+def test_sampled_cuts_carry_short_names(spark):
+    cliques = spark.range(160 * 160).where("id div 160 < id % 160 AND (id div 12800 = id % 160 div 80 OR id = 80)")
+    ends = long_id("id div 160"), long_id("id % 160")
+    networks = Networks.of(materialize(cliques.select(F.least(*ends), F.greatest(*ends)).toDF("src", "dst")))
+    with shuffling_less_than(spark, 3.5):
+        found = materialize(divide_by_sampling(networks))
+    halves = found.join(spark.range(160).select(long_id("id").alias("vertex"), F.expr("id div 80 AS half")), "vertex")
+    sizes = rows_of(halves.groupBy("community").agg(F.count("*"), F.count_distinct("half")))
+    assert sum(size for _, size, _ in sizes) == 160 and len(sizes) <= 4
+    assert all(n_halves == 1 for *_, n_halves in sizes)
