@@ -27,6 +27,7 @@ from patronlens.operators.prediction.neighbourhood import (
     user_similarity,
 )
 from patronlens.operators.similarity import nearest_sets, similar_pairs
+from patronlens.plans.predictions import prediction_error_report
 from patronlens.streaming.mining import GraphLinkStream
 from patronlens.workspace import materialize
 from tests.support import assert_rows, bytes_shuffled, rows_of, settings
@@ -204,3 +205,11 @@ def test_sampled_cuts_carry_short_names(spark):
     sizes = rows_of(halves.groupBy("community").agg(F.count("*"), F.count_distinct("half")))
     assert sum(size for _, size, _ in sizes) == 160 and len(sizes) <= 4
     assert all(n_halves == 1 for *_, n_halves in sizes)
+
+
+def test_an_error_report_numbers_the_ids_once_for_all_predictors(spark, tmp_path, ratings, unrated):
+    for name, rows in {"ratings": ratings, "test_pairs": unrated}.items():
+        materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"), f"{tmp_path}/{name}.parquet")
+    with shuffling_less_than(spark, 13):
+        report = prediction_error_report(spark, str(tmp_path)).collect()
+    assert [row.n_scored for row in report] == [unrated.count()] * 4
