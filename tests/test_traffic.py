@@ -213,3 +213,16 @@ def test_an_error_report_numbers_the_ids_once_for_all_predictors(spark, tmp_path
     with shuffling_less_than(spark, 13):
         report = prediction_error_report(spark, str(tmp_path)).collect()
     assert [row.n_scored for row in report] == [unrated.count()] * 4
+
+
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """So many ratings on numbers that the sets fill many blocks, and nearly every block needs every list."""
+    rows = spark.range(150_000).selectExpr("id % 3000", "pmod(xxhash64(id), 3000)", "double(1 + pmod(hash(id), 5))")
+    return materialize(rows.toDF(*PAIR, "stars"))
+
+
+def test_user_based_predictions_over_many_blocks_copy_the_lists_in_bulk(spark, scattered):
+    pairs = spark.range(3000).selectExpr("id", "id * 7 % 3000").toDF(*PAIR)
+    with shuffling_less_than(spark, 21):
+        assert materialize(predict_user_cf(scattered, pairs)).where("prediction IS NOT NULL").count() == 3000
