@@ -7,6 +7,7 @@ and twins where it takes the others, so each link of the graph is stood for exac
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from patronlens.operators.crowds import Crowds, like_sets
 from patronlens.operators.graph.components import connected_components
 from patronlens.operators.graph.links import LINK, links_by_row_pairs
-from patronlens.operators.interactions import counted_members
+from patronlens.operators.interactions import PAIR, counted_members, with_ids
 from patronlens.operators.joins import both_ways, join_summary, line_up, salted_join, suffixed
-from patronlens.operators.overlap import POPULAR, shared_members
-from patronlens.workspace import in_parallel, materialize
+from patronlens.operators.numbering import Numbering
+from patronlens.operators.overlap import POPULAR
+from patronlens.workspace import in_parallel, materialize, materialize_measured, spread_blocks
 
 LEVELS = ("crowd", "twins")
 CLASS = ["level", "class_id"]
+# The pairs of rows that are summed as one block.
+_BLOCK_PAIRS = 250_000
 
 
 def _row_pairs(name: str) -> Column:
@@ -38,12 +42,27 @@ def _crowd_links(patterns: DataFrame, threshold: int) -> DataFrame:
     return links_by_row_pairs(patterns, threshold).union(loops)
 
 
-def _twin_links(crowds: Crowds, twins: DataFrame, threshold: int, popular: int) -> DataFrame:
-    rare = materialize(crowds.rare.join(twins.where("id = first"), "id", "left_semi"))
-    close = shared_members(rare, 1, popular=popular).groupBy("id_1", "id_2").agg(_row_pairs("on_rare"))
-    close, firsts = close.union(_with_itself(rare, "on_rare")), ["first_1", "first_2"]
-    for suffix in ("_1", "_2"):
-        close = close.join(suffixed(crowds.membership.select("id", "first"), suffix), f"id{suffix}", "left")
+def _rare_overlaps(rare: DataFrame) -> DataFrame:
+    """The users ``id_1 <= id_2`` who share a rare business, with their crowds' ``first`` and their row pairs there.
+
+    Each user is sent the rest of the list of each of their businesses. So the pairs are formed in the task that sums
+    them, and none is shuffled. The lists are short because the businesses are rare.
+    """
+    entry = ["id", "first", "n_rows"]
+    lists = rare.groupBy("member").agg(F.sort_array(F.collect_list(F.struct(*entry))).alias("users"))
+    lists = lists.select(*[F.col("users")[name].alias(name) for name in entry])
+    lists, n_pairs = materialize_measured(lists, F.expr("sum(bigint(size(id)) * size(id)) div 2"))
+    own = [f"{name}[pos] AS {name}_1" for name in entry]
+    rests = [f"slice({name}, pos + 1, size(id) - pos) AS {name}_2" for name in entry]
+    rows = lists.select("*", F.posexplode("id")).selectExpr(*own, *rests)
+    rows = spread_blocks(rows, 1 + n_pairs // _BLOCK_PAIRS, "id_1")
+    pairs = rows.select(*[f"{name}_1" for name in entry], F.inline(F.arrays_zip(*[f"{name}_2" for name in entry])))
+    return pairs.groupBy("id_1", "id_2", "first_1", "first_2").agg(_row_pairs("on_rare"))
+
+
+def _twin_links(crowds: Crowds, twins: DataFrame, threshold: int) -> DataFrame:
+    leaders = twins.where("id = first").select("id").join(crowds.membership.select("id", "first"), "id", "left")
+    close, firsts = _rare_overlaps(crowds.rare.join(leaders, "id")), ["first_1", "first_2"]
     close = materialize(close.where(f"on_rare >= {threshold} OR first_1 IS NOT NULL AND first_2 IS NOT NULL"))
     sides = (suffixed(crowds.patterns.withColumnRenamed("id", "first"), suffix, ["member"]) for suffix in ("_1", "_2"))
     common = line_up(close.select(*firsts).dropna().distinct(), *sides, *firsts, "member")
@@ -60,12 +79,14 @@ class QuotientGraph:
     """A graph given by its classes, each of which is named by its ``level`` and its smallest user.
 
     Attributes:
-        classes: each ``vertex`` with its ``class_id`` on a ``level``, and that class's ``n_users``.
-        links: stored rows of ``level``, classes ``src <= dst``, their sizes, and the ``n_links`` that they stand for.
+        ids: the numbers that stand for users and classes in both tables.
+        numbered_classes: the :attr:`classes` on those numbers.
+        numbered_links: the stored :attr:`links` on those numbers.
     """
 
-    classes: DataFrame
-    links: DataFrame
+    ids: Numbering
+    numbered_classes: DataFrame
+    numbered_links: DataFrame
 
     @classmethod
     def of(cls, interactions: DataFrame, threshold: int, count_repeats: bool = False, popular: int = POPULAR) -> Self:
@@ -74,7 +95,9 @@ class QuotientGraph:
         A business is popular with more than ``popular`` users. Rows beyond ``threshold`` at one business make no
         difference to a user's links, and so none to the user's classes.
         """
-        rows = counted_members(interactions, "user")
+        pairs = with_ids(interactions).select(*PAIR)
+        users, businesses = (Numbering.of(pairs, name) for name in PAIR)
+        rows = counted_members(users.encode(businesses.encode(pairs, "business_id"), "user_id"), "user")
         sizes = materialize(rows.groupBy("member").count().where("count > 1"))
         n_rows = F.least("n_rows", F.lit(threshold if count_repeats else 1))
         rows = materialize(rows.join(sizes, "member", "left_semi").withColumn("n_rows", n_rows))
@@ -89,23 +112,41 @@ class QuotientGraph:
 
         classes = on_levels(crowds.membership, twins).select("level", "first", "id", "n_ids")
         classes = classes.toDF(*CLASS, "vertex", "n_users")
-        links = on_levels(_crowd_links(crowds.patterns, threshold), _twin_links(crowds, twins, threshold, popular))
+        links = on_levels(_crowd_links(crowds.patterns, threshold), _twin_links(crowds, twins, threshold))
         for end in LINK:
             sized = classes.where("vertex = class_id").drop("vertex").toDF("level", end, f"{end}_users")
             links = links.join(sized, ["level", end])
         n_links = "if(src = dst, src_users * (src_users - 1) div 2, src_users * dst_users) AS n_links"
         links = links.selectExpr("level", *LINK, "src_users", "dst_users", n_links).where("n_links > 0")
-        return cls(classes, materialize(links))
+        return cls(users, classes, materialize(links))
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        """Stored rows of each ``vertex`` with its ``class_id`` on a ``level``, and that class's ``n_users``."""
+        return materialize(self.ids.decode(self.numbered_classes, "class_id", "vertex"))
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """Stored rows of ``level``, classes ``src <= dst``, their sizes, and the ``n_links`` that they stand for."""
+        return materialize(self.ids.decode(self.numbered_links, *LINK))
 
     def membership(self) -> DataFrame:
         """The rows of ``classes`` whose class has links, with the ``n_neighbours`` that those give each user."""
-        ends = both_ways(self.links, ("src", "dst"), ("src_users", "dst_users"))
+        return self.ids.decode(self._numbered_membership(), "class_id", "vertex")
+
+    def _numbered_membership(self) -> DataFrame:
+        ends = both_ways(self.numbered_links, ("src", "dst"), ("src_users", "dst_users"))
         twice = F.expr("sum(if(src = dst, dst_users - 1, 2 * dst_users)) div 2").alias("n_neighbours")
-        return join_summary(self.classes, ends.groupBy("level", F.col("src").alias("class_id")).agg(twice), CLASS)
+        linked = ends.groupBy("level", F.col("src").alias("class_id")).agg(twice)
+        return join_summary(self.numbered_classes, linked, CLASS)
+
+    def numbered_degrees(self) -> DataFrame:
+        """The :meth:`degrees` on the numbers of ``ids``."""
+        return self._numbered_membership().groupBy("vertex").agg(F.sum("n_neighbours").alias("degree"))
 
     def degrees(self) -> DataFrame:
         """Each linked ``vertex`` with its ``degree``."""
-        return self.membership().groupBy("vertex").agg(F.sum("n_neighbours").alias("degree"))
+        return self.ids.decode(self.numbered_degrees(), "vertex")
 
     def components(self) -> DataFrame:
         """Each linked ``vertex`` with its ``component`` and that one's ``n_vertices``.

@@ -69,15 +69,12 @@ class Relay:
     @classmethod
     def of(cls, graph: QuotientGraph) -> Self:
         """Store the linked users of ``graph`` with their classes."""
-        ids = Numbering.of(graph.classes, "vertex")
-        classes, links = ids.encode(graph.classes, "class_id", "vertex"), ids.encode(graph.links, "src", "dst")
-        graph = QuotientGraph(materialize(classes), materialize(links))
-        links = graph.links.select("level", "src", "dst").toDF(*CLASS, "other")
+        classes, links = graph.numbered_classes, graph.numbered_links.select("level", "src", "dst").toDF(*CLASS, "other")
         loops, others = links.where("class_id = other"), links.where("class_id != other")
         named = [F.max(F.when(F.col("level") == level, F.col("class_id"))).alias(level) for level in LEVELS]
-        users = graph.classes.join(loops, CLASS, "left").groupBy("vertex").agg(*named, F.count("other").alias("echo"))
-        users, n_ends = materialize_measured(users.join(graph.degrees(), "vertex"), F.sum("degree"))
-        return cls(users, links.union(others.select("level", "other", "class_id")), n_ends // 2, ids)
+        users = classes.join(loops, CLASS, "left").groupBy("vertex").agg(*named, F.count("other").alias("echo"))
+        users, n_ends = materialize_measured(users.join(graph.numbered_degrees(), "vertex"), F.sum("degree"))
+        return cls(users, links.union(others.select("level", "other", "class_id")), n_ends // 2, graph.ids)
 
     def degrees(self) -> DataFrame:
         """Each linked ``vertex`` with its ``degree``."""
@@ -92,19 +89,28 @@ class Relay:
         """Each user's next ``community``, and whether it ``is_changed``.
 
         A crowd may hear as many labels as it has neighbours, but only its favourite is handed to its users. Any other
-        label can win only with votes from the twins' links or from the user, and is looked up there.
+        label can win only with votes from the twins' links or from the user, and is looked up there. Users
+        without a crowd stay out of the joins on crowds, where they would all meet under one key.
         """
         votes = materialize(self.send(labelled, "community", F.lit(1)))
         heard = {level: _on_level(votes, level) for level in LEVELS}
-        crowd_of = self.users.where("vertex = twins").select(*LEVELS)
-        heard["twins"] = heard["twins"].join(crowd_of, "twins").join(heard["crowd"], ["crowd", "community"], "left")
-        choices = _receive(labelled, votes, "community")
-        for level, n_votes in zip(LEVELS, (F.col("from_crowd"), _from_both_levels()), strict=True):
-            favourites = heard[level].groupBy(level).agg(F.min(_standing(n_votes)).alias(f"{level}_favourite"))
-            choices = join_summary(choices, favourites, level, "left")
-        chosen = F.least(_standing(F.expr("received + 1 - echo")), "crowd_favourite", "twins_favourite")["community"]
+
+        def with_favourite(users: DataFrame, level: str, tallies: DataFrame) -> DataFrame:
+            favourite = F.min(_standing(F.col(f"from_{level}"))).alias(f"{level}_favourite")
+            users = users.join(heard[level], [level, "community"], "left")
+            return join_summary(users, tallies.groupBy(level).agg(favourite), level, "left")
+
+        crowd_of = self.users.where("vertex = twins AND crowd IS NOT NULL").select(*LEVELS)
+        backed = heard["twins"].join(crowd_of, "twins").join(heard["crowd"], ["crowd", "community"])
+        backed = backed.select("twins", "community", _from_both_levels().alias("from_twins"))
+        choices = with_favourite(labelled.where("crowd IS NOT NULL"), "crowd", heard["crowd"])
+        choices = choices.unionByName(labelled.where("crowd IS NULL"), allowMissingColumns=True)
+        # A label that the crowd backs too is tallied twice, and its larger tally prevails.
+        choices = with_favourite(choices, "twins", heard["twins"].unionByName(backed))
+        own = _standing(_from_both_levels() + 1 - F.col("echo"))
+        chosen = F.least(own, "crowd_favourite", "twins_favourite")["community"]
         is_changed = chosen != F.col("community")
-        return choices.select(*self.users.columns, chosen.alias("community"), is_changed.alias("is_changed"))
+        return choices.select(*_PLACED, "echo", chosen.alias("community"), is_changed.alias("is_changed"))
 
     def propagate_labels(self, iterations: int = 10) -> DataFrame:
         """See :func:`~patronlens.operators.graph.communities.propagate_labels`. It ends early once no label changes."""

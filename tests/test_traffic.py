@@ -226,3 +226,8 @@ def test_user_based_predictions_over_many_blocks_copy_the_lists_in_bulk(spark, s
     pairs = spark.range(3000).selectExpr("id", "id * 7 % 3000").toDF(*PAIR)
     with shuffling_less_than(spark, 21):
         assert materialize(predict_user_cf(scattered, pairs)).where("prediction IS NOT NULL").count() == 3000
+
+
+def test_classes_are_linked_without_shuffling_pairs_or_ids(spark, ratings):
+    with shuffling_less_than(spark, 8):
+        assert Relay.of(QuotientGraph.of(ratings, 1, count_repeats=True)).n_links == math.comb(N_USERS, 2)
