@@ -231,3 +231,10 @@ def test_user_based_predictions_over_many_blocks_copy_the_lists_in_bulk(spark, s
 def test_classes_are_linked_without_shuffling_pairs_or_ids(spark, ratings):
     with shuffling_less_than(spark, 8):
         assert Relay.of(QuotientGraph.of(ratings, 1, count_repeats=True)).n_links == math.comb(N_USERS, 2)
+
+
+def test_item_based_predictions_shuffle_the_other_columns_of_the_pairs_once(spark, scattered):
+    note = F.concat(*[long_id(f"8 * id + {i}") for i in range(8)])
+    pairs = spark.range(10_000).select(F.expr("id % 3000"), F.expr("id * 7 % 3001"), note).toDF(*PAIR, "note")
+    with shuffling_less_than(spark, 38):
+        assert materialize(predict_item_cf(scattered, pairs)).where("prediction IS NOT NULL").count() == 10_000
