@@ -238,3 +238,11 @@ def test_item_based_predictions_shuffle_the_other_columns_of_the_pairs_once(spar
     pairs = spark.range(10_000).select(F.expr("id % 3000"), F.expr("id * 7 % 3001"), note).toDF(*PAIR, "note")
     with shuffling_less_than(spark, 38):
         assert materialize(predict_item_cf(scattered, pairs)).where("prediction IS NOT NULL").count() == 10_000
+
+
+def test_business_weights_over_many_blocks_copy_the_lists_in_bulk(spark):
+    # Each of 100 circles has 30 businesses, which its 50 users have all rated.
+    rows = spark.range(150_000).selectExpr("id div 30", "id div 1500 * 30 + id % 30", "double(1 + pmod(hash(id), 5))")
+    with shuffling_less_than(spark, 21):
+        found = materialize(item_similarity(rows.toDF(*PAIR, "stars")))
+    assert_rows(found.groupBy("n_corated").count(), [(50, 100 * math.comb(30, 2))])
